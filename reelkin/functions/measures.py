@@ -1,8 +1,8 @@
 """Similarity and distance between the rating vectors of two movies.
 
-The aggregates run over rows that hold one common rater's two cells as ``x`` and ``y``. The
-zero-filled measures need only the dot product and each movie's own totals, so the zeros that
-stand for "unrated" are never stored.
+The aggregates run over rows that hold one common rater's two cells as ``x`` and ``y``, in either
+order. The zero-filled measures need only the dot product and each movie's own totals, so the
+zeros that stand for "unrated" are never stored.
 """
 
 from pyspark.sql import Column
@@ -15,19 +15,24 @@ MEASURE_DECIMALS = 9
 _VARIANCE_NOISE = 1e-24
 
 
-def rounded(value: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
-    """Round before comparing, so that the order of additions cannot decide a tie."""
-    return F.round(value, decimals)
+def as_score(value: Column | str) -> Column:
+    """Scores are rounded before they are compared, so the order of additions decides no tie."""
+    return F.round(value, SCORE_DECIMALS)
 
 
-def rounded_fraction(value: Column, decimals: int = SCORE_DECIMALS) -> Column:
-    """``rounded`` for values from 0 to 1, without the cost of decimal arithmetic."""
-    scale = 10.0**decimals
+def fraction_as_score(value: Column) -> Column:
+    """``as_score`` for values from 0 to 1, without the cost of decimal arithmetic."""
+    scale = 10.0**SCORE_DECIMALS
     return F.floor(value * scale + 0.5) / scale
 
 
+def as_measure(value: Column | str) -> Column:
+    """Drop the last digits of a reported figure, which depend on the order of additions."""
+    return F.round(value, MEASURE_DECIMALS)
+
+
 def common_raters() -> Column:
-    return F.count("*").alias("n_common")
+    return F.expr("count(*) AS n_common")
 
 
 def dot_product() -> Column:

@@ -1,4 +1,4 @@
-"""Fixed-size summaries of a user's set of movies, built by ordinary mergeable aggregates.
+"""Fixed-size summaries of a user's set of movies.
 
 The bitmap bound follows Sandes, Teodoro and Melo, "Bitmap Filter: Speeding up Exact Set
 Similarity Joins with Bitwise Operations" (2017).
@@ -15,9 +15,8 @@ _MIN_WORDS, _MAX_WORDS = 2, 20
 
 
 def set_fingerprint(*members: str) -> Column:
-    """An aggregate that is equal for equal sets of rows: 128 bits, independent of row order."""
-    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), *members))) for half in (0, 1)]
-    return F.concat_ws("-", *halves).alias("fingerprint")
+    """An aggregate that is equal for equal sets of rows, whatever their order."""
+    return F.bit_xor(F.xxhash64(*members))
 
 
 @dataclass(frozen=True)
@@ -36,11 +35,21 @@ class Bitmap:
     def columns(self) -> list[str]:
         return [f"bits_{word}" for word in range(self.words)]
 
-    def aggregates(self) -> list[Column]:
-        """Build the columns from a group of rows with ``item_id``."""
-        bit = f"int(pmod(xxhash64(item_id), {64 * self.words}))"
+    def _bit_in(self, word: int) -> str:
+        bit = f"pmod(hash(item_id), {64 * self.words})"
+        return f"if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"
+
+    def of_rows(self) -> list[Column]:
+        """Aggregates that build the columns from a group of rows with ``item_id``."""
+        return [
+            F.expr(f"bit_or({self._bit_in(word)}) AS {name}")
+            for word, name in enumerate(self.columns)
+        ]
+
+    def of_array(self, items: str) -> list[Column]:
+        """Build the columns from an array of item ids."""
         return [
-            F.expr(f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)) AS {name}")
+            F.expr(f"reduce({items}, 0L, (bits, item_id) -> bits | {self._bit_in(word)}) AS {name}")
             for word, name in enumerate(self.columns)
         ]
 

@@ -2,4 +2,7 @@
 
 Jobs that publish tables also take ``out_dir``. Without it they publish to a new folder in the
 session's scratch space.
+
+Beside a module of jobs, a module ending in ``_sql`` states their results in DuckDB's SQL, as
+plainly as possible and with no regard for cost. Only the tests run those statements.
 """

@@ -1,4 +1,7 @@
-"""The sparse user-movie matrix that every recommender starts from."""
+"""The sparse user-movie matrix that every recommender starts from.
+
+A *cell* is one user's mean rating of one movie. A user's cells are their *history*.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,25 +10,28 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.plans.ranking import Order, rank_large_groups, rank_small_groups, with_position
-from reelkin.plans.scratch import materialize
-from reelkin.plans.skew import keys_to_split, salted_join
-from reelkin.settings import HOT_ITEM_RATERS, LONG_HISTORY
+from reelkin.plans.parallel import spread
+from reelkin.plans.ranking import Order, rank_large_groups, rank_small_groups
+from reelkin.plans.scratch import materialize, materialize_with
+from reelkin.plans.skew import HotKeys, fits_broadcast, salted_join
+from reelkin.plans.summaries import one_row_per_label
+from reelkin.settings import HOT_KEY_ROWS, LONG_HISTORY
 from reelkin.sources.schemas import MAX_RATING, MIN_RATING
 
 CELL_KEY = ["user_id", "item_id"]
 
 
-def is_usable() -> Column:
-    """True for a rating with both ids and a value on the scale, which excludes null and NaN."""
-    return F.expr(
-        "user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL "
+def usable(ratings: DataFrame) -> DataFrame:
+    """The rows with both ids and a rating on the scale, which excludes null and NaN."""
+    return ratings.where(
+        "user_id IS NOT NULL AND item_id IS NOT NULL "
         f"AND rating >= {MIN_RATING}D AND rating <= {MAX_RATING}D"
     )
 
 
-def usable(ratings: DataFrame) -> DataFrame:
-    return ratings.where(is_usable())
+def on_scale(prediction: Column) -> Column:
+    """Limit a predicted rating to the stars that a user can give."""
+    return F.greatest(F.lit(MIN_RATING), F.least(F.lit(MAX_RATING), prediction))
 
 
 def cells_of(ratings: DataFrame, *more: Column) -> DataFrame:
@@ -38,22 +44,29 @@ def cells_of(ratings: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def seen_cells(ratings: DataFrame) -> DataFrame:
-    """Who has rated what, however often and with whatever stars."""
-    return usable(ratings).select(*CELL_KEY).distinct()
+def on_both_axes(cells: DataFrame, *kept: str) -> DataFrame:
+    """Each row twice as ``(axis, id)``, once under its user and once under its movie."""
+    return cells.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (axis, id)", *kept)
 
 
-def degrees(cells: DataFrame) -> DataFrame:
-    """``(axis, id, size)``: the movies per user and the raters per movie, in one pass."""
-    ends = cells.selectExpr(
-        "inline(array(struct('user' AS axis, user_id AS id), struct('item' AS axis, item_id AS id)))"
+def compare_shape(ratings: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(check_name, expected, actual, ok)`` for the numbers of users, movies and ratings."""
+    per_id = (
+        on_both_axes(ratings, "1L AS raw", "0L AS held")
+        .union(on_both_axes(cells, "0L", "n"))
+        .groupBy("axis", "id")
+        .agg(F.expr("sum(raw) AS raw"), F.expr("sum(held) AS held"))
     )
-    return ends.groupBy("axis", "id").agg(F.expr("count(*) AS size"))
-
-
-def positions(frame: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """``(key, position)``, numbering the distinct ids from 0 in ascending order, and their count."""
-    return with_position(frame.select(key).distinct(), [key])
+    counts = {
+        "users": "count_if(axis = 'user' AND id IS NOT NULL AND {} > 0)",
+        "movies": "count_if(axis = 'item' AND id IS NOT NULL AND {} > 0)",
+        "ratings": "nvl(sum({}) FILTER (WHERE axis = 'user'), 0)",
+    }
+    checks = {
+        name: {"expected": count.format("raw"), "actual": count.format("held")}
+        for name, count in counts.items()
+    }
+    return one_row_per_label(per_id, "check_name", checks).selectExpr("*", "expected = actual AS ok")
 
 
 def only_users(frame: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -63,38 +76,92 @@ def only_users(frame: DataFrame, users: DataFrame | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Axis:
-    """How the cells are distributed over the users or over the movies."""
+    """The users or the movies of a matrix, and how its cells are distributed over them.
 
-    count: int = 0
-    cells: int = 0
-    largest: int = 0
-    sum_of_squares: float = 0.0
+    ``totals`` has one row per id, with the ``size``, ``total``, ``squares``, ``lowest`` and
+    ``highest`` of its cells. Ids with more than ``rows_per_part`` cells are ``hot``, and
+    ``short_pairs`` is about the number of pairs of cells that share one of the other ids.
+    """
+
+    key: str
+    totals: DataFrame
+    rows_per_part: int
+    count: int
+    n_hot: int
+    n_cells: int
+    largest: int
+    short_pairs: float
+
+    @staticmethod
+    def summary(name: str, rows_per_part: int) -> Column:
+        """The aggregate over ``(axis, size)`` rows that gives the figures of one axis."""
+        size = f"if(axis = '{name}', size, 0)"
+        return F.expr(
+            f"""struct(count_if({size} > 0) AS count,
+                count_if({size} > {rows_per_part}) AS n_hot,
+                coalesce(sum({size}), 0) AS n_cells,
+                coalesce(max({size}), 0) AS largest,
+                coalesce(sum(if(size > {rows_per_part}, 0, pow({size}, 2) / 2)), 0) AS short_pairs)"""
+        )
 
     @property
     def mean_size(self) -> float:
-        return self.cells / max(self.count, 1)
+        return self.n_cells / max(self.count, 1)
+
+    @property
+    def sizes(self) -> DataFrame:
+        return self.totals.select(self.key, "size")
+
+    @cached_property
+    def hot(self) -> HotKeys | None:
+        return HotKeys.from_sizes(self.sizes, self.key, self.rows_per_part) if self.n_hot else None
+
+    def look_up(
+        self, rows: DataFrame, values: DataFrame, how: str = "inner", n_values: int | None = None
+    ) -> DataFrame:
+        """Join ``rows``, skewed like the cells, to narrow ``values`` with at most one row per id."""
+        if fits_broadcast(values, self.count if n_values is None else n_values):
+            return rows.join(F.broadcast(values), self.key, how)
+        return salted_join(rows, values, [self.key], self.hot, how)
+
+
+def _measure(cells: DataFrame) -> tuple[Axis, Axis]:
+    """Both axes, from one pass over the cells."""
+    spark = cells.sparkSession
+    limits = {"user": LONG_HISTORY.of(spark), "item": HOT_KEY_ROWS.of(spark)}
+    totals, figures = materialize_with(
+        on_both_axes(cells, "rating")
+        .groupBy("axis", "id")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("sum(rating) AS total"),
+            F.expr("sum(rating * rating) AS squares"),
+            F.expr("min(rating) AS lowest"),
+            F.expr("max(rating) AS highest"),
+        ),
+        **{name: Axis.summary(name, limit) for name, limit in limits.items()},
+    )
+
+    def axis(name: str) -> Axis:
+        key = f"{name}_id"
+        rows = totals.where(f"axis = '{name}'").drop("axis").withColumnRenamed("id", key)
+        return Axis(key, rows, limits[name], **figures[name].asDict())
+
+    return axis("user"), axis("item")
 
 
 class RatingMatrix:
     """Cells, one row per user and rated movie, with what is known about their skew.
 
-    Operators join and rank through this class. It measures the matrix once, and splits
-    blockbusters and very long histories over several tasks where there are any.
+    The matrix is measured once. Operators then know what they may broadcast, and they split
+    blockbusters and very long histories over several tasks only where there are any.
     """
 
-    def __init__(self, cells: DataFrame):
+    def __init__(self, cells: DataFrame, axes: tuple[Axis, Axis] | None = None):
         """``cells`` are shaped like those of ``cells_of`` and must be cheap to read repeatedly."""
         self.cells = cells
         self.spark = cells.sparkSession
-        summary = degrees(cells).groupBy("axis").agg(
-            F.expr("count(*)"),
-            F.expr("sum(size)"),
-            F.expr("max(size)"),
-            F.expr("sum(double(size) * size)"),
-        )
-        axes = {axis: Axis(*figures) for axis, *figures in summary.collect()}
-        self.users = axes.get("user", Axis())
-        self.items = axes.get("item", Axis())
+        self.users, self.items = axes or _measure(cells)
 
     @classmethod
     def of(cls, ratings: DataFrame, *more: Column) -> "RatingMatrix":
@@ -103,82 +170,72 @@ class RatingMatrix:
 
     @property
     def n_cells(self) -> int:
-        return self.users.cells
+        return self.users.n_cells
 
     @property
     def seen(self) -> DataFrame:
+        """Who has rated what, however often and with whatever stars."""
         return self.cells.select(*CELL_KEY)
 
-    def sizes(self, key: str) -> DataFrame:
-        return self.cells.groupBy(key).agg(F.expr("count(*) AS size"))
-
-    def _splits(self, key: str, axis: Axis, rows_per_part: int) -> DataFrame | None:
-        if axis.largest <= rows_per_part:
-            return None
-        return materialize(keys_to_split(self.sizes(key), key, rows_per_part))
-
-    @cached_property
-    def user_splits(self) -> DataFrame | None:
-        """The users whose cells are spread over several tasks, or None if there are none."""
-        return self._splits("user_id", self.users, LONG_HISTORY.of(self.spark))
-
     @cached_property
-    def item_splits(self) -> DataFrame | None:
-        """The movies whose cells are spread over several tasks, or None if there are none."""
-        return self._splits("item_id", self.items, HOT_ITEM_RATERS.of(self.spark))
+    def mean(self) -> float | None:
+        """The mean of all cells."""
+        return self.items.totals.selectExpr("sum(total) / sum(size)").first()[0]
 
-    def join_on_user(self, cells: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join cells, or rows derived from them, to ``other`` on ``user_id``."""
-        return salted_join(cells, other, self.user_splits, "user_id", "item_id", how)
+    def with_unit_movies(self) -> "RatingMatrix":
+        """Scale each movie's cells to length 1, so that dot products are cosines.
 
-    def join_on_item(self, cells: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join cells, or rows derived from them, to ``other`` on ``item_id``."""
-        return salted_join(cells, other, self.item_splits, "item_id", "user_id", how)
+        The axes are shared, so their totals still describe the ratings before scaling.
+        """
+        cells = self.items.look_up(self.cells, self.items.totals.select("item_id", "squares"))
+        scaled = cells.selectExpr(*CELL_KEY, "rating / sqrt(squares) AS rating")
+        return RatingMatrix(scaled, (self.users, self.items))
 
-    @cached_property
-    def long_histories(self) -> DataFrame | None:
-        """``(user_id, size)`` of all users too large for one task, or None if there are none."""
-        limit = LONG_HISTORY.of(self.spark)
-        if self.users.largest <= limit:
-            return None
-        return materialize(self.sizes("user_id").where(f"size > {limit}"))
-
-    def by_history_length(self, frame: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    def by_history_length(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of users with short histories, and those of the others if there are any."""
-        if self.long_histories is None:
-            return frame, None
-        users = self.long_histories.select("user_id")
-        return tuple(self.join_on_user(frame, users, how) for how in ("left_anti", "left_semi"))
-
-    def rank_per_user(self, frame: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rank`` and ``group_size`` to rows that grow with their user's history."""
-        keys = ["user_id", *by]
-        short, long = self.by_history_length(frame)
-        ranked = rank_small_groups(short, keys, order)
-        return ranked if long is None else ranked.unionByName(rank_large_groups(long, keys, order))
+        users = self.users
+        if not users.n_hot:
+            return rows, None
+        long = users.sizes.where(f"size > {users.rows_per_part}").select("user_id")
+        return (
+            users.look_up(rows, long, "left_anti", users.n_hot),
+            users.look_up(rows, long, "left_semi", users.n_hot),
+        )
+
+    def _cells_by_rarity(self) -> tuple[DataFrame, DataFrame | None]:
+        rarity = self.items.sizes.selectExpr("item_id", "-size AS rarity")
+        cells = self.items.look_up(self.cells.select(*CELL_KEY, "rating"), rarity)
+        return self.by_history_length(cells)
 
     @cached_property
-    def item_totals(self) -> DataFrame:
-        """Per movie: ``raters``, the ``total`` and ``squares`` of its cells, and its ``scatter``.
+    def histories(self) -> DataFrame:
+        """``(user_id, size, items, ratings)``: every short history, packed into one row.
 
-        Scatter is the variance of the zero-filled vector times the squared number of users. It
-        is null for a constant vector, which has no correlation.
+        Movies come in order of *rarity*: the most rated first, and the lowest id first among equals.
         """
-        everyone = self.users.count
+        cells, _ = self._cells_by_rarity()
         return materialize(
-            self.cells.groupBy("item_id").agg(
-                F.expr("count(*) AS raters"),
-                F.expr("sum(rating) AS total"),
-                F.expr("sum(rating * rating) AS squares"),
-                F.expr(
-                    f"""CASE WHEN count(*) < {everyone} OR min(rating) < max(rating)
-                        THEN {everyone} * sum(rating * rating) - sum(rating) * sum(rating)
-                        END AS scatter"""
-                ),
+            spread(cells, self.n_cells, "user_id")
+            .groupBy("user_id")
+            .agg(
+                F.expr("count(*) AS size"),
+                F.expr("sort_array(collect_list(struct(rarity, item_id, rating))) AS cells"),
             )
+            .selectExpr("user_id", "size", "cells.item_id AS items", "cells.rating AS ratings")
         )
 
-    def totals_as(self, key: str, side: str) -> DataFrame:
-        """``item_totals`` keyed by ``key``, with ``_a`` or ``_b`` after the other column names."""
-        names = self.item_totals.columns[1:]
-        return self.item_totals.toDF(key, *(f"{name}_{side}" for name in names))
+    @cached_property
+    def long_cells(self) -> DataFrame | None:
+        """The cells, with their movie's ``rarity``, of the users missing from ``histories``."""
+        return materialize(self._cells_by_rarity()[1]) if self.users.n_hot else None
+
+    def spread_by_user(self, cells: DataFrame, rows: float) -> DataFrame:
+        """Bring each user's cells together for a step that makes ``rows`` rows, long ones in parts."""
+        if self.users.hot is None:
+            return spread(cells, rows, "user_id")
+        return spread(self.users.hot.divide(cells), rows, "user_id", "salt").drop("salt")
+
+    def rank_per_user(self, rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rank`` and ``group_size`` to groups that are no larger than someone's history."""
+        rank = rank_large_groups if self.users.n_hot else rank_small_groups
+        return rank(rows, ["user_id", *by], order)

@@ -1,217 +1,220 @@
-"""Exact nearest neighbours of users, each taken as the set of movies they rated.
-
-Comparing everyone who shares a movie is quadratic as soon as one movie is popular, and it still
-misses neighbours who share nothing: a short history is close to everybody. So candidates come
-from three sources, which together cannot miss a neighbour.
-
-* **Twins** have the very same set. Only the lowest ids of such a group can be anyone's neighbours,
-  so the others take no further part in the search.
-* **Blockbusters**, the few most-rated movies, are never joined on. Of all users who share the
-  same blockbusters with someone and nothing else, only the shortest histories can be nearest.
-  A short list per subset of the blockbusters, the empty one included, covers them.
-* **Any other movie** is joined on. The joined pairs are not shuffled: bitmaps give each pair's
-  best case inside the join. A first pass keeps each user's most promising partners and counts
-  their true overlap. A second pass keeps only partners whose best case beats those.
+"""Searches among users, each taken as the set of movies they rated.
+
+Comparing everyone who shares a movie is quadratic as soon as one movie is popular. These searches
+are exact without doing so. With each history in order of rarity, a movie's *head* is the part of
+the history up to and including it, and its *depth* is the length of that head. Two users need to
+meet only at the rarest movie they share, where all their overlap lies within their two heads:
+
+* The overlap is at most the depth. Where that is too little, the user is not listed under the
+  movie at all, which takes the popular end off most histories. This is the prefix filter of Xiao,
+  Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+* Users with the same head have the same overlap with whoever meets them there, so only the shortest
+  few can be nearest. The j-th most rated movie has at most 2**(j - 1) different heads however many
+  raters it has, and any number of identical histories have one head per movie.
+* Bitmaps rule out most remaining pairs inside the join, before anything is shuffled.
+
+Only the pairs that pass all this have their overlap counted.
 """
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.signatures import Bitmap, set_fingerprint
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix, only_users
-from reelkin.plans.ranking import top_per_group
-from reelkin.plans.scratch import materialize, materialize_with
-from reelkin.plans.skew import keys_to_split, tiled_join
-from reelkin.settings import TILE_ROWS
+from reelkin.plans.ranking import rank_large_groups, top_per_group
+from reelkin.plans.scratch import materialize
+from reelkin.plans.skew import HotKeys, salted_join, tiled_join
 
-# With b blockbusters there are at most 2**b * (b + 1) short lists, which bounds their broadcast.
-MAX_BLOCKBUSTERS = 12
-
-# Testing two bitmaps costs a small fraction of producing a row.
-_TESTS_PER_ROW = 20
+# Testing a pair inside a join costs a small fraction of producing a row.
+_TESTS_PER_ROW = 10
 
 _PAIR = ["user_id", "size", "other_id", "other_size"]
 
-# How far apart two sets of ``size`` and ``other_size`` are, given their overlap. It must fall as
-# the overlap grows, and rise with ``other_size``.
-Gap = Callable[[Column], Column]
-
-
-def unshared_movies(n_common: Column) -> Column:
-    """Movies that exactly one of the two rated: the squared distance of their 0/1 vectors."""
-    return F.expr("size + other_size") - n_common * 2
+# From the sizes of two sets and their overlap: whether the second may be of interest to the first.
+# It must stay true when the overlap grows or when either set loses a movie that is not shared.
+CloseEnough = Callable[[Column, Column, Column], Column]
 
 
-def jaccard(n_common: Column) -> Column:
-    return n_common / (F.expr("size + other_size") - n_common)
+def _jaccard(size: Column, other_size: Column, n_common: Column) -> Column:
+    return n_common / (size + other_size - n_common)
 
 
-def _negative_jaccard(n_common: Column) -> Column:
-    return -jaccard(n_common)
+def _as_other(users: DataFrame) -> DataFrame:
+    """Rename a user's columns for the far side of a self-join."""
+    names = {name: f"other_{name}" for name in users.columns if name != "item_id"}
+    return users.withColumnsRenamed(names | {"user_id": "other_id"})
 
 
-def as_other(users: DataFrame, *shared: str) -> DataFrame:
-    """Rename all but the ``shared`` columns for the far side of a self-join."""
-    names = {name: f"other_{name}" for name in users.columns if name not in shared}
-    return users.withColumnsRenamed(names | {"user_id": "other_id"})
+def _overlap_of_packed(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    sets = matrix.histories.select("user_id", "items")
+    return (
+        pairs.join(sets, "user_id")
+        .join(_as_other(sets), "other_id")
+        .selectExpr(*_PAIR, "bigint(size(array_intersect(items, other_items))) AS n_common")
+    )
 
 
-def count_common(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """Add ``n_common`` to distinct pairs that overlap, by walking the shorter of the histories."""
+def _overlap_by_walking(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Look up each movie of the shorter history among the cells of the longer one."""
     walks = pairs.selectExpr(
-        "user_id AS asking_id",
-        *(name for name in pairs.columns if name != "user_id"),
+        f"struct({', '.join(_PAIR)}) AS pair",
         "if(size <= other_size, user_id, other_id) AS user_id",
+        "if(size <= other_size, other_id, user_id) AS longer_id",
     )
-    steps = matrix.join_on_user(matrix.seen, walks).withColumn(
-        "user_id", F.expr("if(size <= other_size, other_id, asking_id)")
+    steps = salted_join(matrix.seen, walks, ["user_id"], matrix.users.hot)
+    return (
+        steps.selectExpr("pair", "longer_id AS user_id", "item_id")
+        .join(matrix.long_cells, CELL_KEY, "left_semi")
+        .select("pair.*")
+        .groupBy(*_PAIR)
+        .agg(F.expr("count(*) AS n_common"))
     )
-    shared = steps.join(matrix.seen, CELL_KEY, "left_semi").drop("user_id")
-    shared = shared.withColumnRenamed("asking_id", "user_id")
-    return shared.groupBy(*pairs.columns).agg(F.expr("count(*) AS n_common"))
 
 
-class NeighborSearch:
-    """Finds the ``k`` users with the smallest ``gap`` to each target; ties go to the lowest id."""
+def _with_overlap(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Add ``n_common`` to distinct pairs of users who share a movie."""
+    if matrix.long_cells is None:
+        return _overlap_of_packed(matrix, pairs)
+    pairs = materialize(pairs)
+    packed = F.greatest("size", "other_size") <= matrix.users.rows_per_part
+    walked = _overlap_by_walking(matrix, pairs.where(~packed))
+    return _overlap_of_packed(matrix, pairs.where(packed)).unionByName(walked)
 
-    def __init__(self, matrix: RatingMatrix, k: int, gap: Gap, targets: DataFrame | None = None):
-        self.matrix, self.k, self.gap, self.targets = matrix, k, gap, targets
+
+class _Postings:
+    """Users listed under their movies, with the ``depth`` and a hash of the ``head`` there."""
+
+    def __init__(self, matrix: RatingMatrix):
+        self.matrix = matrix
         self.bitmap = Bitmap.for_sets_of(matrix.users.mean_size)
-        self.profiles = materialize(
-            matrix.cells.groupBy("user_id").agg(
-                F.expr("count(*) AS size"), set_fingerprint("item_id"), *self.bitmap.aggregates()
-            )
+        self._long = None if matrix.long_cells is None else self._of_long_histories()
+
+    def _of_long_histories(self) -> DataFrame:
+        """These count as having the same head only if they are the same throughout."""
+        cells = self.matrix.long_cells
+        users = cells.groupBy("user_id").agg(
+            set_fingerprint("item_id").alias("head"), *self.bitmap.of_rows()
         )
-        searched = self._leaders(self.profiles, "fingerprint").drop("fingerprint")
-        self.postings = materialize(matrix.join_on_user(matrix.seen, searched))
-        self._raters = self.postings.groupBy("item_id").agg(F.expr("count(*) AS size"))
-        most_rated = self._raters.orderBy(F.desc("size"), "item_id").take(MAX_BLOCKBUSTERS + 1)
-        # Each further blockbuster triples the subsets; stop once joining on it is cheaper.
-        self.blockbusters = {
-            row.item_id: row.size
-            for place, row in enumerate(most_rated[:MAX_BLOCKBUSTERS], start=1)
-            if row.size**2 > _TESTS_PER_ROW * (k + 1) * 3**place
-        }
-        joined = most_rated[len(self.blockbusters) :]
-        self._largest_joined = joined[0].size if joined else 0
-
-    def _leaders(self, users: DataFrame, *keys: str) -> DataFrame:
-        """Per group the shortest histories: ``k``, and one more in case the target is among them."""
-        return top_per_group(users, keys, ["size", "user_id"], self.k + 1).drop("rank")
-
-    def _twin_pairs(self) -> DataFrame:
-        users = self.profiles.select("fingerprint", "user_id", "size")
-        twins = as_other(self._leaders(users, "fingerprint"), "fingerprint")
-        pairs = only_users(users, self.targets).join(twins, "fingerprint")
-        return pairs.selectExpr(*_PAIR, "size AS n_common")
-
-    def _blockbuster_pairs(self) -> DataFrame:
-        """Pairs with the leaders of each subset of a user's blockbusters, counting only those."""
-        bits = {item_id: 1 << place for place, item_id in enumerate(self.blockbusters)}
-        mask = " + ".join(["0", *(f"if(item_id = {i}, {bit}, 0)" for i, bit in bits.items())])
-        users = self.postings.groupBy("user_id", "size").agg(F.expr(f"bit_or({mask}) AS mask"))
-        subsets = f"""explode(aggregate(
-            filter(array({", ".join(map(str, [0, *bits.values()]))}), bit -> (mask & bit) != 0),
-            array(0), (found, bit) -> found || transform(found, subset -> subset | bit))) AS subset"""
-
-        offers = self._leaders(users, "mask").selectExpr("user_id", "size", subsets)
-        reachable = (
-            users.select("mask")
-            .distinct()
-            .selectExpr("mask", subsets)
-            .join(self._leaders(offers, "subset"), "subset")
-            .groupBy("mask", "user_id", "size")
-            .agg(F.expr("bigint(max(bit_count(subset))) AS n_common"))
+        ranked = rank_large_groups(cells, ["user_id"], ["rarity", "item_id"])
+        ranked = ranked.selectExpr(*CELL_KEY, "group_size AS size", "rank AS depth")
+        return materialize(salted_join(ranked, users, ["user_id"], self.matrix.users.hot))
+
+    def of(self, users: DataFrame | None = None) -> DataFrame:
+        postings = (
+            only_users(self.matrix.histories, users)
+            .select("user_id", "size", "items", *self.bitmap.of_array("items"))
+            .selectExpr("*", "posexplode(items) AS (place, item_id)")
+            .selectExpr("*", "place + 1L AS depth", "xxhash64(slice(items, 1, place + 1)) AS head")
+            .drop("items", "place")
         )
-        short_lists = as_other(self._leaders(reachable, "mask", "n_common"), "mask", "n_common")
-        pairs = only_users(users, self.targets).join(F.broadcast(short_lists), "mask")
-        return pairs.select(*_PAIR, "n_common")
-
-    @cached_property
-    def _splits(self) -> DataFrame | None:
-        tile = TILE_ROWS.of(self.matrix.spark)
-        if self._largest_joined <= tile:
-            return None
-        return materialize(keys_to_split(self._raters, "item_id", tile))
-
-    def _best_cases(self, probes: DataFrame) -> DataFrame:
-        """Pair ``probes``, which are postings, with their co-raters and add the ``best_case`` gap."""
-        joined_on = ~F.col("item_id").isin(*self.blockbusters)
-        tests = self.matrix.items.sum_of_squares - sum(n * n for n in self.blockbusters.values())
-        pairs = tiled_join(
-            probes.where(joined_on),
-            as_other(self.postings.where(joined_on), "item_id"),
-            self._splits,
+        if self._long is None:
+            return postings
+        return postings.unionByName(only_users(self._long, users))
+
+    def leaders(self, k: int, close_enough: CloseEnough | None = None) -> DataFrame:
+        """Per head the shortest histories: ``k``, and one more in case the asker is among them."""
+        postings = self.of()
+        if close_enough:
+            postings = postings.where(close_enough(F.col("depth"), F.col("size"), F.col("depth")))
+        return top_per_group(postings, ["head", "item_id"], ["size", "user_id"], k + 1).drop("rank")
+
+    def match(
+        self, asking: DataFrame, listed: DataFrame, close_enough: CloseEnough | None = None
+    ) -> DataFrame:
+        """The users who meet under a movie and may be close enough, with their true overlap."""
+        matrix = self.matrix
+        listed = _as_other(listed.drop("head"))
+        if matrix.items.hot:
+            listed = materialize(listed)
+        met = tiled_join(
+            asking.drop("head"),
+            listed,
             "item_id",
-            divide_by="user_id",
-            rows=min(tests, self._largest_joined * self.matrix.n_cells) / _TESTS_PER_ROW,
-        )
-        best_case = self.gap(self.bitmap.most_in_common())
-        return pairs.where("user_id != other_id").withColumn("best_case", best_case)
-
-    def _nearest(self, pairs: DataFrame, *more: Column) -> DataFrame:
-        """Rank pairs; one that came from several sources has its true overlap as the largest."""
-        distinct = (
-            pairs.where("user_id != other_id")
-            .groupBy(*_PAIR)
-            .agg(F.expr("max(n_common) AS n_common"), *more)
-            .withColumn("gap", self.gap(F.col("n_common")))
-        )
-        return top_per_group(distinct, ["user_id"], ["gap", "other_id"], self.k)
-
-    def guesses(self) -> DataFrame:
-        """Each target's most promising co-raters, with ``best_case`` and true ``n_common``.
-
-        Partners are dealt into lanes and the best of each lane is kept. That is a plain
-        aggregate, whereas a top-k over the joined pairs would have to sort them.
-        """
-        lanes = [F.expr(f"pmod(hash(other_id), {4 * self.k}) AS lane")] if self.k > 1 else []
-        promise = "best_case + hash(other_id) * 1e-18"
-        winners = (
-            self._best_cases(only_users(self.postings, self.targets))
-            .groupBy("user_id", "size", *lanes)
-            .agg(
-                F.expr(f"min_by(other_id, {promise}) AS other_id"),
-                F.expr(f"min_by(other_size, {promise}) AS other_size"),
-                F.expr("min(best_case) AS best_case"),
-            )
-        )
-        if lanes:
-            winners = top_per_group(winners, ["user_id"], ["best_case", "other_id"], self.k)
-        return count_common(self.matrix, winners.select(*_PAIR, "best_case"))
-
-    def first_pass(self, guesses: DataFrame) -> DataFrame:
-        """``k`` close users per target, whose gaps are at least their true ones."""
-        pairs = guesses.drop("best_case").unionByName(self._twin_pairs())
-        return self._nearest(pairs.unionByName(self._blockbuster_pairs()))
-
-    def second_pass(self, found: DataFrame) -> DataFrame:
-        """Make ``found`` exact by counting every pair whose best case reaches a user's last."""
-        last = found.groupBy("user_id").agg(
-            F.expr("max(gap) AS gap_to_beat"), F.expr("max_by(other_id, rank) AS id_to_beat")
-        )
-        rivals = self._best_cases(self.matrix.join_on_user(self.postings, last)).where(
-            "best_case <= gap_to_beat AND (other_id < id_to_beat OR best_case < gap_to_beat)"
-        )
-        counted = count_common(self.matrix, rivals.select(*_PAIR).distinct())
-        return self._nearest(counted.unionByName(found.select(*_PAIR, "n_common")))
-
-    def run(self) -> DataFrame:
-        return self.second_pass(materialize(self.first_pass(self.guesses())))
-
-
-def nearest_users(matrix: RatingMatrix, k: int = 1, targets: DataFrame | None = None) -> DataFrame:
-    """``(user_id, rank, neighbor_id, distance, n_common)`` by Euclidean distance of 0/1 vectors."""
-    nearest = NeighborSearch(matrix, k, unshared_movies, targets).run()
-    return nearest.selectExpr(
-        "user_id", "rank", "other_id AS neighbor_id", "sqrt(gap) AS distance", "n_common"
+            rows=matrix.n_cells * matrix.items.mean_size / _TESTS_PER_ROW,
+            hot_left=matrix.items.hot,
+            hot_right=HotKeys.of(listed, "item_id", at_most=matrix.items.largest),
+        ).where("user_id != other_id")
+        if close_enough:
+            for at_best in (F.least("depth", "other_depth"), self.bitmap.most_in_common()):
+                met = met.where(close_enough(F.col("size"), F.col("other_size"), at_best))
+        return _with_overlap(matrix, met.select(*_PAIR).distinct())
+
+
+def nearest_users(
+    matrix: RatingMatrix, k: int = 1, targets: DataFrame | None = None, slack: float = 1.0
+) -> DataFrame:
+    """Each target's ``k`` nearest users by the Euclidean distance of their seen/unseen vectors.
+
+    Returns ``(user_id, n_movies, rank, neighbor_id, distance, n_common)``; ties go to the lowest
+    id. A short history is near everybody, even with nothing shared, so the ``k + 1`` shortest are
+    everyone's fallback and the search looks only for users who could beat them. With a ``slack``
+    above 1 it looks only for those who beat them by that factor, which is less work and keeps
+    every distance within that factor of the best.
+    """
+    shortest = matrix.users.sizes.orderBy("size", "user_id").take(k + 1)
+    fallback_size = shortest[-1].size if shortest else 0
+
+    def close_enough(size: Column, other_size: Column, n_common: Column) -> Column:
+        return (size + other_size - n_common * 2) * slack**2 <= size + fallback_size
+
+    postings = _Postings(matrix)
+    found = postings.match(postings.of(targets), postings.leaders(k, close_enough), close_enough)
+    ids, sizes = (F.lit([row[at] for row in shortest]).cast("array<long>") for at in (0, 1))
+    fallbacks = only_users(matrix.users.sizes, targets).select(
+        "*",
+        F.inline(F.arrays_zip(ids, sizes)).alias("other_id", "other_size"),
+        F.expr("0L AS n_common"),
+    )
+    fallbacks = fallbacks.where("user_id != other_id")
+
+    # A fallback who shares a movie is listed twice, and the larger overlap is the true one.
+    unshared = F.expr("size + other_size - 2 * n_common")
+    close = top_per_group(found.unionByName(fallbacks), ["user_id"], [unshared, "other_id"], 2 * k)
+    distinct = close.groupBy(*_PAIR).agg(F.expr("max(n_common) AS n_common"))
+    return top_per_group(distinct, ["user_id"], [unshared, "other_id"], k).select(
+        "user_id",
+        F.col("size").alias("n_movies"),
+        "rank",
+        F.col("other_id").alias("neighbor_id"),
+        F.sqrt(unshared).alias("distance"),
+        "n_common",
     )
 
 
 def most_similar_users(matrix: RatingMatrix, k: int, targets: DataFrame | None = None) -> DataFrame:
     """``(user_id, neighbor_id, similarity)`` for the ``k`` highest positive Jaccard values."""
-    nearest = NeighborSearch(matrix, k, _negative_jaccard, targets).run().where("n_common > 0")
-    return nearest.selectExpr("user_id", "other_id AS neighbor_id", "-gap AS similarity")
+    postings = _Postings(matrix)
+    found = postings.match(postings.of(targets), postings.leaders(k)).select(
+        "user_id",
+        F.col("other_id").alias("neighbor_id"),
+        _jaccard(F.col("size"), F.col("other_size"), F.col("n_common")).alias("similarity"),
+    )
+    return top_per_group(found, ["user_id"], [F.desc("similarity"), "neighbor_id"], k).drop("rank")
+
+
+def similar_user_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
+    """``(user_a, user_b, n_common, jaccard)`` for every pair at or above a positive ``threshold``.
+
+    The longer history asks for the shorter one, which can therefore be listed under fewer movies.
+    """
+
+    def close_enough(size: Column, other_size: Column, n_common: Column) -> Column:
+        return (other_size <= size) & (_jaccard(size, other_size, n_common) >= threshold)
+
+    size, depth = F.col("size"), F.col("depth")
+    postings = _Postings(matrix)
+    asking = postings.of().where(close_enough(size, depth, depth))
+    listed = postings.of().where(close_enough(size, size, depth))
+    return (
+        postings.match(asking, listed, close_enough)
+        .where("other_size < size OR other_id < user_id")
+        .select(
+            F.least("user_id", "other_id").alias("user_a"),
+            F.greatest("user_id", "other_id").alias("user_b"),
+            "n_common",
+            _jaccard(size, F.col("other_size"), F.col("n_common")).alias("jaccard"),
+        )
+        .where(F.col("jaccard") >= threshold)
+    )

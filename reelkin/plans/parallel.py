@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelkin.settings import ROWS_PER_TASK
 
 MAX_TASKS = 200_000
 
+T = TypeVar("T")
+
 
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """Enough tasks to use every core and to keep each task's share of ``rows`` in memory."""
@@ -26,6 +29,15 @@ def spread(frame: DataFrame, rows: float, *keys: Column | str) -> DataFrame:
     return frame.repartition(tasks_for(frame.sparkSession, rows), *keys)
 
 
+def share(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast a Python object of bounded size, and return the function that a task gets it with.
+
+    Unlike a plain broadcast, this also carries along classes that are pickled by value.
+    """
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions at once, under the caller's job group, and return their results."""
     if len(actions) < 2:

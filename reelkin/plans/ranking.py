@@ -11,6 +11,9 @@ from reelkin.plans.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in ``rank``.
@@ -21,15 +24,19 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, n: int) -
     return frame.withColumn("rank", rank).where(f"rank <= {n}")
 
 
+def _in_ranges(frame: DataFrame, order: Order) -> DataFrame:
+    """Cut the rows into even ranges. They are stored, because the cuts come from a sample."""
+    ranged = frame.repartitionByRange(*order)
+    return materialize(ranged.withColumn("range_id", F.spark_partition_id()))
+
+
 def with_running_sums(frame: DataFrame, order: Order, **values: Column) -> tuple[DataFrame, dict]:
     """Add running sums of whole numbers in a total ``order``, and return their grand totals too.
 
-    Rows are cut into ranges. Each range is summed up by itself, starting from the total of the
-    ranges before it; only those totals, one row per range, are collected.
+    Each range of rows is summed up by itself, starting from the total of the ranges before it.
+    Only those totals, one row per range, are collected.
     """
-    ranged = materialize(
-        frame.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id())
-    )
+    ranged = _in_ranges(frame, order)
     sums = [F.sum(value).alias(name) for name, value in values.items()]
     ranges = sorted(ranged.groupBy("range_id").agg(*sums).collect())
     starts = {"range_id": pa.array([row.range_id for row in ranges], pa.int32())}
@@ -38,8 +45,7 @@ def with_running_sums(frame: DataFrame, order: Order, **values: Column) -> tuple
         *before, totals[name] = accumulate((row[name] for row in ranges), initial=0)
         starts[name] = pa.array(before, pa.int64())
 
-    so_far = Window.partitionBy("range_id").orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("range_id").orderBy(*order).rowsBetween(*_SO_FAR)
     running = {name: F.col(name) + F.sum(value).over(so_far) for name, value in values.items()}
     offsets = F.broadcast(frame.sparkSession.createDataFrame(pa.table(starts)))
     return ranged.join(offsets, "range_id").withColumns(running).drop("range_id"), totals
@@ -54,20 +60,33 @@ def with_position(frame: DataFrame, order: Order) -> tuple[DataFrame, int]:
 def rank_small_groups(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add ``rank`` from 1 and ``group_size``, for groups known to fit one task."""
     group = Window.partitionBy(*keys).orderBy(*order)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return frame.withColumns(
-        {"rank": F.row_number().over(group).cast("long"), "group_size": F.count("*").over(whole)}
+    return frame.select(
+        "*",
+        F.row_number().over(group).cast("long").alias("rank"),
+        F.count("*").over(group.rowsBetween(*_WHOLE)).alias("group_size"),
     )
 
 
 def rank_large_groups(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add ``rank`` from 1 and ``group_size``, for groups of any size and with non-null keys."""
-    numbered = materialize(with_position(frame, [*keys, *order])[0])
-    groups = materialize(
-        numbered.groupBy(*keys).agg(
-            F.min("position").alias("first_position"), F.count("*").alias("group_size")
-        )
+    """Add ``rank`` from 1 and ``group_size``, for groups of any size and with non-null keys.
+
+    Each range ranks its own piece of a group. Only a range's first and last group can reach into
+    other ranges, so the broadcast corrections have at most two rows per range.
+    """
+    ranged = _in_ranges(frame, [*keys, *order])
+    piece = ["range_id", *keys]
+    pieces = Window.partitionBy(*keys).orderBy("range_id")
+    corrections = (
+        ranged.groupBy(*piece)
+        .count()
+        .withColumn("before", F.sum("count").over(pieces.rowsBetween(*_SO_FAR)) - F.col("count"))
+        .withColumn("whole", F.sum("count").over(pieces.rowsBetween(*_WHOLE)))
+        .where("whole > count")
+        .drop("count")
     )
-    return numbered.join(groups, list(keys)).select(
-        *frame.columns, F.expr("position - first_position + 1 AS rank"), "group_size"
+    ranked = rank_small_groups(ranged, piece, order).join(F.broadcast(corrections), piece, "left")
+    return ranked.selectExpr(
+        *frame.columns,
+        "rank + coalesce(before, 0) AS rank",
+        "coalesce(whole, group_size) AS group_size",
     )

@@ -9,29 +9,35 @@ import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.sources.files import Files
 
 _roots: dict[str, str] = {}
-_roots_lock = threading.Lock()
+_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach, in which Spark's own checkpoints go as well.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelkin-"))
-    return context.getCheckpointDir()
+    with _lock:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise ValueError("Set spark.checkpoint.dir to a folder that all executors reach.")
+            folder = tempfile.mkdtemp(prefix="reelkin-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path inside this application's own scratch folder."""
     application = spark.sparkContext.applicationId
-    with _roots_lock:
+    with _lock:
         if application not in _roots:
             _roots[application] = f"{shared_folder(spark)}/reelkin-{uuid.uuid4().hex}"
         return f"{_roots[application]}/{uuid.uuid4().hex}"
@@ -39,15 +45,15 @@ def new_folder(spark: SparkSession) -> str:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this application made. Results that read from it expire."""
-    with _roots_lock:
+    with _lock:
         root = _roots.pop(spark.sparkContext.applicationId, None)
     if root:
         Files(spark).remove_folder(root)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and return a DataFrame that reads the stored rows."""
-    spark = frame.sparkSession
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once and return the stored rows, in its own session or in ``reader``."""
+    spark = reader or frame.sparkSession
     folder = new_folder(spark)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
@@ -59,3 +65,9 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     stored = materialize(frame.observe(observation, *named))
     return stored, observation.get
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``frame`` and count its rows in the same pass."""
+    stored, totals = materialize_with(frame, rows=F.count("*"))
+    return stored, totals["rows"]

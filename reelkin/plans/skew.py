@@ -1,87 +1,109 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.plans.parallel import spread
-from reelkin.plans.scratch import materialize_with
-from reelkin.settings import TILE_ROWS
+from reelkin.plans.scratch import materialize_counted
+from reelkin.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 
-# Bounds the broadcast list of split keys. A key beyond it is still joined whole, in one task, and
-# holds less than 1 / MAX_SPLIT_KEYS of the rows.
-MAX_SPLIT_KEYS = 100_000
+# Bounds the broadcast list of hot keys. A key beyond it is still joined whole, in one task, and
+# holds less than 1 / MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 100_000
 
 
-def keys_to_split(sizes: DataFrame, key: str, rows_per_part: int) -> DataFrame:
-    """From ``(key, size)``, the largest keys with the number of ``parts`` that each needs."""
-    return (
-        sizes.where(F.col("size") > rows_per_part)
-        .orderBy(F.desc("size"), key)
-        .limit(MAX_SPLIT_KEYS)
-        .select(key, F.ceil(F.col("size") / rows_per_part).alias("parts"))
-    )
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key`` that are too frequent for one task, with the ``parts`` each needs.
 
+    If one side of a join is divided and the other copied, joining on key and salt loses no match.
+    """
 
-def salt_sides(
-    divided: DataFrame, copied: DataFrame, splits: DataFrame, key: str, divide_by: str
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``salt`` column to both sides, so that a join on key and salt loses no match.
+    key: str
+    table: DataFrame
+
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame, key: str, rows_per_part: int) -> "HotKeys | None":
+        """Pick the hot keys from ``(key, size)``; None if there are none."""
+        table, found = materialize_counted(
+            sizes.where(F.col("size") > rows_per_part)
+            .orderBy(F.desc("size"), key)
+            .limit(MAX_HOT_KEYS)
+            .select(key, F.ceil(F.col("size") / rows_per_part).alias("parts"))
+        )
+        return cls(key, F.broadcast(table)) if found else None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, key: str, at_most: float = math.inf, rows_per_part: int | None = None
+    ) -> "HotKeys | None":
+        """Count ``rows`` by key, unless the known bound ``at_most`` rules out hot keys."""
+        rows_per_part = rows_per_part or HOT_KEY_ROWS.of(rows.sparkSession)
+        if at_most <= rows_per_part:
+            return None
+        return cls.from_sizes(rows.groupBy(key).agg(F.count("*").alias("size")), key, rows_per_part)
+
+    def divide(self, rows: DataFrame, salt: str = "salt") -> DataFrame:
+        """Send each row to one part by a hash of its ids, which a retried task will repeat."""
+        ids = [name for name in rows.columns if name.endswith("_id")]
+        return self._salted(rows, salt, F.pmod(F.xxhash64(*ids), self._parts()))
+
+    def copy(self, rows: DataFrame, salt: str = "salt") -> DataFrame:
+        """Send each row to every part."""
+        return self._salted(rows, salt, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+
+    @staticmethod
+    def _parts() -> Column:
+        return F.expr("coalesce(parts, 1)")
+
+    def _salted(self, rows: DataFrame, name: str, salt: Column) -> DataFrame:
+        return rows.join(self.table, self.key, "left").withColumn(name, salt).drop("parts")
 
-    A split key's ``divided`` rows go to one part each, by a hash of ``divide_by`` that stays the
-    same when a task is retried. Its ``copied`` rows go to every part.
-    """
-    parts = F.coalesce("parts", F.lit(1))
-    one_part = F.pmod(F.xxhash64(divide_by), parts)
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    return tuple(
-        side.join(F.broadcast(splits), key, "left").withColumn("salt", salt).drop("parts")
-        for side, salt in ((divided, one_part), (copied, every_part))
-    )
+
+def fits_broadcast(frame: DataFrame, rows: int) -> bool:
+    """Whether a narrow table that was counted at no more than ``rows`` may be broadcast."""
+    return rows <= BROADCAST_ROWS.of(frame.sparkSession)
 
 
 def salted_join(
-    divided: DataFrame,
-    copied: DataFrame,
-    splits: DataFrame | None,
-    key: str,
-    divide_by: str,
-    how: str = "inner",
+    left: DataFrame, right: DataFrame, keys: list[str], hot: HotKeys | None, how: str = "inner"
+) -> DataFrame:
+    """An inner or any kind of left join, with the ``hot`` keys of the left side spread out."""
+    if hot is None:
+        return left.join(right, keys, how)
+    return hot.divide(left).join(hot.copy(right), [*keys, "salt"], how).drop("salt")
+
+
+def look_up(
+    rows: DataFrame, values: DataFrame, key: str, n_values: int, how: str = "inner"
 ) -> DataFrame:
-    """``divided.join(copied, key, how)`` for inner and left joins, with ``splits`` spread out."""
-    if splits is None:
-        return divided.join(copied, key, how)
-    divided, copied = salt_sides(divided, copied, splits, key, divide_by)
-    return divided.join(copied, [key, "salt"], how).drop("salt")
+    """Join to ``n_values`` narrow rows, one per key: by broadcast if they fit, else with salt."""
+    if fits_broadcast(values, n_values):
+        return rows.join(F.broadcast(values), key, how)
+    return salted_join(rows, values, [key], HotKeys.of(rows, key), how)
 
 
 def tiled_join(
-    divided: DataFrame,
-    copied: DataFrame,
-    splits: DataFrame | None,
+    left: DataFrame,
+    right: DataFrame,
     key: str,
-    divide_by: str,
     rows: float,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner join that yields about ``rows`` rows, far more than it reads, in even tasks."""
-    keys = [key]
-    if splits is not None:
-        divided, copied = salt_sides(divided, copied, splits, key, divide_by)
-        keys.append("salt")
-    divided, copied = spread(divided, rows, *keys), spread(copied, rows, *keys)
-    return divided.join(copied.hint("merge"), keys).drop("salt")
-
+    """A many-to-many inner join that yields about ``rows`` rows, in evenly loaded tasks.
 
-def many_to_many_join(
-    divided: DataFrame, copied: DataFrame, key: str, divide_by: str
-) -> DataFrame:
-    """A tiled join that first counts both sides to find its large keys and its size."""
-    tile = TILE_ROWS.of(divided.sparkSession)
-    sizes, totals = materialize_with(
-        divided.groupBy(key)
-        .agg(F.count("*").alias("size"))
-        .join(copied.groupBy(key).agg(F.count("*").alias("copies")), key),
-        largest=F.max("size"),
-        rows=F.expr("sum(double(size) * copies)"),
-    )
-    splits = keys_to_split(sizes, key, tile) if (totals["largest"] or 0) > tile else None
-    return tiled_join(divided, copied, splits, key, divide_by, totals["rows"] or 0)
+    A key that is hot on both sides becomes a grid of tiles, so no task sees either side whole.
+    """
+    salts = []
+    if hot_left:
+        left, right = hot_left.divide(left, "tile_row"), hot_left.copy(right, "tile_row")
+        salts.append("tile_row")
+    if hot_right:
+        left, right = hot_right.copy(left, "tile_column"), hot_right.divide(right, "tile_column")
+        salts.append("tile_column")
+    left, right = spread(left, rows, key, *salts), spread(right, rows, key, *salts)
+    return left.join(right.hint("merge"), [key, *salts]).drop(*salts)

@@ -17,20 +17,20 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Rows that one task should produce in a step that multiplies its input.
+# Rows that one task should hold, or produce in a step that multiplies its input.
 ROWS_PER_TASK = Setting("spark.reelkin.rowsPerTask", 1_000_000)
 
-# A movie with more raters than this is split over several tasks.
-HOT_ITEM_RATERS = Setting("spark.reelkin.hotItemRaters", 100_000)
+# A movie or any other join key with more rows than this is split over several tasks.
+HOT_KEY_ROWS = Setting("spark.reelkin.hotKeyRows", 20_000)
 
-# A user with more movies than this is split over several tasks and never packed into an array.
-LONG_HISTORY = Setting("spark.reelkin.longHistory", 2_500)
+# A user with more movies than this is split over several tasks and never packed into one row.
+LONG_HISTORY = Setting("spark.reelkin.longHistory", 2_000)
 
-# Rows of one side that a task takes when both sides of a join have many rows per key.
-TILE_ROWS = Setting("spark.reelkin.tileRows", 1_000)
+# A table of a few numbers per row is broadcast if it was counted and has no more rows than this.
+BROADCAST_ROWS = Setting("spark.reelkin.broadcastRows", 1_000_000)
 
-# Cluster centres are broadcast if they cannot have more non-zero coordinates than this.
-BROADCAST_COORDINATES = Setting("spark.reelkin.broadcastCoordinates", 16_000_000)
+# The most coordinates of cluster centres or factor vectors that are broadcast or given to a task.
+BROADCAST_COORDINATES = Setting("spark.reelkin.broadcastCoordinates", 10_000_000)
 
-# Factor vectors that one task searches at a time.
-VECTORS_PER_SLAB = Setting("spark.reelkin.vectorsPerSlab", 20_000)
+# The most input files that a streaming job takes in one batch.
+FILES_PER_BATCH = Setting("spark.reelkin.filesPerBatch", 10_000)

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.settings import FILES_PER_BATCH
 from reelkin.sources import lines
 from reelkin.sources.files import Files
 from reelkin.sources.schemas import TABLES
@@ -79,11 +80,10 @@ class Dataset:
     def featured_movies(self) -> DataFrame:
         return self._table("featured_movies")
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A Parquet table as a stream of its files."""
         reader = self.spark.readStream.schema(TABLES[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH.of(self.spark))
         if self._files.is_folder(self._path(table)):
             return reader.parquet(self._path(table))
         # A stream cannot start from a plain file, but it can from a pattern that matches one.

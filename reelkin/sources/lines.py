@@ -3,6 +3,8 @@
 Every parser keeps all lines and adds a ``status``, so that no bad line stops a job or vanishes.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from reelkin.plans.ranking import top_per_group, with_running_sums
 from reelkin.plans.scratch import materialize
 from reelkin.sources import schemas
 
-RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
+RATING_COLUMNS = list(schemas.RATING_FIELDS)
+
+_NUMBER_PARSERS = {int: whole_number, float: decimal_number}
 
 
 def read_lines(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
@@ -39,64 +43,57 @@ def read_lines(spark: SparkSession, path: str, binary: bool = False) -> DataFram
     )
 
 
-def _with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
-    """Add parsed fields through a generator, which keeps later filters from parsing again."""
-    record = F.struct(*(field.alias(name) for name, field in fields.items()))
-    return lines.select("*", F.inline(F.array(record)))
-
+def parse_delimited(
+    lines: DataFrame, fields: Mapping[str, type], line: Column | str = "line"
+) -> DataFrame:
+    """Add the declared ``fields`` of each line and a ``status``: short, bad_number or ok.
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Add the four rating fields and a status: short, bad_number, off_scale or ok."""
-    user_id, item_id, rating, ts = split_fields("line", 4)
-    typed = _with_fields(
-        lines,
-        complete=ts.isNotNull(),
-        user_id=whole_number(user_id),
-        item_id=whole_number(item_id),
-        rating=decimal_number(rating),
-        ts=whole_number(ts),
-    )
+    Fields of type ``int`` and ``float`` are null unless they are plain unsigned numbers, those of
+    type ``str`` stay as written, and further fields are ignored.
+    """
+    texts = split_fields(line, len(fields))
+    values = [
+        (text if kind is str else _NUMBER_PARSERS[kind](text)).alias(name)
+        for text, (name, kind) in zip(texts, fields.items())
+    ]
+    # Spark pushes no filter through a generator, so later filters do not parse the line again.
+    record = F.inline(F.array(F.struct(*values, texts[-1].isNull().alias("is_short"))))
+    missing = [f"{name} IS NULL" for name, kind in fields.items() if kind is not str]
     status = F.expr(
-        f"""CASE WHEN NOT complete THEN 'short'
-            WHEN user_id IS NULL OR item_id IS NULL OR rating IS NULL OR ts IS NULL
-                THEN 'bad_number'
-            WHEN rating < {schemas.MIN_RATING} OR rating > {schemas.MAX_RATING} THEN 'off_scale'
-            ELSE 'ok' END"""
+        f"CASE WHEN is_short THEN 'short' WHEN {' OR '.join(missing) or 'false'} THEN 'bad_number' "
+        "ELSE 'ok' END"
     )
-    return typed.withColumn("status", status).drop("complete")
+    return lines.select("*", record).withColumn("status", status).drop("is_short")
 
 
-def _keyed_status(key: str, last_field: str) -> Column:
-    return F.expr(
-        f"CASE WHEN {last_field} IS NULL THEN 'short' WHEN {key} IS NULL THEN 'bad_number' "
-        "ELSE 'ok' END"
-    )
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """Add the four rating fields and a status: short, bad_number, off_scale or ok."""
+    off_scale = f"rating NOT BETWEEN {schemas.MIN_RATING} AND {schemas.MAX_RATING}"
+    status = F.expr(f"if(status = 'ok' AND {off_scale}, 'off_scale', status)")
+    return parse_delimited(lines, schemas.RATING_FIELDS).withColumn("status", status)
 
 
 def parse_movie_lines(lines: DataFrame, encoding: str = schemas.CATALOGUE_ENCODING) -> DataFrame:
     """Decode binary catalogue lines and add their three fields, texts as written, and a status."""
-    item_id, title, genres = split_fields(F.decode("line", encoding), 3)
-    typed = _with_fields(lines, item_id=whole_number(item_id), title=title, genres=genres)
-    return typed.withColumn("status", _keyed_status("item_id", "genres"))
+    return parse_delimited(lines, schemas.MOVIE_FIELDS, F.decode("line", encoding))
 
 
 def parse_user_lines(lines: DataFrame) -> DataFrame:
     """Add the five profile fields and a status. An unknown code becomes null; its line stays."""
-    user_id, gender, age, occupation, zip_code = split_fields("line", 5)
-    gender, age, occupation = F.trim(gender), whole_number(age, 2), whole_number(occupation, 2)
-    typed = _with_fields(
-        lines,
-        user_id=whole_number(user_id),
-        gender=F.when(F.upper(gender).isin(*schemas.GENDERS), F.upper(gender)),
-        age=F.when(age.isin(*schemas.AGE_BANDS), age.cast("int")),
-        occupation=F.when(occupation <= schemas.MAX_OCCUPATION_CODE, occupation.cast("int")),
-        zip_code=F.trim(zip_code),
+    gender = F.upper(F.trim("gender"))
+    age, occupation = (whole_number(F.col(code), 2).cast("int") for code in ("age", "occupation"))
+    return parse_delimited(lines, schemas.USER_FIELDS).withColumns(
+        {
+            "gender": F.when(gender.isin(*schemas.GENDERS), gender),
+            "age": F.when(age.isin(*schemas.AGE_BANDS), age),
+            "occupation": F.when(occupation <= schemas.MAX_OCCUPATION_CODE, occupation),
+            "zip_code": F.expr("nullif(trim(zip_code), '')"),
+        }
     )
-    return typed.withColumn("status", _keyed_status("user_id", "zip_code"))
 
 
-def accepted_ratings(parsed: DataFrame) -> DataFrame:
-    return parsed.where("status = 'ok'").select(*RATING_COLUMNS)
+def accepted_ratings(parsed: DataFrame, *more: str) -> DataFrame:
+    return parsed.where("status = 'ok'").select(*more, *RATING_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -125,5 +122,5 @@ def profiles_from(parsed: DataFrame) -> DataFrame:
         "age",
         F.try_element_at(bands, "age").alias("age_band"),
         "occupation",
-        F.expr("nullif(zip_code, '') AS zip_code"),
+        "zip_code",
     )

@@ -7,12 +7,13 @@ One job at a time may write to a folder.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,8 @@ from reelkin.plans.ranking import top_per_group
 from reelkin.plans.scratch import new_folder
 from reelkin.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 # Upserts are merged when read, until this many have piled up; then the table is written anew.
 MAX_PENDING_UPSERTS = 16
 
@@ -31,6 +34,8 @@ class Replace:
 
     rows: DataFrame
     partition_by: str | None = None
+    format: str = "parquet"
+    compression: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,86 +53,96 @@ class Upsert:
     keys: Sequence[str]
     deleted: DataFrame | None = None
 
-    def as_changes(self, version: int) -> DataFrame:
+    def as_changes(self, number: int) -> DataFrame:
         changes = self.rows.withColumn("_deleted", F.lit(False))
         if self.deleted is not None:
             gone = self.deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        return changes.withColumn("_version", F.lit(version).cast("long"))
+        return changes.withColumn("_number", F.lit(number))
 
 
-Change = Replace | Append | Upsert
+Change = DataFrame | Replace | Append | Upsert
 
 
 def _apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest = top_per_group(changes, keys, [F.desc("_version"), "_deleted"], 1)
+    newest = top_per_group(changes, keys, [F.desc("_number"), "_deleted"], 1)
     untouched = rows.join(changes, list(keys), "left_anti").select(rows.columns)
     return untouched.unionByName(newest.where("NOT _deleted").select(rows.columns))
 
 
 class Output:
-    """The tables published in ``folder``, or in a new scratch folder if none is given."""
+    """The tables published in ``folder``, or in a new scratch folder if none is given.
+
+    Staged tables and notes are visible to this object at once, and to others after ``commit``.
+    With ``start_empty`` the next version carries nothing over from the last.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, start_empty: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark)
         self._files = Files(spark)
         newest = self._files.last_match(f"{self.folder}/_versions/*.json")
-        empty = {"version": 0, "notes": {}, "tables": {}}
-        self._state = json.loads(self._files.read_text(newest)) if newest else empty
+        state = json.loads(self._files.read_text(newest)) if newest else {}
+        self.version: int = state.get("version", 0)
+        self.notes: dict = {} if start_empty else state.get("notes", {})
+        self._tables: dict = {} if start_empty else state.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return table in self._tables
 
-    @property
-    def tables(self) -> list[str]:
-        return sorted(self._state["tables"])
-
-    @property
-    def notes(self) -> dict:
-        """Small values published with the tables, such as settings and summary figures."""
-        return self._state["notes"]
+    def paths(self, table: str) -> list[str]:
+        """The folders that hold a table, apart from any pending upserts."""
+        return [f"{self.folder}/{part}" for part in self._tables[table]["parts"]]
 
     def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later versions do not change the returned DataFrame."""
-        entry = self._state["tables"][table]
+        """The table as it is now. Later changes do not affect the returned DataFrame."""
+        entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(entry["parts"], schema)
+        rows = self.spark.read.load(self.paths(table), entry["format"], schema).select(schema.names)
         if not entry["upserts"]:
             return rows
-        changes = self._scan(
-            entry["upserts"], schema.add("_deleted", "boolean").add("_version", "long")
-        )
+        reader = self.spark.read.schema(schema.add("_deleted", "boolean").add("_number", "integer"))
+        changes = reader.parquet(*(f"{self.folder}/{part}" for part in entry["upserts"]))
         return _apply_changes(rows, changes, entry["keys"])
 
-    def publish(self, notes: dict | None = None, **changes: Change | DataFrame) -> None:
-        """Write all changes, then make them visible in one step. A DataFrame means ``Replace``."""
-        version = self._state["version"] + 1
-        attempt = f"{version:08d}-{uuid.uuid4().hex[:8]}"
-        writes = [
-            partial(self._write, table, change, version, f"{table}/{attempt}")
-            for table, change in changes.items()
-        ]
-        state = {
-            "version": version,
-            "notes": self.notes | (notes or {}),
-            "tables": self._state["tables"] | dict(zip(changes, concurrently(self.spark, *writes))),
-        }
+    def stage(self, **changes: Change) -> None:
+        """Write changes to several tables side by side. A DataFrame means ``Replace``."""
+        writes = (partial(self._write, table, change) for table, change in changes.items())
+        self._tables.update(zip(changes, concurrently(self.spark, *writes)))
+
+    def note(self, **notes) -> None:
+        """Record small values with the tables, such as settings and summary figures."""
+        log.info("%s: %s", self.folder, notes)
+        self.notes.update(notes)
+
+    def commit(self) -> None:
+        """Make everything staged visible in one step."""
+        state = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
         self._files.create_text(
-            f"{self.folder}/_versions/{version:08d}.json",
+            f"{self.folder}/_versions/{state['version']:08d}.json",
             json.dumps(state, indent=1),
-            draft_path=f"{self.folder}/_versions/{attempt}.draft",
+            draft_path=f"{self.folder}/_versions/{uuid.uuid4().hex}.draft",
         )
-        self._state = state
-
-    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.folder}/{part}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
-
-    def _write(self, table: str, change: Change | DataFrame, version: int, part: str) -> dict:
-        """Write one change to the new subfolder ``part`` and return the table's next entry."""
+        self.version += 1
+
+    def conclude(self, table: str, **figures: Column) -> DataFrame:
+        """Note aggregates of a staged table, commit, and return that table."""
+        rows = self.read(table)
+        if figures:
+            self.note(**dict(zip(figures, rows.agg(*figures.values()).first())))
+        self.commit()
+        return rows
+
+    def publish(self, **changes: Change) -> DataFrame:
+        """Stage and commit ``changes``, and return the first of the changed tables."""
+        self.stage(**changes)
+        return self.conclude(next(iter(changes)))
+
+    def _write(self, table: str, change: Change) -> dict:
+        """Write one change to a new subfolder and return the table's next entry."""
+        part = f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{part}"
-        entry = self._state["tables"].get(table)
+        entry = self._tables.get(table)
         match change:
             case DataFrame():
                 change = Replace(change)
@@ -136,20 +151,13 @@ class Output:
             case Append():
                 change.rows.write.parquet(path)
                 return entry | {"parts": [*entry["parts"], part]}
-            case Upsert() if len(entry["upserts"]) < MAX_PENDING_UPSERTS:
-                change.as_changes(version).write.parquet(path)
-                return entry | {"upserts": [*entry["upserts"], part], "keys": list(change.keys)}
             case Upsert():
-                merged = _apply_changes(self.read(table), change.as_changes(version), change.keys)
-                change = Replace(merged)
-        change.rows.write.parquet(path, partitionBy=change.partition_by)
-        return {"schema": change.rows.schema.jsonValue(), "parts": [part], "upserts": []}
-
-
-def publish_table(
-    rows: DataFrame, out_dir: str | None, table: str, notes: dict | None = None, **others
-) -> DataFrame:
-    """Publish ``rows`` as ``table``, along with any other tables, and return the published rows."""
-    output = Output(rows.sparkSession, out_dir)
-    output.publish(notes, **{table: rows}, **others)
-    return output.read(table)
+                changes = change.as_changes(len(entry["upserts"]))
+                if len(entry["upserts"]) < MAX_PENDING_UPSERTS:
+                    changes.write.parquet(path)
+                    return entry | {"upserts": [*entry["upserts"], part], "keys": list(change.keys)}
+                change = Replace(_apply_changes(self.read(table), changes, change.keys))
+        options = {"compression": change.compression} if change.compression else {}
+        change.rows.write.save(path, change.format, partitionBy=change.partition_by, **options)
+        schema = change.rows.schema.jsonValue()
+        return {"format": change.format, "schema": schema, "parts": [part], "upserts": []}

@@ -12,6 +12,11 @@ TABLES = {
     "featured_movies": "slot BIGINT, item_id BIGINT",
 }
 
+# The fields of the three kinds of text line, in order. Profile codes are checked after parsing.
+RATING_FIELDS = {"user_id": int, "item_id": int, "rating": float, "ts": int}
+MOVIE_FIELDS = {"item_id": int, "title": str, "genres": str}
+USER_FIELDS = {"user_id": int, "gender": str, "age": str, "occupation": str, "zip_code": str}
+
 CATALOGUE_ENCODING = "ISO-8859-1"
 
 MIN_RATING, MAX_RATING = 1.0, 5.0
