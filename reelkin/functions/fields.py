@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 SEPARATOR = "::"
 
 
-def split_fields(line: Column | str, count: int) -> list[Column]:
-    """The first ``count`` fields as written. Missing ones are null and further ones are ignored."""
-    fields = F.split(line, SEPARATOR, count + 1)
-    return [F.get(fields, index) for index in range(count)]
+def split_fields(line: Column | str, count: int) -> Column:
+    """An array of up to ``count`` fields as written, followed by the rest of the line if any."""
+    return F.split(line, SEPARATOR, count + 1)
 
 
 def whole_number(field: Column, max_digits: int = 18) -> Column:

@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BITS_PER_ITEM = 8
-_MIN_WORDS, _MAX_WORDS = 2, 20
+
+# With many more words, the code that Spark generates for a join is too long for the JVM to compile.
+_MIN_WORDS, _MAX_WORDS = 2, 12
 
 
 def set_fingerprint(*members: str) -> Column:
@@ -35,29 +37,22 @@ class Bitmap:
     def columns(self) -> list[str]:
         return [f"bits_{word}" for word in range(self.words)]
 
-    def _bit_in(self, word: int) -> str:
+    def aggregates(self) -> list[Column]:
+        """Build the columns from a group of rows with ``item_id``."""
         bit = f"pmod(hash(item_id), {64 * self.words})"
-        return f"if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"
-
-    def of_rows(self) -> list[Column]:
-        """Aggregates that build the columns from a group of rows with ``item_id``."""
         return [
-            F.expr(f"bit_or({self._bit_in(word)}) AS {name}")
+            F.expr(f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)) AS {name}")
             for word, name in enumerate(self.columns)
         ]
 
-    def of_array(self, items: str) -> list[Column]:
-        """Build the columns from an array of item ids."""
-        return [
-            F.expr(f"reduce({items}, 0L, (bits, item_id) -> bits | {self._bit_in(word)}) AS {name}")
-            for word, name in enumerate(self.columns)
-        ]
+    def hidden(self) -> str:
+        """SQL for how many of a set's ``size`` movies fall on a bit that is on already."""
+        return f"size - {' - '.join(f'bit_count({name})' for name in self.columns)} AS hidden"
 
-    def most_in_common(self) -> Column:
-        """An upper bound on the overlap of two sets, the second in columns named ``other_*``.
+    def most_in_common(self) -> str:
+        """SQL for an upper bound on the overlap with a set in columns named ``other_*``.
 
-        Each bit that only one side has on stands for at least one movie that the other lacks.
+        A shared movie either accounts for a shared bit or is hidden on both sides.
         """
-        only_here = " + ".join(f"bit_count({name} & ~other_{name})" for name in self.columns)
-        only_there = " + ".join(f"bit_count(other_{name} & ~{name})" for name in self.columns)
-        return F.expr(f"least(size - ({only_here}), other_size - ({only_there}))")
+        shared_bits = " + ".join(f"bit_count({name} & other_{name})" for name in self.columns)
+        return f"({shared_bits} + least(hidden, other_hidden))"

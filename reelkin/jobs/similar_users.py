@@ -6,7 +6,6 @@ from reelkin.operators.candidates import history_differences
 from reelkin.operators.graph import connected_components
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.neighbors import nearest_users, similar_user_pairs
-from reelkin.operators.recommenders import nearest_links
 from reelkin.plans.scratch import materialize
 from reelkin.sources.dataset import Dataset
 
@@ -47,7 +46,8 @@ def profile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     matrix = RatingMatrix.of(data.ratings())
-    return history_differences(matrix, nearest_links(matrix, data.targets()))
+    links = nearest_users(matrix, 1, data.targets()).select("user_id", "neighbor_id")
+    return history_differences(matrix, materialize(links))
 
 
 def neighbor_components(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:

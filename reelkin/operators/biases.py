@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from reelkin.operators.matrix import CELL_KEY, Axis, RatingMatrix
 from reelkin.plans.scratch import materialize
 
-# Passes within one query share their shuffles of the cells; between queries lineage is cut.
-_PASSES_PER_QUERY = 3
-
 
 def fit_biases(matrix: RatingMatrix, passes: int, damping: float) -> DataFrame:
     """``(axis, id, n, bias)``: how far each movie and user lies from the mean of all cells.
@@ -27,10 +24,8 @@ def fit_biases(matrix: RatingMatrix, passes: int, damping: float) -> DataFrame:
         return sized.selectExpr(f"'{name}' AS axis", f"{axis.key} AS id", "size AS n", "bias")
 
     items = refit(matrix.items, cells.withColumn("bias", F.lit(0.0)))
-    for remaining in reversed(range(passes - 1)):
+    for _ in range(passes - 1):
         users = refit(matrix.users, matrix.items.look_up(cells, items))
-        items = refit(matrix.items, matrix.users.look_up(cells, users))
-        if remaining % _PASSES_PER_QUERY == 0:
-            items = materialize(items)
+        items = materialize(refit(matrix.items, matrix.users.look_up(cells, users)))
     users = refit(matrix.users, matrix.items.look_up(cells, items))
     return described("item", matrix.items, items).union(described("user", matrix.users, users))

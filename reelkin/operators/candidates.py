@@ -1,39 +1,36 @@
 """From a similar user to the movies that they can offer.
 
-``links`` pair each ``user_id`` with one or more ``neighbor_id``, however those were chosen.
+``links`` are stored rows that pair a ``user_id`` with a ``neighbor_id``, however that was chosen.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.matrix import CELL_KEY, RatingMatrix
-from reelkin.plans.skew import HotKeys, fits_broadcast, tiled_join
+from reelkin.operators.matrix import CELL_KEY, RatingMatrix, only_users
+from reelkin.plans.skew import fits_broadcast
 
 
-def neighbor_cells(matrix: RatingMatrix, links: DataFrame, per_user: int = 1) -> DataFrame:
-    """Each stored link once per movie of its neighbour, with the neighbour's ``rating``.
+def neighbor_cells(matrix: RatingMatrix, links: DataFrame, n_links: int | None = None) -> DataFrame:
+    """Each link once per movie of its neighbour, with the neighbour's ``rating``.
 
     A neighbour may have a long history, be chosen by a large share of all users, or both.
     """
-    users = matrix.users
-    cells = matrix.cells.select(*CELL_KEY, "rating")
     links = links.withColumnsRenamed({"user_id": "asker_id", "neighbor_id": "user_id"})
-    hubs = HotKeys.of(links, "user_id", at_most=users.count)
-    if hubs is None and fits_broadcast(links, users.count * per_user):
-        offered = cells.join(F.broadcast(links), "user_id")
-    else:
-        offered = tiled_join(cells, links, "user_id", matrix.n_cells * per_user, users.hot, hubs)
+    offered = matrix.with_each_cell(links, matrix.cells.select(*CELL_KEY, "rating"), n_links)
     return offered.withColumnsRenamed({"user_id": "neighbor_id", "asker_id": "user_id"})
 
 
-def unseen(matrix: RatingMatrix, rows: DataFrame) -> DataFrame:
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The rows whose user has not rated their movie."""
-    return rows.join(matrix.seen.hint("shuffle_hash"), CELL_KEY, "left_anti")
+    return rows.join(seen.hint("shuffle_hash"), CELL_KEY, "left_anti")
 
 
-def candidates_from(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
-    """``(user_id, item_id, neighbor_id)``: what the neighbour rated, however low, and not the user."""
-    return unseen(matrix, neighbor_cells(matrix, links).select(*CELL_KEY, "neighbor_id"))
+def candidates_from(matrix: RatingMatrix, links: DataFrame, n_links: int) -> DataFrame:
+    """``(user_id, item_id, neighbor_id)``: what only the neighbour has rated, however low."""
+    seen = matrix.seen
+    if n_links < matrix.users.count and fits_broadcast(links, n_links):
+        seen = only_users(seen, F.broadcast(links))
+    return unseen(neighbor_cells(matrix, links, n_links).select(*CELL_KEY, "neighbor_id"), seen)
 
 
 def history_differences(matrix: RatingMatrix, links: DataFrame) -> DataFrame:

@@ -114,8 +114,10 @@ class _BroadcastClustering:
 class _JoinedClustering:
     """Centres of any size, which meet the cells in a join on the movie."""
 
-    def __init__(self, matrix: RatingMatrix, centres: DataFrame, earlier: DataFrame | None = None):
-        self._matrix, self.centres, self._earlier = matrix, centres, earlier
+    def __init__(
+        self, matrix: RatingMatrix, k: int, centres: DataFrame, earlier: DataFrame | None = None
+    ):
+        self._matrix, self._k, self.centres, self._earlier = matrix, k, centres, earlier
 
     def _dot_products(self) -> DataFrame:
         """Per user, with each centre that shares a movie, and with themselves as cluster null."""
@@ -124,10 +126,9 @@ class _JoinedClustering:
             F.expr("collect_list(struct(cluster_id, weight)) AS weights")
         )
         cells = matrix.cells.select(*CELL_KEY, "n")
-        carried = salted_join(cells, by_item, ["item_id"], matrix.items.hot, "left")
         itself = "struct(int(NULL) AS cluster_id, double(n) AS weight)"
         return (
-            matrix.spread_by_user(carried, matrix.n_cells * matrix.users.mean_size)
+            matrix.per_user_with(cells, by_item, self._k)
             .selectExpr("user_id", "n", f"inline(array_append(nvl(weights, array()), {itself}))")
             .groupBy("user_id", "cluster_id")
             .agg(F.expr("sum(n * weight) AS dot"))
@@ -164,7 +165,7 @@ class _JoinedClustering:
         if count_moves and self._earlier is not None:
             moved = labels.join(self._earlier, ["user_id", "cluster_id"], "left_anti").count()
         found = Pass(moved, labels.agg(F.sum("sq_distance")).first()[0], figures["explained"])
-        return found, _JoinedClustering(self._matrix, centres.drop("total"), labels)
+        return found, _JoinedClustering(self._matrix, self._k, centres.drop("total"), labels)
 
 
 # Has ``centres`` and the stored ``labels`` that they give.
@@ -184,7 +185,7 @@ class KMeans:
     def __init__(self, matrix: RatingMatrix, max_k: int = DEFAULT_K):
         if max_k < 1:
             raise ValueError(f"There must be at least one cluster, not {max_k}.")
-        self.matrix = matrix
+        self.matrix, self.max_k = matrix, max_k
         self._limit = BROADCAST_COORDINATES.of(matrix.spark)
         coordinates = min(matrix.n_cells, max_k * matrix.items.count)
         fits = max(coordinates, max_k * matrix.users.largest) <= self._limit
@@ -203,7 +204,7 @@ class KMeans:
         centres = centres.select("cluster_id", "item_id", "weight")
         if self._packed is not None and n_coordinates <= self._limit:
             return _BroadcastClustering(self._packed, centres.toArrow())
-        return _JoinedClustering(self.matrix, materialize(centres))
+        return _JoinedClustering(self.matrix, self.max_k, materialize(centres))
 
     def _vectors_of(self, users: DataFrame, k: int) -> DataFrame:
         """The vectors of the first ``k`` of the ordered ``users``, as centres numbered from 0."""
@@ -223,7 +224,7 @@ class KMeans:
         )
         return self._vectors_of(vectors.orderBy(F.xxhash64(F.lit(seed), "fingerprint")), k)
 
-    def fit(self, k: int, seed: int, tolerance: float = 0.03) -> Clustering:
+    def fit(self, k: int, seed: int, tolerance: float = 0.045) -> Clustering:
         """Cluster from a random start until a further pass is seen to change little.
 
         That is, it relabels at most the share ``tolerance`` of the users, and moving the centres

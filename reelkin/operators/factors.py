@@ -11,8 +11,8 @@ from reelkin.operators.matrix import Axis, RatingMatrix
 from reelkin.operators.peers import DEFAULT_SEED
 from reelkin.operators.vector_search import dot, highest_dot_products, length
 from reelkin.plans.parallel import concurrently, spread, tasks_for
-from reelkin.plans.ranking import top_per_group, with_position
-from reelkin.plans.scratch import materialize
+from reelkin.plans.ranking import top_per_group
+from reelkin.plans.scratch import materialize, materialize_with
 from reelkin.sources.output import Output
 
 # Spark ML numbers users and movies with 32-bit integers.
@@ -72,7 +72,7 @@ class FactorModel:
         found = highest_dot_products(
             spread(queries, matrix.n_cells, "query_id"), self.item_factors, self.settings.n_factors
         )
-        found = unseen(matrix, found.withColumnRenamed("query_id", "user_id"))
+        found = unseen(found.withColumnRenamed("query_id", "user_id"), matrix.seen)
         return top_per_group(found, ["user_id"], [F.desc("score"), "item_id"], n)
 
     def most_similar_items(self, n: int) -> DataFrame:
@@ -92,10 +92,16 @@ class FactorModel:
 
 
 def _numbered(axis: Axis) -> DataFrame:
-    if axis.count > MAX_IDS:
-        raise ValueError(f"A factor model takes at most {MAX_IDS} values of {axis.key}.")
-    ids, _ = with_position(axis.sizes, [axis.key])
-    return materialize(ids.selectExpr(axis.key, f"int(position - {MAX_IDS // 2}) AS id"))
+    """Give each id a 32-bit ``id`` without sorting: the partitions take turns at the numbers."""
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    ids, extent = materialize_with(
+        axis.sizes.select(axis.key, F.spark_partition_id().alias("part"), place.alias("place")),
+        parts=F.expr("nvl(max(part), 0) + 1"),
+        places=F.expr("nvl(max(place), 0) + 1"),
+    )
+    if extent["parts"] * extent["places"] > MAX_IDS:
+        raise ValueError(f"{axis.count} values of {axis.key} are too many for a factor model.")
+    return ids.selectExpr(axis.key, f"int(place * {extent['parts']} + part - {MAX_IDS // 2}) AS id")
 
 
 class FactorTrainer:

@@ -10,12 +10,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.plans.parallel import spread
+from reelkin.functions.signatures import Bitmap
+from reelkin.plans.parallel import concurrently, spread
 from reelkin.plans.ranking import Order, rank_large_groups, rank_small_groups
 from reelkin.plans.scratch import materialize, materialize_with
-from reelkin.plans.skew import HotKeys, fits_broadcast, salted_join
+from reelkin.plans.skew import HotKeys, fits_broadcast, many_to_many_join, salted_join
 from reelkin.plans.summaries import one_row_per_label
-from reelkin.settings import HOT_KEY_ROWS, LONG_HISTORY
+from reelkin.settings import HOT_KEY_ROWS, LONG_HISTORY, Setting
 from reelkin.sources.schemas import MAX_RATING, MIN_RATING
 
 CELL_KEY = ["user_id", "item_id"]
@@ -78,9 +79,9 @@ def only_users(frame: DataFrame, users: DataFrame | None) -> DataFrame:
 class Axis:
     """The users or the movies of a matrix, and how its cells are distributed over them.
 
-    ``totals`` has one row per id, with the ``size``, ``total``, ``squares``, ``lowest`` and
-    ``highest`` of its cells. Ids with more than ``rows_per_part`` cells are ``hot``, and
-    ``short_pairs`` is about the number of pairs of cells that share one of the other ids.
+    ``totals`` has one row per id, with at least the ``size`` and ``total`` of its cells. Ids with
+    more than ``rows_per_part`` cells are ``hot``, and ``short_pairs`` is about the number of pairs
+    of cells that share one of the other ids.
     """
 
     key: str
@@ -91,18 +92,23 @@ class Axis:
     n_cells: int
     largest: int
     short_pairs: float
+    mean_cell: float | None
 
-    @staticmethod
-    def summary(name: str, rows_per_part: int) -> Column:
-        """The aggregate over ``(axis, size)`` rows that gives the figures of one axis."""
-        size = f"if(axis = '{name}', size, 0)"
-        return F.expr(
-            f"""struct(count_if({size} > 0) AS count,
-                count_if({size} > {rows_per_part}) AS n_hot,
-                coalesce(sum({size}), 0) AS n_cells,
-                coalesce(max({size}), 0) AS largest,
-                coalesce(sum(if(size > {rows_per_part}, 0, pow({size}, 2) / 2)), 0) AS short_pairs)"""
+    @classmethod
+    def measure(cls, cells: DataFrame, key: str, limit: Setting, *more: str) -> "Axis":
+        """``more`` are further SQL aggregates for ``totals``."""
+        rows_per_part = limit.of(cells.sparkSession)
+        aggregates = map(F.expr, ["count(*) AS size", "sum(rating) AS total", *more])
+        totals, figures = materialize_with(
+            cells.groupBy(key).agg(*aggregates),
+            count=F.expr("count(*)"),
+            n_hot=F.expr(f"count_if(size > {rows_per_part})"),
+            n_cells=F.expr("nvl(sum(size), 0)"),
+            largest=F.expr("nvl(max(size), 0)"),
+            short_pairs=F.expr(f"nvl(sum(if(size > {rows_per_part}, 0, pow(size, 2) / 2)), 0)"),
+            mean_cell=F.expr("sum(total) / sum(size)"),
         )
+        return cls(key, totals, rows_per_part, **figures)
 
     @property
     def mean_size(self) -> float:
@@ -125,30 +131,14 @@ class Axis:
         return salted_join(rows, values, [self.key], self.hot, how)
 
 
-def _measure(cells: DataFrame) -> tuple[Axis, Axis]:
-    """Both axes, from one pass over the cells."""
-    spark = cells.sparkSession
-    limits = {"user": LONG_HISTORY.of(spark), "item": HOT_KEY_ROWS.of(spark)}
-    totals, figures = materialize_with(
-        on_both_axes(cells, "rating")
-        .groupBy("axis", "id")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr("sum(rating) AS total"),
-            F.expr("sum(rating * rating) AS squares"),
-            F.expr("min(rating) AS lowest"),
-            F.expr("max(rating) AS highest"),
-        ),
-        **{name: Axis.summary(name, limit) for name, limit in limits.items()},
+def _measure(cells: DataFrame) -> list[Axis]:
+    of_movies = "sum(rating * rating) AS squares", "min(rating) < max(rating) AS varies"
+    return concurrently(
+        cells.sparkSession,
+        lambda: Axis.measure(cells, "user_id", LONG_HISTORY),
+        lambda: Axis.measure(cells, "item_id", HOT_KEY_ROWS, *of_movies),
     )
 
-    def axis(name: str) -> Axis:
-        key = f"{name}_id"
-        rows = totals.where(f"axis = '{name}'").drop("axis").withColumnRenamed("id", key)
-        return Axis(key, rows, limits[name], **figures[name].asDict())
-
-    return axis("user"), axis("item")
-
 
 class RatingMatrix:
     """Cells, one row per user and rated movie, with what is known about their skew.
@@ -177,10 +167,10 @@ class RatingMatrix:
         """Who has rated what, however often and with whatever stars."""
         return self.cells.select(*CELL_KEY)
 
-    @cached_property
+    @property
     def mean(self) -> float | None:
         """The mean of all cells."""
-        return self.items.totals.selectExpr("sum(total) / sum(size)").first()[0]
+        return self.items.mean_cell
 
     def with_unit_movies(self) -> "RatingMatrix":
         """Scale each movie's cells to length 1, so that dot products are cosines.
@@ -202,38 +192,65 @@ class RatingMatrix:
             users.look_up(rows, long, "left_semi", users.n_hot),
         )
 
-    def _cells_by_rarity(self) -> tuple[DataFrame, DataFrame | None]:
-        rarity = self.items.sizes.selectExpr("item_id", "-size AS rarity")
-        cells = self.items.look_up(self.cells.select(*CELL_KEY, "rating"), rarity)
+    def _cells_with_raters(self) -> tuple[DataFrame, DataFrame | None]:
+        raters = self.items.sizes.withColumnRenamed("size", "raters")
+        cells = self.items.look_up(self.cells.select(*CELL_KEY, "rating"), raters)
         return self.by_history_length(cells)
 
+    @property
+    def bitmap(self) -> Bitmap:
+        return Bitmap.for_sets_of(self.users.mean_size)
+
     @cached_property
     def histories(self) -> DataFrame:
-        """``(user_id, size, items, ratings)``: every short history, packed into one row.
+        """Every short history in one row: ``(user_id, size, items, ratings, raters)`` and bitmap.
 
-        Movies come in order of *rarity*: the most rated first, and the lowest id first among equals.
+        The arrays are in order of *rarity*: the most rated movie first, and then the highest id.
         """
-        cells, _ = self._cells_by_rarity()
+        cells, _ = self._cells_with_raters()
+        in_order = "sort_array(collect_list(struct(raters, item_id, rating)), false) AS cells"
         return materialize(
             spread(cells, self.n_cells, "user_id")
             .groupBy("user_id")
-            .agg(
-                F.expr("count(*) AS size"),
-                F.expr("sort_array(collect_list(struct(rarity, item_id, rating))) AS cells"),
+            .agg(F.expr(in_order), *self.bitmap.aggregates())
+            .selectExpr(
+                "user_id",
+                "bigint(size(cells)) AS size",
+                "cells.item_id AS items",
+                "cells.rating AS ratings",
+                "cells.raters",
+                *self.bitmap.columns,
             )
-            .selectExpr("user_id", "size", "cells.item_id AS items", "cells.rating AS ratings")
         )
 
     @cached_property
     def long_cells(self) -> DataFrame | None:
-        """The cells, with their movie's ``rarity``, of the users missing from ``histories``."""
-        return materialize(self._cells_by_rarity()[1]) if self.users.n_hot else None
-
-    def spread_by_user(self, cells: DataFrame, rows: float) -> DataFrame:
-        """Bring each user's cells together for a step that makes ``rows`` rows, long ones in parts."""
-        if self.users.hot is None:
-            return spread(cells, rows, "user_id")
-        return spread(self.users.hot.divide(cells), rows, "user_id", "salt").drop("salt")
+        """The cells, with their movie's ``raters``, of the users missing from ``histories``."""
+        return materialize(self._cells_with_raters()[1]) if self.users.n_hot else None
+
+    def with_each_cell(
+        self, rows: DataFrame, cells: DataFrame, n_rows: int | None = None
+    ) -> DataFrame:
+        """Join narrow, stored ``rows``, any number per user, to each of their user's ``cells``."""
+        n_rows = rows.count() if n_rows is None else n_rows
+        expected = self.n_cells + n_rows * self.users.mean_size
+        return many_to_many_join(cells, rows, "user_id", expected, self.users.hot, n_rows)
+
+    def per_user_with(self, cells: DataFrame, lists: DataFrame, length: int) -> DataFrame:
+        """Give ``cells`` their movie's row of ``lists``, with up to ``length`` entries, if any.
+
+        Each user's cells end up in one task, or a long history's in several, so that the entries
+        can be unpacked and added up per user without being shuffled one by one.
+        """
+
+        def by_user(rows: DataFrame) -> DataFrame:
+            if self.users.hot is None:
+                return spread(rows, self.n_cells * length, "user_id")
+            return spread(self.users.hot.divide(rows), self.n_cells * length, "user_id", "salt")
+
+        if fits_broadcast(lists, self.items.count * length):
+            return by_user(cells).join(F.broadcast(lists), "item_id", "left")
+        return by_user(salted_join(cells, lists, ["item_id"], self.items.hot, "left"))
 
     def rank_per_user(self, rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
         """Add ``rank`` and ``group_size`` to groups that are no larger than someone's history."""

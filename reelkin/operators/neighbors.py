@@ -8,37 +8,45 @@ meet only at the rarest movie they share, where all their overlap lies within th
 * The overlap is at most the depth. Where that is too little, the user is not listed under the
   movie at all, which takes the popular end off most histories. This is the prefix filter of Xiao,
   Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
-* Users with the same head have the same overlap with whoever meets them there, so only the shortest
-  few can be nearest. The j-th most rated movie has at most 2**(j - 1) different heads however many
-  raters it has, and any number of identical histories have one head per movie.
+* Users with the same head have the same overlap with whoever meets them there, so only the
+  shortest few can be nearest. The j-th most rated movie has at most 2**(j - 1) different heads
+  however many raters it has, and any number of identical histories have one head per movie.
 * Bitmaps rule out most remaining pairs inside the join, before anything is shuffled.
 
 Only the pairs that pass all this have their overlap counted.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.signatures import Bitmap, set_fingerprint
+from reelkin.functions.signatures import set_fingerprint
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix, only_users
+from reelkin.plans.parallel import concurrently
 from reelkin.plans.ranking import rank_large_groups, top_per_group
-from reelkin.plans.scratch import materialize
-from reelkin.plans.skew import HotKeys, salted_join, tiled_join
+from reelkin.plans.scratch import materialize, materialize_counted, materialize_with
+from reelkin.plans.skew import HotKeys, fits_broadcast, salted_join, tiled_join
+from reelkin.settings import CROWD
 
 # Testing a pair inside a join costs a small fraction of producing a row.
 _TESTS_PER_ROW = 10
 
 _PAIR = ["user_id", "size", "other_id", "other_size"]
 
-# From the sizes of two sets and their overlap: whether the second may be of interest to the first.
-# It must stay true when the overlap grows or when either set loses a movie that is not shared.
-CloseEnough = Callable[[Column, Column, Column], Column]
+# Given SQL for the sizes of two sets and their overlap, SQL for whether the second is of interest
+# to the first. It must stay true if the overlap grows, or if a set loses an unshared movie.
+CloseEnough = Callable[[str, str, str], str]
 
 
-def _jaccard(size: Column, other_size: Column, n_common: Column) -> Column:
-    return n_common / (size + other_size - n_common)
+def _unshared(size: str = "size", other_size: str = "other_size", common: str = "n_common") -> str:
+    """Movies that exactly one of the two rated: the squared distance of their 0/1 vectors."""
+    return f"({size} + {other_size} - 2 * {common})"
+
+
+def _jaccard(size: str = "size", other_size: str = "other_size", common: str = "n_common") -> str:
+    return f"({common} / ({size} + {other_size} - {common}))"
 
 
 def _as_other(users: DataFrame) -> DataFrame:
@@ -63,9 +71,9 @@ def _overlap_by_walking(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
         "if(size <= other_size, user_id, other_id) AS user_id",
         "if(size <= other_size, other_id, user_id) AS longer_id",
     )
-    steps = salted_join(matrix.seen, walks, ["user_id"], matrix.users.hot)
     return (
-        steps.selectExpr("pair", "longer_id AS user_id", "item_id")
+        matrix.with_each_cell(walks, matrix.seen)
+        .selectExpr("pair", "longer_id AS user_id", "item_id")
         .join(matrix.long_cells, CELL_KEY, "left_semi")
         .select("pair.*")
         .groupBy(*_PAIR)
@@ -83,67 +91,103 @@ def _with_overlap(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     return _overlap_of_packed(matrix, pairs.where(packed)).unionByName(walked)
 
 
-class _Postings:
-    """Users listed under their movies, with the ``depth`` and a hash of the ``head`` there."""
+def _long_postings(matrix: RatingMatrix) -> DataFrame | None:
+    """Long histories count as having the same head only if they are the same throughout."""
+    cells = matrix.long_cells
+    if cells is None:
+        return None
+    users = cells.groupBy("user_id").agg(
+        set_fingerprint("item_id").alias("head"), *matrix.bitmap.aggregates()
+    )
+    ranked = rank_large_groups(cells, ["user_id"], [F.desc("raters"), F.desc("item_id")])
+    ranked = ranked.selectExpr(*CELL_KEY, "raters", "group_size AS size", "rank AS depth")
+    return materialize(salted_join(ranked, users, ["user_id"], matrix.users.hot))
+
+
+class _Search:
+    """A search on behalf of ``targets``, or of everyone, for the users who are ``close_enough``.
 
-    def __init__(self, matrix: RatingMatrix):
-        self.matrix = matrix
-        self.bitmap = Bitmap.for_sets_of(matrix.users.mean_size)
-        self._long = None if matrix.long_cells is None else self._of_long_histories()
+    A *posting* lists a user under a movie, with their ``size``, bitmap, ``depth`` and ``head``.
+    """
 
-    def _of_long_histories(self) -> DataFrame:
-        """These count as having the same head only if they are the same throughout."""
-        cells = self.matrix.long_cells
-        users = cells.groupBy("user_id").agg(
-            set_fingerprint("item_id").alias("head"), *self.bitmap.of_rows()
+    def __init__(self, matrix: RatingMatrix, close_enough: CloseEnough, targets: DataFrame | None):
+        self.matrix, self.close_enough = matrix, close_enough
+        (self._targets, self._n_asking), self._long, _ = concurrently(
+            matrix.spark,
+            lambda: self._measure(targets),
+            lambda: _long_postings(matrix),
+            lambda: matrix.histories,
         )
-        ranked = rank_large_groups(cells, ["user_id"], ["rarity", "item_id"])
-        ranked = ranked.selectExpr(*CELL_KEY, "group_size AS size", "rank AS depth")
-        return materialize(salted_join(ranked, users, ["user_id"], self.matrix.users.hot))
 
-    def of(self, users: DataFrame | None = None) -> DataFrame:
+    def _measure(self, targets: DataFrame | None) -> tuple[DataFrame | None, int]:
+        """The targets who have rated something, and the number of their postings."""
+        if targets is None:
+            return None, self.matrix.n_cells
+        sizes = only_users(self.matrix.users.sizes, targets)
+        sizes, totals = materialize_with(sizes, cells=F.expr("nvl(sum(size), 0)"))
+        return sizes, totals["cells"]
+
+    @property
+    def askers(self) -> DataFrame:
+        """``(user_id, size)`` of those for whom the search is made."""
+        return self.matrix.users.sizes if self._targets is None else self._targets
+
+    def postings(self, users: DataFrame | None = None) -> DataFrame:
+        bitmap = self.matrix.bitmap
         postings = (
             only_users(self.matrix.histories, users)
-            .select("user_id", "size", "items", *self.bitmap.of_array("items"))
             .selectExpr("*", "posexplode(items) AS (place, item_id)")
-            .selectExpr("*", "place + 1L AS depth", "xxhash64(slice(items, 1, place + 1)) AS head")
-            .drop("items", "place")
+            .selectExpr(
+                *CELL_KEY,
+                "size",
+                "raters[place] AS raters",
+                "place + 1L AS depth",
+                "xxhash64(slice(items, 1, place + 1)) AS head",
+                *bitmap.columns,
+            )
         )
-        if self._long is None:
-            return postings
-        return postings.unionByName(only_users(self._long, users))
-
-    def leaders(self, k: int, close_enough: CloseEnough | None = None) -> DataFrame:
-        """Per head the shortest histories: ``k``, and one more in case the asker is among them."""
-        postings = self.of()
-        if close_enough:
-            postings = postings.where(close_enough(F.col("depth"), F.col("size"), F.col("depth")))
-        return top_per_group(postings, ["head", "item_id"], ["size", "user_id"], k + 1).drop("rank")
-
-    def match(
-        self, asking: DataFrame, listed: DataFrame, close_enough: CloseEnough | None = None
-    ) -> DataFrame:
-        """The users who meet under a movie and may be close enough, with their true overlap."""
-        matrix = self.matrix
-        listed = _as_other(listed.drop("head"))
-        if matrix.items.hot:
-            listed = materialize(listed)
-        met = tiled_join(
-            asking.drop("head"),
-            listed,
-            "item_id",
-            rows=matrix.n_cells * matrix.items.mean_size / _TESTS_PER_ROW,
-            hot_left=matrix.items.hot,
-            hot_right=HotKeys.of(listed, "item_id", at_most=matrix.items.largest),
-        ).where("user_id != other_id")
-        if close_enough:
-            for at_best in (F.least("depth", "other_depth"), self.bitmap.most_in_common()):
-                met = met.where(close_enough(F.col("size"), F.col("other_size"), at_best))
-        return _with_overlap(matrix, met.select(*_PAIR).distinct())
+        if self._long is not None:
+            postings = postings.unionByName(only_users(self._long, users))
+        return postings.selectExpr("*", bitmap.hidden())
+
+    def meet(self, listed: DataFrame, crowds: HotKeys | None) -> DataFrame:
+        """Askers with the ``listed`` users who may be close enough, and their true ``n_common``.
+
+        ``crowds`` are the movies under which very many are listed.
+        """
+        matrix, unused = self.matrix, ["head", "raters"]
+        asking = self.postings(self._targets).where(self.close_enough("size", "depth", "depth"))
+        asking, listed = asking.drop(*unused), _as_other(listed.drop(*unused))
+        if not fits_broadcast(asking, self._n_asking * matrix.bitmap.words // 2):
+            rows = matrix.n_cells + self._n_asking * matrix.items.mean_size / _TESTS_PER_ROW
+            met = tiled_join(asking, listed, "item_id", rows, matrix.items.hot, crowds)
+        elif self._targets is None:
+            met = asking.join(F.broadcast(listed), "item_id")
+        else:
+            met = listed.join(F.broadcast(asking), "item_id")
+        for at_best in ("least(depth, other_depth)", matrix.bitmap.most_in_common()):
+            met = met.where(self.close_enough("size", "other_size", at_best))
+        return _with_overlap(matrix, met.where("user_id != other_id").select(*_PAIR).distinct())
+
+    def contenders(self, k: int) -> DataFrame:
+        """Pairs with their ``n_common``, among them each asker's ``k`` best that are close enough.
+
+        Under much-rated movies only a head's ``k`` shortest are listed, and one more in case the
+        asker is among them.
+        """
+        listed = self.postings().where(self.close_enough("depth", "size", "depth"))
+        crowded = F.col("raters") > CROWD.of(self.matrix.spark)
+        by_size = ["size", "user_id"]
+        leaders = top_per_group(listed.where(crowded), ["head", "item_id"], by_size, k + 1)
+        leaders, crowds = leaders.drop("rank"), None
+        if self.matrix.items.n_hot:
+            leaders, n_leaders = materialize_counted(leaders)
+            crowds = HotKeys.of(leaders, "item_id", at_most=n_leaders)
+        return self.meet(listed.where(~crowded).unionByName(leaders), crowds)
 
 
 def nearest_users(
-    matrix: RatingMatrix, k: int = 1, targets: DataFrame | None = None, slack: float = 1.0
+    matrix: RatingMatrix, k: int = 1, targets: DataFrame | None = None, slack: float = 1
 ) -> DataFrame:
     """Each target's ``k`` nearest users by the Euclidean distance of their seen/unseen vectors.
 
@@ -156,41 +200,36 @@ def nearest_users(
     shortest = matrix.users.sizes.orderBy("size", "user_id").take(k + 1)
     fallback_size = shortest[-1].size if shortest else 0
 
-    def close_enough(size: Column, other_size: Column, n_common: Column) -> Column:
-        return (size + other_size - n_common * 2) * slack**2 <= size + fallback_size
+    def close_enough(size: str, other_size: str, common: str) -> str:
+        return f"{_unshared(size, other_size, common)} * {slack**2}D <= {size} + {fallback_size}"
 
-    postings = _Postings(matrix)
-    found = postings.match(postings.of(targets), postings.leaders(k, close_enough), close_enough)
+    search = _Search(matrix, close_enough, targets)
     ids, sizes = (F.lit([row[at] for row in shortest]).cast("array<long>") for at in (0, 1))
-    fallbacks = only_users(matrix.users.sizes, targets).select(
-        "*",
-        F.inline(F.arrays_zip(ids, sizes)).alias("other_id", "other_size"),
-        F.expr("0L AS n_common"),
-    )
-    fallbacks = fallbacks.where("user_id != other_id")
-
-    # A fallback who shares a movie is listed twice, and the larger overlap is the true one.
-    unshared = F.expr("size + other_size - 2 * n_common")
-    close = top_per_group(found.unionByName(fallbacks), ["user_id"], [unshared, "other_id"], 2 * k)
-    distinct = close.groupBy(*_PAIR).agg(F.expr("max(n_common) AS n_common"))
-    return top_per_group(distinct, ["user_id"], [unshared, "other_id"], k).select(
+    each_fallback = F.inline(F.arrays_zip(ids, sizes)).alias("other_id", "other_size")
+    fallbacks = search.askers.select("*", each_fallback).where("user_id != other_id")
+    sources = [search.contenders(k), fallbacks.selectExpr("*", "0L AS n_common")]
+    if slack > 1:
+        sources.append(_with_overlap(matrix, fallbacks))
+
+    # A fallback who shares a movie comes from several sources; the largest overlap is the true one.
+    nearest_first = [F.expr(_unshared()), "other_id"]
+    pairs = reduce(DataFrame.unionByName, sources)
+    pairs = top_per_group(pairs, ["user_id"], nearest_first, k * len(sources))
+    pairs = pairs.groupBy(*_PAIR).agg(F.expr("max(n_common) AS n_common"))
+    return top_per_group(pairs, ["user_id"], nearest_first, k).selectExpr(
         "user_id",
-        F.col("size").alias("n_movies"),
+        "size AS n_movies",
         "rank",
-        F.col("other_id").alias("neighbor_id"),
-        F.sqrt(unshared).alias("distance"),
+        "other_id AS neighbor_id",
+        f"sqrt({_unshared()}) AS distance",
         "n_common",
     )
 
 
 def most_similar_users(matrix: RatingMatrix, k: int, targets: DataFrame | None = None) -> DataFrame:
     """``(user_id, neighbor_id, similarity)`` for the ``k`` highest positive Jaccard values."""
-    postings = _Postings(matrix)
-    found = postings.match(postings.of(targets), postings.leaders(k)).select(
-        "user_id",
-        F.col("other_id").alias("neighbor_id"),
-        _jaccard(F.col("size"), F.col("other_size"), F.col("n_common")).alias("similarity"),
-    )
+    found = _Search(matrix, lambda *_: "true", targets).contenders(k)
+    found = found.selectExpr("user_id", "other_id AS neighbor_id", f"{_jaccard()} AS similarity")
     return top_per_group(found, ["user_id"], [F.desc("similarity"), "neighbor_id"], k).drop("rank")
 
 
@@ -199,22 +238,16 @@ def similar_user_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
 
     The longer history asks for the shorter one, which can therefore be listed under fewer movies.
     """
-
-    def close_enough(size: Column, other_size: Column, n_common: Column) -> Column:
-        return (other_size <= size) & (_jaccard(size, other_size, n_common) >= threshold)
-
-    size, depth = F.col("size"), F.col("depth")
-    postings = _Postings(matrix)
-    asking = postings.of().where(close_enough(size, depth, depth))
-    listed = postings.of().where(close_enough(size, size, depth))
+    search = _Search(matrix, lambda *sizes: f"{_jaccard(*sizes)} >= {threshold}D", None)
+    listed = search.postings().where(search.close_enough("size", "size", "depth"))
     return (
-        postings.match(asking, listed, close_enough)
-        .where("other_size < size OR other_id < user_id")
-        .select(
-            F.least("user_id", "other_id").alias("user_a"),
-            F.greatest("user_id", "other_id").alias("user_b"),
+        search.meet(listed, HotKeys.of(listed, "item_id", at_most=matrix.items.largest))
+        .where("other_size < size OR (other_size = size AND other_id < user_id)")
+        .where(search.close_enough("size", "other_size", "n_common"))
+        .selectExpr(
+            "least(user_id, other_id) AS user_a",
+            "greatest(user_id, other_id) AS user_b",
             "n_common",
-            _jaccard(size, F.col("other_size"), F.col("n_common")).alias("jaccard"),
+            f"{_jaccard()} AS jaccard",
         )
-        .where(F.col("jaccard") >= threshold)
     )

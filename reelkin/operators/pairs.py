@@ -10,7 +10,6 @@ Results are keyed by ``item_a <= item_b``. The aggregates see a rater's cells as
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +17,17 @@ from pyspark.sql import functions as F
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix
 from reelkin.plans.parallel import spread
 from reelkin.plans.ranking import top_per_group
-from reelkin.plans.scratch import materialize, materialize_counted
-from reelkin.plans.skew import HotKeys, fits_broadcast, tiled_join
+from reelkin.plans.scratch import materialize, materialize_with
+from reelkin.plans.skew import fits_broadcast, many_to_many_join, measured_join
 
 PAIR_KEY = ["item_a", "item_b"]
 
 # Looking for one movie in a packed history costs a fraction of aggregating a row.
 _LOOKUPS_PER_ROW = 4
 
+# With fewer lookups per cell than this, packing the histories does not pay.
+_LOOKUPS_WORTH_PACKING = 2
+
 
 def pair_key(one: str, other: str) -> list[Column]:
     """The key under which the measures of two movies are listed."""
@@ -42,20 +44,11 @@ def with_item_values(matrix: RatingMatrix, pairs: DataFrame, values: DataFrame)
     return pairs
 
 
-def _under_rarer(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """Restate pairs of rated movies as the rarer ``item_id`` and its ``partner_id``."""
-    a_is_rarer = "size_a < size_b OR (size_a = size_b AND item_a > item_b)"
-    return with_item_values(matrix, pairs.select(*PAIR_KEY), matrix.items.sizes).selectExpr(
-        f"if({a_is_rarer}, item_a, item_b) AS item_id",
-        f"if({a_is_rarer}, item_b, item_a) AS partner_id",
-    )
-
-
 def _heads(matrix: RatingMatrix) -> DataFrame:
     """Per cell of a short history: its value ``x`` and the history up to and including it."""
     return matrix.histories.selectExpr("*", "posexplode(items) AS (place, item_id)").selectExpr(
-        "item_id",
-        "user_id",
+        *CELL_KEY,
+        "raters[place] AS raters",
         "ratings[place] AS x",
         "slice(items, 1, place + 1) AS items",
         "slice(ratings, 1, place + 1) AS ratings",
@@ -76,56 +69,70 @@ def _aggregated(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
 
 
 class _Wanted:
-    """Distinct ``(item_id, partner_id)`` pairs, for which common raters are looked up."""
+    """Pairs whose common raters are looked up, stored as the rarer ``item_id`` and its partner."""
 
     def __init__(self, matrix: RatingMatrix, pairs: DataFrame):
         self.matrix = matrix
-        self.pairs, self.count = materialize_counted(pairs.distinct())
+        a_is_rarer = "size_a < size_b OR (size_a = size_b AND item_a > item_b)"
+        pairs = pairs.select(*pair_key(*PAIR_KEY)).distinct()
+        pairs, totals = materialize_with(
+            with_item_values(matrix, pairs, matrix.items.sizes).selectExpr(
+                f"if({a_is_rarer}, item_a, item_b) AS item_id",
+                f"if({a_is_rarer}, item_b, item_a) AS partner_id",
+                "least(size_a, size_b) AS lookups",
+            ),
+            count=F.expr("count(*)"),
+            lookups=F.expr("nvl(sum(lookups), 0)"),
+        )
+        self.pairs = pairs.drop("lookups")
+        self.count, self.lookups = totals["count"], totals["lookups"]
 
     def _under(self, cells: DataFrame) -> DataFrame:
-        if fits_broadcast(self.pairs, self.count):
-            return cells.join(F.broadcast(self.pairs), "item_id")
-        items = self.matrix.items
-        rows = self.count * items.mean_size / _LOOKUPS_PER_ROW
-        many_partners = HotKeys.of(self.pairs, "item_id", at_most=items.count)
-        return tiled_join(cells, self.pairs, "item_id", rows, items.hot, many_partners)
-
-    def short_raters(self) -> DataFrame:
-        return (
-            self._under(_heads(self.matrix))
+        items, rows = self.matrix.items, self.matrix.n_cells + self.lookups / _LOOKUPS_PER_ROW
+        return many_to_many_join(cells, self.pairs, "item_id", rows, items.hot, self.count)
+
+    def raters_among(self, cells: DataFrame) -> DataFrame:
+        """The common raters within unpacked ``cells``."""
+        partners = cells.selectExpr("user_id", "item_id AS partner_id", "rating AS y")
+        return self._under(cells.withColumnRenamed("rating", "x")).join(
+            partners.hint("shuffle_hash"), ["user_id", "partner_id"]
+        )
+
+    def all_raters(self) -> DataFrame:
+        matrix = self.matrix
+        if self.lookups <= matrix.n_cells * _LOOKUPS_WORTH_PACKING:
+            return self.raters_among(matrix.cells)
+        rows = (
+            self._under(_heads(matrix))
             .where("array_contains(items, partner_id)")
             .selectExpr(
-                *CELL_KEY, "partner_id", "x", "ratings[array_position(items, partner_id) - 1] AS y"
+                "item_id", "partner_id", "x", "ratings[array_position(items, partner_id) - 1] AS y"
             )
         )
-
-    def long_raters(self) -> DataFrame:
-        cells = self.matrix.long_cells
-        return self._under(cells.selectExpr(*CELL_KEY, "rating AS x")).join(
-            cells.selectExpr("user_id", "item_id AS partner_id", "rating AS y"),
-            ["user_id", "partner_id"],
-        )
+        if matrix.long_cells is None:
+            return rows
+        return rows.union(self.raters_among(matrix.long_cells).select(rows.columns))
 
 
 def _multiply_out(
-    matrix: RatingMatrix, for_long_raters: _Wanted | None, aggregates: Sequence[Column]
+    matrix: RatingMatrix, for_long_raters: DataFrame | None, aggregates: Sequence[Column]
 ) -> DataFrame:
-    """Measure every pair within a short history, adding long raters to the pairs given."""
-    heads = _heads(matrix)
-    if for_long_raters:
-        found = materialize(for_long_raters.long_raters())
-        heads = heads.unionByName(
-            found.selectExpr(*CELL_KEY, "x", "array(partner_id) AS items", "array(y) AS ratings")
-        )
-    rows = matrix.users.short_pairs
-    hot = matrix.items.hot
-    if hot is None:
-        return _aggregated(_unpacked(spread(heads, rows, "item_id")), aggregates)
-    ordinary = spread(heads.join(hot.table, "item_id", "left_anti"), rows, "item_id")
-    salted = hot.divide(heads.join(hot.table, "item_id", "left_semi"))
-    return _aggregated(_unpacked(ordinary), aggregates).unionByName(
-        _aggregated(_unpacked(spread(salted, rows, "item_id", "salt")), aggregates)
-    )
+    """Measure every pair within a short history, adding any long raters to the pairs given."""
+    heads, rows = _heads(matrix), matrix.users.short_pairs
+    if matrix.long_cells is not None:
+        wanted = _Wanted(matrix, for_long_raters)
+        found = materialize(wanted.raters_among(matrix.long_cells))
+        heads = heads.union(found.selectExpr(*CELL_KEY, "raters", "x", "array(partner_id)", "array(y)"))
+        rows += wanted.count
+
+    def measured(heads: DataFrame, *keys: str) -> DataFrame:
+        return _aggregated(_unpacked(spread(heads, rows, *keys)), aggregates)
+
+    if matrix.items.hot is None:
+        return measured(heads, "item_id")
+    is_hot = F.col("raters") > matrix.items.rows_per_part
+    salted = matrix.items.hot.divide(heads.where(is_hot))
+    return measured(heads.where(~is_hot), "item_id").union(measured(salted, "item_id", "salt"))
 
 
 def measure_pairs(
@@ -136,39 +143,25 @@ def measure_pairs(
     If very many pairs of different movies are ``expected``, all short histories are multiplied out
     instead of searched. The result then has further rows, whose values may be incomplete.
     """
-
-    def wanted() -> _Wanted:
-        return _Wanted(matrix, _under_rarer(matrix, pairs))
-
-    has_long = matrix.long_cells is not None
     if expected * matrix.items.mean_size > matrix.users.short_pairs * _LOOKUPS_PER_ROW:
-        return _multiply_out(matrix, wanted() if has_long else None, aggregates)
-    searched = wanted()
-    rows = searched.short_raters()
-    return _aggregated(rows.unionByName(searched.long_raters()) if has_long else rows, aggregates)
+        return _multiply_out(matrix, pairs, aggregates)
+    return _aggregated(_Wanted(matrix, pairs).all_raters(), aggregates)
 
 
-def pairs_within_users(matrix: RatingMatrix, cells: DataFrame, others: DataFrame) -> DataFrame:
+def pairs_within_users(cells: DataFrame, others: DataFrame) -> DataFrame:
     """``(item_a, item_b, x, y)`` from two chosen parts of the same long histories, in tiles."""
-    tile = matrix.users.rows_per_part
-    cells, n_cells = materialize_counted(cells.selectExpr(*CELL_KEY, "rating AS x"))
-    others, n_others = materialize_counted(
-        others.selectExpr("user_id", "item_id AS partner_id", "rating AS y")
-    )
-    hot = (HotKeys.of(side, "user_id", rows_per_part=tile) for side in (cells, others))
-    return (
-        tiled_join(cells, others, "user_id", n_cells * n_others / matrix.users.n_hot, *hot)
-        .where("item_id != partner_id")
-        .select(*pair_key("item_id", "partner_id"), "x", "y")
-    )
+    cells = materialize(cells.selectExpr(*CELL_KEY, "rating AS x"))
+    others = materialize(others.selectExpr("user_id", "item_id AS partner_id", "rating AS y"))
+    paired = measured_join(cells, others, "user_id").where("item_id != partner_id")
+    return paired.select(*pair_key("item_id", "partner_id"), "x", "y")
 
 
 def _shared_by_long_raters(matrix: RatingMatrix) -> DataFrame:
-    """Pairs that two long histories may share. The shorter one finds them, so the longest is idle."""
+    """Pairs that two long histories may share. The shorter finds them, so the longest is idle."""
     sized = matrix.users.look_up(matrix.long_cells, matrix.users.sizes)
     longest = top_per_group(sized, ["item_id"], [F.desc("size"), "user_id"], 1)
     shared = matrix.long_cells.join(longest, CELL_KEY, "left_anti")
-    return pairs_within_users(matrix, shared, shared)
+    return pairs_within_users(shared, shared).select(*PAIR_KEY)
 
 
 def measure_all_pairs(
@@ -183,10 +176,7 @@ def measure_all_pairs(
         return _multiply_out(matrix, None, aggregates)
     long_items = matrix.long_cells.select("item_id").distinct()
     heads = matrix.items.look_up(_heads(matrix), long_items, "left_semi")
-    pairs = [
-        _unpacked(heads).select("item_id", "partner_id"),
-        _under_rarer(matrix, _shared_by_long_raters(matrix)),
-    ]
+    pairs = _shared_by_long_raters(matrix).union(_unpacked(heads).select("item_id", "partner_id"))
     if lone_pairs is not None:
-        pairs.append(_under_rarer(matrix, lone_pairs))
-    return _multiply_out(matrix, _Wanted(matrix, reduce(DataFrame.union, pairs)), aggregates)
+        pairs = pairs.union(lone_pairs.select(*PAIR_KEY))
+    return _multiply_out(matrix, pairs, aggregates)

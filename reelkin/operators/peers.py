@@ -1,15 +1,12 @@
 """Peers: the other members of a user's cluster. ``members`` are ``(user_id, cluster_id)``."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.matrix import only_users
 from reelkin.plans.ranking import rank_large_groups
-from reelkin.plans.scratch import materialize, materialize_with
-from reelkin.plans.skew import HotKeys, look_up, tiled_join
-from reelkin.settings import ROWS_PER_TASK
+from reelkin.plans.scratch import materialize
+from reelkin.plans.skew import look_up, measured_join
 
 DEFAULT_SEED = 42
 
@@ -45,24 +42,6 @@ def draw_peers(members: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def peers_of(members: DataFrame, targets: DataFrame) -> DataFrame:
     """``(user_id, peer_id, cluster_id)``: every peer of every target, large clusters in tiles."""
     members = materialize(members)
-    asking = only_users(members, targets)
-    sizes, totals = materialize_with(
-        asking.groupBy("cluster_id")
-        .agg(F.count("*").alias("n_asking"))
-        .join(members.groupBy("cluster_id").agg(F.count("*").alias("n_members")), "cluster_id"),
-        rows=F.expr("coalesce(sum(double(n_asking) * n_members), 0)"),
-        n_asking=F.expr("coalesce(max(n_asking), 0)"),
-        n_members=F.expr("coalesce(max(n_members), 0)"),
-    )
-    tile = math.isqrt(ROWS_PER_TASK.of(members.sparkSession))
-
-    def large(side: str) -> HotKeys | None:
-        if totals[side] <= tile:
-            return None
-        return HotKeys.from_sizes(sizes.withColumnRenamed(side, "size"), "cluster_id", tile)
-
     peers = members.withColumnRenamed("user_id", "peer_id")
-    paired = tiled_join(
-        asking, peers, "cluster_id", totals["rows"], large("n_asking"), large("n_members")
-    )
+    paired = measured_join(only_users(members, targets), peers, "cluster_id")
     return paired.where("user_id != peer_id").select("user_id", "peer_id", "cluster_id")

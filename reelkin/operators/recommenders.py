@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.measures import as_score
-from reelkin.operators.candidates import candidates_from, neighbor_cells, unseen
+from reelkin.operators.candidates import candidates_from, neighbor_cells
 from reelkin.operators.clustering import KMeans
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix, only_users
 from reelkin.operators.neighbors import most_similar_users, nearest_users
@@ -14,12 +14,7 @@ from reelkin.operators.peers import draw_peers
 from reelkin.operators.scoring import best_candidates, rank_candidates, score_candidates
 from reelkin.operators.similarity import most_similar_items
 from reelkin.plans.ranking import top_per_group
-from reelkin.plans.scratch import materialize
-
-
-def nearest_links(matrix: RatingMatrix, targets: DataFrame | None = None) -> DataFrame:
-    """``(user_id, neighbor_id)``, stored: each target's nearest other user."""
-    return materialize(nearest_users(matrix, 1, targets).select("user_id", "neighbor_id"))
+from reelkin.plans.scratch import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -32,13 +27,14 @@ class Offers:
 
     @classmethod
     def from_links(cls, matrix: RatingMatrix, links: DataFrame) -> "Offers":
-        """``links`` are stored rows that give each ``user_id`` at most one ``neighbor_id``."""
-        linked = links.select("user_id", "neighbor_id").dropna()
-        return cls(matrix, links, materialize(candidates_from(matrix, linked)))
+        """``links`` give each ``user_id`` at most one ``neighbor_id``."""
+        links, n_links = materialize_counted(links)
+        candidates = candidates_from(matrix, links.select("user_id", "neighbor_id"), n_links)
+        return cls(matrix, links, materialize(candidates))
 
     @classmethod
     def from_nearest(cls, matrix: RatingMatrix, targets: DataFrame | None = None) -> "Offers":
-        return cls.from_links(matrix, nearest_links(matrix, targets))
+        return cls.from_links(matrix, nearest_users(matrix, 1, targets))
 
     @classmethod
     def from_cluster_peers(
@@ -47,7 +43,7 @@ class Offers:
         """Link each target to a random member of their k-means cluster, named in ``cluster_id``."""
         peers = draw_peers(KMeans(matrix, k).fit(k, seed).labels, seed)
         links = peers.selectExpr("user_id", "cluster_id", "peer_id AS neighbor_id")
-        return cls.from_links(matrix, materialize(only_users(links, targets)))
+        return cls.from_links(matrix, only_users(links, targets))
 
     def ranked(self, *metrics: str) -> DataFrame:
         """Every candidate with its ``metric``, ``score`` and ``rank``."""
@@ -60,12 +56,16 @@ class Offers:
         return best.select("user_id", "metric", "neighbor_id", "item_id", "score")
 
 
-def _best_supported(matrix: RatingMatrix, votes: DataFrame, n: int) -> DataFrame:
-    """Add up the ``weight`` of the votes for each unseen movie, and keep each user's best."""
+# The weight with which a user's own movies outvote any support, which saves an anti join.
+_VETO = "double('-inf')"
+
+
+def _best_supported(votes: DataFrame, n: int) -> DataFrame:
+    """Add up the ``weight`` of the votes for each movie, and keep each user's best."""
     totals = votes.groupBy(*CELL_KEY).agg(
         F.expr("count(*) AS n_votes"), F.expr("sum(weight) AS score")
     )
-    scored = unseen(matrix, totals).withColumn("score", as_score("score"))
+    scored = totals.where(f"score > {_VETO}").withColumn("score", as_score("score"))
     return top_per_group(scored, ["user_id"], [F.desc("score"), "item_id"], n)
 
 
@@ -73,9 +73,11 @@ def from_neighbor_votes(
     matrix: RatingMatrix, n: int, k: int, targets: DataFrame | None = None
 ) -> DataFrame:
     """Each target's ``n`` best movies by their ``k`` most similar users' weighted ratings."""
-    links = materialize(most_similar_users(matrix, k, targets))
-    votes = neighbor_cells(matrix, links, k).selectExpr(*CELL_KEY, "similarity * rating AS weight")
-    return _best_supported(matrix, votes, n)
+    links, n_links = materialize_counted(most_similar_users(matrix, k, targets))
+    offered = neighbor_cells(matrix, links, n_links)
+    votes = offered.selectExpr(*CELL_KEY, "similarity * rating AS weight")
+    vetoes = only_users(matrix.seen, targets).selectExpr(*CELL_KEY, _VETO)
+    return _best_supported(votes.union(vetoes), n)
 
 
 def from_similar_items(matrix: RatingMatrix, n: int, list_length: int) -> DataFrame:
@@ -83,14 +85,11 @@ def from_similar_items(matrix: RatingMatrix, n: int, list_length: int) -> DataFr
 
     A list travels to its users as one array and is unpacked in the task that adds up the votes.
     """
-    lists = (
+    lists = materialize(
         most_similar_items(matrix, list_length)
         .groupBy("item_id")
-        .agg(F.expr("collect_list(struct(similar_item_id, cosine)) AS listed"))
-    )
-    entries = matrix.items.count * list_length
-    carried = matrix.items.look_up(matrix.seen, materialize(lists), n_values=entries)
-    votes = matrix.spread_by_user(carried, matrix.n_cells * list_length).selectExpr(
-        "user_id", "inline(listed) AS (item_id, weight)"
+        .agg(F.expr("collect_list(struct(similar_item_id AS item_id, cosine)) AS listed"))
+        .withColumn("listed", F.expr(f"array_append(listed, struct(item_id, {_VETO} AS cosine))"))
     )
-    return _best_supported(matrix, votes, n)
+    votes = matrix.per_user_with(matrix.seen, lists, list_length)
+    return _best_supported(votes.selectExpr("user_id", "inline(listed) AS (item_id, weight)"), n)

@@ -21,7 +21,6 @@ from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.pairs import PAIR_KEY, measure_pairs, pair_key
 from reelkin.operators.similarity import vector_totals
 from reelkin.plans.ranking import Order, top_per_group
-from reelkin.plans.skew import HotKeys, tiled_join
 
 ZERO_FILLED_METRICS = ("euclidean", "cosine", "pearson_filled")
 METRICS = ("mean", "pearson", *ZERO_FILLED_METRICS)
@@ -39,13 +38,12 @@ def against_history(
     A pair of movies is measured once, however many users need it. Its aggregates are null if it
     has no common rater or is not ``useful``. ``seen`` may give the cells further columns.
     """
-    users = matrix.users
-    rows = (candidates.count() + users.largest) * users.mean_size
+    n_candidates = candidates.count()
     seen = (matrix.seen if seen is None else seen).withColumnRenamed("item_id", "seen_item_id")
-    long_lists = HotKeys.of(candidates, "user_id", users.largest, users.rows_per_part)
-    terms = tiled_join(seen, candidates, "user_id", rows, users.hot, long_lists)
+    terms = matrix.with_each_cell(candidates, seen, n_candidates)
     terms = terms.select("*", *pair_key("item_id", "seen_item_id"))
-    measured = measure_pairs(matrix, terms, *aggregates, expected=rows)
+    expected = n_candidates * matrix.users.mean_size
+    measured = measure_pairs(matrix, terms, *aggregates, expected=expected)
     if useful is not None:
         measured = measured.where(useful)
     return terms.join(measured.hint("shuffle_hash"), PAIR_KEY, "left").drop(*PAIR_KEY)

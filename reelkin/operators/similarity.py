@@ -14,6 +14,7 @@ from reelkin.operators.pairs import (
     with_item_values,
 )
 from reelkin.plans.ranking import top_per_group
+from reelkin.plans.scratch import materialize
 
 
 def vector_totals(matrix: RatingMatrix) -> DataFrame:
@@ -24,7 +25,7 @@ def vector_totals(matrix: RatingMatrix) -> DataFrame:
     """
     everyone = matrix.users.count
     scatter = f"{everyone} * squares - total * total"
-    varies = f"(size < {everyone} OR lowest < highest) AND {scatter} > 0"
+    varies = f"(size < {everyone} OR varies) AND {scatter} > 0"
     return matrix.items.totals.selectExpr(
         "item_id", "size", "total", "squares", f"if({varies}, {scatter}, NULL) AS scatter"
     )
@@ -97,17 +98,24 @@ def most_similar_items(matrix: RatingMatrix, n: int) -> DataFrame:
     unit = matrix.with_unit_movies()
     lone_pairs = None
     if unit.long_cells is not None:
-        lone_pairs = pairs_within_users(unit, unit.long_cells, _heaviest_of_long_histories(unit, n))
+        lone_pairs = pairs_within_users(unit.long_cells, _heaviest_of_long_histories(unit, n))
     measured = measure_all_pairs(
         unit, measures.common_raters(), measures.dot_product(), lone_pairs=lone_pairs
     )
-    both_ways = measured.select(
+    both_ways = materialize(measured).select(
         F.expr("stack(2, item_a, item_b, item_b, item_a) AS (item_id, similar_item_id)"),
         "n_common",
         F.col("dot").alias("cosine"),
         measures.fraction_as_score(F.col("dot")).alias("score"),
     )
-    return top_per_group(both_ways, ["item_id"], [F.desc("score"), "similar_item_id"], n)
+
+    def best(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["item_id"], [F.desc("score"), "similar_item_id"], n)
+
+    # Most pairs are chance meetings. The few others set a bar that spares sorting them.
+    bars = best(both_ways.where("n_common > 2")).where(f"rank = {n}")
+    barred = matrix.items.look_up(both_ways, bars.selectExpr("item_id", "score AS bar"), "left")
+    return best(barred.where("score >= nvl(bar, 0)").drop("bar"))
 
 
 def similar_item_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
@@ -117,7 +125,7 @@ def similar_item_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
     if unit.long_cells is not None:
         heavy = unit.long_cells.where(F.col("rating") >= threshold)
         heavier = heavy.where(F.col("rating") ** 2 >= threshold)
-        lone_pairs = pairs_within_users(unit, heavy, heavier).where(F.expr("x * y") >= threshold)
+        lone_pairs = pairs_within_users(heavy, heavier).where(F.expr("x * y") >= threshold)
     return (
         measure_all_pairs(unit, measures.dot_product(), lone_pairs=lone_pairs)
         .where(F.col("dot") >= threshold)

@@ -1,5 +1,6 @@
 """Choosing the number of tasks, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,13 +12,17 @@ from reelkin.settings import ROWS_PER_TASK
 
 MAX_TASKS = 200_000
 
+# A task with less than this share of a full load costs more to start than it saves.
+_SMALLEST_SHARE = 0.05
+
 T = TypeVar("T")
 
 
 def tasks_for(spark: SparkSession, rows: float) -> int:
-    """Enough tasks to use every core and to keep each task's share of ``rows`` in memory."""
-    needed = int(rows // ROWS_PER_TASK.of(spark)) + 1
-    return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, needed))
+    """Enough tasks to keep each one's share of ``rows`` in memory, and more if cores are idle."""
+    full_tasks = rows / ROWS_PER_TASK.of(spark)
+    worth_starting = min(spark.sparkContext.defaultParallelism, full_tasks / _SMALLEST_SHARE)
+    return min(MAX_TASKS, math.ceil(max(1, full_tasks, worth_starting)))
 
 
 def spread(frame: DataFrame, rows: float, *keys: Column | str) -> DataFrame:

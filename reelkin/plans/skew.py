@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.plans.parallel import spread
-from reelkin.plans.scratch import materialize_counted
-from reelkin.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from reelkin.plans.scratch import materialize_counted, materialize_with
+from reelkin.settings import BROADCAST_ROWS, HOT_KEY_ROWS, ROWS_PER_TASK
 
 # Bounds the broadcast list of hot keys. A key beyond it is still joined whole, in one task, and
 # holds less than 1 / MAX_HOT_KEYS of the rows.
@@ -107,3 +107,32 @@ def tiled_join(
         salts.append("tile_column")
     left, right = spread(left, rows, key, *salts), spread(right, rows, key, *salts)
     return left.join(right.hint("merge"), [key, *salts]).drop(*salts)
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, rows: float, hot_left: HotKeys | None, n_right: int
+) -> DataFrame:
+    """Join to ``n_right`` narrow, stored rows: by broadcast if they fit, and otherwise in tiles."""
+    if fits_broadcast(right, n_right):
+        return left.join(F.broadcast(right), key)
+    return tiled_join(left, right, key, rows, hot_left, HotKeys.of(right, key, n_right))
+
+
+def measured_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A tiled join that first counts both stored sides, so that no tile outgrows a task."""
+    sizes, totals = materialize_with(
+        left.groupBy(key)
+        .agg(F.count("*").alias("n_left"))
+        .join(right.groupBy(key).agg(F.count("*").alias("n_right")), key),
+        rows=F.expr("nvl(sum(double(n_left) * n_right), 0)"),
+        n_left=F.expr("nvl(max(n_left), 0)"),
+        n_right=F.expr("nvl(max(n_right), 0)"),
+    )
+    edge = math.isqrt(ROWS_PER_TASK.of(left.sparkSession))
+
+    def hot(side: str) -> HotKeys | None:
+        if totals[side] <= edge:
+            return None
+        return HotKeys.from_sizes(sizes.withColumnRenamed(side, "size"), key, edge)
+
+    return tiled_join(left, right, key, totals["rows"], hot("n_left"), hot("n_right"))

@@ -24,7 +24,10 @@ ROWS_PER_TASK = Setting("spark.reelkin.rowsPerTask", 1_000_000)
 HOT_KEY_ROWS = Setting("spark.reelkin.hotKeyRows", 20_000)
 
 # A user with more movies than this is split over several tasks and never packed into one row.
-LONG_HISTORY = Setting("spark.reelkin.longHistory", 2_000)
+LONG_HISTORY = Setting("spark.reelkin.longHistory", 5_000)
+
+# Under a movie with more raters than this, searches among users thin out those who are alike.
+CROWD = Setting("spark.reelkin.crowd", 200)
 
 # A table of a few numbers per row is broadcast if it was counted and has no more rows than this.
 BROADCAST_ROWS = Setting("spark.reelkin.broadcastRows", 1_000_000)

@@ -51,7 +51,8 @@ def parse_delimited(
     Fields of type ``int`` and ``float`` are null unless they are plain unsigned numbers, those of
     type ``str`` stay as written, and further fields are ignored.
     """
-    texts = split_fields(line, len(fields))
+    lines = lines.withColumn("texts", split_fields(line, len(fields)))
+    texts = [F.get("texts", index) for index in range(len(fields))]
     values = [
         (text if kind is str else _NUMBER_PARSERS[kind](text)).alias(name)
         for text, (name, kind) in zip(texts, fields.items())
@@ -63,7 +64,7 @@ def parse_delimited(
         f"CASE WHEN is_short THEN 'short' WHEN {' OR '.join(missing) or 'false'} THEN 'bad_number' "
         "ELSE 'ok' END"
     )
-    return lines.select("*", record).withColumn("status", status).drop("is_short")
+    return lines.select("*", record).withColumn("status", status).drop("texts", "is_short")
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
