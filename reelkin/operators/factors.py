@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.candidates import unseen
-from reelkin.operators.matrix import Axis, RatingMatrix
+from reelkin.operators.matrix import CELL_KEY, Axis, RatingMatrix
 from reelkin.operators.peers import DEFAULT_SEED
 from reelkin.operators.vector_search import dot, highest_dot_products, length
 from reelkin.plans.parallel import concurrently, spread, tasks_for
@@ -117,6 +117,10 @@ class FactorTrainer:
         self._cells = materialize(cells.selectExpr("user", "item", "float(rating) AS rating"))
 
     def fit(self, settings: FactorSettings) -> FactorModel:
+        if not self.matrix.n_cells:
+            no_vector = "CAST(NULL AS ARRAY<FLOAT>) AS vector"
+            users, items = (self.matrix.cells.selectExpr(key, no_vector) for key in CELL_KEY)
+            return FactorModel(settings, users, items)
         blocks = tasks_for(self.matrix.spark, self.matrix.n_cells)
         cells = self._cells.withColumn("rating", F.lit(1.0)) if settings.implicit else self._cells
         model = ALS(

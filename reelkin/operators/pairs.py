@@ -73,12 +73,11 @@ class _Wanted:
 
     def __init__(self, matrix: RatingMatrix, pairs: DataFrame):
         self.matrix = matrix
-        a_is_rarer = "size_a < size_b OR (size_a = size_b AND item_a > item_b)"
         pairs = pairs.select(*pair_key(*PAIR_KEY)).distinct()
         pairs, totals = materialize_with(
             with_item_values(matrix, pairs, matrix.items.sizes).selectExpr(
-                f"if({a_is_rarer}, item_a, item_b) AS item_id",
-                f"if({a_is_rarer}, item_b, item_a) AS partner_id",
+                "if(size_a <= size_b, item_a, item_b) AS item_id",
+                "if(size_a <= size_b, item_b, item_a) AS partner_id",
                 "least(size_a, size_b) AS lookups",
             ),
             count=F.expr("count(*)"),
