@@ -1,5 +1,7 @@
 """Answering requests for a recommendation as they arrive."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,20 +9,26 @@ from reelkin.operators.catalogue import with_titles
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.popularity import most_seen_unseen
 from reelkin.operators.recommenders import Offers
+from reelkin.plans.scratch import materialize_counted
 from reelkin.plans.skew import look_up
 from reelkin.sources.dataset import Dataset
 from reelkin.sources.output import Append, Output
 from reelkin.streaming.runner import drain
 
+# As a join key this also matches anonymous visitors, whose user id is null.
+_VISITOR = "struct(user_id) AS visitor"
+
 
 def _picks_for(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
-    """``(user_id, item_id, source)`` for those of ``users`` who have rated something."""
+    """``(user_id, item_id, source)`` for stored ``users``, who may be unknown or null."""
     personal = Offers.from_nearest(matrix, users).picks("pearson")
     popular = most_seen_unseen(matrix, 1, users)
+    most_seen = matrix.items.sizes.orderBy(F.desc("size"), "item_id").limit(1).select("item_id")
     return (
-        matrix.users.sizes.join(users, "user_id", "left_semi")
+        users.join(matrix.users.sizes, "user_id", "left")
         .join(personal.selectExpr("user_id", "item_id AS personal"), "user_id", "left")
-        .join(popular.selectExpr("user_id", "item_id AS popular"), "user_id", "left")
+        .join(popular, "user_id", "left")
+        .withColumn("popular", F.nvl2("size", "item_id", most_seen.scalar()))
         .selectExpr(
             "user_id",
             "nvl(personal, popular) AS item_id",
@@ -32,36 +40,28 @@ def _picks_for(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
 def stream_serve_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append one answer per request to ``answers``, however often and late the request is retried.
+    """Append one answer per request to ``answers``, however often and late it is retried.
 
     The ``source`` of an answer is personal if the nearest-user recommender has a pick, popular if
     it is the most widely seen movie that the user lacks, or none. A user's pick is worked out when
-    they first ask and is stored in ``picks`` for their later requests.
+    they first ask and is stored in ``picks``, from which their later requests are served.
     """
     data, output = Dataset(spark, data_dir), Output(spark, out_dir)
-    matrix = RatingMatrix.of(data.ratings())
-    most_seen = matrix.items.sizes.orderBy(F.desc("size"), "item_id").first()
-    for_strangers = F.struct(
-        F.lit(most_seen and most_seen.item_id).cast("long").alias("item_id"),
-        F.lit("popular" if most_seen else "none").alias("source"),
-    )
+    matrix = cache(lambda: RatingMatrix.of(data.ratings()))
 
-    def changes(requests: DataFrame) -> dict:
-        signed_in = requests.where("user_id IS NOT NULL")
-        newcomers = signed_in.select("user_id").distinct()
+    def stored_picks(users: DataFrame) -> DataFrame:
         if "picks" in output:
-            newcomers = newcomers.join(output.read("picks"), "user_id", "left_anti")
-        output.stage(picks=Append(_picks_for(matrix, newcomers)))
+            users = users.subtract(output.read("picks").select("user_id"))
+        newcomers, n_newcomers = materialize_counted(users)
+        if n_newcomers or "picks" not in output:
+            output.stage(picks=Append(_picks_for(matrix(), newcomers)))
+        return output.read("picks").selectExpr(_VISITOR, "item_id", "source")
 
-        picks = output.read("picks").selectExpr("user_id", "struct(item_id, source) AS pick")
-        answers = (
-            look_up(signed_in, picks, "user_id", matrix.users.count, "left")
-            .unionByName(requests.where("user_id IS NULL"), allowMissingColumns=True)
-            .withColumn("pick", F.coalesce("pick", for_strangers))
-            .select("request_id", "user_id", "pick.*")
-        )
+    def changes(requests: DataFrame) -> dict:
+        picks = stored_picks(requests.select("user_id").distinct())
+        answers = look_up(requests.selectExpr("*", _VISITOR), picks, "visitor", picks.count())
         titled = with_titles(answers, data.movies())
-        return {"answers": Append(titled.select("request_id", "user_id", "item_id", "title", "source"))}
+        return {"answers": Append(titled.select(*requests.columns, "item_id", "title", "source"))}
 
     requests = data.stream("rec_requests").select("request_id", "user_id")
     drain(requests.dropDuplicates(["request_id"]), output, changes)

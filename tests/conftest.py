@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",

@@ -14,6 +14,7 @@ from reelkin.sources.output import Output
 from reelkin.streaming.activity import stream_rating_sessions
 from reelkin.streaming.clusters import stream_cluster_updates
 from reelkin.streaming.matrix import stream_load_ratings
+from reelkin.streaming.serving import stream_serve_requests
 from tests.datasets import awkward_tables
 from tests.support import (
     DenseMatrix,
@@ -26,20 +27,18 @@ from tests.support import (
     write_tables,
 )
 
-STREAMED_TABLES = ("ratings", "rating_lines", "rec_requests")
+OTHER_SOURCES = {stream_load_ratings: "rating_lines", stream_serve_requests: "rec_requests"}
 STREAMS = [job for name, job in all_jobs().items() if "stream" in name and statement_of(job)]
 
 
-def deliveries(folder, n: int):
-    """Yield ``n`` times, each after adding a further random part of the streamed tables."""
+def deliveries(folder, table: str, n: int = 3):
+    """Yield ``n`` times, each after adding a random part of ``table``. The others are static."""
     tables = awkward_tables()
-    streamed = {name: tables.pop(name) for name in STREAMED_TABLES}
+    streamed = tables.pop(table)
     data_dir = write_tables(folder, **tables)
-    for table_rows in streamed.values():
-        random.Random(1).shuffle(table_rows)
+    random.Random(1).shuffle(streamed)
     for part in range(n):
-        for name, table_rows in streamed.items():
-            write_rows(folder / f"{name}.parquet" / f"{part}.parquet", name, table_rows[part::n])
+        write_rows(folder / f"{table}.parquet" / f"{part}.parquet", table, streamed[part::n])
         yield data_dir
 
 
@@ -60,7 +59,7 @@ def stopped(after_commit: bool):
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_resuming_loses_and_doubles_nothing(spark, tmp_path, job):
-    arrivals = deliveries(tmp_path / "data", 3)
+    arrivals = deliveries(tmp_path / "data", OTHER_SOURCES.get(job, "ratings"))
     with stopped(after_commit=True):
         job(spark, next(arrivals), tmp_path / "out")
     with stopped(after_commit=False):
@@ -93,7 +92,7 @@ def test_a_late_rating_joins_two_sessions(spark, tmp_path):
 
 
 def test_centres_stay_the_means_of_their_members(spark, tmp_path):
-    for data_dir in deliveries(tmp_path / "data", 3):
+    for data_dir in deliveries(tmp_path / "data", "ratings"):
         assigned = stream_cluster_updates(spark, data_dir, tmp_path / "out", k=6)
     dense = DenseMatrix.of(data_dir)
     users, labels, n_peers = map(np.array, zip(*rows(assigned)))
