@@ -6,11 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.clustering import DEFAULT_K, KMeans, distances_to_means
-from reelkin.operators.matrix import RatingMatrix, only_users, usable
+from reelkin.operators.clustering import DEFAULT_K, Clustering, KMeans, distances_to_means
+from reelkin.operators.matrix import RatingMatrix, cells_of, only_users, usable
 from reelkin.operators.peers import DEFAULT_SEED, draw_peers, peers_of, with_peer_counts
 from reelkin.plans.parallel import concurrently
 from reelkin.plans.scratch import materialize
+from reelkin.plans.skew import look_up
 from reelkin.sources import lines
 from reelkin.sources.dataset import Dataset
 from reelkin.sources.output import Output
@@ -28,7 +29,7 @@ def kmeans_fit(
 
     Publishes them as ``centres``, which is the whole model; ``KMeans.around`` takes it up again.
     """
-    fitted = KMeans(RatingMatrix.of(Dataset(spark, data_dir).ratings()), k).fit(k, seed)
+    fitted = KMeans(RatingMatrix.of(Dataset(spark, data_dir).ratings())).fit(k, seed)
     output = Output(spark, out_dir)
     output.note(k=k, seed=seed)
     return output.publish(centres=fitted.centres)
@@ -48,8 +49,7 @@ def kmeans_assign(
     otherwise fits them to the stored users first. Publishes ``assignments``.
     """
     data, output = Dataset(spark, data_dir), Output(spark, out_dir)
-    stored = KMeans(RatingMatrix.of(data.ratings()), k)
-    delivered = lines.accepted_ratings(lines.parse_rating_lines(data.rating_lines()))
+    stored = KMeans(RatingMatrix.of(data.ratings()))
 
     def saved_centres() -> DataFrame:
         if "centres" in output and (output.notes["k"], output.notes["seed"]) == (k, seed):
@@ -58,19 +58,18 @@ def kmeans_assign(
         return output.publish(centres=stored.fit(k, seed, tolerance=0.01).centres)
 
     def new_users() -> KMeans:
-        senders = RatingMatrix.of(delivered)
-        known = stored.matrix.users
-        cells = senders.users.look_up(senders.cells, known.sizes, "left_anti", known.count)
-        return KMeans(RatingMatrix(materialize(cells)), k)
+        parsed = lines.parse_rating_lines(data.rating_lines())
+        delivered, known = materialize(cells_of(lines.accepted_ratings(parsed))), stored.matrix.users
+        cells = look_up(delivered, known.sizes, "user_id", known.count, "left_anti")
+        return KMeans(RatingMatrix(materialize(cells)))
 
     def labelled(source: str, users: KMeans) -> DataFrame:
-        labels = users.around(centres, n_coordinates).labels
+        labels = users.around(centres).labels
         return labels.select("user_id", F.lit(source).alias("source"), "cluster_id")
 
     centres, new = concurrently(spark, saved_centres, new_users)
-    n_coordinates = centres.count()
-    everyone = labelled("stored", stored).union(labelled("new", new))
-    return output.publish(assignments=with_peer_counts(everyone, k))
+    both = concurrently(spark, partial(labelled, "stored", stored), partial(labelled, "new", new))
+    return output.publish(assignments=with_peer_counts(DataFrame.union(*both), k))
 
 
 def kmeans_choose_k(
@@ -86,14 +85,14 @@ def kmeans_choose_k(
     Publishes all ``assignments`` and a ``summary`` with one row per k.
     """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
-    kmeans = KMeans(matrix, max(ks))
+    ks = sorted(set(ks))
 
-    def assignments(k: int) -> DataFrame:
-        distances = distances_to_means(matrix, kmeans.fit(k, seed).labels)
-        return distances.select(F.lit(k).alias("k"), "*")
+    def assignments(k: int, clustering: Clustering) -> DataFrame:
+        return distances_to_means(matrix, clustering.labels).select(F.lit(k).alias("k"), "*")
 
+    fitted = zip(ks, KMeans(matrix).fit_each(ks, seed))
+    per_k = concurrently(spark, *(partial(assignments, k, clustering) for k, clustering in fitted))
     output = Output(spark, out_dir)
-    per_k = concurrently(spark, *(partial(assignments, k) for k in sorted(set(ks))))
     output.stage(assignments=reduce(DataFrame.union, per_k))
     assigned = output.read("assignments")
     summary = assigned.groupBy("k").agg(
@@ -113,7 +112,7 @@ def kmeans_reproducible(
     ``sq_distance`` is measured to where the user's centre ends up after the last pass.
     """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
-    labels = KMeans(matrix, k).fit_from_lowest_ids(k, passes).labels
+    labels = KMeans(matrix).fit_from_lowest_ids(k, passes).labels
     return distances_to_means(matrix, labels).drop("n_peers")
 
 

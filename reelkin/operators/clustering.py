@@ -7,9 +7,9 @@ the same labels ``(user_id, cluster_id, sq_distance)``: distances are compared a
 ties go to the lowest cluster id.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import islice, pairwise
 
 import pyarrow as pa
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from reelkin.functions.kernels import SparseCentres
 from reelkin.functions.measures import as_measure
 from reelkin.functions.signatures import set_fingerprint
-from reelkin.operators.matrix import CELL_KEY, RatingMatrix
-from reelkin.plans.parallel import share, spread
+from reelkin.operators.matrix import RatingMatrix
+from reelkin.plans.parallel import concurrently, share, spread
 from reelkin.plans.scratch import materialize, materialize_with
 from reelkin.plans.skew import salted_join
-from reelkin.settings import BROADCAST_COORDINATES
+from reelkin.settings import BROADCAST_COORDINATES, ROWS_PER_TASK
 
 DEFAULT_K = 100
+DEFAULT_TOLERANCE = 0.045
 MAX_PASSES = 50
 
 
@@ -114,46 +115,39 @@ class _BroadcastClustering:
 class _JoinedClustering:
     """Centres of any size, which meet the cells in a join on the movie."""
 
-    def __init__(
-        self, matrix: RatingMatrix, k: int, centres: DataFrame, earlier: DataFrame | None = None
-    ):
-        self._matrix, self._k, self.centres, self._earlier = matrix, k, centres, earlier
-
-    def _dot_products(self) -> DataFrame:
-        """Per user, with each centre that shares a movie, and with themselves as cluster null."""
-        matrix = self._matrix
-        by_item = self.centres.groupBy("item_id").agg(
-            F.expr("collect_list(struct(cluster_id, weight)) AS weights")
-        )
-        cells = matrix.cells.select(*CELL_KEY, "n")
-        itself = "struct(int(NULL) AS cluster_id, double(n) AS weight)"
-        return (
-            matrix.per_user_with(cells, by_item, self._k)
-            .selectExpr("user_id", "n", f"inline(array_append(nvl(weights, array()), {itself}))")
-            .groupBy("user_id", "cluster_id")
-            .agg(F.expr("sum(n * weight) AS dot"))
-        )
+    def __init__(self, matrix: RatingMatrix, centres: DataFrame, earlier: DataFrame | None = None):
+        self._matrix, self.centres, self._earlier = matrix, centres, earlier
 
     @cached_property
     def labels(self) -> DataFrame:
-        """Of the centres that share no movie with a user, only the shortest can be nearest."""
+        """A user meets the centres that share a movie. Of the rest only the shortest can win."""
         norms = self.centres.groupBy("cluster_id").agg(F.expr("sum(weight * weight) AS norm"))
-        shortest = norms.orderBy(F.expr("rint(norm * 1e6)"), "cluster_id").limit(1)
-        options = norms.selectExpr("cluster_id", "cluster_id AS label", "norm").union(
-            shortest.selectExpr("NULL", "cluster_id", "norm")
-        )
-        options = F.broadcast(options.withColumnRenamed("cluster_id", "option"))
-        return materialize(
-            self._dot_products()
-            .join(options, F.expr("cluster_id <=> option"))
-            .withColumn("gap", F.expr("if(option IS NULL, norm, norm - 2 * dot)"))
-            .groupBy("user_id")
-            .agg(
-                F.expr("min(struct(rint(gap * 1e6), label, gap)) AS best"),
-                F.expr("max(dot) FILTER (WHERE option IS NULL) AS own_norm"),
+        norms = materialize(norms)
+        shortest = norms.orderBy(F.expr("rint(norm * 1e6)"), "cluster_id").first()
+        fallback_id, fallback_gap = shortest or (0, 0.0)
+        # The user's own vector goes along as a centre without an id, which yields their length.
+        itself = "struct(int(NULL) AS cluster_id, double(n) AS weight)"
+
+        def nearest(cells: DataFrame) -> DataFrame:
+            return (
+                cells.selectExpr("*", f"inline(array_append(nvl(weights, array()), {itself}))")
+                .groupBy("user_id", "cluster_id")
+                .agg(F.expr("sum(n * weight) AS dot"))
+                .join(F.broadcast(norms), "cluster_id", "left")
+                .withColumn("gap", F.coalesce(F.expr("norm - 2 * dot"), F.lit(fallback_gap)))
+                .where(F.col("gap") <= fallback_gap + 1e-6)
+                .groupBy("user_id")
+                .agg(
+                    F.expr(f"min((rint(gap * 1e6), nvl(cluster_id, {fallback_id}) id, gap)) AS best"),
+                    F.expr("max(dot) FILTER (WHERE cluster_id IS NULL) AS own"),
+                )
+                .selectExpr("user_id", "best.id AS cluster_id", "best.gap + own AS sq_distance")
             )
-            .selectExpr("user_id", "best.label AS cluster_id", "best.gap + own_norm AS sq_distance")
+
+        by_item = self.centres.groupBy("item_id").agg(
+            F.expr("collect_list(struct(cluster_id, weight)) AS weights")
         )
+        return materialize(self._matrix.sum_up_per_user(by_item, self.centres.count(), nearest))
 
     def advance(self, count_moves: bool) -> tuple[Pass, "_JoinedClustering"]:
         labels = self.labels
@@ -165,33 +159,35 @@ class _JoinedClustering:
         if count_moves and self._earlier is not None:
             moved = labels.join(self._earlier, ["user_id", "cluster_id"], "left_anti").count()
         found = Pass(moved, labels.agg(F.sum("sq_distance")).first()[0], figures["explained"])
-        return found, _JoinedClustering(self._matrix, self._k, centres.drop("total"), labels)
+        return found, _JoinedClustering(self._matrix, centres.drop("total"), labels)
 
 
 # Has ``centres`` and the stored ``labels`` that they give.
 Clustering = _BroadcastClustering | _JoinedClustering
 
 
-def _passes(clustering: Clustering, count_moves: bool) -> Iterator[tuple[Clustering, Pass]]:
+def _passes(clustering: Clustering) -> Iterator[tuple[Clustering, Pass]]:
     while True:
-        found, following = clustering.advance(count_moves)
+        found, following = clustering.advance(count_moves=True)
         yield clustering, found
         clustering = following
 
 
 class KMeans:
-    """Clusters the users of a matrix into at most ``max_k`` groups, any number of times."""
-
-    def __init__(self, matrix: RatingMatrix, max_k: int = DEFAULT_K):
-        if max_k < 1:
-            raise ValueError(f"There must be at least one cluster, not {max_k}.")
-        self.matrix, self.max_k = matrix, max_k
-        self._limit = BROADCAST_COORDINATES.of(matrix.spark)
-        coordinates = min(matrix.n_cells, max_k * matrix.items.count)
-        fits = max(coordinates, max_k * matrix.users.largest) <= self._limit
-        self._packed = self._pack() if fits else None
-
-    def _pack(self) -> DataFrame:
+    """Clusters the users of one matrix."""
+
+    def __init__(self, matrix: RatingMatrix):
+        self.matrix = matrix
+
+    def _can_broadcast(self, k: int, n_coordinates: int = 0) -> bool:
+        """Whether given centres, and the means of any ``k`` clusters, are sure to be small."""
+        matrix = self.matrix
+        in_means = min(matrix.n_cells, k * matrix.items.count)
+        packable = matrix.users.largest <= ROWS_PER_TASK.of(matrix.spark)
+        return packable and max(in_means, n_coordinates) <= BROADCAST_COORDINATES.of(matrix.spark)
+
+    @cached_property
+    def _packed(self) -> DataFrame:
         return materialize(
             spread(self.matrix.cells, self.matrix.n_cells, "user_id")
             .groupBy("user_id")
@@ -199,53 +195,72 @@ class KMeans:
             .selectExpr("user_id", "cells.item_id AS items", "cells.n AS counts")
         )
 
-    def around(self, centres: DataFrame, n_coordinates: int) -> Clustering:
-        """The clustering that given centres with at most ``n_coordinates`` rows make."""
+    def _clustering(self, centres: DataFrame, k: int, n_coordinates: int = 0) -> Clustering:
         centres = centres.select("cluster_id", "item_id", "weight")
-        if self._packed is not None and n_coordinates <= self._limit:
+        if self._can_broadcast(k, n_coordinates):
             return _BroadcastClustering(self._packed, centres.toArrow())
-        return _JoinedClustering(self.matrix, self.max_k, materialize(centres))
-
-    def _vectors_of(self, users: DataFrame, k: int) -> DataFrame:
-        """The vectors of the first ``k`` of the ordered ``users``, as centres numbered from 0."""
-        chosen = users.limit(k).select("user_id").toArrow()
-        chosen = chosen.append_column("cluster_id", pa.array(range(len(chosen)), pa.int32()))
-        chosen = F.broadcast(self.matrix.spark.createDataFrame(chosen))
-        cells = self.matrix.cells.join(chosen, "user_id")
-        return cells.selectExpr("cluster_id", "item_id", "double(n) AS weight")
-
-    def random_centres(self, k: int, seed: int) -> DataFrame:
-        """Up to ``k`` different user vectors, drawn by a hash of the seed and their contents."""
+        return _JoinedClustering(self.matrix, materialize(centres))
+
+    def around(self, centres: DataFrame) -> Clustering:
+        """The clustering that stored centres give."""
+        k, n_coordinates = centres.selectExpr("count(DISTINCT cluster_id)", "count(*)").first()
+        return self._clustering(centres, k, n_coordinates)
+
+    def _starting_at(self, users: pa.Table) -> Clustering:
+        """Take the vectors of a few ``users`` as centres, numbered from 0."""
+        users = users.append_column("cluster_id", pa.array(range(len(users)), pa.int32()))
+        numbers = F.broadcast(self.matrix.spark.createDataFrame(users))
+        cells = self.matrix.cells.join(numbers, "user_id")
+        return self._clustering(cells.withColumn("weight", F.expr("double(n)")), len(users))
+
+    def _random_users(self, k: int, seed: int) -> pa.Table:
+        """Up to ``k`` users with different vectors, drawn by a hash of the seed and the vector."""
         vectors = (
             self.matrix.cells.groupBy("user_id")
             .agg(set_fingerprint("item_id", "n").alias("fingerprint"))
             .groupBy("fingerprint")
             .agg(F.min("user_id").alias("user_id"))
         )
-        return self._vectors_of(vectors.orderBy(F.xxhash64(F.lit(seed), "fingerprint")), k)
+        drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "fingerprint")).limit(k)
+        return drawn.select("user_id").toArrow()
 
-    def fit(self, k: int, seed: int, tolerance: float = 0.045) -> Clustering:
-        """Cluster from a random start until a further pass is seen to change little.
+    def fit_each(
+        self, ks: Sequence[int], seed: int, tolerance: float = DEFAULT_TOLERANCE
+    ) -> list[Clustering]:
+        """Cluster for each k from a random start, until a further pass is seen to change little.
 
         That is, it relabels at most the share ``tolerance`` of the users, and moving the centres
         saves at most that share of the cost.
         """
-        clustering = self.around(self.random_centres(k, seed), k * self.matrix.users.largest)
-        if not self.matrix.n_cells:
+        if min(ks) < 1:
+            raise ValueError(f"There must be at least one cluster, not {min(ks)}.")
+        matrix = self.matrix
+        starters, lengths, _ = concurrently(
+            matrix.spark,
+            lambda: self._random_users(max(ks), seed),
+            lambda: matrix.cells.selectExpr("sum(pow(n, 2))").first()[0],
+            lambda: self._packed if self._can_broadcast(min(ks)) else None,
+        )
+
+        def settle(k: int) -> Clustering:
+            clustering = self._starting_at(starters[:k])
+            passes = islice(_passes(clustering), MAX_PASSES if matrix.n_cells else 0)
+            for (clustering, found), (_, following) in pairwise(passes):
+                saving = found.cost - (lengths - found.explained)
+                few_moved = following.moved <= tolerance * matrix.users.count
+                if few_moved and saving <= tolerance * found.cost + 1e-12 * lengths:
+                    break
             return clustering
-        lengths = self.matrix.cells.selectExpr("sum(pow(n, 2))").first()[0]
-        steps = pairwise(islice(_passes(clustering, count_moves=True), MAX_PASSES))
-        for (clustering, found), (_, following) in steps:
-            saving = found.cost - (lengths - found.explained)
-            few_moved = following.moved <= tolerance * self.matrix.users.count
-            if few_moved and saving <= tolerance * found.cost + 1e-12 * lengths:
-                break
-        return clustering
+
+        return concurrently(matrix.spark, *(partial(settle, k) for k in ks))
+
+    def fit(self, k: int, seed: int, tolerance: float = DEFAULT_TOLERANCE) -> Clustering:
+        return self.fit_each([k], seed, tolerance)[0]
 
     def fit_from_lowest_ids(self, k: int, passes: int) -> Clustering:
-        """The clustering in the last of ``passes`` passes that start at the ``k`` lowest user ids."""
-        centres = self._vectors_of(self.matrix.users.sizes.orderBy("user_id"), k)
-        clustering = self.around(centres, k * self.matrix.users.largest)
+        """The clustering in the last of ``passes`` passes from the ``k`` lowest user ids."""
+        lowest = self.matrix.users.sizes.select("user_id").orderBy("user_id").limit(k)
+        clustering = self._starting_at(lowest.toArrow())
         for _ in range(passes - 1 if self.matrix.n_cells else 0):
             _, clustering = clustering.advance(count_moves=False)
         return clustering

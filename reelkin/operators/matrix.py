@@ -3,7 +3,7 @@
 A *cell* is one user's mean rating of one movie. A user's cells are their *history*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -90,6 +90,7 @@ class Axis:
     count: int
     n_hot: int
     n_cells: int
+    hot_cells: int
     largest: int
     short_pairs: float
     mean_cell: float | None
@@ -104,6 +105,7 @@ class Axis:
             count=F.expr("count(*)"),
             n_hot=F.expr(f"count_if(size > {rows_per_part})"),
             n_cells=F.expr("nvl(sum(size), 0)"),
+            hot_cells=F.expr(f"nvl(sum(if(size > {rows_per_part}, size, 0)), 0)"),
             largest=F.expr("nvl(max(size), 0)"),
             short_pairs=F.expr(f"nvl(sum(if(size > {rows_per_part}, 0, pow(size, 2) / 2)), 0)"),
             mean_cell=F.expr("sum(total) / sum(size)"),
@@ -236,21 +238,29 @@ class RatingMatrix:
         expected = self.n_cells + n_rows * self.users.mean_size
         return many_to_many_join(cells, rows, "user_id", expected, self.users.hot, n_rows)
 
-    def per_user_with(self, cells: DataFrame, lists: DataFrame, length: int) -> DataFrame:
-        """Give ``cells`` their movie's row of ``lists``, with up to ``length`` entries, if any.
+    def sum_up_per_user(
+        self, lists: DataFrame, n_entries: int, sum_up: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Give each cell its movie's row of ``lists``, if any, and apply a per-user aggregation.
 
-        Each user's cells end up in one task, or a long history's in several, so that the entries
-        can be unpacked and added up per user without being shuffled one by one.
+        The lists have at most ``n_entries`` in all. Each travels as one array to the task that has
+        the user's other cells, so its entries are added up there and never shuffled one by one.
         """
-
-        def by_user(rows: DataFrame) -> DataFrame:
-            if self.users.hot is None:
-                return spread(rows, self.n_cells * length, "user_id")
-            return spread(self.users.hot.divide(rows), self.n_cells * length, "user_id", "salt")
-
-        if fits_broadcast(lists, self.items.count * length):
-            return by_user(cells).join(F.broadcast(lists), "item_id", "left")
-        return by_user(salted_join(cells, lists, ["item_id"], self.items.hot, "left"))
+        length = 1 + n_entries / max(self.items.count, 1)
+
+        def summed(cells: DataFrame, n_cells: int, *keys: str) -> DataFrame:
+            if fits_broadcast(lists, n_entries):
+                cells = spread(cells, n_cells * length, *keys)
+                return sum_up(cells.join(F.broadcast(lists), "item_id", "left"))
+            cells = salted_join(cells, lists, ["item_id"], self.items.hot, "left")
+            return sum_up(spread(cells, n_cells * length, *keys))
+
+        short, long = self.by_history_length(self.cells)
+        result = summed(short, self.n_cells, "user_id")
+        if long is None:
+            return result
+        in_parts = self.users.hot.divide(long, "part")
+        return result.union(summed(in_parts, self.users.hot_cells, "user_id", "part"))
 
     def rank_per_user(self, rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
         """Add ``rank`` and ``group_size`` to groups that are no larger than someone's history."""

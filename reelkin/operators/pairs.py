@@ -9,7 +9,7 @@ Long histories are never multiplied out like this. They are looked up for the pa
 Results are keyed by ``item_a <= item_b``. The aggregates see a rater's cells as ``x`` and ``y``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from reelkin.plans.scratch import materialize, materialize_with
 from reelkin.plans.skew import fits_broadcast, many_to_many_join, measured_join
 
 PAIR_KEY = ["item_a", "item_b"]
+_CO_RATING = ["item_id", "partner_id", "x", "y"]
 
 # Looking for one movie in a packed history costs a fraction of aggregating a row.
 _LOOKUPS_PER_ROW = 4
@@ -68,70 +69,81 @@ def _aggregated(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     return measured.select(*pair_key("item_id", "partner_id"), *measured.columns[2:])
 
 
-class _Wanted:
-    """Pairs whose common raters are looked up, stored as the rarer ``item_id`` and its partner."""
-
-    def __init__(self, matrix: RatingMatrix, pairs: DataFrame):
-        self.matrix = matrix
-        pairs = pairs.select(*pair_key(*PAIR_KEY)).distinct()
-        pairs, totals = materialize_with(
-            with_item_values(matrix, pairs, matrix.items.sizes).selectExpr(
-                "if(size_a <= size_b, item_a, item_b) AS item_id",
-                "if(size_a <= size_b, item_b, item_a) AS partner_id",
-                "least(size_a, size_b) AS lookups",
-            ),
-            count=F.expr("count(*)"),
-            lookups=F.expr("nvl(sum(lookups), 0)"),
-        )
-        self.pairs = pairs.drop("lookups")
-        self.count, self.lookups = totals["count"], totals["lookups"]
-
-    def _under(self, cells: DataFrame) -> DataFrame:
-        items, rows = self.matrix.items, self.matrix.n_cells + self.lookups / _LOOKUPS_PER_ROW
-        return many_to_many_join(cells, self.pairs, "item_id", rows, items.hot, self.count)
-
-    def raters_among(self, cells: DataFrame) -> DataFrame:
-        """The common raters within unpacked ``cells``."""
-        partners = cells.selectExpr("user_id", "item_id AS partner_id", "rating AS y")
-        return self._under(cells.withColumnRenamed("rating", "x")).join(
-            partners.hint("shuffle_hash"), ["user_id", "partner_id"]
-        )
-
-    def all_raters(self) -> DataFrame:
-        matrix = self.matrix
-        if self.lookups <= matrix.n_cells * _LOOKUPS_WORTH_PACKING:
-            return self.raters_among(matrix.cells)
-        rows = (
-            self._under(_heads(matrix))
-            .where("array_contains(items, partner_id)")
-            .selectExpr(
-                "item_id", "partner_id", "x", "ratings[array_position(items, partner_id) - 1] AS y"
-            )
-        )
-        if matrix.long_cells is None:
-            return rows
-        return rows.union(self.raters_among(matrix.long_cells).select(rows.columns))
+def _under_rarer(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Each pair once, as the rarer ``item_id`` with its number of ``raters`` and ``partner_id``."""
+    pairs = pairs.select(*pair_key(*PAIR_KEY)).distinct()
+    return with_item_values(matrix, pairs, matrix.items.sizes).selectExpr(
+        "if(size_a <= size_b, item_a, item_b) AS item_id",
+        "least(size_a, size_b) AS raters",
+        "if(size_a <= size_b, item_b, item_a) AS partner_id",
+    )
+
+
+def _with_partner_cells(raters: DataFrame, cells: DataFrame, hint: str) -> DataFrame:
+    """Keep those ``raters`` of a pair's rarer movie who have a cell for its partner as well."""
+    partners = cells.selectExpr("user_id", "item_id AS partner_id", "rating AS y")
+    return raters.join(partners.hint(hint), ["user_id", "partner_id"]).select(*_CO_RATING)
+
+
+def _as_raters(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr(*CELL_KEY, "rating AS x")
+
+
+def _long_raters(matrix: RatingMatrix, pairs: DataFrame, n_pairs: float) -> DataFrame:
+    """Look up the common raters of about ``n_pairs`` pairs among the long histories."""
+    cells, n_cells = matrix.long_cells, matrix.users.hot_cells
+    raters = many_to_many_join(pairs, _as_raters(cells), "item_id", n_pairs, None, n_cells)
+    hint = "broadcast" if fits_broadcast(cells, n_cells) else "merge"
+    return _with_partner_cells(raters, cells, hint)
+
+
+def _looked_up(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Find the common raters of each pair by going through the raters of its rarer movie."""
+    pairs, totals = materialize_with(
+        _under_rarer(matrix, pairs), pairs=F.count("*"), lookups=F.expr("nvl(sum(raters), 0)")
+    )
+    pairs, rows = pairs.drop("raters"), matrix.n_cells + totals["lookups"] / _LOOKUPS_PER_ROW
+
+    def per_pair(raters: DataFrame) -> DataFrame:
+        return many_to_many_join(raters, pairs, "item_id", rows, matrix.items.hot, totals["pairs"])
+
+    if totals["lookups"] <= matrix.n_cells * _LOOKUPS_WORTH_PACKING:
+        return _with_partner_cells(per_pair(_as_raters(matrix.cells)), matrix.cells, "shuffle_hash")
+    short_raters = (
+        per_pair(_heads(matrix))
+        .where("array_contains(items, partner_id)")
+        .withColumn("y", F.expr("ratings[array_position(items, partner_id) - 1]"))
+        .select(*_CO_RATING)
+    )
+    if matrix.long_cells is None:
+        return short_raters
+    return short_raters.union(_long_raters(matrix, pairs, totals["pairs"]))
 
 
 def _multiply_out(
-    matrix: RatingMatrix, for_long_raters: DataFrame | None, aggregates: Sequence[Column]
+    matrix: RatingMatrix, aggregates: Sequence[Column], named: DataFrame | None, only_named: bool
 ) -> DataFrame:
-    """Measure every pair within a short history, adding any long raters to the pairs given."""
-    heads, rows = _heads(matrix), matrix.users.short_pairs
-    if matrix.long_cells is not None:
-        wanted = _Wanted(matrix, for_long_raters)
-        found = materialize(wanted.raters_among(matrix.long_cells))
-        heads = heads.union(found.selectExpr(*CELL_KEY, "raters", "x", "array(partner_id)", "array(y)"))
-        rows += wanted.count
+    """Measure every pair within a short history.
 
-    def measured(heads: DataFrame, *keys: str) -> DataFrame:
-        return _aggregated(_unpacked(spread(heads, rows, *keys)), aggregates)
+    Long raters are added to the ``named`` pairs and, unless ``only_named``, to all others too.
+    """
+    n_rows = matrix.users.short_pairs
+
+    def measure(by_movie: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = _unpacked(by_movie(_heads(matrix)))
+        if matrix.long_cells is not None:
+            pairs = by_movie(_under_rarer(matrix, named)).select("item_id", "partner_id")
+            if not only_named:
+                pairs = pairs.union(rows.select(pairs.columns)).distinct()
+            rows = rows.union(_long_raters(matrix, pairs, n_rows))
+        return _aggregated(rows, aggregates)
 
-    if matrix.items.hot is None:
-        return measured(heads, "item_id")
-    is_hot = F.col("raters") > matrix.items.rows_per_part
-    salted = matrix.items.hot.divide(heads.where(is_hot))
-    return measured(heads.where(~is_hot), "item_id").union(measured(salted, "item_id", "salt"))
+    hot, is_hot = matrix.items.hot, F.col("raters") > matrix.items.rows_per_part
+    ordinary = measure(lambda rows: spread(rows.where(~is_hot), n_rows, "item_id"))
+    if hot is None:
+        return ordinary
+    salted = measure(lambda rows: spread(hot.divide(rows.where(is_hot)), n_rows, "item_id", "salt"))
+    return ordinary.union(salted)
 
 
 def measure_pairs(
@@ -143,8 +155,8 @@ def measure_pairs(
     instead of searched. The result then has further rows, whose values may be incomplete.
     """
     if expected * matrix.items.mean_size > matrix.users.short_pairs * _LOOKUPS_PER_ROW:
-        return _multiply_out(matrix, pairs, aggregates)
-    return _aggregated(_Wanted(matrix, pairs).all_raters(), aggregates)
+        return _multiply_out(matrix, aggregates, pairs, only_named=True)
+    return _aggregated(_looked_up(matrix, pairs), aggregates)
 
 
 def pairs_within_users(cells: DataFrame, others: DataFrame) -> DataFrame:
@@ -171,11 +183,7 @@ def measure_all_pairs(
     Pairs whose only common rater has a long history are quadratic in number and say little. They
     may be missing, except for those that the caller names in ``lone_pairs``.
     """
-    if matrix.long_cells is None:
-        return _multiply_out(matrix, None, aggregates)
-    long_items = matrix.long_cells.select("item_id").distinct()
-    heads = matrix.items.look_up(_heads(matrix), long_items, "left_semi")
-    pairs = _shared_by_long_raters(matrix).union(_unpacked(heads).select("item_id", "partner_id"))
+    named = None if matrix.long_cells is None else _shared_by_long_raters(matrix)
     if lone_pairs is not None:
-        pairs = pairs.union(lone_pairs.select(*PAIR_KEY))
-    return _multiply_out(matrix, pairs, aggregates)
+        named = named.union(lone_pairs.select(*PAIR_KEY))
+    return _multiply_out(matrix, aggregates, named, only_named=False)

@@ -41,7 +41,7 @@ class Offers:
         cls, matrix: RatingMatrix, k: int, seed: int, targets: DataFrame | None = None
     ) -> "Offers":
         """Link each target to a random member of their k-means cluster, named in ``cluster_id``."""
-        peers = draw_peers(KMeans(matrix, k).fit(k, seed).labels, seed)
+        peers = draw_peers(KMeans(matrix).fit(k, seed).labels, seed)
         links = peers.selectExpr("user_id", "cluster_id", "peer_id AS neighbor_id")
         return cls.from_links(matrix, only_users(links, targets))
 
@@ -81,15 +81,16 @@ def from_neighbor_votes(
 
 
 def from_similar_items(matrix: RatingMatrix, n: int, list_length: int) -> DataFrame:
-    """Each user's ``n`` best movies by summed cosine on the similar-movie lists of their history.
-
-    A list travels to its users as one array and is unpacked in the task that adds up the votes.
-    """
+    """Each user's ``n`` best movies by summed cosine on their history's similar-movie lists."""
     lists = materialize(
         most_similar_items(matrix, list_length)
         .groupBy("item_id")
         .agg(F.expr("collect_list(struct(similar_item_id AS item_id, cosine)) AS listed"))
         .withColumn("listed", F.expr(f"array_append(listed, struct(item_id, {_VETO} AS cosine))"))
     )
-    votes = matrix.per_user_with(matrix.seen, lists, list_length)
-    return _best_supported(votes.selectExpr("user_id", "inline(listed) AS (item_id, weight)"), n)
+
+    def count_votes(cells: DataFrame) -> DataFrame:
+        votes = cells.selectExpr("user_id", "inline(listed) AS (item_id, weight)")
+        return _best_supported(votes, n)
+
+    return matrix.sum_up_per_user(lists, matrix.items.count * (list_length + 1), count_votes)

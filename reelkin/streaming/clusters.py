@@ -46,7 +46,7 @@ def stream_cluster_updates(
     def start(changed: DataFrame) -> dict:
         output.stage(cells=Upsert(changed, CELL_KEY))
         matrix = RatingMatrix(output.read("cells"))
-        fitted = KMeans(matrix, k).fit(k, seed)
+        fitted = KMeans(matrix).fit(k, seed)
         labels = fitted.labels.select("user_id", "cluster_id")
         output.note(n_centres=fitted.centres.select("cluster_id").distinct().count())
         centres = move_centres(fitted.centres, cluster_totals(matrix, labels), cluster_sizes(labels))
@@ -58,7 +58,7 @@ def stream_cluster_updates(
         output.stage(cells=Upsert(changed, CELL_KEY))
         cells = look_up(output.read("cells"), users, "user_id", n_users, "left_semi")
         matrix, centres = RatingMatrix(materialize(cells)), output.read("centres")
-        labels = KMeans(matrix, k).around(centres, centres.count()).labels
+        labels = KMeans(matrix).around(centres).labels
         output.stage(assignments=Upsert(labels.select("user_id", "cluster_id"), ["user_id"]))
         totals = (
             others.union(cluster_totals(matrix, labels))
