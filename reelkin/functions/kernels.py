@@ -38,7 +38,7 @@ class SparseCentres:
         self.norms = np.bincount(self.owners, self.weights**2)
 
     def nearest(self, items: pa.ListArray, counts: pa.ListArray) -> pa.StructArray:
-        """``(cluster_id, sq_distance)`` per sparse vector; ties at 6 decimals go to the lowest id."""
+        """``(cluster_id, sq_distance)`` per vector; ties at 6 decimals go to the lowest id."""
         work = np.cumsum(items.value_lengths(), dtype=np.int64) * len(self.ids)
         _, starts = np.unique(work // _NUMBERS_PER_STEP, return_index=True)
         steps = zip(starts, [*starts[1:], len(items)])
@@ -57,7 +57,8 @@ class SparseCentres:
         gaps = self.norms - 2 * dots.reshape(n, k)
         best = np.rint(gaps * 1e6).argmin(axis=1)
         distances = gaps[np.arange(n), best] + np.bincount(rows, values**2, n)
-        return pa.StructArray.from_arrays([self.ids[best], distances], ["cluster_id", "sq_distance"])
+        found = [self.ids[best], distances]
+        return pa.StructArray.from_arrays(found, ["cluster_id", "sq_distance"])
 
 
 def _as_matrix(table: pa.Table) -> np.ndarray:
@@ -81,7 +82,7 @@ class DenseVectors:
         self.ids, self.vectors, self.radii = ids[order], vectors[order], radii[order]
 
     def search(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Per ``(query_id, vector, wanted, bar)``, the ``wanted`` best movies that reach ``bar``."""
+        """Per ``(query_id, vector, wanted, bar)``, the ``wanted`` best that reach ``bar``."""
         for start in range(0, len(queries), _QUERIES_PER_STEP):
             yield self._search(queries.slice(start, _QUERIES_PER_STEP))
 
@@ -122,7 +123,7 @@ class _BestPerRow:
             self.prune()
 
     def prune(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Drop what is no longer among the best, raise the bars, and return rows, ids and scores."""
+        """Keep only the best, raise the bars, and return rows, ids and scores."""
         rows, ids, scores = map(np.concatenate, zip(*self._found))
         order = np.lexsort((ids, -scores, rows))
         room = self.wanted[rows[order]] - _places_in_runs(np.bincount(rows))

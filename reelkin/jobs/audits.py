@@ -53,11 +53,9 @@ def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = per_cell.unionByName(unknown("unknown_movie", "item_id", data.movies()), True)
     counts = counts.unionByName(unknown("unknown_user", "user_id", data.user_profiles()), True)
     rules = [name for name in counts.columns if name not in (*CELL_KEY, "total")]
-    return one_row_per_label(
-        counts,
-        "rule",
-        {rule: {"n_rows": f"nvl(sum({rule}), 0)", "n_total": "nvl(sum(total), 0)"} for rule in rules},
-    )
+    total = "nvl(sum({}), 0)".format
+    figures = {rule: {"n_rows": total(rule), "n_total": total("total")} for rule in rules}
+    return one_row_per_label(counts, "rule", figures)
 
 
 def audit_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ problems AS (
     UNION SELECT item_id, 'not_listed' FROM rated ANTI JOIN movies USING (item_id)
     UNION SELECT item_id, 'unknown_genre' FROM genres
         WHERE genre NOT IN string_split($${"|".join(GENRES)}$$, '|'))
-SELECT *, (SELECT count(*) FROM rated WHERE item_id = problems.item_id) AS n_ratings FROM problems"""
+SELECT *, (SELECT count(*) FROM rated WHERE item_id = problems.item_id) AS n_ratings
+FROM problems"""
 
 DUPLICATE_MOVIES = f"""
 WITH {CATALOGUE_PARTS},

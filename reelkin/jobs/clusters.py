@@ -59,7 +59,7 @@ def kmeans_assign(
 
     def new_users() -> KMeans:
         parsed = lines.parse_rating_lines(data.rating_lines())
-        delivered, known = materialize(cells_of(lines.accepted_ratings(parsed))), stored.matrix.users
+        delivered, known = cells_of(lines.accepted_ratings(parsed)), stored.matrix.users
         cells = look_up(delivered, known.sizes, "user_id", known.count, "left_anti")
         return KMeans(RatingMatrix(materialize(cells)))
 

@@ -43,7 +43,7 @@ def seen_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     featured = data.featured_movies().select("item_id").distinct().take(wide.MAX_COLUMNS + 1)
     if len(featured) > wide.MAX_COLUMNS:
-        raise ValueError(f"A dense view takes {wide.MAX_COLUMNS} movies; use rating_cells for more.")
+        raise ValueError(f"For more than {wide.MAX_COLUMNS} movies, use the sparse rating_cells.")
     return wide.seen_flags(data.ratings(), [row.item_id for row in featured])
 
 

@@ -1,8 +1,9 @@
 """Turning raw ``::`` lines into typed tables, with a quarantine for the lines that are refused."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.plans.parallel import concurrently
 from reelkin.plans.scratch import materialize, materialize_counted
 from reelkin.plans.skew import look_up
 from reelkin.sources import lines
@@ -27,21 +28,21 @@ def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     source = Dataset(spark, data_dir).rating_lines()
     parsed = lines.parse_rating_lines(source)
-    accepted, rejected = Observation(), Observation()
     output = Output(spark, out_dir)
     output.stage(
-        ratings=lines.accepted_ratings(parsed, "line_id").observe(accepted, F.expr("count(*) AS n")),
-        quarantine=lines.rejected_lines(parsed).observe(rejected, F.expr("count(*) AS n")),
+        ratings=lines.accepted_ratings(parsed, "line_id"), quarantine=lines.rejected_lines(parsed)
+    )
+    accepted, rejected = output.read("ratings"), output.read("quarantine")
+    n_lines, n_accepted, n_rejected = concurrently(
+        spark, source.count, accepted.count, rejected.count
     )
-    n_lines, n_accepted, n_rejected = source.count(), accepted.get["n"], rejected.get["n"]
     if n_accepted + n_rejected != n_lines:
-        raise RuntimeError(f"Of {n_lines} lines, {n_accepted} were accepted, {n_rejected} rejected.")
+        raise RuntimeError(f"Read {n_lines} lines, but wrote {n_accepted} + {n_rejected}.")
     output.note(n_lines=n_lines, n_accepted=n_accepted, n_rejected=n_rejected)
     output.commit()
 
-    loaded = output.read("ratings").selectExpr("line_id", "'ok' AS status", *lines.RATING_COLUMNS)
-    refused = output.read("quarantine").select("line_id", "status")
-    return loaded.unionByName(refused, allowMissingColumns=True)
+    accepted = accepted.selectExpr("line_id", "'ok' AS status", *lines.RATING_COLUMNS)
+    return accepted.unionByName(rejected.select("line_id", "status"), allowMissingColumns=True)
 
 
 def load_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

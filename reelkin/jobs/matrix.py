@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import graph
 from reelkin.operators.catalogue import with_titles
-from reelkin.operators.matrix import (
-    CELL_KEY,
-    RatingMatrix,
-    cells_of,
-    on_both_axes,
-    only_users,
-    usable,
-)
+from reelkin.operators.matrix import CELL_KEY, RatingMatrix, cells_of, on_both_axes, usable
 from reelkin.plans.ranking import rank_large_groups
+from reelkin.plans.scratch import materialize_counted
+from reelkin.plans.skew import look_up
 from reelkin.sources.dataset import Dataset
 from reelkin.sources.output import Output
 from reelkin.sources.schemas import MIN_MOVIES_PER_USER
@@ -32,7 +27,7 @@ def rating_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix's exact numbers of users and movies."""
     ids = on_both_axes(usable(Dataset(spark, data_dir).ratings())).distinct()
-    return ids.selectExpr("count_if(axis = 'user') AS n_users", "count_if(axis = 'item') AS n_items")
+    return ids.selectExpr(*(f"count_if(axis = '{axis}') AS n_{axis}s" for axis in ("user", "item")))
 
 
 def id_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +39,9 @@ def id_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def seen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that each requesting user has rated."""
     data = Dataset(spark, data_dir)
-    return only_users(usable(data.ratings()), data.targets()).select(*CELL_KEY).distinct()
+    targets, n_targets = materialize_counted(data.targets())
+    theirs = look_up(usable(data.ratings()), targets, "user_id", n_targets, "left_semi")
+    return theirs.select(*CELL_KEY).distinct()
 
 
 def seen_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,8 +117,9 @@ def als_recommend(
     matrix = RatingMatrix.of(data.ratings())
     model = FactorTrainer(matrix).fit(FactorSettings(n_factors, reg, seed=seed))
     lists = with_titles(model.recommend(matrix, n), data.movies())
+    lists = lists.select("user_id", "rank", "item_id", "title", "score")
     output = Output(spark, out_dir)
-    model.stage(output, recommendations=lists.select("user_id", "rank", "item_id", "title", "score"))
+    model.stage(output, recommendations=lists)
     return output.conclude("recommendations")
 
 
@@ -132,7 +133,7 @@ def als_implicit_ranking(
     reg: float = 0.1,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Learn factors from seen and unseen alone, and test each user's top ``n`` on their next movies.
+    """Learn factors from seen and unseen alone, and test top-``n`` lists on held-out movies.
 
     Publishes ``recommendations`` and the model, and notes the users' mean precision and recall.
     """

@@ -101,7 +101,11 @@ def demographic_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("cells"), F.sum("rating").alias("stars"))
         .join(data.user_profiles(), "user_id", "left")
         .groupBy("genre", *_ATTRIBUTES)
-        .agg(F.expr("count(*) AS users"), F.expr("sum(cells) AS cells"), F.expr("sum(stars) AS stars"))
+        .agg(
+            F.count("*").alias("users"),
+            F.sum("cells").alias("cells"),
+            F.sum("stars").alias("stars"),
+        )
     )
     values = ", ".join(f"'{name}', nvl(string({name}), 'unknown')" for name in _ATTRIBUTES)
     return (
@@ -144,19 +148,18 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Only fixed-size sketches are shuffled, and those of the months merge into the overall ones.
     """
     counted = {"n_users": "user_id", "n_movies": "item_id", "n_cells": "xxhash64(user_id, item_id)"}
+    sketches = [f"hll_sketch_agg({of}, {_SKETCH_BITS}) AS {name}" for name, of in counted.items()]
     months = (
         usable(Dataset(spark, data_dir).ratings())
         .groupBy(F.when(is_plausible(), month_start()).alias("month"))
-        .agg(
-            F.count("*").alias("n_ratings"),
-            *(F.hll_sketch_agg(F.expr(of), _SKETCH_BITS).alias(name) for name, of in counted.items()),
-        )
+        .agg(F.count("*").alias("n_ratings"), *map(F.expr, sketches))
         .selectExpr("nvl(left(string(month), 7), 'unknown') AS period", "n_ratings", *counted)
     )
     overall = months.selectExpr(
         "'all'", "nvl(sum(n_ratings), 0)", *(f"hll_union_agg({name})" for name in counted)
     )
-    return months.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
+    estimates = {name: F.hll_sketch_estimate(name) for name in counted}
+    return months.union(overall).withColumns(estimates)
 
 
 def approx_activity_quantiles(

@@ -51,13 +51,14 @@ def profile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbor_components(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
-    """The groups that links to the ``k`` nearest users connect, and how often each user is chosen."""
+    """The groups that links to the ``k`` nearest users connect, and who is chosen how often."""
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
     links = materialize(nearest_users(matrix, k).select("user_id", "neighbor_id"))
     components = connected_components(links.toDF("node_id", "other_id"))
+    components = components.withColumnRenamed("node_id", "user_id")
     choices = links.groupBy("neighbor_id").count().toDF("user_id", "times_chosen")
     return (
-        matrix.users.sizes.join(components.withColumnRenamed("node_id", "user_id"), "user_id", "left")
+        matrix.users.sizes.join(components, "user_id", "left")
         .join(choices, "user_id", "left")
         .selectExpr(
             "user_id",

@@ -34,7 +34,8 @@ lowest(user_id, component_id) USING KEY (user_id) AS (
     SELECT DISTINCT user_id, user_id FROM cells
     UNION ALL
     SELECT neighbor_id, min(lowest.component_id)
-    FROM lowest JOIN links USING (user_id) JOIN recurring.lowest known ON known.user_id = neighbor_id
+    FROM lowest JOIN links USING (user_id)
+    JOIN recurring.lowest known ON known.user_id = neighbor_id
     WHERE lowest.component_id < known.component_id GROUP BY neighbor_id)
 SELECT user_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size,
     (SELECT count(*) FROM choices WHERE neighbor_id = lowest.user_id) AS times_chosen

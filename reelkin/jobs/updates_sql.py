@@ -1,6 +1,13 @@
 """What the updating jobs return on their first run, stated for DuckDB."""
 
-from reelkin.jobs.shared_sql import CANDIDATES, CELLS, EDITION, NEW_RATINGS, REQUESTING_USERS, SCORES
+from reelkin.jobs.shared_sql import (
+    CANDIDATES,
+    CELLS,
+    EDITION,
+    NEW_RATINGS,
+    REQUESTING_USERS,
+    SCORES,
+)
 
 MERGE_RATING_DELIVERY = f"""
 WITH {NEW_RATINGS}

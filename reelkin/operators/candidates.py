@@ -6,8 +6,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.matrix import CELL_KEY, RatingMatrix, only_users
-from reelkin.plans.skew import fits_broadcast
+from reelkin.operators.matrix import CELL_KEY, RatingMatrix
+from reelkin.plans.skew import shuffled
 
 
 def neighbor_cells(matrix: RatingMatrix, links: DataFrame, n_links: int | None = None) -> DataFrame:
@@ -20,17 +20,17 @@ def neighbor_cells(matrix: RatingMatrix, links: DataFrame, n_links: int | None =
     return offered.withColumnsRenamed({"user_id": "neighbor_id", "asker_id": "user_id"})
 
 
-def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen(matrix: RatingMatrix, rows: DataFrame) -> DataFrame:
     """The rows whose user has not rated their movie."""
-    return rows.join(seen.hint("shuffle_hash"), CELL_KEY, "left_anti")
+    return rows.join(shuffled(matrix.seen, matrix.n_cells), CELL_KEY, "left_anti")
 
 
 def candidates_from(matrix: RatingMatrix, links: DataFrame, n_links: int) -> DataFrame:
     """``(user_id, item_id, neighbor_id)``: what only the neighbour has rated, however low."""
-    seen = matrix.seen
-    if n_links < matrix.users.count and fits_broadcast(links, n_links):
-        seen = only_users(seen, F.broadcast(links))
-    return unseen(neighbor_cells(matrix, links, n_links).select(*CELL_KEY, "neighbor_id"), seen)
+    offered = neighbor_cells(matrix, links, n_links).select(*CELL_KEY, "neighbor_id")
+    if n_links < matrix.users.count / 2:
+        return offered.join(matrix.seen_by(links).hint("merge"), CELL_KEY, "left_anti")
+    return unseen(matrix, offered)
 
 
 def history_differences(matrix: RatingMatrix, links: DataFrame) -> DataFrame:

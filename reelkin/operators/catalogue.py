@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.titles import comparable_name, genre_list, release_year
+from reelkin.plans.parallel import spread
+from reelkin.plans.scratch import materialize_with
+from reelkin.plans.skew import HotKeys, salted_join
 
 # Long names are hashed once per block of this many characters, not once per character.
 _BLOCK = 64
@@ -24,19 +27,21 @@ def by_genre(movies: DataFrame) -> DataFrame:
 
 
 def _wildcard_patterns(names: DataFrame) -> DataFrame:
-    """``(name_id, pattern)``: a hash of the name with a wildcard at, or before, each character.
+    """Hash each name, to ``pattern`` and ``check``, with a wildcard at or beside each character.
 
     Two names of a year share a pattern exactly if they are at most one edit apart.
     """
     tail = "greatest(width - start - size, 0)"
+    outside_block = f"year, width, start, left(name, start), right(name, {tail})"
     return (
-        names.selectExpr("*", "explode(array(len(name), len(name) + 1)) AS width")
-        .selectExpr("*", f"explode(sequence(0, width - 1, {_BLOCK})) AS start")
+        names.selectExpr("name_id", "year", "name", "explode(array(0, 1)) AS inserted")
+        .withColumn("width", F.expr("len(name) + inserted"))
+        .withColumn("start", F.expr(f"explode(sequence(0, width - 1, {_BLOCK}))"))
         .withColumn("size", F.expr(f"least({_BLOCK}, width - start)"))
         .selectExpr(
             "name_id",
             "size",
-            f"sha(concat_ws(':', year, width, start, left(name, start), right(name, {tail}))) AS rest",
+            f"sha(concat_ws(':', {outside_block})) AS rest",
             f"substr(name, start + 1, len(name) - start - {tail}) AS block",
         )
         .selectExpr("*", "explode(sequence(0, size - 1)) AS place")
@@ -52,23 +57,34 @@ def duplicate_entries(movies: DataFrame) -> DataFrame:
     """``(item_id, duplicate_of, edits)``: the lowest earlier id of the same year and name.
 
     Case, spacing and one inserted, deleted or replaced character are forgiven. No pairs of movies
-    are formed: each name and each wildcard pattern is reduced to its lowest id.
+    are formed. Equal names are reduced to their lowest id first, so the names that share a pattern
+    differ in one character and cannot outnumber the alphabet.
     """
-    entries = movies.select(
-        "item_id", release_year("title").alias("year"), comparable_name("title").alias("name")
-    ).where("year IS NOT NULL AND name != ''")
-    names = entries.groupBy("year", "name").agg(F.min("item_id").alias("name_id"))
+    entries = (
+        movies.withColumns({"year": release_year("title"), "name": comparable_name("title")})
+        .where("year IS NOT NULL AND name != ''")
+        .withColumn("name_hash", F.xxhash64("year", "name"))
+    )
+    key = ["name_hash", "year", "name"]
+    names, totals = materialize_with(
+        entries.groupBy(*key).agg(F.min("item_id").alias("name_id"), F.count("*").alias("copies")),
+        most_copies=F.expr("nvl(max(copies), 0)"),
+        patterns=F.expr("nvl(sum(2 * len(name) + 1), 0)"),
+    )
     lowest = (
-        _wildcard_patterns(names)
+        _wildcard_patterns(spread(names, totals["patterns"], "name_id"))
+        .repartition("pattern")
         .groupBy("pattern", "check")
         .agg(F.collect_list("name_id").alias("names"))
         .where("size(names) > 1")
-        .selectExpr("explode(names) AS name_id", "array_min(names) AS lowest")
+        .selectExpr("names", "array_min(names) AS lowest")
+        .selectExpr("explode(names) AS name_id", "lowest")
         .groupBy("name_id")
         .agg(F.min("lowest").alias("lowest"))
     )
+    much_copied = HotKeys.of(entries, "name_hash", at_most=totals["most_copies"])
     return (
-        entries.join(names.join(lowest, "name_id", "left"), ["year", "name"])
+        salted_join(entries, names.join(lowest, "name_id", "left"), key, much_copied)
         .selectExpr(
             "item_id", "nvl(lowest, name_id) AS duplicate_of", "if(lowest < name_id, 1, 0) AS edits"
         )

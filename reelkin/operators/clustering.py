@@ -22,7 +22,7 @@ from reelkin.functions.measures import as_measure
 from reelkin.functions.signatures import set_fingerprint
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.plans.parallel import concurrently, share, spread
-from reelkin.plans.scratch import materialize, materialize_with
+from reelkin.plans.scratch import materialize
 from reelkin.plans.skew import salted_join
 from reelkin.settings import BROADCAST_COORDINATES, ROWS_PER_TASK
 
@@ -30,18 +30,15 @@ DEFAULT_K = 100
 DEFAULT_TOLERANCE = 0.045
 MAX_PASSES = 50
 
+_OWN_NORM = "sum(double(n) * n) AS own_norm"
+
 
 @dataclass(frozen=True)
 class Pass:
-    """What one pass of labelling users and moving the centres found.
-
-    ``moved`` users changed their label. ``cost`` sums their squared distances to the centres before
-    the move; after it, the cost is the users' summed squared lengths less ``explained``.
-    """
+    """How many users changed their label, and their summed squared distances to the centres."""
 
     moved: int
     cost: float
-    explained: float
 
 
 def cluster_totals(matrix: RatingMatrix, labels: DataFrame) -> DataFrame:
@@ -108,8 +105,7 @@ class _BroadcastClustering:
         means = totals.select(["cluster_id", "item_id"]).append_column("weight", [weights])
         idle = self._coordinates.filter(~pc.field("cluster_id").isin(sizes["cluster_id"]))
         coordinates = pa.concat_tables([means, idle], promote_options="default")
-        found = Pass(**seen.get, explained=weights @ totals["total"].to_numpy())
-        return found, _BroadcastClustering(self._packed, coordinates, self._nearest)
+        return Pass(**seen.get), _BroadcastClustering(self._packed, coordinates, self._nearest)
 
 
 class _JoinedClustering:
@@ -135,10 +131,11 @@ class _JoinedClustering:
                 .agg(F.expr("sum(n * weight) AS dot"))
                 .join(F.broadcast(norms), "cluster_id", "left")
                 .withColumn("gap", F.coalesce(F.expr("norm - 2 * dot"), F.lit(fallback_gap)))
+                .withColumn("id", F.coalesce("cluster_id", F.lit(fallback_id)))
                 .where(F.col("gap") <= fallback_gap + 1e-6)
                 .groupBy("user_id")
                 .agg(
-                    F.expr(f"min((rint(gap * 1e6), nvl(cluster_id, {fallback_id}) id, gap)) AS best"),
+                    F.expr("min(struct(rint(gap * 1e6), id, gap)) AS best"),
                     F.expr("max(dot) FILTER (WHERE cluster_id IS NULL) AS own"),
                 )
                 .selectExpr("user_id", "best.id AS cluster_id", "best.gap + own AS sq_distance")
@@ -151,14 +148,12 @@ class _JoinedClustering:
 
     def advance(self, count_moves: bool) -> tuple[Pass, "_JoinedClustering"]:
         labels = self.labels
-        centres, figures = materialize_with(
-            move_centres(self.centres, cluster_totals(self._matrix, labels), cluster_sizes(labels)),
-            explained=F.expr("sum(weight * total)"),
-        )
+        totals = cluster_totals(self._matrix, labels)
+        centres = materialize(move_centres(self.centres, totals, cluster_sizes(labels)))
         moved = self._matrix.users.count
         if count_moves and self._earlier is not None:
             moved = labels.join(self._earlier, ["user_id", "cluster_id"], "left_anti").count()
-        found = Pass(moved, labels.agg(F.sum("sq_distance")).first()[0], figures["explained"])
+        found = Pass(moved, labels.agg(F.sum("sq_distance")).first()[0])
         return found, _JoinedClustering(self._matrix, centres.drop("total"), labels)
 
 
@@ -214,31 +209,37 @@ class KMeans:
         return self._clustering(cells.withColumn("weight", F.expr("double(n)")), len(users))
 
     def _random_users(self, k: int, seed: int) -> pa.Table:
-        """Up to ``k`` users with different vectors, drawn by a hash of the seed and the vector."""
-        vectors = (
+        """Draw up to ``k`` users with different vectors, by a hash of the seed and the vector.
+
+        As in k-means++, chances go by squared length. Otherwise outliers drag centres away from
+        everyone else for many passes.
+        """
+        uniform = f"(pmod(xxhash64({seed}L, fingerprint), {2**53}) + 1) / {2**53}"
+        return (
             self.matrix.cells.groupBy("user_id")
-            .agg(set_fingerprint("item_id", "n").alias("fingerprint"))
-            .groupBy("fingerprint")
+            .agg(set_fingerprint("item_id", "n").alias("fingerprint"), F.expr(_OWN_NORM))
+            .groupBy("fingerprint", "own_norm")
             .agg(F.min("user_id").alias("user_id"))
+            .orderBy(F.expr(f"-ln({uniform}) / own_norm"))
+            .limit(k)
+            .select("user_id")
+            .toArrow()
         )
-        drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "fingerprint")).limit(k)
-        return drawn.select("user_id").toArrow()
 
     def fit_each(
         self, ks: Sequence[int], seed: int, tolerance: float = DEFAULT_TOLERANCE
     ) -> list[Clustering]:
         """Cluster for each k from a random start, until a further pass is seen to change little.
 
-        That is, it relabels at most the share ``tolerance`` of the users, and moving the centres
-        saves at most that share of the cost.
+        That is, it relabels at most the share ``tolerance`` of the users and saves at most that
+        share of the cost.
         """
         if min(ks) < 1:
             raise ValueError(f"There must be at least one cluster, not {min(ks)}.")
         matrix = self.matrix
-        starters, lengths, _ = concurrently(
+        starters, _ = concurrently(
             matrix.spark,
             lambda: self._random_users(max(ks), seed),
-            lambda: matrix.cells.selectExpr("sum(pow(n, 2))").first()[0],
             lambda: self._packed if self._can_broadcast(min(ks)) else None,
         )
 
@@ -246,9 +247,8 @@ class KMeans:
             clustering = self._starting_at(starters[:k])
             passes = islice(_passes(clustering), MAX_PASSES if matrix.n_cells else 0)
             for (clustering, found), (_, following) in pairwise(passes):
-                saving = found.cost - (lengths - found.explained)
                 few_moved = following.moved <= tolerance * matrix.users.count
-                if few_moved and saving <= tolerance * found.cost + 1e-12 * lengths:
+                if few_moved and following.cost >= (1 - tolerance) * found.cost:
                     break
             return clustering
 
@@ -278,7 +278,7 @@ def distances_to_means(matrix: RatingMatrix, labels: DataFrame) -> DataFrame:
     return (
         salted_join(cells, totals, ["item_id", "cluster_id"], matrix.items.hot)
         .groupBy("user_id", "cluster_id")
-        .agg(F.expr("sum(pow(n, 2)) AS own_norm"), F.expr("sum(n * total) AS dot"))
+        .agg(F.expr(_OWN_NORM), F.expr("sum(n * total) AS dot"))
         .join(F.broadcast(norms), "cluster_id")
         .join(cluster_sizes(labels), "cluster_id")
         .select(

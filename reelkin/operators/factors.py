@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.candidates import unseen
-from reelkin.operators.matrix import CELL_KEY, Axis, RatingMatrix
+from reelkin.operators.matrix import CELL_KEY, Axis, RatingMatrix, only_users
 from reelkin.operators.peers import DEFAULT_SEED
 from reelkin.operators.vector_search import dot, highest_dot_products, length
 from reelkin.plans.parallel import concurrently, spread, tasks_for
@@ -37,14 +37,14 @@ class FactorSettings:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``(user_id, vector)`` and ``(item_id, vector)``; a score is the dot product of two vectors."""
+    """``(user_id, vector)`` and ``(item_id, vector)``; a score is the dot product of two."""
 
     settings: FactorSettings
     user_factors: DataFrame
     item_factors: DataFrame
 
     def stage(self, output: Output, **results: DataFrame) -> None:
-        """Add the model, its settings and any of its ``results`` to the next version of ``output``."""
+        """Add the model, its settings and any ``results`` to the next version of ``output``."""
         output.stage(user_factors=self.user_factors, item_factors=self.item_factors, **results)
         output.note(factor_settings=asdict(self.settings))
 
@@ -63,23 +63,20 @@ class FactorModel:
 
     def recommend(self, matrix: RatingMatrix, n: int, users: DataFrame | None = None) -> DataFrame:
         """``(user_id, rank, item_id, score)``: each user's ``n`` best-scoring unseen movies."""
-        asking = matrix.users.sizes
-        if users is not None:
-            asking = asking.join(users, "user_id", "left_semi")
+        asking = only_users(matrix.users.sizes, users)
         queries = self.user_factors.join(asking, "user_id").selectExpr(
             "user_id AS query_id", "vector", f"size + {n} AS wanted"
         )
         found = highest_dot_products(
             spread(queries, matrix.n_cells, "query_id"), self.item_factors, self.settings.n_factors
         )
-        found = unseen(found.withColumnRenamed("query_id", "user_id"), matrix.seen)
+        found = unseen(matrix, found.withColumnRenamed("query_id", "user_id"))
         return top_per_group(found, ["user_id"], [F.desc("score"), "item_id"], n)
 
     def most_similar_items(self, n: int) -> DataFrame:
         """``(item_id, rank, similar_item_id, cosine)``: the ``n`` closest movies by direction."""
-        movies = (
-            self.item_factors.withColumn("length", length("vector"))
-            .selectExpr("item_id", "transform(vector, x -> nvl(try_divide(x, length), 0)) AS vector")
+        movies = self.item_factors.withColumn("length", length("vector")).selectExpr(
+            "item_id", "transform(vector, x -> nvl(try_divide(x, length), 0)) AS vector"
         )
         queries = movies.selectExpr("item_id AS query_id", "vector", f"{n + 1}L AS wanted")
         queries = spread(queries, self.item_factors.count() * n, "query_id")

@@ -17,11 +17,9 @@ def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, int, DataFrame]:
 
     Returns ``(node_id, parent_id)``, its length, and the edges between different parents.
     """
+    first = f"if(xxhash64({step}, node_id) < xxhash64({step}, other_id), node_id, other_id)"
     parents, n_nodes = materialize_counted(
-        edges.selectExpr(
-            "explode(array(node_id, other_id)) AS node_id",
-            f"if(xxhash64({step}, node_id) < xxhash64({step}, other_id), node_id, other_id) AS first",
-        )
+        edges.selectExpr("explode(array(node_id, other_id)) AS node_id", f"{first} AS first")
         .groupBy("node_id")
         .agg(F.expr(f"min_by(first, xxhash64({step}, first)) AS parent_id"))
     )

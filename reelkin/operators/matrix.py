@@ -67,7 +67,8 @@ def compare_shape(ratings: DataFrame, cells: DataFrame) -> DataFrame:
         name: {"expected": count.format("raw"), "actual": count.format("held")}
         for name, count in counts.items()
     }
-    return one_row_per_label(per_id, "check_name", checks).selectExpr("*", "expected = actual AS ok")
+    compared = one_row_per_label(per_id, "check_name", checks)
+    return compared.selectExpr("*", "expected = actual AS ok")
 
 
 def only_users(frame: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -127,14 +128,18 @@ class Axis:
     def look_up(
         self, rows: DataFrame, values: DataFrame, how: str = "inner", n_values: int | None = None
     ) -> DataFrame:
-        """Join ``rows``, skewed like the cells, to narrow ``values`` with at most one row per id."""
+        """Join ``rows``, skewed like the cells, to narrow ``values`` with up to one row per id."""
         if fits_broadcast(values, self.count if n_values is None else n_values):
             return rows.join(F.broadcast(values), self.key, how)
         return salted_join(rows, values, [self.key], self.hot, how)
 
 
 def _measure(cells: DataFrame) -> list[Axis]:
-    of_movies = "sum(rating * rating) AS squares", "min(rating) < max(rating) AS varies"
+    of_movies = [
+        "sum(rating * rating) AS squares",
+        "min(rating) < max(rating) AS varies",
+        "sum(stars) / sum(n) AS mean_rating",
+    ]
     return concurrently(
         cells.sparkSession,
         lambda: Axis.measure(cells, "user_id", LONG_HISTORY),
@@ -169,6 +174,13 @@ class RatingMatrix:
         """Who has rated what, however often and with whatever stars."""
         return self.cells.select(*CELL_KEY)
 
+    def seen_by(self, users: DataFrame | None) -> DataFrame:
+        """``seen`` for the given users; None means everyone."""
+        if users is None:
+            return self.seen
+        users = users.select("user_id")
+        return salted_join(self.seen, users, ["user_id"], self.users.hot, "left_semi")
+
     @property
     def mean(self) -> float | None:
         """The mean of all cells."""

@@ -27,7 +27,14 @@ from reelkin.operators.matrix import CELL_KEY, RatingMatrix, only_users
 from reelkin.plans.parallel import concurrently
 from reelkin.plans.ranking import rank_large_groups, top_per_group
 from reelkin.plans.scratch import materialize, materialize_counted, materialize_with
-from reelkin.plans.skew import HotKeys, fits_broadcast, salted_join, tiled_join
+from reelkin.plans.skew import (
+    HotKeys,
+    fits_broadcast,
+    look_up,
+    measured_join,
+    salted_join,
+    tiled_join,
+)
 from reelkin.settings import CROWD
 
 # Testing a pair inside a join costs a small fraction of producing a row.
@@ -233,21 +240,54 @@ def most_similar_users(matrix: RatingMatrix, k: int, targets: DataFrame | None =
     return top_per_group(found, ["user_id"], [F.desc("similarity"), "neighbor_id"], k).drop("rank")
 
 
+def _followers(matrix: RatingMatrix) -> DataFrame:
+    """``(user_id, leader_id, size)`` for all but the lowest id in each crowd of equal histories."""
+    history = F.struct(set_fingerprint("item_id"), F.count("*").alias("size")).alias("history")
+    users = matrix.cells.groupBy("user_id").agg(history)
+    crowds = (
+        users.groupBy("history")
+        .agg(F.min("user_id").alias("leader_id"), F.count("*").alias("members"))
+        .where(F.col("members") > CROWD.of(matrix.spark))
+    )
+    members = look_up(users, crowds, "history", matrix.users.count // CROWD.of(matrix.spark))
+    return members.where("user_id != leader_id").select("user_id", "leader_id", "history.size")
+
+
+def _with_followers(matrix: RatingMatrix, pairs: DataFrame, followers: DataFrame) -> DataFrame:
+    """Give followers their leader's ``pairs``, and pair them with the leader and one another."""
+    members = matrix.users.sizes.join(followers.drop("size"), "user_id", "left")
+    members = members.selectExpr("user_id AS member_id", "nvl(leader_id, user_id) AS id")
+    within = followers.select("leader_id", "size").distinct()
+    pairs = pairs.union(within.selectExpr("leader_id", "size", "leader_id", "size", "size"))
+    pairs = pairs.withColumn("within", F.expr("user_id = other_id"))
+    for side in ("user_id", "other_id"):
+        pairs = measured_join(materialize(pairs.withColumnRenamed(side, "id")), members, "id")
+        pairs = pairs.drop("id").withColumnRenamed("member_id", side)
+    return pairs.where("NOT within OR other_id < user_id")
+
+
 def similar_user_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
     """``(user_a, user_b, n_common, jaccard)`` for every pair at or above a positive ``threshold``.
 
     The longer history asks for the shorter one, which can therefore be listed under fewer movies.
+    A crowd of equal histories takes part as one user, and only the result is multiplied out.
     """
-    search = _Search(matrix, lambda *sizes: f"{_jaccard(*sizes)} >= {threshold}D", None)
-    listed = search.postings().where(search.close_enough("size", "size", "depth"))
-    return (
+    (followers, n_followers), _ = concurrently(
+        matrix.spark, lambda: materialize_counted(_followers(matrix)), lambda: matrix.histories
+    )
+    leaders = matrix.users.sizes.join(followers, "user_id", "left_anti") if n_followers else None
+    search = _Search(matrix, lambda *sizes: f"{_jaccard(*sizes)} >= {threshold}D", leaders)
+    listed = search.postings(leaders).where(search.close_enough("size", "size", "depth"))
+    pairs = (
         search.meet(listed, HotKeys.of(listed, "item_id", at_most=matrix.items.largest))
         .where("other_size < size OR (other_size = size AND other_id < user_id)")
         .where(search.close_enough("size", "other_size", "n_common"))
-        .selectExpr(
-            "least(user_id, other_id) AS user_a",
-            "greatest(user_id, other_id) AS user_b",
-            "n_common",
-            f"{_jaccard()} AS jaccard",
-        )
+    )
+    if n_followers:
+        pairs = _with_followers(matrix, pairs, followers)
+    return pairs.selectExpr(
+        "least(user_id, other_id) AS user_a",
+        "greatest(user_id, other_id) AS user_b",
+        "n_common",
+        f"{_jaccard()} AS jaccard",
     )

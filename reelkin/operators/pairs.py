@@ -18,7 +18,7 @@ from reelkin.operators.matrix import CELL_KEY, RatingMatrix
 from reelkin.plans.parallel import spread
 from reelkin.plans.ranking import top_per_group
 from reelkin.plans.scratch import materialize, materialize_with
-from reelkin.plans.skew import fits_broadcast, many_to_many_join, measured_join
+from reelkin.plans.skew import broadcast_if_fits, many_to_many_join, measured_join, shuffled
 
 PAIR_KEY = ["item_a", "item_b"]
 _CO_RATING = ["item_id", "partner_id", "x", "y"]
@@ -37,8 +37,7 @@ def pair_key(one: str, other: str) -> list[Column]:
 
 def with_item_values(matrix: RatingMatrix, pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add narrow per-movie ``values`` for both movies, with ``_a`` and ``_b`` after their names."""
-    if fits_broadcast(values, matrix.items.count):
-        values = F.broadcast(values)
+    values = broadcast_if_fits(values, matrix.items.count)
     for side in "ab":
         names = {name: f"{name}_{side}" for name in values.columns} | {"item_id": f"item_{side}"}
         pairs = pairs.join(values.withColumnsRenamed(names), f"item_{side}")
@@ -79,22 +78,21 @@ def _under_rarer(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _with_partner_cells(raters: DataFrame, cells: DataFrame, hint: str) -> DataFrame:
-    """Keep those ``raters`` of a pair's rarer movie who have a cell for its partner as well."""
-    partners = cells.selectExpr("user_id", "item_id AS partner_id", "rating AS y")
-    return raters.join(partners.hint(hint), ["user_id", "partner_id"]).select(*_CO_RATING)
-
-
 def _as_raters(cells: DataFrame) -> DataFrame:
     return cells.selectExpr(*CELL_KEY, "rating AS x")
 
 
+def _with_partner_cells(raters: DataFrame, cells: DataFrame) -> DataFrame:
+    """Keep those ``raters`` of a pair's rarer movie who have a cell for its partner as well."""
+    partners = cells.selectExpr("user_id", "item_id AS partner_id", "rating AS y")
+    return raters.join(partners, ["user_id", "partner_id"]).select(*_CO_RATING)
+
+
 def _long_raters(matrix: RatingMatrix, pairs: DataFrame, n_pairs: float) -> DataFrame:
     """Look up the common raters of about ``n_pairs`` pairs among the long histories."""
     cells, n_cells = matrix.long_cells, matrix.users.hot_cells
     raters = many_to_many_join(pairs, _as_raters(cells), "item_id", n_pairs, None, n_cells)
-    hint = "broadcast" if fits_broadcast(cells, n_cells) else "merge"
-    return _with_partner_cells(raters, cells, hint)
+    return _with_partner_cells(raters, broadcast_if_fits(cells, n_cells))
 
 
 def _looked_up(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -108,7 +106,8 @@ def _looked_up(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
         return many_to_many_join(raters, pairs, "item_id", rows, matrix.items.hot, totals["pairs"])
 
     if totals["lookups"] <= matrix.n_cells * _LOOKUPS_WORTH_PACKING:
-        return _with_partner_cells(per_pair(_as_raters(matrix.cells)), matrix.cells, "shuffle_hash")
+        raters = per_pair(_as_raters(matrix.cells))
+        return _with_partner_cells(raters, shuffled(matrix.cells, matrix.n_cells))
     short_raters = (
         per_pair(_heads(matrix))
         .where("array_contains(items, partner_id)")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.measures import as_score
-from reelkin.operators.matrix import CELL_KEY, RatingMatrix, only_users
+from reelkin.operators.matrix import CELL_KEY, RatingMatrix
 from reelkin.plans.parallel import spread
 from reelkin.plans.ranking import top_per_group, with_position
 from reelkin.plans.scratch import materialize_counted
-from reelkin.plans.skew import fits_broadcast
+from reelkin.plans.skew import broadcast_if_fits
 from reelkin.sources.schemas import GENDERS
 
 _SEGMENT = ["age", "gender"]
@@ -48,7 +48,7 @@ def _unseen_in_full_ranking(matrix: RatingMatrix, seen: DataFrame, n: int) -> Da
 
 def most_seen_unseen(matrix: RatingMatrix, n: int, targets: DataFrame | None = None) -> DataFrame:
     """``(user_id, rank, item_id, n_users)``: the most widely rated movies that each user lacks."""
-    short, long = matrix.by_history_length(only_users(matrix.seen, targets))
+    short, long = matrix.by_history_length(matrix.seen_by(targets))
     lists = _unseen_in_chart(matrix, short, n)
     if long is not None:
         lists = lists.unionByName(_unseen_in_full_ranking(matrix, long, n))
@@ -82,12 +82,10 @@ def for_users_without_ratings(
     lists, n_lists = materialize_counted(
         top_per_group(means, _SEGMENT, best_first, n).groupBy(*_SEGMENT).agg(as_list)
     )
-    if fits_broadcast(lists, n_lists * n):
-        lists = F.broadcast(lists)
 
     return (
         people.join(matrix.users.sizes, "user_id", "left_anti")
-        .join(lists, _SEGMENT, "left")
+        .join(broadcast_if_fits(lists, n_lists * n), _SEGMENT, "left")
         .withColumn("source", F.expr("if(movies IS NULL, 'overall', 'segment')"))
         .withColumn("movies", F.coalesce("movies", overall.scalar()))
         .selectExpr("user_id", "source", "posexplode(movies) AS (before, movie)")

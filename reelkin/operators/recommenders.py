@@ -76,7 +76,7 @@ def from_neighbor_votes(
     links, n_links = materialize_counted(most_similar_users(matrix, k, targets))
     offered = neighbor_cells(matrix, links, n_links)
     votes = offered.selectExpr(*CELL_KEY, "similarity * rating AS weight")
-    vetoes = only_users(matrix.seen, targets).selectExpr(*CELL_KEY, _VETO)
+    vetoes = matrix.seen_by(targets).selectExpr(*CELL_KEY, _VETO)
     return _best_supported(votes.union(vetoes), n)
 
 

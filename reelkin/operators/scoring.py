@@ -21,6 +21,7 @@ from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.pairs import PAIR_KEY, measure_pairs, pair_key
 from reelkin.operators.similarity import vector_totals
 from reelkin.plans.ranking import Order, top_per_group
+from reelkin.plans.skew import shuffled
 
 ZERO_FILLED_METRICS = ("euclidean", "cosine", "pearson_filled")
 METRICS = ("mean", "pearson", *ZERO_FILLED_METRICS)
@@ -36,7 +37,8 @@ def against_history(
     """Set each candidate against each ``seen_item_id`` of its user, with that pair's aggregates.
 
     A pair of movies is measured once, however many users need it. Its aggregates are null if it
-    has no common rater or is not ``useful``. ``seen`` may give the cells further columns.
+    has no common rater or is not ``useful``, a condition that must take two common raters or more.
+    ``seen`` may give the cells further columns.
     """
     n_candidates = candidates.count()
     seen = (matrix.seen if seen is None else seen).withColumnRenamed("item_id", "seen_item_id")
@@ -44,9 +46,10 @@ def against_history(
     terms = terms.select("*", *pair_key("item_id", "seen_item_id"))
     expected = n_candidates * matrix.users.mean_size
     measured = measure_pairs(matrix, terms, *aggregates, expected=expected)
+    at_most = max(expected, matrix.users.short_pairs)
     if useful is not None:
-        measured = measured.where(useful)
-    return terms.join(measured.hint("shuffle_hash"), PAIR_KEY, "left").drop(*PAIR_KEY)
+        measured, at_most = measured.where(useful), at_most / 2
+    return terms.join(shuffled(measured, at_most), PAIR_KEY, "left").drop(*PAIR_KEY)
 
 
 def _with_totals(matrix: RatingMatrix, rows: DataFrame, side: str) -> DataFrame:
@@ -90,7 +93,7 @@ def score_candidates(matrix: RatingMatrix, candidates: DataFrame, *metrics: str)
     if summed := [metric for metric in metrics if metric != "mean"]:
         scored = _summed_over_history(matrix, candidates, summed)
     if "mean" in metrics:
-        means = matrix.cells.groupBy("item_id").agg(F.expr("sum(stars) / sum(n) AS mean"))
+        means = matrix.items.totals.selectExpr("item_id", "mean_rating AS mean")
         scored = matrix.items.look_up(scored, means)
     named = ", ".join(f"'{metric}', {metric}" for metric in metrics)
     scored = scored.selectExpr("*", f"stack({len(metrics)}, {named}) AS (metric, score)")

@@ -14,6 +14,9 @@ from reelkin.settings import BROADCAST_ROWS, HOT_KEY_ROWS, ROWS_PER_TASK
 # holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 
+# Narrow rows in a hash table take little room, so a task may hold several loads of them.
+_HASHED_LOADS = 5
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -37,11 +40,9 @@ class HotKeys:
         return cls(key, F.broadcast(table)) if found else None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: str, at_most: float = math.inf, rows_per_part: int | None = None
-    ) -> "HotKeys | None":
+    def of(cls, rows: DataFrame, key: str, at_most: float = math.inf) -> "HotKeys | None":
         """Count ``rows`` by key, unless the known bound ``at_most`` rules out hot keys."""
-        rows_per_part = rows_per_part or HOT_KEY_ROWS.of(rows.sparkSession)
+        rows_per_part = HOT_KEY_ROWS.of(rows.sparkSession)
         if at_most <= rows_per_part:
             return None
         return cls.from_sizes(rows.groupBy(key).agg(F.count("*").alias("size")), key, rows_per_part)
@@ -68,6 +69,22 @@ def fits_broadcast(frame: DataFrame, rows: int) -> bool:
     return rows <= BROADCAST_ROWS.of(frame.sparkSession)
 
 
+def broadcast_if_fits(frame: DataFrame, rows: int) -> DataFrame:
+    """Beyond the limit the join is shuffled, and adaptive execution splits skewed partitions."""
+    return F.broadcast(frame) if fits_broadcast(frame, rows) else frame
+
+
+def shuffled(side: DataFrame, rows: float) -> DataFrame:
+    """Mark a join's large side, of at most ``rows`` rows with distinct keys, to be shuffled.
+
+    It is hashed if each task's share is sure to fit in memory, and sorted otherwise.
+    """
+    spark = side.sparkSession
+    per_task = rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fits = per_task <= _HASHED_LOADS * ROWS_PER_TASK.of(spark)
+    return side.hint("shuffle_hash" if fits else "merge")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: list[str], hot: HotKeys | None, how: str = "inner"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "reelkin", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "reelkin", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and memory come from ``spark-submit`` or ``settings``."""
     merged = RECOMMENDED_SETTINGS | (settings or {})
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()

@@ -76,7 +76,29 @@ def _with_session_start(spans: DataFrame, gap: int) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("start_ts")
     reach = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
     opens = F.when(reach.isNull() | (F.col("start_ts") > reach), F.col("start_ts"))
-    return spans.withColumn("opens", opens).withColumn("session_start", F.max("opens").over(in_order))
+    return spans.withColumn("opens", opens).select(
+        *spans.columns, F.max("opens").over(in_order).alias("session_start")
+    )
+
+
+def _changed_sessions(spans: DataFrame, slot_movies: DataFrame, gap: int) -> DataFrame:
+    """The sessions that take in a new slot, with their distinct movies counted afresh."""
+    sessions = (
+        spans.groupBy("user_id", F.col("session_start").alias("start_ts"))
+        .agg(
+            F.max("end_ts").alias("end_ts"),
+            F.sum("n_ratings").alias("n_ratings"),
+            F.count("slot").alias("new_slots"),
+        )
+        .where("new_slots > 0")
+        .drop("new_slots")
+    )
+    return (
+        sessions.selectExpr("*", f"explode(sequence(start_ts div {gap}, end_ts div {gap})) AS slot")
+        .join(slot_movies.hint("merge"), ["user_id", "slot"])
+        .groupBy(*sessions.columns)
+        .agg(F.count_distinct("item_id").alias("n_movies"))
+    )
 
 
 def stream_rating_sessions(
@@ -94,26 +116,16 @@ def stream_rating_sessions(
     def changes(arrived: DataFrame) -> dict:
         output.stage(slot_movies=Append(arrived.select("user_id", "slot", "item_id").distinct()))
         spans = arrived.groupBy("user_id", "slot").agg(
-            F.expr("min(ts) AS start_ts"), F.expr("max(ts) AS end_ts"), F.expr("count(*) AS n_ratings")
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("n_ratings"),
         )
         if "sessions" in output:
             active = arrived.select("user_id").distinct()
             earlier = output.read("sessions").join(active, "user_id", "left_semi").drop("n_movies")
             spans = spans.unionByName(earlier, allowMissingColumns=True)
         spans = materialize(_with_session_start(spans, gap))
-
-        changed = (
-            spans.groupBy("user_id", F.col("session_start").alias("start_ts"))
-            .agg(F.max("end_ts").alias("end_ts"), F.sum("n_ratings").alias("n_ratings"), F.count("slot").alias("new_slots"))
-            .where("new_slots > 0")
-            .drop("new_slots")
-        )
-        sessions = (
-            changed.withColumn("slot", F.expr(f"explode(sequence(start_ts div {gap}, end_ts div {gap}))"))
-            .join(output.read("slot_movies"), ["user_id", "slot"])
-            .groupBy(*changed.columns)
-            .agg(F.count_distinct("item_id").alias("n_movies"))
-        )
+        sessions = _changed_sessions(spans, output.read("slot_movies"), gap)
         absorbed = spans.where("slot IS NULL AND start_ts != session_start")
         return {"sessions": Upsert(sessions, _SESSION_KEY, deleted=absorbed)}
 

@@ -21,7 +21,8 @@ FROM (SELECT user_id, item_id, min(ts) AS ts FROM timed GROUP BY ALL) GROUP BY u
 STREAM_RATING_SESSIONS = f"""
 WITH {TIMED_RATINGS},
 paused AS (
-    SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800 AS after_pause FROM timed),
+    SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800 AS after_pause
+    FROM timed),
 numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY ts) AS sitting
     FROM paused)

@@ -49,8 +49,8 @@ def stream_cluster_updates(
         fitted = KMeans(matrix).fit(k, seed)
         labels = fitted.labels.select("user_id", "cluster_id")
         output.note(n_centres=fitted.centres.select("cluster_id").distinct().count())
-        centres = move_centres(fitted.centres, cluster_totals(matrix, labels), cluster_sizes(labels))
-        return {"assignments": labels, "centres": centres}
+        totals, sizes = cluster_totals(matrix, labels), cluster_sizes(labels)
+        return {"assignments": labels, "centres": move_centres(fitted.centres, totals, sizes)}
 
     def update(changed: DataFrame) -> dict:
         users, n_users = materialize_counted(changed.select("user_id").distinct())

@@ -99,5 +99,5 @@ def stream_pair_pearson(
         rows = compared.select(*PAIR_KEY, "n_common", measures.as_measure("corr").alias("corr"))
         return {"correlations": Upsert(rows, PAIR_KEY)}
 
-    drain(cells_of(data.stream("ratings")).select(*CELL_KEY, "rating"), output, changes)
+    drain(cells_of(data.stream("ratings")), output, changes)
     return output.read("correlations")

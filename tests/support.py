@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.cli import Job
@@ -100,6 +101,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in frame.orderBy(*frame.columns).collect()]
 
 
+def largest_task(frame: DataFrame) -> int:
+    """The most rows that one task produces."""
+    return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 @dataclass
 class DenseMatrix:
     """Users down and movies across, both in id order, with 0 where unrated."""

@@ -9,7 +9,7 @@ from reelkin.jobs import clusters
 from reelkin.operators.peers import draw_peers, peers_of
 from reelkin.sources.output import Output
 from tests.datasets import as_line, ratings_from
-from tests.support import DenseMatrix, rows, squared_distances, write_tables
+from tests.support import DenseMatrix, largest_task, rows, squared_distances, write_tables
 
 
 def means_of(points: np.ndarray, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -33,7 +33,8 @@ def test_fixed_start_matches_dense_k_means(spark, awkward_dir, either_plan, k):
         labels = squared_distances(points, centres).round(6).argmin(axis=1)
         centres = means_of(points, labels, centres)
 
-    _, found, distances = zip(*rows(clusters.kmeans_reproducible(spark, awkward_dir, k=k, passes=3)))
+    labelled = clusters.kmeans_reproducible(spark, awkward_dir, k=k, passes=3)
+    _, found, distances = zip(*rows(labelled))
     assert list(found) == labels.tolist()
     assert distances == pytest.approx(((points - centres[labels]) ** 2).sum(axis=1), abs=1e-9)
 
@@ -49,7 +50,7 @@ def test_fitted_centres_are_settled_and_saved(spark, sample_dir, tmp_path, eithe
     before = squared_distances(dense.counts, centres)
     labels = before.argmin(axis=1)
     after = squared_distances(dense.counts, means_of(dense.counts, labels, centres))
-    assert after[np.arange(len(labels)), labels].sum() >= 0.95 * before.min(axis=1).sum()
+    assert after.min(axis=1).sum() >= 0.95 * before.min(axis=1).sum()
     assert (after.argmin(axis=1) != labels).mean() <= 0.05
 
 
@@ -89,7 +90,9 @@ def test_figures_for_choosing_k_follow_from_the_labels(spark, awkward_dir, tmp_p
 
 
 def test_peers_are_drawn_evenly_and_repeatably(spark):
-    members = spark.range(3003).selectExpr("id * 7 AS user_id", "if(id = 0, -1, id div 3001) cluster_id")
+    """The clusters have 1, 3000 and 2 members."""
+    cluster = "if(id = 0, -1, id div 3001) AS cluster_id"
+    members = spark.range(3003).selectExpr("id * 7 AS user_id", cluster)
     drawn = rows(draw_peers(members))
     assert drawn[0] == (0, -1, 0, None)
     assert drawn[-2:] == [(21007, 1, 1, 21014), (21014, 1, 1, 21007)]
@@ -111,6 +114,5 @@ def test_random_peers_share_the_occupation(spark, awkward_dir):
 def test_a_large_cluster_is_paired_up_in_tiles(spark, tight_limits):
     members = spark.range(100).selectExpr("id AS user_id", "'one' AS cluster_id")
     pairs = peers_of(members, members.where("user_id < 50"))
-    per_task = [n for _, n in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
-    assert sum(per_task) == pairs.distinct().count() == 50 * 99
-    assert max(per_task) < sum(per_task) / 3
+    assert pairs.count() == pairs.distinct().count() == 50 * 99
+    assert largest_task(pairs) < 50 * 99 / 3

@@ -61,4 +61,5 @@ def test_quantiles_are_close_in_rank(spark, larger_sample_dir):
     for axis, percentile, degree in found:
         values = degrees[axis]
         assert degree in values and (percentile < 100 or degree == values.max())
-        assert (values < degree).mean() - 0.002 <= percentile / 100 <= (values <= degree).mean() + 0.002
+        assert (values < degree).mean() <= percentile / 100 + 0.002
+        assert (values <= degree).mean() >= percentile / 100 - 0.002

@@ -37,7 +37,7 @@ def test_highest_dot_products_with_many_ties(chance, n_movies, most_wanted):
     index = DenseVectors(pa.table({"item_id": range(n_movies), "vector": list(movies)}))
     (found,) = index.search(pa.table(asked))
     best = np.argsort(-queries @ movies.T, axis=1, kind="stable")
-    assert found["item_id"].to_pylist() == [item for row, n in zip(best, wanted) for item in row[:n]]
+    assert found["item_id"].to_pylist() == [at for row, n in zip(best, wanted) for at in row[:n]]
 
 
 @examples

@@ -62,8 +62,9 @@ def test_predictions_beat_the_mean(spark, larger_sample_dir, tmp_path):
     assert cells.prediction.between(1, 5).all()
     assert cells.cold.any() and (cells.cold != cells.item_id.isin(training.items)).all()
     assert np.allclose(cells[cells.cold].prediction, mean)
-    assert rms(known.prediction - known.rating) < 0.8 * rms(mean - known.rating)
-    assert Output(spark, tmp_path).notes["rmse"] == pytest.approx(rms(known.prediction - known.rating))
+    error = rms(known.prediction - known.rating)
+    assert error < 0.8 * rms(mean - known.rating)
+    assert Output(spark, tmp_path).notes["rmse"] == pytest.approx(error)
 
 
 def test_tuning_keeps_the_best_setting(spark, sample_dir, tmp_path):

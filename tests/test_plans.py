@@ -19,7 +19,7 @@ from reelkin.plans.skew import HotKeys, salted_join
 from reelkin.sources.lines import read_lines
 from reelkin.sources.schemas import TABLES
 from tests.datasets import ratings_from
-from tests.support import configured, rows
+from tests.support import configured, largest_task, rows
 
 
 @pytest.fixture
@@ -34,10 +34,6 @@ def skewed(spark) -> DataFrame:
     return spark.range(600).selectExpr("id AS row_id", "if(id % 2 = 0, 7, id % 31) AS key")
 
 
-def largest_task(frame: DataFrame) -> int:
-    return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 def matrix_of(spark, histories: dict) -> RatingMatrix:
     return RatingMatrix.of(spark.createDataFrame(ratings_from(histories), TABLES["ratings"]))
 

@@ -54,7 +54,8 @@ def test_targets_are_listed_and_a_later_run_replaces_everything(spark, text_dir,
 
 
 def test_worked_example_with_given_peers(spark, text_dir):
-    links = spark.createDataFrame([(1, 2), (2, 1), (4, 3), (5, None), (6, 7)], ["user_id", "neighbor_id"])
+    peers = {1: 2, 2: 1, 4: 3, 5: None, 6: 7}
+    links = spark.createDataFrame(peers.items(), ["user_id", "neighbor_id"])
     offers = Offers.from_links(RatingMatrix.of(Dataset(spark, text_dir).ratings()), links)
     picks = offers.picks("mean", "euclidean", "cosine")
     assert rows(picks, "user_id", "metric", "item_id", "score") == [
@@ -82,7 +83,8 @@ def test_worked_example_of_pair_measures(spark, tmp_path):
     def about(*values):
         return pytest.approx(list(values), abs=1e-6)
 
-    assert column(similar_movies.item_pearson_filled, "corr") == about(0.498003, 0.049147, -0.382276)
+    correlations = about(0.498003, 0.049147, -0.382276)
+    assert column(similar_movies.item_pearson_filled, "corr") == correlations
     assert column(similar_movies.item_cosine, "cosine") == about(0.743382, 0.474579, 0)
     assert column(similar_movies.item_euclidean, "distance_common") == about(3, 2.236068, None)
 
@@ -118,7 +120,10 @@ def assert_peers_are_from_the_same_cluster(picks: list) -> None:
 
 @pytest.mark.parametrize(
     "job, metric",
-    [(recommend.recommend_cluster_mean, "mean"), (recommend.recommend_cluster_distance, "euclidean")],
+    [
+        (recommend.recommend_cluster_mean, "mean"),
+        (recommend.recommend_cluster_distance, "euclidean"),
+    ],
 )
 def test_cluster_picks_follow_from_the_peer(spark, awkward_dir, tmp_path, job, metric):
     dense = DenseMatrix.of(awkward_dir, DELIVERED_CELLS)
@@ -126,7 +131,8 @@ def test_cluster_picks_follow_from_the_peer(spark, awkward_dir, tmp_path, job, m
     assert sorted(pick.user_id for pick in picks) == dense.users
     assert_peers_are_from_the_same_cluster(picks)
     for pick in picks:
-        assert (pick.item_id, pick.score) == brute_force_pick(dense, pick.user_id, pick.peer_id, metric)
+        expected = brute_force_pick(dense, pick.user_id, pick.peer_id, metric)
+        assert (pick.item_id, pick.score) == expected
         assert (pick.status == "no_peer") == (pick.peer_id is None)
         assert (pick.status == "ok") == (pick.item_id is not None)
     unserved = sorted((pick.user_id, pick.status) for pick in picks if pick.status != "ok")
