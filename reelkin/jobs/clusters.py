@@ -55,7 +55,7 @@ def kmeans_assign(
         if "centres" in output and (output.notes["k"], output.notes["seed"]) == (k, seed):
             return output.read("centres")
         output.note(k=k, seed=seed)
-        return output.publish(centres=stored.fit(k, seed, tolerance=0.01).centres)
+        return output.publish(centres=stored.fit(k, seed, tolerance=0.002).centres)
 
     def new_users() -> KMeans:
         parsed = lines.parse_rating_lines(data.rating_lines())

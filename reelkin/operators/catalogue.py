@@ -1,6 +1,6 @@
 """Work on the hand-entered catalogue: titles, genres, duplicates and new editions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.titles import comparable_name, genre_list, release_year
@@ -73,12 +73,8 @@ def duplicate_entries(movies: DataFrame) -> DataFrame:
     )
     lowest = (
         _wildcard_patterns(spread(names, totals["patterns"], "name_id"))
-        .repartition("pattern")
-        .groupBy("pattern", "check")
-        .agg(F.collect_list("name_id").alias("names"))
-        .where("size(names) > 1")
-        .selectExpr("names", "array_min(names) AS lowest")
-        .selectExpr("explode(names) AS name_id", "lowest")
+        .withColumn("lowest", F.min("name_id").over(Window.partitionBy("pattern", "check")))
+        .where("lowest < name_id")
         .groupBy("name_id")
         .agg(F.min("lowest").alias("lowest"))
     )

@@ -10,7 +10,7 @@ from reelkin.operators.candidates import unseen
 from reelkin.operators.matrix import CELL_KEY, Axis, RatingMatrix, only_users
 from reelkin.operators.peers import DEFAULT_SEED
 from reelkin.operators.vector_search import dot, highest_dot_products, length
-from reelkin.plans.parallel import concurrently, spread, tasks_for
+from reelkin.plans.parallel import concurrently, tasks_for
 from reelkin.plans.ranking import top_per_group
 from reelkin.plans.scratch import materialize, materialize_with
 from reelkin.sources.output import Output
@@ -68,7 +68,7 @@ class FactorModel:
             "user_id AS query_id", "vector", f"size + {n} AS wanted"
         )
         found = highest_dot_products(
-            spread(queries, matrix.n_cells, "query_id"), self.item_factors, self.settings.n_factors
+            queries, matrix.users.count, self.item_factors, self.settings.n_factors
         )
         found = unseen(matrix, found.withColumnRenamed("query_id", "user_id"))
         return top_per_group(found, ["user_id"], [F.desc("score"), "item_id"], n)
@@ -79,9 +79,8 @@ class FactorModel:
             "item_id", "transform(vector, x -> nvl(try_divide(x, length), 0)) AS vector"
         )
         queries = movies.selectExpr("item_id AS query_id", "vector", f"{n + 1}L AS wanted")
-        queries = spread(queries, self.item_factors.count() * n, "query_id")
         found = (
-            highest_dot_products(queries, movies, self.settings.n_factors)
+            highest_dot_products(queries, movies.count(), movies, self.settings.n_factors)
             .where("query_id != item_id")
             .toDF("item_id", "similar_item_id", "cosine")
         )

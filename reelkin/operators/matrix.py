@@ -161,9 +161,9 @@ class RatingMatrix:
         self.users, self.items = axes or _measure(cells)
 
     @classmethod
-    def of(cls, ratings: DataFrame, *more: Column) -> "RatingMatrix":
-        """Build the matrix from raw ratings, with ``more`` aggregates per cell if given."""
-        return cls(materialize(cells_of(ratings, *more)))
+    def of(cls, ratings: DataFrame) -> "RatingMatrix":
+        """Build the matrix from raw ratings."""
+        return cls(materialize(cells_of(ratings)))
 
     @property
     def n_cells(self) -> int:

@@ -21,6 +21,9 @@ from reelkin.settings import BROADCAST_COORDINATES
 
 _MATCHES = "query_id BIGINT, item_id BIGINT, score DOUBLE"
 
+# A matrix product yields about this many scores in the time that Spark takes for one row.
+_SCORES_PER_ROW = 1_000
+
 
 def dot(one: Column | str, other: Column | str) -> Column:
     products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
@@ -45,7 +48,7 @@ def _search_shells(visits: DataFrame, movies: DataFrame, shell_size: int) -> Dat
     """Search each shell for the queries that visit it, a bounded number of them per task."""
     visits, n_visits = materialize_counted(visits)
     keys = ["shell"]
-    if busy := HotKeys.of(visits, "shell", n_visits, shell_size):
+    if busy := HotKeys.of(visits, "shell", at_most=n_visits):
         visits, movies, keys = busy.divide(visits), busy.copy(movies), ["shell", "salt"]
 
     def search(queries: pa.Table, shell: pa.Table) -> pa.Table:
@@ -53,11 +56,14 @@ def _search_shells(visits: DataFrame, movies: DataFrame, shell_size: int) -> Dat
             return pa.table({})
         return pa.Table.from_batches(DenseVectors(shell).search(queries))
 
-    visits, movies = (spread(side, n_visits, *keys).groupBy(*keys) for side in (visits, movies))
+    rows = n_visits * shell_size / _SCORES_PER_ROW
+    visits, movies = (spread(side, rows, *keys).groupBy(*keys) for side in (visits, movies))
     return visits.cogroup(movies).applyInArrow(search, _MATCHES)
 
 
-def highest_dot_products(queries: DataFrame, movies: DataFrame, dimensions: int) -> DataFrame:
+def highest_dot_products(
+    queries: DataFrame, n_queries: int, movies: DataFrame, dimensions: int
+) -> DataFrame:
     """``(query_id, item_id, score)``, including the ``wanted`` best movies of every query.
 
     ``queries`` are ``(query_id, vector, wanted)`` and ``movies`` are stored ``(item_id, vector)``.
@@ -68,6 +74,7 @@ def highest_dot_products(queries: DataFrame, movies: DataFrame, dimensions: int)
     n_movies, *mean = movies.agg(F.count("*"), *means).first()
     if not n_movies:
         return movies.sparkSession.createDataFrame([], _MATCHES)
+    queries = spread(queries, n_queries * min(n_movies, shell_size) / _SCORES_PER_ROW, "query_id")
     if n_movies <= shell_size:
         return _search_broadcast(queries, movies)
 

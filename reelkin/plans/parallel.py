@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelkin.settings import ROWS_PER_TASK
 
-MAX_TASKS = 200_000
+_MIN_TASKS, _MAX_TASKS = 4, 200_000
 
 # A task with less than this share of a full load costs more to start than it saves.
 _SMALLEST_SHARE = 0.05
@@ -21,8 +21,9 @@ T = TypeVar("T")
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """Enough tasks to keep each one's share of ``rows`` in memory, and more if cores are idle."""
     full_tasks = rows / ROWS_PER_TASK.of(spark)
-    worth_starting = min(spark.sparkContext.defaultParallelism, full_tasks / _SMALLEST_SHARE)
-    return min(MAX_TASKS, math.ceil(max(1, full_tasks, worth_starting)))
+    worth_starting = max(_MIN_TASKS, full_tasks / _SMALLEST_SHARE)
+    tasks = max(full_tasks, min(worth_starting, spark.sparkContext.defaultParallelism))
+    return min(_MAX_TASKS, math.ceil(tasks))
 
 
 def spread(frame: DataFrame, rows: float, *keys: Column | str) -> DataFrame:
