@@ -14,7 +14,7 @@ from itertools import islice, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.kernels import SparseCentres
@@ -89,23 +89,27 @@ class _BroadcastClustering:
         moved = F.lit(True)
         if count_moves and self._earlier is not None:
             moved = F.col("nearest.cluster_id") != self._earlier["cluster_id"]
-        seen = Observation()
+        # Each user's own figures ride along with their first movie.
+        per_user = {"members": "1", "moved": "int(moved)", "cost": "sq_distance"}
+        sums = (f"sum(if(place = 0, {value}, 0)) AS {name}" for name, value in per_user.items())
         totals = (
             self._packed.withColumn("nearest", self._nearest)
             .select("items", "counts", "nearest.*", moved.alias("moved"))
-            .observe(seen, F.expr("count_if(moved) AS moved"), F.expr("sum(sq_distance) AS cost"))
-            .selectExpr("cluster_id", "counts", "posexplode(items) AS (place, item_id)")
+            .selectExpr("*", "posexplode(items) AS (place, item_id)")
             .groupBy("cluster_id", "item_id")
-            .agg(F.expr("sum(counts[place]) AS total"), F.expr("count_if(place = 0) AS members"))
+            .agg(F.expr("sum(counts[place]) AS total"), *map(F.expr, sums))
             .toArrow()
         )
+        found = Pass(pc.sum(totals["moved"]).as_py(), pc.sum(totals["cost"]).as_py())
+        return found, _BroadcastClustering(self._packed, self._moved_to(totals), self._nearest)
+
+    def _moved_to(self, totals: pa.Table) -> pa.Table:
         sizes = totals.group_by("cluster_id").aggregate([("members", "sum")])
         totals = totals.join(sizes, "cluster_id")
         weights = totals["total"].to_numpy() / totals["members_sum"].to_numpy()
         means = totals.select(["cluster_id", "item_id"]).append_column("weight", [weights])
         idle = self._coordinates.filter(~pc.field("cluster_id").isin(sizes["cluster_id"]))
-        coordinates = pa.concat_tables([means, idle], promote_options="default")
-        return Pass(**seen.get), _BroadcastClustering(self._packed, coordinates, self._nearest)
+        return pa.concat_tables([means, idle], promote_options="default")
 
 
 class _JoinedClustering:

@@ -80,9 +80,9 @@ def only_users(frame: DataFrame, users: DataFrame | None) -> DataFrame:
 class Axis:
     """The users or the movies of a matrix, and how its cells are distributed over them.
 
-    ``totals`` has one row per id, with at least the ``size`` and ``total`` of its cells. Ids with
-    more than ``rows_per_part`` cells are ``hot``, and ``short_pairs`` is about the number of pairs
-    of cells that share one of the other ids.
+    ``totals`` has a row for each of the ``count`` ids, with at least the ``size`` and ``total`` of
+    its cells. The ``n_hot`` ids with more than ``rows_per_part`` cells hold ``hot_cells`` in all.
+    ``short_pairs`` is about the number of pairs of cells that share one of the other ids.
     """
 
     key: str
