@@ -69,17 +69,28 @@ def _as_matrix(table: pa.Table) -> np.ndarray:
 class DenseVectors:
     """Movies given as ``(item_id, vector)``, to be searched for the highest dot products.
 
-    They are kept in order of falling distance from their mean. No score can beat the mean's by
-    more than that distance times the query's length, so most queries stop early.
+    Learned vectors mostly point the same way. A dot product is therefore taken apart into the part
+    along their mean direction and the rest, which is at most the product of the remaining lengths.
+    Movies that are alike in both form a block, and a query skips the blocks that cannot help it.
     """
 
     def __init__(self, movies: pa.Table):
-        vectors = _as_matrix(movies)
-        self.mean = vectors.mean(axis=0)
-        radii = np.linalg.norm(vectors - self.mean, axis=1)
-        ids = movies["item_id"].to_numpy()
-        order = np.lexsort((ids, -radii))
-        self.ids, self.vectors, self.radii = ids[order], vectors[order], radii[order]
+        vectors, ids = _as_matrix(movies), movies["item_id"].to_numpy()
+        mean = vectors.mean(axis=0)
+        self.direction = mean / (np.linalg.norm(mean) or 1)
+        along, across = self._take_apart(vectors)
+        per_side = int(np.sqrt(len(ids) / _VECTORS_PER_STEP)) + 1
+        blocks = [
+            block
+            for band in np.array_split(np.argsort(along), per_side)
+            for block in np.array_split(band[np.argsort(across[band])], per_side)
+        ]
+        self.blocks = [(ids[block], vectors[block]) for block in blocks]
+        self.extents = np.array([(along[b].min(), along[b].max(), across[b].max()) for b in blocks])
+
+    def _take_apart(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        along = vectors @ self.direction
+        return along, np.linalg.norm(vectors - np.outer(along, self.direction), axis=1)
 
     def search(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         """Per ``(query_id, vector, wanted, bar)``, the ``wanted`` best that reach ``bar``."""
@@ -88,14 +99,14 @@ class DenseVectors:
 
     def _search(self, queries: pa.Table) -> pa.RecordBatch:
         vectors = _as_matrix(queries)
-        lengths, at_mean = np.linalg.norm(vectors, axis=1), vectors @ self.mean
+        along, across = self._take_apart(vectors)
+        lowest, highest, widest = self.extents.T[:, :, None]
+        bounds = np.maximum(lowest * along, highest * along) + widest * across
         best = _BestPerRow(queries["wanted"].to_numpy(), queries["bar"].to_numpy())
-        for start in range(0, len(self.ids), _VECTORS_PER_STEP):
-            rows = np.flatnonzero(at_mean + lengths * self.radii[start] >= best.bars)
-            if not len(rows):
-                break
-            block = slice(start, start + _VECTORS_PER_STEP)
-            best.offer(rows, self.ids[block], vectors[rows] @ self.vectors[block].T)
+        for block in np.argsort(-bounds.sum(axis=1)):
+            if len(rows := np.flatnonzero(bounds[block] >= best.bars)):
+                ids, movies = self.blocks[block]
+                best.offer(rows, ids, vectors[rows] @ movies.T)
         rows, ids, scores = best.prune()
         found = [queries["query_id"].to_numpy()[rows], ids, scores]
         return pa.record_batch(found, ["query_id", "item_id", "score"])

@@ -51,21 +51,19 @@ def pearson() -> Column:
     )
 
 
-def cosine() -> Column:
-    """From ``dot`` and both movies' ``squares``."""
-    return F.expr("coalesce(dot, 0D) / sqrt(squares_a * squares_b)")
+def cosine(dot: str = "dot") -> Column:
+    """From the dot product and both movies' ``squares``."""
+    return F.expr(f"{dot} / sqrt(squares_a * squares_b)")
 
 
-def euclidean() -> Column:
-    """Distance over all users, from ``dot`` and both movies' ``squares``."""
-    return F.expr("sqrt(greatest(squares_a + squares_b - 2 * coalesce(dot, 0D), 0D))")
+def euclidean(dot: str = "dot") -> Column:
+    """Distance over all users, from the dot product and both movies' ``squares``."""
+    return F.expr(f"sqrt(greatest(squares_a + squares_b - 2 * {dot}, 0D))")
 
 
-def pearson_filled(n_users: int) -> Column:
-    """Correlation over all users, from ``dot`` and both movies' ``total`` and ``scatter``."""
-    return F.expr(
-        f"({n_users} * coalesce(dot, 0D) - total_a * total_b) / sqrt(scatter_a * scatter_b)"
-    )
+def pearson_filled(n_users: int, dot: str = "dot") -> Column:
+    """Correlation over all users, from the dot product and both ``total`` and ``scatter``."""
+    return F.expr(f"({n_users} * {dot} - total_a * total_b) / sqrt(scatter_a * scatter_b)")
 
 
 def root_mean_square(error: Column) -> Column:

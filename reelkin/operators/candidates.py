@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix
-from reelkin.plans.skew import shuffled
+from reelkin.plans.skew import hash_join
 
 
 def neighbor_cells(matrix: RatingMatrix, links: DataFrame, n_links: int | None = None) -> DataFrame:
@@ -20,17 +20,15 @@ def neighbor_cells(matrix: RatingMatrix, links: DataFrame, n_links: int | None =
     return offered.withColumnsRenamed({"user_id": "neighbor_id", "asker_id": "user_id"})
 
 
-def unseen(matrix: RatingMatrix, rows: DataFrame) -> DataFrame:
-    """The rows whose user has not rated their movie."""
-    return rows.join(shuffled(matrix.seen, matrix.n_cells), CELL_KEY, "left_anti")
+def unseen(matrix: RatingMatrix, rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """The rows whose user has not rated their movie. Naming the ``users`` helps if they are few."""
+    return hash_join(rows, matrix.seen_by(users), CELL_KEY, matrix.n_cells, "left_anti")
 
 
 def candidates_from(matrix: RatingMatrix, links: DataFrame, n_links: int) -> DataFrame:
     """``(user_id, item_id, neighbor_id)``: what only the neighbour has rated, however low."""
     offered = neighbor_cells(matrix, links, n_links).select(*CELL_KEY, "neighbor_id")
-    if n_links < matrix.users.count / 2:
-        return offered.join(matrix.seen_by(links).hint("merge"), CELL_KEY, "left_anti")
-    return unseen(matrix, offered)
+    return unseen(matrix, offered, links if n_links < matrix.users.count / 2 else None)
 
 
 def history_differences(matrix: RatingMatrix, links: DataFrame) -> DataFrame:

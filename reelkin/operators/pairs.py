@@ -18,10 +18,11 @@ from reelkin.operators.matrix import CELL_KEY, RatingMatrix
 from reelkin.plans.parallel import spread
 from reelkin.plans.ranking import top_per_group
 from reelkin.plans.scratch import materialize, materialize_with
-from reelkin.plans.skew import broadcast_if_fits, many_to_many_join, measured_join, shuffled
+from reelkin.plans.skew import broadcast_if_fits, hash_join, many_to_many_join, measured_join
 
 PAIR_KEY = ["item_a", "item_b"]
 _CO_RATING = ["item_id", "partner_id", "x", "y"]
+_PARTNER_CELL = ["user_id", "partner_id"]
 
 # Looking for one movie in a packed history costs a fraction of aggregating a row.
 _LOOKUPS_PER_ROW = 4
@@ -82,17 +83,16 @@ def _as_raters(cells: DataFrame) -> DataFrame:
     return cells.selectExpr(*CELL_KEY, "rating AS x")
 
 
-def _with_partner_cells(raters: DataFrame, cells: DataFrame) -> DataFrame:
-    """Keep those ``raters`` of a pair's rarer movie who have a cell for its partner as well."""
-    partners = cells.selectExpr("user_id", "item_id AS partner_id", "rating AS y")
-    return raters.join(partners, ["user_id", "partner_id"]).select(*_CO_RATING)
+def _as_partners(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr("user_id", "item_id AS partner_id", "rating AS y")
 
 
 def _long_raters(matrix: RatingMatrix, pairs: DataFrame, n_pairs: float) -> DataFrame:
     """Look up the common raters of about ``n_pairs`` pairs among the long histories."""
     cells, n_cells = matrix.long_cells, matrix.users.hot_cells
     raters = many_to_many_join(pairs, _as_raters(cells), "item_id", n_pairs, None, n_cells)
-    return _with_partner_cells(raters, broadcast_if_fits(cells, n_cells))
+    partners = broadcast_if_fits(_as_partners(cells), n_cells)
+    return raters.join(partners, _PARTNER_CELL).select(*_CO_RATING)
 
 
 def _looked_up(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -106,8 +106,8 @@ def _looked_up(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
         return many_to_many_join(raters, pairs, "item_id", rows, matrix.items.hot, totals["pairs"])
 
     if totals["lookups"] <= matrix.n_cells * _LOOKUPS_WORTH_PACKING:
-        raters = per_pair(_as_raters(matrix.cells))
-        return _with_partner_cells(raters, shuffled(matrix.cells, matrix.n_cells))
+        raters, partners = per_pair(_as_raters(matrix.cells)), _as_partners(matrix.cells)
+        return hash_join(raters, partners, _PARTNER_CELL, matrix.n_cells)
     short_raters = (
         per_pair(_heads(matrix))
         .where("array_contains(items, partner_id)")

@@ -11,17 +11,15 @@
 An undefined term adds 0. ``candidates`` are read more than once, so they should be stored.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions import measures
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.operators.pairs import PAIR_KEY, measure_pairs, pair_key
+from reelkin.operators.pairs import PAIR_KEY, measure_pairs, pair_key, with_item_values
 from reelkin.operators.similarity import vector_totals
 from reelkin.plans.ranking import Order, top_per_group
-from reelkin.plans.skew import shuffled
+from reelkin.plans.skew import hash_join
 
 ZERO_FILLED_METRICS = ("euclidean", "cosine", "pearson_filled")
 METRICS = ("mean", "pearson", *ZERO_FILLED_METRICS)
@@ -32,13 +30,13 @@ def against_history(
     candidates: DataFrame,
     *aggregates: Column,
     seen: DataFrame | None = None,
-    useful: Column | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
     """Set each candidate against each ``seen_item_id`` of its user, with that pair's aggregates.
 
-    A pair of movies is measured once, however many users need it. Its aggregates are null if it
-    has no common rater or is not ``useful``, a condition that must take two common raters or more.
-    ``seen`` may give the cells further columns.
+    A pair of movies is measured once, however many users need it, and its aggregates are null if
+    it has no common rater. With ``only``, just the pairs whose aggregates meet that condition are
+    kept. ``seen`` may give the cells further columns.
     """
     n_candidates = candidates.count()
     seen = (matrix.seen if seen is None else seen).withColumnRenamed("item_id", "seen_item_id")
@@ -47,9 +45,9 @@ def against_history(
     expected = n_candidates * matrix.users.mean_size
     measured = measure_pairs(matrix, terms, *aggregates, expected=expected)
     at_most = max(expected, matrix.users.short_pairs)
-    if useful is not None:
-        measured, at_most = measured.where(useful), at_most / 2
-    return terms.join(shuffled(measured, at_most), PAIR_KEY, "left").drop(*PAIR_KEY)
+    if only is None:
+        return hash_join(terms, measured, PAIR_KEY, at_most, "left")
+    return hash_join(terms, measured.where(only), PAIR_KEY, at_most)
 
 
 def _with_totals(matrix: RatingMatrix, rows: DataFrame, side: str) -> DataFrame:
@@ -58,28 +56,49 @@ def _with_totals(matrix: RatingMatrix, rows: DataFrame, side: str) -> DataFrame:
     return matrix.items.look_up(rows, totals.withColumnsRenamed(names))
 
 
+def _correlation_terms(matrix: RatingMatrix, candidates: DataFrame) -> DataFrame:
+    """The defined correlations, and an empty row per candidate in case it has none."""
+    defined = against_history(matrix, candidates, measures.pearson(), only=F.isnotnull("corr"))
+    return defined.unionByName(candidates, allowMissingColumns=True)
+
+
+def _all_terms(matrix: RatingMatrix, candidates: DataFrame) -> DataFrame:
+    """The terms of every summed metric.
+
+    Most pairs have no common rater. Each term is therefore first taken as if that were so, which
+    needs no shuffle, and only the pairs that do have one add a correction.
+    """
+
+    def values(dot: str) -> dict[str, Column]:
+        return {
+            "euclidean": measures.euclidean(dot),
+            "cosine": measures.cosine(dot),
+            "pearson_filled": measures.pearson_filled(matrix.users.count, dot),
+        }
+
+    unrelated = matrix.with_each_cell(
+        _with_totals(matrix, candidates, "a"),
+        _with_totals(matrix, matrix.seen, "b").withColumnRenamed("item_id", "seen_item_id"),
+        candidates.count(),
+    )
+    co_rated = against_history(
+        matrix, candidates, measures.pearson(), measures.dot_product(), only=F.isnotnull("dot")
+    )
+    corrections = {metric: value - values("0")[metric] for metric, value in values("dot").items()}
+    corrected = with_item_values(matrix, co_rated, vector_totals(matrix)).withColumns(corrections)
+    return unrelated.withColumns(values("0")).unionByName(corrected, allowMissingColumns=True)
+
+
 def _summed_over_history(
-    matrix: RatingMatrix, candidates: DataFrame, metrics: Sequence[str]
+    matrix: RatingMatrix, candidates: DataFrame, metrics: list[str]
 ) -> DataFrame:
-    if list(metrics) == ["pearson"]:
-        defined = F.col("corr").isNotNull()
-        terms = against_history(matrix, candidates, measures.pearson(), useful=defined)
-    else:
-        terms = against_history(
-            matrix,
-            _with_totals(matrix, candidates, "a"),
-            measures.pearson(),
-            measures.dot_product(),
-            seen=_with_totals(matrix, matrix.seen, "b"),
-        )
-    term_of = {
-        "pearson": F.col("corr"),
-        "cosine": measures.cosine(),
-        "pearson_filled": measures.pearson_filled(matrix.users.count),
-        "euclidean": measures.euclidean(),
-    }
-    sums = [F.coalesce(F.sum(term_of[metric]), F.lit(0.0)).alias(metric) for metric in metrics]
-    return terms.groupBy(*candidates.columns).agg(*sums, F.expr("count(corr) AS n_terms"))
+    terms = (_correlation_terms if metrics == ["pearson"] else _all_terms)(matrix, candidates)
+    sums = (F.expr(f"nvl(sum({metric}), 0D) AS {metric}") for metric in metrics)
+    return (
+        terms.withColumnRenamed("corr", "pearson")
+        .groupBy(*candidates.columns)
+        .agg(*sums, F.expr("count(pearson) AS n_terms"))
+    )
 
 
 def score_candidates(matrix: RatingMatrix, candidates: DataFrame, *metrics: str) -> DataFrame:

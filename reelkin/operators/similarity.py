@@ -34,13 +34,13 @@ def vector_totals(matrix: RatingMatrix) -> DataFrame:
 def compare_pairs(matrix: RatingMatrix, pairs: DataFrame, *more: Column) -> DataFrame:
     """Distinct ``pairs``, in the order given, with all that ``measures`` are computed from.
 
-    Pairs with an unrated movie are left out. Pairs without a common rater stay, with an
-    ``n_common`` of 0 and nulls for ``dot`` and for any ``more`` aggregates.
+    Pairs with an unrated movie are left out. Pairs without a common rater stay, with 0 for
+    ``n_common`` and ``dot``, and null for any ``more`` aggregates.
     """
     measured = measure_pairs(matrix, pairs, measures.common_raters(), measures.dot_product(), *more)
     keyed = pairs.select(F.struct(*PAIR_KEY).alias("as_given"), *pair_key(*PAIR_KEY))
     answered = keyed.join(measured, PAIR_KEY, "left").select("as_given.*", *measured.columns[2:])
-    return with_item_values(matrix, answered.fillna(0, "n_common"), vector_totals(matrix))
+    return with_item_values(matrix, answered.fillna(0, ["n_common", "dot"]), vector_totals(matrix))
 
 
 def euclidean_distances(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:

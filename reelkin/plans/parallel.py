@@ -19,11 +19,11 @@ T = TypeVar("T")
 
 
 def tasks_for(spark: SparkSession, rows: float) -> int:
-    """Enough tasks to keep each one's share of ``rows`` in memory, and more if cores are idle."""
-    full_tasks = rows / ROWS_PER_TASK.of(spark)
-    worth_starting = max(_MIN_TASKS, full_tasks / _SMALLEST_SHARE)
-    tasks = max(full_tasks, min(worth_starting, spark.sparkContext.defaultParallelism))
-    return min(_MAX_TASKS, math.ceil(tasks))
+    """Enough tasks to keep each one's share of ``rows`` in memory, in whole waves of the cores."""
+    cores, full_loads = spark.sparkContext.defaultParallelism, rows / ROWS_PER_TASK.of(spark)
+    whole_waves = cores * max(1, math.ceil(full_loads / cores))
+    worth_starting = max(_MIN_TASKS, math.ceil(full_loads / _SMALLEST_SHARE))
+    return min(whole_waves, worth_starting, _MAX_TASKS)
 
 
 def spread(frame: DataFrame, rows: float, *keys: Column | str) -> DataFrame:

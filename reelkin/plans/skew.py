@@ -14,8 +14,8 @@ from reelkin.settings import BROADCAST_ROWS, HOT_KEY_ROWS, ROWS_PER_TASK
 # holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 
-# Narrow rows in a hash table take little room, so a task may hold several loads of them.
-_HASHED_LOADS = 5
+# Narrow rows in a hash table take little room, so a task may hold more than one load.
+_HASHED_LOADS = 2
 
 
 @dataclass(frozen=True)
@@ -74,15 +74,17 @@ def broadcast_if_fits(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, rows) else frame
 
 
-def shuffled(side: DataFrame, rows: float) -> DataFrame:
-    """Mark a join's large side, of at most ``rows`` rows with distinct keys, to be shuffled.
+def hash_join(
+    left: DataFrame, right: DataFrame, keys: list[str], n_right: float, how: str = "inner"
+) -> DataFrame:
+    """Join two large tables without sorting. ``right`` has at most ``n_right`` rows, one per key.
 
-    It is hashed if each task's share is sure to fit in memory, and sorted otherwise.
+    If the session's shuffle partitions are too few to hold those rows in memory, more are used.
     """
-    spark = side.sparkSession
-    per_task = rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fits = per_task <= _HASHED_LOADS * ROWS_PER_TASK.of(spark)
-    return side.hint("shuffle_hash" if fits else "merge")
+    spark, load = left.sparkSession, n_right / _HASHED_LOADS
+    if load > int(spark.conf.get("spark.sql.shuffle.partitions")) * ROWS_PER_TASK.of(spark):
+        left, right = spread(left, load, *keys), spread(right, load, *keys)
+    return left.join(right.hint("shuffle_hash"), keys, how)
 
 
 def salted_join(
