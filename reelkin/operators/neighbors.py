@@ -17,7 +17,6 @@ Only the pairs that pass all this have their overlap counted.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -208,20 +207,19 @@ def nearest_users(
     fallback_size = shortest[-1].size if shortest else 0
 
     def close_enough(size: str, other_size: str, common: str) -> str:
-        return f"{_unshared(size, other_size, common)} * {slack**2}D <= {size} + {fallback_size}"
+        beats = f"{_unshared(size, other_size, common)} * {slack**2}D <= {size} + {fallback_size}"
+        may_be_a_fallback = f"{other_size} - {common} < {fallback_size}"
+        return beats if slack == 1 else f"{beats} OR {may_be_a_fallback}"
 
     search = _Search(matrix, close_enough, targets)
     ids, sizes = (F.lit([row[at] for row in shortest]).cast("array<long>") for at in (0, 1))
     each_fallback = F.inline(F.arrays_zip(ids, sizes)).alias("other_id", "other_size")
     fallbacks = search.askers.select("*", each_fallback).where("user_id != other_id")
-    sources = [search.contenders(k), fallbacks.selectExpr("*", "0L AS n_common")]
-    if slack > 1:
-        sources.append(_with_overlap(matrix, fallbacks))
+    pairs = search.contenders(k).unionByName(fallbacks.selectExpr("*", "0L AS n_common"))
 
-    # A fallback who shares a movie comes from several sources; the largest overlap is the true one.
+    # A fallback who shares a movie is there twice, and the larger overlap is the true one.
     nearest_first = [F.expr(_unshared()), "other_id"]
-    pairs = reduce(DataFrame.unionByName, sources)
-    pairs = top_per_group(pairs, ["user_id"], nearest_first, k * len(sources))
+    pairs = top_per_group(pairs, ["user_id"], nearest_first, 2 * k)
     pairs = pairs.groupBy(*_PAIR).agg(F.expr("max(n_common) AS n_common"))
     return top_per_group(pairs, ["user_id"], nearest_first, k).selectExpr(
         "user_id",

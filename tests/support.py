@@ -81,9 +81,9 @@ def statement_of(job: Job) -> str | None:
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order, up to rounding error in floating-point columns."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in found.schema if pa.types.is_floating(field.type)]
     exact = [name for name in found.column_names if name not in inexact]

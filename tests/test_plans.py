@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from reelkin.cli import all_jobs
 from reelkin.jobs import matrix as matrix_jobs
 from reelkin.jobs import recommend
 from reelkin.operators import neighbors
@@ -19,7 +20,35 @@ from reelkin.plans.skew import HotKeys, salted_join
 from reelkin.sources.lines import read_lines
 from reelkin.sources.schemas import TABLES
 from tests.datasets import ratings_from
-from tests.support import configured, largest_task, rows
+from tests.support import (
+    assert_same_rows,
+    configured,
+    duckdb_result,
+    largest_task,
+    rows,
+    statement_of,
+)
+
+# Between them, these jobs take the plans that depend on a size.
+WITH_OTHER_PLANS = [
+    "approx_similar_users",
+    "candidate_seen_pairs",
+    "check_rating_files",
+    "cluster_peers",
+    "compare_scorers",
+    "demographic_genre_ratings",
+    "dense_core",
+    "item_euclidean",
+    "item_pearson",
+    "profile_diff",
+    "recommend_cold_start",
+    "recommend_item_based",
+    "recommend_neighbor_votes",
+    "recommend_popular_unseen",
+    "score_pearson_sum",
+    "similar_movies",
+    "user_knn",
+]
 
 
 @pytest.fixture
@@ -38,6 +67,12 @@ def matrix_of(spark, histories: dict) -> RatingMatrix:
     return RatingMatrix.of(spark.createDataFrame(ratings_from(histories), TABLES["ratings"]))
 
 
+@pytest.mark.parametrize("name", WITH_OTHER_PLANS)
+def test_plans_for_very_large_data_give_the_stated_result(spark, awkward_dir, tight_limits, name):
+    job = all_jobs()[name]
+    assert_same_rows(job(spark, awkward_dir), duckdb_result(awkward_dir, statement_of(job)))
+
+
 def test_large_groups_rank_like_a_window(skewed, many_partitions):
     arguments = skewed, ["key"], [F.desc("row_id")]
     assert rows(rank_large_groups(*arguments)) == rows(rank_small_groups(*arguments))

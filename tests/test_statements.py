@@ -1,5 +1,8 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from reelkin.cli import all_jobs
@@ -8,51 +11,28 @@ from tests.support import assert_same_rows, duckdb_result, statement_of
 JOBS = all_jobs()
 STATED = sorted(name for name, job in JOBS.items() if statement_of(job))
 
-# Between them, these take every plan that depends on a size.
-WITH_OTHER_PLANS = [
-    "approx_similar_users",
-    "candidate_seen_pairs",
-    "check_rating_files",
-    "cluster_peers",
-    "compare_scorers",
-    "demographic_genre_ratings",
-    "dense_core",
-    "item_euclidean",
-    "item_pearson",
-    "profile_diff",
-    "recommend_cold_start",
-    "recommend_item_based",
-    "recommend_neighbor_votes",
-    "recommend_popular_unseen",
-    "score_pearson_sum",
-    "similar_movies",
-    "user_knn",
-]
-
-
-def check(spark, name: str, data_dir: str) -> None:
-    job = JOBS[name]
-    assert_same_rows(job(spark, data_dir), duckdb_result(data_dir, statement_of(job)))
-
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, run side by side because one at a time leaves most cores idle."""
+    tests = (item for item in request.session.items if "results" in item.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
 
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", WITH_OTHER_PLANS)
-def test_with_the_plans_for_very_large_data(spark, awkward_dir, tight_limits, name):
-    check(spark, name, awkward_dir)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_result_is_as_stated(data_dir, results, name):
+    assert_same_rows(results[name].result(), duckdb_result(data_dir, statement_of(JOBS[name])))
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED)))
