@@ -12,7 +12,7 @@ from reelkin.plans.skew import look_up
 from reelkin.settings import ROWS_PER_TASK
 
 
-def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, int, DataFrame]:
+def _shrink(edges: DataFrame, step: int) -> tuple[DataFrame, int, DataFrame]:
     """Merge each node into the first of itself and its neighbours, in an order new for each step.
 
     Returns ``(node_id, parent_id)``, its length, and the edges between different parents.
@@ -35,13 +35,13 @@ def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, int, DataFrame]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node_id, component_id, component_size)`` of stored ``(node_id, other_id)`` edges.
 
-    A component is named after its lowest id. Each contraction shrinks the graph by a constant
+    A component is named after its lowest id. Each step shrinks the graph by a constant
     factor, even along a chain (Bögeholz, Brand and Todor, "In-database Connected Component
     Analysis", 2020). Once the rest is counted to fit one task, it is finished there.
     """
     levels = []
     for step in count():
-        parents, n_nodes, edges = _contract(edges, step)
+        parents, n_nodes, edges = _shrink(edges, step)
         levels.append((parents, n_nodes))
         edges, n_edges = materialize_counted(edges)
         if n_edges <= ROWS_PER_TASK.of(edges.sparkSession):

@@ -62,6 +62,7 @@ def _as_other(users: DataFrame) -> DataFrame:
 
 
 def _overlap_of_packed(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """A user who is close to many is left to adaptive execution, which splits their partition."""
     sets = matrix.histories.select("user_id", "items")
     return (
         pairs.join(sets, "user_id")
@@ -164,6 +165,7 @@ class _Search:
         matrix, unused = self.matrix, ["head", "raters"]
         asking = self.postings(self._targets).where(self.close_enough("size", "depth", "depth"))
         asking, listed = asking.drop(*unused), _as_other(listed.drop(*unused))
+        # Bitmaps make postings wide. If everyone asks, their number also bounds those listed.
         if not fits_broadcast(asking, self._n_asking * matrix.bitmap.words // 2):
             rows = matrix.n_cells + self._n_asking * matrix.items.mean_size / _TESTS_PER_ROW
             met = tiled_join(asking, listed, "item_id", rows, matrix.items.hot, crowds)
