@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -38,10 +39,18 @@ def spread(frame: DataFrame, rows: float, *keys: Column | str) -> DataFrame:
 def share(spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast a Python object of bounded size, and return the function that a task gets it with.
 
-    Unlike a plain broadcast, this also carries along classes that are pickled by value.
+    Unlike a plain broadcast, this also carries along classes that are pickled by value. A worker
+    process unpacks the object once and keeps it from task to task.
     """
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(shared.value)
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def unpacked():
+        box = shared.value
+        if "packed" in box:
+            box["value"] = cloudpickle.loads(box.pop("packed"))
+        return box["value"]
+
+    return unpacked
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
@@ -49,5 +58,8 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

@@ -1,5 +1,6 @@
 """Ranks and running sums that never send a whole table or a large group to one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -7,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.plans.scratch import materialize
+from reelkin.plans.scratch import materialize, materialize_with
+from reelkin.settings import HOT_KEY_ROWS
 
 Order = Sequence[Column | str]
 
@@ -30,30 +32,41 @@ def _in_ranges(frame: DataFrame, order: Order) -> DataFrame:
     return materialize(ranged.withColumn("range_id", F.spark_partition_id()))
 
 
-def with_running_sums(frame: DataFrame, order: Order, **values: Column) -> tuple[DataFrame, dict]:
-    """Add running sums of whole numbers in a total ``order``, and return their grand totals too.
+def with_running_sums(
+    frame: DataFrame, order: Order, at_most: float = math.inf, **values: Column
+) -> tuple[DataFrame, dict]:
+    """Add running sums in a total ``order``, and return their grand totals too.
 
     Each range of rows is summed up by itself, starting from the total of the ranges before it.
-    Only those totals, one row per range, are collected.
+    Only those totals, one row per range, are collected. If the known bound ``at_most`` on the
+    number of rows is small, there is just one range.
     """
+    so_far = Window.partitionBy("range_id").orderBy(*order).rowsBetween(*_SO_FAR)
+    sums = {name: F.sum(value) for name, value in values.items()}
+    if at_most < HOT_KEY_ROWS.of(frame.sparkSession):
+        single = frame.repartition(1).withColumn("range_id", F.spark_partition_id())
+        running = {name: total.over(so_far) for name, total in sums.items()}
+        totals = {name: F.coalesce(total, F.lit(0)) for name, total in sums.items()}
+        return materialize_with(single.withColumns(running).drop("range_id"), **totals)
+
     ranged = _in_ranges(frame, order)
-    sums = [F.sum(value).alias(name) for name, value in values.items()]
-    ranges = sorted(ranged.groupBy("range_id").agg(*sums).collect())
-    starts = {"range_id": pa.array([row.range_id for row in ranges], pa.int32())}
-    totals = {}
+    named = [total.alias(name) for name, total in sums.items()]
+    ranges = ranged.groupBy("range_id").agg(*named).toArrow().sort_by("range_id")
+    starts, totals = {"range_id": ranges["range_id"]}, {}
     for name in values:
-        *before, totals[name] = accumulate((row[name] for row in ranges), initial=0)
-        starts[name] = pa.array(before, pa.int64())
+        *before, totals[name] = accumulate(ranges[name].to_pylist(), initial=0)
+        starts[name] = pa.array(before, ranges[name].type)
 
-    so_far = Window.partitionBy("range_id").orderBy(*order).rowsBetween(*_SO_FAR)
-    running = {name: F.col(name) + F.sum(value).over(so_far) for name, value in values.items()}
+    running = {name: F.col(name) + total.over(so_far) for name, total in sums.items()}
     offsets = F.broadcast(frame.sparkSession.createDataFrame(pa.table(starts)))
     return ranged.join(offsets, "range_id").withColumns(running).drop("range_id"), totals
 
 
-def with_position(frame: DataFrame, order: Order) -> tuple[DataFrame, int]:
+def with_position(
+    frame: DataFrame, order: Order, at_most: float = math.inf
+) -> tuple[DataFrame, int]:
     """Number all rows from 0 in ``position``, and return the number of rows too."""
-    counted, totals = with_running_sums(frame, order, position=F.lit(1))
+    counted, totals = with_running_sums(frame, order, at_most, position=F.lit(1))
     return counted.withColumn("position", F.expr("position - 1")), totals["position"]
 
 

@@ -7,6 +7,10 @@ also has a true size and separate columns, which Spark uses to plan the steps th
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,8 @@ from pyspark.sql import functions as F
 from reelkin.sources.files import Files
 
 _roots: dict[str, str] = {}
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
 _lock = threading.RLock()
 
 
@@ -51,12 +57,44 @@ def release_scratch(spark: SparkSession) -> None:
         Files(spark).remove_folder(root)
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        with _lock:
+            folder = _folders.pop(table, None)
+        if folder:
+            Files(table.sparkSession).remove_folder(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables materialized in the block, but for those given to the yielded ``keep``."""
+    outer, made = _scope.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        if table in made:
+            made.remove(table)
+            outer.append(table)
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        release(*made)
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return the stored rows, in its own session or in ``reader``."""
     spark = reader or frame.sparkSession
     folder = new_folder(spark)
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    with _lock:
+        _folders[stored] = folder
+    _scope.get([]).append(stored)
+    return stored
 
 
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -10,10 +10,6 @@ from reelkin.plans.parallel import spread
 from reelkin.plans.scratch import materialize_counted, materialize_with
 from reelkin.settings import BROADCAST_ROWS, HOT_KEY_ROWS, ROWS_PER_TASK
 
-# Bounds the broadcast list of hot keys. A key beyond it is still joined whole, in one task, and
-# holds less than 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 100_000
-
 # Narrow rows in a hash table take little room, so a task may hold more than one load.
 _HASHED_LOADS = 2
 
@@ -23,21 +19,26 @@ class HotKeys:
     """The values of ``key`` that are too frequent for one task, with the ``parts`` each needs.
 
     If one side of a join is divided and the other copied, joining on key and salt loses no match.
+    A list too long to broadcast is joined instead, and its ``hottest`` keys salt that join.
     """
 
     key: str
     table: DataFrame
+    hottest: "HotKeys | None" = None
 
     @classmethod
     def from_sizes(cls, sizes: DataFrame, key: str, rows_per_part: int) -> "HotKeys | None":
         """Pick the hot keys from ``(key, size)``; None if there are none."""
         table, found = materialize_counted(
-            sizes.where(F.col("size") > rows_per_part)
-            .orderBy(F.desc("size"), key)
-            .limit(MAX_HOT_KEYS)
-            .select(key, F.ceil(F.col("size") / rows_per_part).alias("parts"))
+            sizes.where(F.col("size") > rows_per_part).select(
+                key, F.ceil(F.col("size") / rows_per_part).alias("parts")
+            )
         )
-        return cls(key, F.broadcast(table)) if found else None
+        if fits_broadcast(table, found):
+            return cls(key, F.broadcast(table)) if found else None
+        limit = BROADCAST_ROWS.of(sizes.sparkSession)
+        hottest = materialize(table.orderBy(F.desc("parts"), key).limit(limit))
+        return cls(key, table, cls(key, F.broadcast(hottest)))
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, at_most: float = math.inf) -> "HotKeys | None":
@@ -49,7 +50,7 @@ class HotKeys:
 
     def divide(self, rows: DataFrame, salt: str = "salt") -> DataFrame:
         """Send each row to one part by a hash of its ids, which a retried task will repeat."""
-        ids = [name for name in rows.columns if name.endswith("_id")]
+        ids = [name for name in rows.columns if name.endswith("_id")] or rows.columns
         return self._salted(rows, salt, F.pmod(F.xxhash64(*ids), self._parts()))
 
     def copy(self, rows: DataFrame, salt: str = "salt") -> DataFrame:
@@ -58,10 +59,16 @@ class HotKeys:
 
     @staticmethod
     def _parts() -> Column:
-        return F.expr("coalesce(parts, 1)")
+        return F.expr("coalesce(n_parts, 1)")
 
     def _salted(self, rows: DataFrame, name: str, salt: Column) -> DataFrame:
-        return rows.join(self.table, self.key, "left").withColumn(name, salt).drop("parts")
+        table, keys = self.table, [self.key]
+        if self.hottest:
+            keys.append("list_salt")
+            rows = self.hottest.divide(rows, "list_salt")
+            table = self.hottest.copy(table, "list_salt")
+        listed = rows.join(table.withColumnRenamed("parts", "n_parts"), keys, "left")
+        return listed.withColumn(name, salt).drop("n_parts", "list_salt")
 
 
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:
