@@ -3,7 +3,8 @@
 Most documents share too little with all others together to be near any one of them. Finding them
 takes the one shuffle whose size follows the number of words, so it is packed tightly: 32 bits of a
 shingle's hash, in arrays by bucket, and at most two entries for a shingle from each step of a task.
-A clash of hashes can only make a shingle look shared, which loses nothing.
+The counts of shared shingles travel back to their documents in arrays as well. A clash of hashes
+can only make a shingle look shared, which loses nothing.
 """
 
 import math
@@ -45,7 +46,7 @@ _BUCKET_BITS = 32 - _ROW_BITS
 _BYTES_PER_STEP = 1 << 22
 _TEXT_BYTES_PER_ROW = 12
 
-_LEDGER = pa.schema(
+_PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
@@ -54,8 +55,10 @@ _LEDGER = pa.schema(
         "bands": pa.list_(pa.int64()),
     }
 )
+
+# A row holds either a profile, or 32-bit ``values`` with the 64-bit ids of their ``owners``.
 _ENTRIES = pa.schema(
-    [("bucket", pa.int64()), ("hashes", pa.binary()), ("owners", pa.binary()), *_LEDGER]
+    [("bucket", pa.int64()), ("values", pa.binary()), ("owners", pa.binary()), *_PROFILE]
 )
 
 
@@ -102,17 +105,37 @@ def _as_blobs(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
 
 
-def _padded(schema: pa.Schema, **columns) -> pa.RecordBatch:
-    """A batch of ``schema`` in which the columns that are not given are null."""
-    n_rows = len(next(iter(columns.values())))
-    arrays = [columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema]
-    return pa.record_batch(arrays, schema=schema)
+def _padded(**columns) -> pa.RecordBatch:
+    """A batch of ``_ENTRIES`` in which the columns that are not given are null."""
+    n_rows = len(columns["bucket"])
+    arrays = [columns.get(field.name, pa.nulls(n_rows, field.type)) for field in _ENTRIES]
+    return pa.record_batch(arrays, schema=_ENTRIES)
+
+
+def _packed(buckets: np.ndarray, values: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal ``buckets``."""
+    edges = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(buckets))
+    values, owners = _as_blobs(values.astype(np.uint32), edges), _as_blobs(owners, edges)
+    return _padded(bucket=buckets[edges[:-1]], values=values, owners=owners)
+
+
+def _unpacked(entries: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The profiles, the values and their owners."""
+    values = b"".join(entries["values"].drop_null().to_pylist())
+    owners = b"".join(entries["owners"].drop_null().to_pylist())
+    profiles = entries.filter(pc.is_valid(entries["doc_id"])).cast(_ENTRIES)
+    return profiles, np.frombuffer(values, np.uint32), np.frombuffer(owners, np.int64)
+
+
+def _homes(ids: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The buckets in which the profiles of documents are completed."""
+    return (mix(ids.view(np.uint64)) % n_buckets).view(np.int64)
 
 
 def _entries(batch: pa.RecordBatch, width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """A step's shingles by bucket, and a ledger row for each of its documents.
+    """A step's shingles by bucket, and a first profile of each of its documents.
 
-    Two entries prove a shingle shared, so further ones are entered in the ledger at once.
+    Two entries prove a shingle shared, so further ones are counted in the profile at once.
     """
     ids = batch["doc_id"].to_numpy()
     hashes, sizes = shingle_sets(batch["text"], width)
@@ -123,8 +146,7 @@ def _entries(batch: pa.RecordBatch, width: int, n_buckets: int) -> Iterator[pa.R
 
     sets = [hashes[start:stop] for start, stop in pairwise(offsets_of(sizes))]
     yield _padded(
-        _ENTRIES,
-        bucket=(mix(ids.view(np.uint64)) % n_buckets).view(np.int64),
+        bucket=_homes(ids, n_buckets),
         doc_id=ids,
         n_shingles=sizes,
         n_shared=np.bincount(rows[~sent].view(np.int64), minlength=len(ids)),
@@ -135,28 +157,29 @@ def _entries(batch: pa.RecordBatch, width: int, n_buckets: int) -> Iterator[pa.R
     shingles, rows = shingles[sent], rows[sent]
     buckets = (shingles >> 32) * n_buckets >> _BUCKET_BITS
     keys = np.sort((buckets << _ROW_BITS | rows) << 32 | shingles & 0xFFFFFFFF)
-    buckets = (keys >> 32 + _ROW_BITS).view(np.int64)
-    edges = np.flatnonzero(np.diff(buckets, prepend=-1, append=n_buckets))
-    yield _padded(
-        _ENTRIES,
-        bucket=buckets[edges[:-1]],
-        hashes=_as_blobs(keys.astype(np.uint32), edges),
-        owners=_as_blobs(ids[(keys >> 32 & ROWS_PER_STEP - 1).view(np.int64)], edges),
-    )
+    owners = ids[(keys >> 32 & ROWS_PER_STEP - 1).view(np.int64)]
+    yield _packed((keys >> 32 + _ROW_BITS).view(np.int64), keys, owners)
 
 
-def _settle(bucket: pa.Table) -> pa.Table:
-    """Pass on a bucket's ledger rows, with one more for each owner of shingles that came twice."""
-    hashes = np.frombuffer(b"".join(bucket["hashes"].drop_null().to_pylist()), np.uint32)
-    owners = np.frombuffer(b"".join(bucket["owners"].drop_null().to_pylist()), np.int64)
+def _count_shared(entries: pa.Table, n_buckets: int) -> pa.Table:
+    """Send each owner the number of their shingles that came twice, and pass the profiles on."""
+    profiles, hashes, owners = _unpacked(entries)
     keys = np.sort(hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64))
     same = (keys[1:] ^ keys[:-1]) >> 32 == 0
     shared = np.zeros(len(keys), bool)
     shared[1:] = same
     shared[:-1] |= same
     ids, counts = np.unique(owners[keys[shared].astype(np.uint32)], return_counts=True)
-    passed_on = bucket.select(_LEDGER.names).filter(pc.is_valid(bucket["doc_id"])).cast(_LEDGER)
-    return pa.concat_tables([passed_on, pa.table(_padded(_LEDGER, doc_id=ids, n_shared=counts))])
+    order = np.argsort(homes := _homes(ids, n_buckets))
+    return pa.concat_tables([profiles, pa.table(_packed(homes[order], counts[order], ids[order]))])
+
+
+def _completed(entries: pa.Table) -> pa.Table:
+    profiles, counts, owners = _unpacked(entries)
+    profiles = profiles.select(_PROFILE.names).sort_by("doc_id")
+    shared = profiles["n_shared"].to_numpy().copy()
+    np.add.at(shared, np.searchsorted(profiles["doc_id"], owners), counts.astype(np.int64))
+    return profiles.drop_columns("n_shared").append_column("n_shared", [shared])
 
 
 def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
@@ -179,12 +202,7 @@ def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
         docs.select("doc_id", readable("text").alias("text"))
         .mapInArrow(entries, from_arrow_schema(_ENTRIES))
         .groupBy("bucket")
-        .applyInArrow(_settle, from_arrow_schema(_LEDGER))
-        .groupBy("doc_id")
-        .agg(
-            F.sum("n_shingles").alias("n_shingles"),
-            F.sum("n_shared").alias("n_shared"),
-            F.first("digest", ignorenulls=True).alias("digest"),
-            F.first("bands", ignorenulls=True).alias("bands"),
-        )
+        .applyInArrow(lambda bucket: _count_shared(bucket, n_buckets), from_arrow_schema(_ENTRIES))
+        .groupBy("bucket")
+        .applyInArrow(_completed, from_arrow_schema(_PROFILE))
     )
