@@ -17,7 +17,8 @@ def wrapped(frame: DataFrame, **columns: Column) -> DataFrame:
 def unwrapped(frame: DataFrame, **columns: Column) -> DataFrame:
     """The fields of ``row``. Each of ``columns`` replaces the field of its name, or is added."""
     fields = frame.schema["row"].dataType.names
-    kept = [columns.pop(name.lower(), F.col("row")[name]).alias(name) for name in fields]
+    names = [name.lower() if name.lower() in columns else name for name in fields]
+    kept = [columns.pop(name, F.col("row")[name]).alias(name) for name in names]
     return frame.select(*kept, *(column.alias(name) for name, column in columns.items()))
 
 
