@@ -184,11 +184,12 @@ def find_licenses(
         wordings = _template_table(docs.sparkSession, templates)
         index = _Index(wordings, width, containment, band_rows, miss)
         texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-        windows = materialize(index.windows(texts))
+        windows = keep(materialize(index.windows(texts)))
         matches, totals = materialize_with(
             index.matches(windows), load=F.expr("nvl(sum(size(flatten(found.common))), 0)")
         )
-        best = _best_per_license(look_up(keep(windows), keep(matches), "content", totals["load"]))
+        keep(matches)
+    best = _best_per_license(look_up(windows, matches, "content", totals["load"]))
     return best.select("doc_id", F.posexplode("matches")).selectExpr(
         "doc_id",
         "pos + 1 AS rank",

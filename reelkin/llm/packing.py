@@ -90,7 +90,8 @@ def pack(pieces: DataFrame, *, capacity: int = CAPACITY, seed: int = 42) -> Data
 
         numbered, _ = with_position(rows.drop("row"), ["length", "draw", "row_id"], n_rows)
         places = materialize(numbered.select("row_id", place("position").alias("place")))
-        placed = look_up(keep(rows), keep(places), "row_id", n_rows)
+        rows, places = keep(rows), keep(places)
+    placed = look_up(rows, places, "row_id", n_rows)
     return unwrapped(placed, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset"))
 
 
