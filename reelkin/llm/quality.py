@@ -166,7 +166,7 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int) -> Resample:
 def _estimate_good(labelled_weights: DataFrame) -> int:
     """How many rows have a log weight per feature on the good side of the labels' best divide.
 
-    Of equally good divides the lowest is taken, so that doubt keeps a document. The histogram has a
+    The divide lies midway in the range where it misjudges the fewest labels. The histogram has a
     bounded number of bins, because a mean cannot exceed the largest log ratio.
     """
     bins = (
@@ -175,8 +175,10 @@ def _estimate_good(labelled_weights: DataFrame) -> int:
         .toArrow()
         .sort_by("bin")
     )
-    errors = np.cumsum([0, *bins["net_good"].to_pylist()])
-    return sum(bins["rows"].to_pylist()[errors.argmin() :])
+    places, rows, net_good = (column.to_numpy() for column in bins.columns)
+    errors = np.cumsum([0, *net_good[net_good != 0]])
+    edges = [-math.inf, *places[net_good != 0], places.max(initial=0) + 1]
+    return int(rows[places > np.mean(edges[errors.argmin() :][:2])].sum())
 
 
 def resample_like_labelled(docs: DataFrame, labels: DataFrame, **options) -> Resample:
