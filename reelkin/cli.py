@@ -16,6 +16,13 @@ from reelkin.sources.output import Output
 
 Job = Callable[..., DataFrame]
 
+# Every job takes these, which set the session's ``TextFormat``.
+_TEXT_OPTIONS = {
+    "separator": {"help": "between the fields of a text line (default: ::)"},
+    "encoding": {"help": "of catalogue lines (default: ISO-8859-1)"},
+    "strict": {"help": "stop at any bad line", "action": "store_const", "const": "true"},
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the job packages that takes a session and a data folder."""
@@ -33,12 +40,15 @@ def all_jobs() -> dict[str, Job]:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if parameter.name == "targets":
-        parser.add_argument(flag, type=int, nargs="+", help="user ids (default: everyone)")
+        parser.add_argument(flag, type=int, nargs="+", help="the users to work for, by id")
+        return
+    if isinstance(default, bool):
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         return
     many = isinstance(default, tuple)
     parser.add_argument(
         flag,
-        type=type(default[0] if many else default),
+        type=str if default is None else type(default[0] if many else default),
         nargs="+" if many else None,
         default=default,
         help="default: %(default)s",
@@ -55,8 +65,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of input tables or text files")
         command.add_argument("out_dir", help="folder in which the results are published")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
+            if parameter.kind is parameter.KEYWORD_ONLY and parameter.name not in _TEXT_OPTIONS:
                 _add_option(command, parameter)
+        for name, settings in _TEXT_OPTIONS.items():
+            command.add_argument(f"--{name}", **settings)
     return parser
 
 
@@ -71,7 +83,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("reelkin").setLevel(logging.INFO)
-    with build_session(f"reelkin {options['job'].__name__}") as spark:
+    text = {f"spark.reelkin.text.{name}": options.pop(name) for name in _TEXT_OPTIONS}
+    given = {key: value for key, value in text.items() if value}
+    with build_session(f"reelkin {options['job'].__name__}", given) as spark:
         try:
             run(spark, **options).show()
         finally:

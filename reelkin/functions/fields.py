@@ -1,4 +1,6 @@
-"""Fields of ``::``-separated lines. There is no quoting, and a bad field gives null."""
+"""Fields of delimited lines. There is no quoting, and a bad field gives null."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,9 +8,9 @@ from pyspark.sql import functions as F
 SEPARATOR = "::"
 
 
-def split_fields(line: Column | str, count: int) -> Column:
+def split_fields(line: Column | str, count: int, separator: str = SEPARATOR) -> Column:
     """An array of up to ``count`` fields as written, followed by the rest of the line if any."""
-    return F.split(line, SEPARATOR, count + 1)
+    return F.split(line, re.escape(separator), count + 1)
 
 
 def whole_number(field: Column, max_digits: int = 18) -> Column:

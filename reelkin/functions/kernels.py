@@ -60,12 +60,35 @@ class SparseCentres:
         found = [self.ids[best], distances]
         return pa.StructArray.from_arrays(found, ["cluster_id", "sq_distance"])
 
+    def totals(self, items: pa.ListArray, counts: pa.ListArray) -> pa.Table:
+        """``(cluster_id, item_id, total, members)``: the vectors added up by nearest centre.
+
+        A user counts as a member along with their first movie.
+        """
+        lengths = items.value_lengths().to_numpy()
+        cells = {
+            "cluster_id": self.nearest(items, counts).field(0).to_numpy().repeat(lengths),
+            "item_id": items.flatten(),
+            "total": counts.flatten(),
+            "members": (_places_in_runs(lengths) == 0).astype(np.int64),
+        }
+        groups = pa.table(cells).group_by(["cluster_id", "item_id"], use_threads=False)
+        return groups.aggregate([("total", "sum"), ("members", "sum")]).rename_columns(list(cells))
+
 
 def _as_matrix(table: pa.Table) -> np.ndarray:
     values = table["vector"].combine_chunks().flatten()
     return values.to_numpy().astype(np.float64).reshape(len(table), -1)
 
 
+def _skipped(queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the id of every movie in the lists ``skipped``."""
+    if "skipped" not in queries.column_names:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    lists = queries["skipped"].combine_chunks()
+    return np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()
+
+
 class DenseVectors:
     """Movies given as ``(item_id, vector)``, to be searched for the highest dot products.
 
@@ -93,7 +116,10 @@ class DenseVectors:
         return along, np.linalg.norm(vectors - np.outer(along, self.direction), axis=1)
 
     def search(self, queries: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Per ``(query_id, vector, wanted, bar)``, the ``wanted`` best that reach ``bar``."""
+        """Per ``(query_id, vector, wanted, bar)``, the ``wanted`` best that reach ``bar``.
+
+        The movies in a query's list ``skipped``, if there is such a column, do not count.
+        """
         for start in range(0, len(queries), _QUERIES_PER_STEP):
             yield self._search(queries.slice(start, _QUERIES_PER_STEP))
 
@@ -102,13 +128,19 @@ class DenseVectors:
         along, across = self._take_apart(vectors)
         lowest, highest, widest = self.extents.T[:, :, None]
         bounds = np.maximum(lowest * along, highest * along) + widest * across
-        best = _BestPerRow(queries["wanted"].to_numpy(), queries["bar"].to_numpy())
+        wanted, (owners, skipped) = queries["wanted"].to_numpy(), _skipped(queries)
+        spare = np.bincount(owners, minlength=len(queries))
+        best = _BestPerRow(wanted + spare, queries["bar"].to_numpy())
         for block in np.argsort(-bounds.sum(axis=1)):
             if len(rows := np.flatnonzero(bounds[block] >= best.bars)):
                 ids, movies = self.blocks[block]
                 best.offer(rows, ids, vectors[rows] @ movies.T)
         rows, ids, scores = best.prune()
-        found = [queries["query_id"].to_numpy()[rows], ids, scores]
+        _, codes = np.unique(np.concatenate([ids, skipped]), return_inverse=True)
+        cells = codes * len(queries) + np.concatenate([rows, owners])
+        kept = np.flatnonzero(~np.isin(*np.split(cells, [len(ids)]), assume_unique=True))
+        kept = kept[_places_in_runs(np.bincount(rows[kept])) < wanted[rows[kept]]]
+        found = [queries["query_id"].to_numpy()[rows[kept]], ids[kept], scores[kept]]
         return pa.record_batch(found, ["query_id", "item_id", "score"])
 
 

@@ -43,15 +43,20 @@ problems AS (
 SELECT *, (SELECT count(*) FROM rated WHERE item_id = problems.item_id) AS n_ratings
 FROM problems"""
 
-DUPLICATE_MOVIES = f"""
-WITH {CATALOGUE_PARTS},
+# matches: each movie with every lower one of its year whose name is at most one edit away.
+MATCHING_MOVIES = f"""{CATALOGUE_PARTS},
 names AS (
     SELECT item_id, release_year, regexp_replace(lower(name), ' +', ' ', 'g') AS name
-    FROM named WHERE name <> '')
-SELECT a.item_id, min(b.item_id) AS duplicate_of, arg_min(a.name <> b.name, b.item_id)::INT AS edits
-FROM names a JOIN names b ON a.release_year = b.release_year AND b.item_id < a.item_id
-WHERE abs(len(a.name) - len(b.name)) <= 1 AND list_bool_or([
-    a.name[:i] = b.name[:i] AND (a.name[i + 2:] IN (b.name[i + 2:], b.name[i + 1:])
-        OR a.name[i + 1:] = b.name[i + 2:])
-    FOR i IN range(len(a.name) + 1)])
-GROUP BY a.item_id"""
+    FROM named WHERE name <> ''),
+matches AS (
+    SELECT a.item_id, b.item_id AS other_id, a.name <> b.name AS edited
+    FROM names a JOIN names b ON a.release_year = b.release_year AND b.item_id < a.item_id
+    WHERE abs(len(a.name) - len(b.name)) <= 1 AND list_bool_or([
+        a.name[:i] = b.name[:i] AND (a.name[i + 2:] IN (b.name[i + 2:], b.name[i + 1:])
+            OR a.name[i + 1:] = b.name[i + 2:])
+        FOR i IN range(len(a.name) + 1)]))"""
+
+DUPLICATE_MOVIES = f"""
+WITH {MATCHING_MOVIES}
+SELECT item_id, min(other_id) AS duplicate_of, arg_min(edited, other_id)::INT AS edits
+FROM matches GROUP BY item_id"""

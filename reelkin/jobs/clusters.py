@@ -3,19 +3,65 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.clustering import DEFAULT_K, Clustering, KMeans, distances_to_means
+from reelkin.operators import profiles
+from reelkin.operators.clustering import (
+    DEFAULT_K,
+    MAX_PASSES,
+    TOLERANCE,
+    Fit,
+    KMeans,
+    distances_to_means,
+)
 from reelkin.operators.matrix import RatingMatrix, cells_of, only_users, usable
 from reelkin.operators.peers import DEFAULT_SEED, draw_peers, peers_of, with_peer_counts
 from reelkin.plans.parallel import concurrently
 from reelkin.plans.scratch import materialize
 from reelkin.plans.skew import look_up
 from reelkin.sources import lines
-from reelkin.sources.dataset import Dataset
+from reelkin.sources.dataset import Assignments, Dataset, Targets, saved_assignments
 from reelkin.sources.output import Output
 
+FIXED_PASSES = 20
+
+
+def fit_and_save(users: KMeans, output: Output, settings: dict) -> DataFrame:
+    """Publish the ``centres`` that ``KMeans.fit`` gives, with its ``settings`` and outcome."""
+    fit = users.fit(**settings)
+    output.note(**settings, **fit.notes)
+    return output.publish(centres=fit.clustering.centres)
+
+
+def assign_and_save(
+    stored: DataFrame, delivered: DataFrame, output: Output, settings: dict
+) -> DataFrame:
+    """Publish ``assignments`` for the users of ``stored`` ratings and the new ``delivered`` ones.
+
+    The output's ``centres`` are used if they were fitted with these ``settings``.
+    """
+    known = KMeans(RatingMatrix.of(stored))
+
+    def saved_centres() -> DataFrame:
+        if "centres" in output and settings.items() <= output.notes.items():
+            return output.read("centres")
+        return fit_and_save(known, output, settings)
+
+    def new_users() -> KMeans:
+        users = known.matrix.users
+        cells = look_up(cells_of(delivered), users.sizes, "user_id", users.count, "left_anti")
+        return KMeans(RatingMatrix(materialize(cells)))
+
+    def labelled(source: str, users: KMeans) -> DataFrame:
+        labels = users.around(centres).labels
+        return labels.select("user_id", F.lit(source).alias("source"), "cluster_id")
+
+    spark = output.spark
+    centres, new = concurrently(spark, saved_centres, new_users)
+    both = concurrently(spark, partial(labelled, "stored", known), partial(labelled, "new", new))
+    return output.publish(assignments=with_peer_counts(DataFrame.union(*both), settings["k"]))
+
 
 def kmeans_fit(
     spark: SparkSession,
@@ -24,15 +70,18 @@ def kmeans_fit(
     *,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
+    max_passes: int = MAX_PASSES,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Fit ``k`` cluster centres to the users' rating counts, and show the movies that make up each.
 
-    Publishes them as ``centres``, which is the whole model; ``KMeans.around`` takes it up again.
+    Passes are made until no centre moves by more than ``tolerance``, or ``max_passes`` are done.
+    Publishes ``centres``, which is the whole model; ``KMeans.around`` takes it up again. Notes the
+    number of ``passes`` and whether the fit ``settled``.
     """
-    fitted = KMeans(RatingMatrix.of(Dataset(spark, data_dir).ratings())).fit(k, seed)
-    output = Output(spark, out_dir)
-    output.note(k=k, seed=seed)
-    return output.publish(centres=fitted.centres)
+    users = KMeans(RatingMatrix.of(Dataset(spark, data_dir).ratings()))
+    settings = {"k": k, "seed": seed, "max_passes": max_passes, "tolerance": tolerance}
+    return fit_and_save(users, Output(spark, out_dir, start_empty=True), settings)
 
 
 def kmeans_assign(
@@ -42,34 +91,18 @@ def kmeans_assign(
     *,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
+    max_passes: int = MAX_PASSES,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Label stored users and a delivery's new users with saved centres, and count their peers.
 
-    Uses the ``centres`` in the output if they were fitted with this ``k`` and ``seed``, and
-    otherwise fits them to the stored users first. Publishes ``assignments``.
+    Uses the ``centres`` in the output if they were fitted with the same settings, and otherwise
+    fits them to the stored users first, as ``kmeans_fit`` does. Publishes ``assignments``.
     """
-    data, output = Dataset(spark, data_dir), Output(spark, out_dir)
-    stored = KMeans(RatingMatrix.of(data.ratings()))
-
-    def saved_centres() -> DataFrame:
-        if "centres" in output and (output.notes["k"], output.notes["seed"]) == (k, seed):
-            return output.read("centres")
-        output.note(k=k, seed=seed)
-        return output.publish(centres=stored.fit(k, seed, tolerance=0.002).centres)
-
-    def new_users() -> KMeans:
-        parsed = lines.parse_rating_lines(data.rating_lines())
-        delivered, known = cells_of(lines.accepted_ratings(parsed)), stored.matrix.users
-        cells = look_up(delivered, known.sizes, "user_id", known.count, "left_anti")
-        return KMeans(RatingMatrix(materialize(cells)))
-
-    def labelled(source: str, users: KMeans) -> DataFrame:
-        labels = users.around(centres).labels
-        return labels.select("user_id", F.lit(source).alias("source"), "cluster_id")
-
-    centres, new = concurrently(spark, saved_centres, new_users)
-    both = concurrently(spark, partial(labelled, "stored", stored), partial(labelled, "new", new))
-    return output.publish(assignments=with_peer_counts(DataFrame.union(*both), k))
+    data = Dataset(spark, data_dir)
+    delivered = lines.accepted_ratings(data.parsed_ratings()[0])
+    settings = {"k": k, "seed": seed, "max_passes": max_passes, "tolerance": tolerance}
+    return assign_and_save(data.ratings(), delivered, Output(spark, out_dir), settings)
 
 
 def kmeans_choose_k(
@@ -79,20 +112,24 @@ def kmeans_choose_k(
     *,
     ks: Sequence[int] = (25, 50, 100, 200),
     seed: int = DEFAULT_SEED,
+    max_passes: int = MAX_PASSES,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Cluster users for several k, to weigh tighter clusters against users left without a peer.
 
-    Publishes all ``assignments`` and a ``summary`` with one row per k.
+    Publishes all ``assignments`` and a ``summary`` with one row per k, and notes how the ``fits``
+    ended.
     """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
     ks = sorted(set(ks))
 
-    def assignments(k: int, clustering: Clustering) -> DataFrame:
-        return distances_to_means(matrix, clustering.labels).select(F.lit(k).alias("k"), "*")
+    def assignments(k: int, fit: Fit) -> DataFrame:
+        return distances_to_means(matrix, fit.clustering.labels).select(F.lit(k).alias("k"), "*")
 
-    fitted = zip(ks, KMeans(matrix).fit_each(ks, seed))
-    per_k = concurrently(spark, *(partial(assignments, k, clustering) for k, clustering in fitted))
+    fits = dict(zip(ks, KMeans(matrix).fit_each(ks, seed, max_passes, tolerance)))
+    per_k = concurrently(spark, *(partial(assignments, k, fit) for k, fit in fits.items()))
     output = Output(spark, out_dir)
+    output.note(fits=[{"k": k, **fit.notes} for k, fit in fits.items()])
     output.stage(assignments=reduce(DataFrame.union, per_k))
     assigned = output.read("assignments")
     summary = assigned.groupBy("k").agg(
@@ -105,7 +142,7 @@ def kmeans_choose_k(
 
 
 def kmeans_reproducible(
-    spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, passes: int = 20
+    spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, passes: int = FIXED_PASSES
 ) -> DataFrame:
     """Cluster users from a fixed start, the ``k`` lowest user ids, in a fixed number of passes.
 
@@ -116,33 +153,60 @@ def kmeans_reproducible(
     return distances_to_means(matrix, labels).drop("n_peers")
 
 
-def _grouped_by(data: Dataset, attribute: Column) -> DataFrame:
-    """``(user_id, cluster_id)`` of the users who have rated something and have the attribute."""
+def cluster_profiles(
+    spark: SparkSession, data_dir: str, *, assignments: Assignments = None
+) -> DataFrame:
+    """Describe each cluster by gender, age band, occupation and favourite genre.
+
+    The clusters are the saved ``assignments``, or else those of ``kmeans_reproducible``. A value's
+    ``lift`` says how much more common it is in the cluster than among all clustered users.
+    """
+    data = Dataset(spark, data_dir)
+    matrix, members = RatingMatrix.of(data.ratings()), saved_assignments(spark, assignments)
+    if members is None:
+        members = KMeans(matrix).fit_from_lowest_ids(DEFAULT_K, FIXED_PASSES).labels
+    members = members.join(profiles.user_attributes(data.user_profiles()), "user_id", "left")
+    members = members.join(profiles.favourite_genres(matrix, data.movies()), "user_id", "left")
+    return profiles.describe_clusters(members, "gender", "age", "occupation", "genre")
+
+
+def _members(data: Dataset, assignments: Assignments, attribute: str) -> DataFrame:
+    """``(user_id, cluster_id)`` as saved, or else of the raters whose profile has the attribute."""
+    if assignments is not None:
+        return saved_assignments(data.spark, assignments)
     raters = usable(data.ratings()).select("user_id").distinct()
-    members = data.user_profiles().select("user_id", attribute.alias("cluster_id")).dropna()
+    members = data.user_profiles().selectExpr("user_id", f"{attribute} AS cluster_id").dropna()
     return only_users(members, raters)
 
 
-def user_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cluster of each requesting user, with users grouped by occupation."""
+def user_cluster(
+    spark: SparkSession, data_dir: str, *, assignments: Assignments = None, targets: Targets = None
+) -> DataFrame:
+    """The cluster of each target or requesting user, in saved ``assignments`` or by occupation."""
     data = Dataset(spark, data_dir)
-    return only_users(_grouped_by(data, F.col("occupation")), data.targets())
+    return only_users(_members(data, assignments, "occupation"), data.targets(targets))
 
 
-def peer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every user's pool of peers, with users grouped by occupation."""
-    data = Dataset(spark, data_dir)
-    n_occupations = data.user_profiles().select("occupation").distinct().count()
-    return with_peer_counts(_grouped_by(data, F.col("occupation")), n_occupations)
+def peer_counts(
+    spark: SparkSession, data_dir: str, *, assignments: Assignments = None
+) -> DataFrame:
+    """The size of every user's pool of peers, in saved ``assignments`` or by occupation."""
+    members = materialize(_members(Dataset(spark, data_dir), assignments, "occupation"))
+    return with_peer_counts(members, members.select("cluster_id").distinct().count())
 
 
-def random_peer(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """For every user, one other user of the same occupation, drawn uniformly and repeatably."""
-    return draw_peers(_grouped_by(Dataset(spark, data_dir), F.col("occupation")), seed)
+def random_peer(
+    spark: SparkSession, data_dir: str, *, assignments: Assignments = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One uniformly and repeatably drawn peer per user, in ``assignments`` or by occupation."""
+    return draw_peers(_members(Dataset(spark, data_dir), assignments, "occupation"), seed)
 
 
-def cluster_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All possible peers of each requesting user, with users grouped by zip code."""
+def cluster_peers(
+    spark: SparkSession, data_dir: str, *, assignments: Assignments = None, targets: Targets = None
+) -> DataFrame:
+    """All peers of each target or requesting user, in saved ``assignments`` or by zip code."""
     data = Dataset(spark, data_dir)
-    members = _grouped_by(data, F.expr("nullif(trim(zip_code), '')"))
-    return peers_of(members, data.targets()).withColumnRenamed("cluster_id", "zip_code")
+    members = _members(data, assignments, "nullif(trim(zip_code), '')")
+    peers = peers_of(members, data.targets(targets))
+    return peers.withColumnRenamed("cluster_id", "zip_code") if assignments is None else peers

@@ -41,16 +41,14 @@ def interaction_crosstab(
 def seen_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seen or unseen flag for every user and every featured movie."""
     data = Dataset(spark, data_dir)
-    featured = data.featured_movies().select("item_id").distinct().take(wide.MAX_COLUMNS + 1)
-    if len(featured) > wide.MAX_COLUMNS:
-        raise ValueError(f"For more than {wide.MAX_COLUMNS} movies, use the sparse rating_cells.")
-    return wide.seen_flags(data.ratings(), [row.item_id for row in featured])
+    return wide.seen_flags(data.ratings(), data.featured_movies())
 
 
 def user_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each user's rating counts as a sparse vector over all rated movies, one row per entry.
 
     Publishes the packed ``vectors``, and ``positions``, which says what movie an entry stands for.
+    ``wide.ml_features`` turns the vectors into input for Spark ML.
     """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
     columns = wide.item_positions(matrix)
@@ -63,34 +61,28 @@ def user_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def rating_matrix_wide(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, width: int = wide.MAX_COLUMNS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet_width: int = 0
 ) -> DataFrame:
-    """Export all mean ratings and all counts with one row per user and one column per movie.
+    """Export all mean ratings and all counts with one row per user.
 
-    Publishes ``ratings`` and ``counts`` as compressed CSV, in sheets of ``width`` movies that
-    ``read_sheet`` reads back. Returns ``columns``, which says where each movie is: column 0 holds
-    the user.
+    Publishes ``matrix``, whose rows list only the filled columns, as ``item_ids``, ``ratings`` and
+    ``counts``. With a ``sheet_width``, also publishes the dense ``ratings`` and ``counts`` as
+    compressed CSV with headers, that many movies to a sheet; spreadsheets take 16,383.
     """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
-    positions = wide.item_positions(matrix)
-    rows = wide.sheet_rows(matrix, positions, width)
-    columns = positions.selectExpr(
-        f"position div {width} AS sheet",
-        f"position % {width} + 1 AS column_number",
-        "item_id",
-        "size AS n_users",
-    )
-    sheets = {
-        table: Replace(rows.select("sheet", table), "sheet", format="text", compression="gzip")
-        for table in ("ratings", "counts")
-    }
-    return Output(spark, out_dir).publish(columns=columns, **sheets)
+    tables = {"matrix": wide.sparse_rows(matrix)}
+    if sheet_width:
+        lines = wide.sheet_rows(matrix, wide.item_positions(matrix), sheet_width)
+        folders = ["sheet", "part"]
+        for table in ("ratings", "counts"):
+            tables[table] = Replace(lines.select(*folders, table), folders, "text", "gzip")
+    return Output(spark, out_dir, start_empty=True).publish(**tables)
 
 
 def read_sheet(output: Output, table: str, sheet: int = 0) -> DataFrame:
     """One sheet of exported ``ratings`` or ``counts``, with columns named after the movies' ids."""
-    movies = output.read("columns").where(F.col("sheet") == sheet).orderBy("column_number")
-    kind = {"ratings": "DOUBLE", "counts": "BIGINT"}[table]
-    fields = ["user_id BIGINT", *(f"`{movie.item_id}` {kind}" for movie in movies.collect())]
     (folder,) = output.paths(table)
-    return output.spark.read.csv(f"{folder}/sheet={sheet}", ", ".join(fields))
+    fields = output.spark.read.csv(f"{folder}/sheet={sheet}", header=True).drop("part")
+    kind = {"ratings": "double", "counts": "long"}[table]
+    movies = (fields[name].cast(kind) for name in fields.columns[1:])
+    return fields.select(fields["user_id"].cast("long"), *movies)

@@ -1,4 +1,4 @@
-"""Turning raw ``::`` lines into typed tables, with a quarantine for the lines that are refused."""
+"""Turning raw text lines into typed tables, with a quarantine for the lines that are refused."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ def typed_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike ``load_ratings`` this keeps the good fields of a bad line and ignores the rating scale.
     """
-    parsed = lines.parse_delimited(Dataset(spark, data_dir).rating_lines(), RATING_FIELDS)
+    data = Dataset(spark, data_dir)
+    parsed = lines.parse_delimited(data.rating_lines(), RATING_FIELDS, data.text.separator)
+    if data.text.strict:
+        parsed, _ = lines.parse_once(parsed, strict=True)
     return parsed.select("line_id", *RATING_FIELDS, "status")
 
 
@@ -26,16 +29,14 @@ def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Publishes ``ratings`` and ``quarantine``, but only if together they account for every line.
     """
-    source = Dataset(spark, data_dir).rating_lines()
-    parsed = lines.parse_rating_lines(source)
+    parsed, counts = Dataset(spark, data_dir).parsed_ratings()
     output = Output(spark, out_dir)
     output.stage(
         ratings=lines.accepted_ratings(parsed, "line_id"), quarantine=lines.rejected_lines(parsed)
     )
     accepted, rejected = output.read("ratings"), output.read("quarantine")
-    n_lines, n_accepted, n_rejected = concurrently(
-        spark, source.count, accepted.count, rejected.count
-    )
+    n_lines = counts["n_lines"]
+    n_accepted, n_rejected = concurrently(spark, accepted.count, rejected.count)
     if n_accepted + n_rejected != n_lines:
         raise RuntimeError(f"Read {n_lines} lines, but wrote {n_accepted} + {n_rejected}.")
     output.note(n_lines=n_lines, n_accepted=n_accepted, n_rejected=n_rejected)
@@ -46,12 +47,14 @@ def load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def load_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load Latin-1 catalogue lines; a movie's last accepted line wins.
+    """Load catalogue lines, by default in Latin-1; a movie's last accepted line wins.
 
     Publishes ``movies`` and ``quarantine``.
     """
-    parsed = lines.parse_movie_lines(Dataset(spark, data_dir).movie_lines())
-    return Output(spark, out_dir).publish(
+    parsed, counts = Dataset(spark, data_dir).parsed_movies()
+    output = Output(spark, out_dir)
+    output.note(**counts)
+    return output.publish(
         movies=lines.catalogue_from(parsed), quarantine=lines.rejected_lines(parsed)
     )
 
@@ -61,8 +64,10 @@ def load_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Publishes ``user_profiles`` and ``quarantine``.
     """
-    parsed = lines.parse_user_lines(Dataset(spark, data_dir).user_lines())
-    return Output(spark, out_dir).publish(
+    parsed, counts = Dataset(spark, data_dir).parsed_users()
+    output = Output(spark, out_dir)
+    output.note(**counts)
+    return output.publish(
         user_profiles=lines.profiles_from(parsed), quarantine=lines.rejected_lines(parsed)
     )
 
@@ -73,7 +78,8 @@ def check_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     Appends to ``ratings`` and records each verdict in ``files``. Both change in one step, so a
     restart loads no file twice, while a refused file can be sent again once it is mended.
     """
-    parsed = lines.parse_delimited(Dataset(spark, data_dir).rating_lines(), RATING_FIELDS)
+    data = Dataset(spark, data_dir)
+    parsed = lines.parse_delimited(data.rating_lines(), RATING_FIELDS, data.text.separator)
     parsed = materialize(parsed.drop("line"))
     files, n_files = materialize_counted(
         parsed.groupBy("file_name").agg(

@@ -47,6 +47,7 @@ def als_predict_ratings(
     *,
     n_factors: int = 10,
     reg: float = 0.1,
+    iterations: int = FactorSettings.iterations,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn factors from each user's earlier movies and predict their ratings of the latest ones.
@@ -54,7 +55,8 @@ def als_predict_ratings(
     Publishes ``predictions`` and the model, and notes the ``rmse`` on the movies that it knows.
     """
     holdout = Holdout.of(Dataset(spark, data_dir).ratings())
-    model = FactorTrainer(holdout.training).fit(FactorSettings(n_factors, reg, seed=seed))
+    settings = FactorSettings(n_factors, reg, iterations, seed=seed)
+    model = FactorTrainer(holdout.training).fit(settings)
     output = Output(spark, out_dir)
     model.stage(output, predictions=_test_predictions(model, holdout))
     error = F.expr("if(cold, NULL, prediction - rating)")
@@ -68,6 +70,7 @@ def als_tune(
     *,
     factor_counts: Sequence[int] = (5, 10),
     regs: Sequence[float] = (0.05, 0.1, 0.2),
+    iterations: int = FactorSettings.iterations,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare numbers of factors and regularisations by their error on held-out ratings.
@@ -78,7 +81,7 @@ def als_tune(
     trainer, mean = FactorTrainer(holdout.training), F.lit(holdout.training.mean)
 
     def trial(n_factors: int, reg: float) -> tuple[FactorModel, DataFrame]:
-        model = trainer.fit(FactorSettings(n_factors, reg, seed=seed))
+        model = trainer.fit(FactorSettings(n_factors, reg, iterations, seed=seed))
         known = _test_predictions(model, holdout).where("NOT cold")
         return model, known.agg(
             F.lit(n_factors).alias("n_factors"),
@@ -107,6 +110,7 @@ def als_recommend(
     n: int = 10,
     n_factors: int = 10,
     reg: float = 0.1,
+    iterations: int = FactorSettings.iterations,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Every user's ``n`` unseen movies with the highest predicted ratings.
@@ -115,7 +119,7 @@ def als_recommend(
     """
     data = Dataset(spark, data_dir)
     matrix = RatingMatrix.of(data.ratings())
-    model = FactorTrainer(matrix).fit(FactorSettings(n_factors, reg, seed=seed))
+    model = FactorTrainer(matrix).fit(FactorSettings(n_factors, reg, iterations, seed=seed))
     lists = with_titles(model.recommend(matrix, n), data.movies())
     lists = lists.select("user_id", "rank", "item_id", "title", "score")
     output = Output(spark, out_dir)
@@ -131,6 +135,7 @@ def als_implicit_ranking(
     n: int = 10,
     n_factors: int = 24,
     reg: float = 0.1,
+    iterations: int = FactorSettings.iterations,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn factors from seen and unseen alone, and test top-``n`` lists on held-out movies.
@@ -138,7 +143,7 @@ def als_implicit_ranking(
     Publishes ``recommendations`` and the model, and notes the users' mean precision and recall.
     """
     holdout = Holdout.of(Dataset(spark, data_dir).ratings())
-    settings = FactorSettings(n_factors, reg, iterations=4, implicit=True, seed=seed)
+    settings = FactorSettings(n_factors, reg, iterations, implicit=True, seed=seed)
     model = FactorTrainer(holdout.training).fit(settings)
     lists = holdout.with_hits(model.recommend(holdout.training, n, holdout.tested_users))
     output = Output(spark, out_dir)
@@ -154,11 +159,18 @@ def als_similar_movies(
     data_dir: str,
     *,
     n: int = 10,
+    probes: int = 24,
     n_factors: int = 10,
     reg: float = 0.1,
+    iterations: int = FactorSettings.iterations,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Every movie's ``n`` nearest movies by the cosine of their factors, common raters or not."""
+    """Every movie's ``n`` nearest movies by the cosine of their factors, common raters or not.
+
+    Only ``probes`` regions of the space are searched per movie, which finds about 95% of the
+    nearest. With 0 the search is exact, and its work grows with the square of the catalogue.
+    """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
-    model = FactorTrainer(matrix).fit(FactorSettings(n_factors, reg, seed=seed))
-    return model.most_similar_items(n).select("item_id", "rank", "similar_item_id", "cosine")
+    model = FactorTrainer(matrix).fit(FactorSettings(n_factors, reg, iterations, seed=seed))
+    similar = model.most_similar_items(n, probes)
+    return similar.select("item_id", "rank", "similar_item_id", "cosine")

@@ -5,15 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators.candidates import history_differences
 from reelkin.operators.graph import connected_components
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.operators.neighbors import nearest_users, similar_user_pairs
+from reelkin.operators.neighbors import near_users, nearest_users, similar_user_pairs
 from reelkin.plans.scratch import materialize
 from reelkin.sources.dataset import Dataset
 
 
-def user_knn(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame:
-    """Every user's exact ``k`` nearest users by the distance between seen/unseen vectors."""
+def user_knn(
+    spark: SparkSession, data_dir: str, *, k: int = 2, include_self: bool = False
+) -> DataFrame:
+    """Every user's exact ``k`` nearest users by the distance between seen/unseen vectors.
+
+    With ``include_self``, each user is also listed, at rank 0.
+    """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
-    return nearest_users(matrix, k).drop("n_movies")
+    return nearest_users(matrix, k, include_self=include_self).drop("n_movies")
 
 
 def nearest_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +29,11 @@ def nearest_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_user_knn(spark: SparkSession, data_dir: str, *, slack: float = 1.1) -> DataFrame:
-    """For every user, and for less work, someone at most ``slack`` times as far as the nearest."""
-    nearest = nearest_users(RatingMatrix.of(Dataset(spark, data_dir).ratings()), slack=slack)
+    """A near user for everyone, from a bounded number of comparisons each.
+
+    For at least nine in ten users it is at most ``slack`` times as far away as the nearest.
+    """
+    nearest = near_users(RatingMatrix.of(Dataset(spark, data_dir).ratings()), slack)
     return nearest.select("user_id", "n_movies", "neighbor_id", "distance")
 
 

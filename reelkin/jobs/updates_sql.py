@@ -1,5 +1,6 @@
 """What the updating jobs return on their first run, stated for DuckDB."""
 
+from reelkin.jobs.audits_sql import MATCHING_MOVIES
 from reelkin.jobs.shared_sql import (
     CANDIDATES,
     CELLS,
@@ -7,6 +8,7 @@ from reelkin.jobs.shared_sql import (
     NEW_RATINGS,
     REQUESTING_USERS,
     SCORES,
+    USABLE_RATINGS,
 )
 
 MERGE_RATING_DELIVERY = f"""
@@ -40,3 +42,17 @@ SELECT user_id, o.item_id AS old_item_id, n.item_id AS new_item_id, n.score, CAS
     WHEN o.item_id = n.item_id THEN 'unchanged'
     ELSE 'updated' END AS action
 FROM old_picks o FULL JOIN new_picks n USING (user_id)"""
+
+MERGE_DUPLICATE_MOVIES = f"""
+WITH RECURSIVE {MATCHING_MOVIES}, {USABLE_RATINGS},
+links AS (SELECT item_id, other_id FROM matches UNION SELECT other_id, item_id FROM matches),
+reached AS (
+    SELECT DISTINCT item_id, item_id AS other_id FROM rated
+    UNION
+    SELECT reached.item_id, links.other_id
+    FROM reached JOIN links ON links.item_id = reached.other_id),
+surviving AS (SELECT item_id, min(other_id) AS new_id FROM reached GROUP BY item_id)
+SELECT user_id, new_id AS item_id, any_value(title) AS title, avg(rating) AS rating,
+    count(*) AS n, count(DISTINCT rated.item_id) AS n_ids
+FROM rated JOIN surviving USING (item_id) LEFT JOIN movies ON movies.item_id = new_id
+GROUP BY user_id, new_id"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.matrix import CELL_KEY, Axis, RatingMatrix
-from reelkin.plans.scratch import materialize
+from reelkin.plans.scratch import materialize, release
 
 
 def fit_biases(matrix: RatingMatrix, passes: int, damping: float) -> DataFrame:
@@ -26,6 +26,7 @@ def fit_biases(matrix: RatingMatrix, passes: int, damping: float) -> DataFrame:
     items = refit(matrix.items, cells.withColumn("bias", F.lit(0.0)))
     for _ in range(passes - 1):
         users = refit(matrix.users, matrix.items.look_up(cells, items))
-        items = materialize(refit(matrix.items, matrix.users.look_up(cells, users)))
+        earlier, items = items, materialize(refit(matrix.items, matrix.users.look_up(cells, users)))
+        release(earlier)
     users = refit(matrix.users, matrix.items.look_up(cells, items))
     return described("item", matrix.items, items).union(described("user", matrix.users, users))

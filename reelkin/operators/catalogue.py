@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.titles import comparable_name, genre_list, release_year
+from reelkin.operators.graph import connected_components
 from reelkin.plans.parallel import spread
-from reelkin.plans.scratch import materialize_with
-from reelkin.plans.skew import HotKeys, salted_join
+from reelkin.plans.scratch import materialize, materialize_counted, materialize_with
+from reelkin.plans.skew import HotKeys, as_narrow_rows, fits_broadcast, look_up, salted_join
 
 # Long names are hashed once per block of this many characters, not once per character.
 _BLOCK = 64
@@ -15,10 +16,13 @@ _BLOCK = 64
 def with_titles(rows: DataFrame, movies: DataFrame, *more: str, key: str = "item_id") -> DataFrame:
     """Add the ``title`` and ``more`` catalogue columns; they are null for an unlisted movie.
 
-    Titles can be of any length, so the join is left to Spark, which goes by measured bytes: it
-    broadcasts a small catalogue and otherwise splits the partitions of much-recommended movies.
+    Titles can be of any length, so the catalogue is measured in bytes. If it is too large to
+    broadcast, the rows of much-recommended movies are salted.
     """
-    return rows.join(movies.select(F.col("item_id").alias(key), "title", *more), key, "left")
+    texts = movies.select(F.col("item_id").alias(key), "title", *more)
+    n_rows = as_narrow_rows(texts, "title", *more)
+    stored = rows if fits_broadcast(texts, n_rows) else materialize(rows)
+    return look_up(stored, texts, key, n_rows, "left")
 
 
 def by_genre(movies: DataFrame) -> DataFrame:
@@ -53,12 +57,12 @@ def _wildcard_patterns(names: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_entries(movies: DataFrame) -> DataFrame:
-    """``(item_id, duplicate_of, edits)``: the lowest earlier id of the same year and name.
+def _lowest_matches(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(item_id, name_id)`` and, for each pattern that a name shares, ``(name_id, lowest)``.
 
-    Case, spacing and one inserted, deleted or replaced character are forgiven. No pairs of movies
-    are formed. Equal names are reduced to their lowest id first, so the names that share a pattern
-    differ in one character and cannot outnumber the alphabet.
+    A name's id is the lowest id of its year and spelling, and ``lowest`` that of the pattern.
+    No pairs of movies are formed. Equal names are reduced to their lowest id first, so the names
+    that share a pattern differ in one character and cannot outnumber the alphabet.
     """
     entries = (
         movies.withColumns({"year": release_year("title"), "name": comparable_name("title")})
@@ -75,12 +79,22 @@ def duplicate_entries(movies: DataFrame) -> DataFrame:
         _wildcard_patterns(spread(names, totals["patterns"], "name_id"))
         .withColumn("lowest", F.min("name_id").over(Window.partitionBy("pattern", "check")))
         .where("lowest < name_id")
-        .groupBy("name_id")
-        .agg(F.min("lowest").alias("lowest"))
+        .select("name_id", "lowest")
     )
     much_copied = HotKeys.of(entries, "name_hash", at_most=totals["most_copies"])
+    return salted_join(entries, names, key, much_copied).select("item_id", "name_id"), lowest
+
+
+def duplicate_entries(movies: DataFrame) -> DataFrame:
+    """``(item_id, duplicate_of, edits)``: the lowest earlier id of the same year and name.
+
+    Case, spacing and one inserted, deleted or replaced character are forgiven.
+    """
+    entries, near = _lowest_matches(movies)
+    lowest = near.groupBy("name_id").agg(F.min("lowest").alias("lowest"))
+    lowest, n_lowest = materialize_counted(lowest)
     return (
-        salted_join(entries, names.join(lowest, "name_id", "left"), key, much_copied)
+        look_up(entries, lowest, "name_id", n_lowest, "left")
         .selectExpr(
             "item_id", "nvl(lowest, name_id) AS duplicate_of", "if(lowest < name_id, 1, 0) AS edits"
         )
@@ -88,6 +102,14 @@ def duplicate_entries(movies: DataFrame) -> DataFrame:
     )
 
 
+def surviving_ids(movies: DataFrame) -> DataFrame:
+    """``(item_id, surviving_id)`` for the movies that a chain of duplicates ties to a lower id."""
+    entries, near = _lowest_matches(movies)
+    links = entries.where("item_id != name_id").union(near).toDF("node_id", "other_id")
+    merged = connected_components(materialize(links)).where("node_id != component_id")
+    return merged.selectExpr("node_id AS item_id", "component_id AS surviving_id")
+
+
 def compare_editions(stored: DataFrame, edition: DataFrame) -> DataFrame:
     """The catalogue after applying ``edition``, with the ``action`` that each movie undergoes."""
     old = stored.selectExpr("item_id", "struct(title, genres) AS old")

@@ -7,14 +7,15 @@ the same labels ``(user_id, cluster_id, sq_distance)``: distances are compared a
 ties go to the lowest cluster id.
 """
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.kernels import SparseCentres
@@ -22,23 +23,19 @@ from reelkin.functions.measures import as_measure
 from reelkin.functions.signatures import set_fingerprint
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.plans.parallel import concurrently, share, spread
-from reelkin.plans.scratch import materialize
+from reelkin.plans.scratch import materialize, release, scratch_scope
 from reelkin.plans.skew import salted_join
 from reelkin.settings import BROADCAST_COORDINATES, ROWS_PER_TASK
 
+log = logging.getLogger(__name__)
+
 DEFAULT_K = 100
-DEFAULT_TOLERANCE = 0.045
-MAX_PASSES = 50
+MAX_PASSES = 100
+TOLERANCE = 1e-4
 
 _OWN_NORM = "sum(double(n) * n) AS own_norm"
-
-
-@dataclass(frozen=True)
-class Pass:
-    """How many users changed their label, and their summed squared distances to the centres."""
-
-    moved: int
-    cost: float
+_COORDINATE = ["cluster_id", "item_id"]
+_TOTALS = "cluster_id INT, item_id BIGINT, total DOUBLE, members BIGINT"
 
 
 def cluster_totals(matrix: RatingMatrix, labels: DataFrame) -> DataFrame:
@@ -63,18 +60,11 @@ def move_centres(centres: DataFrame, totals: DataFrame, sizes: DataFrame) -> Dat
 class _BroadcastClustering:
     """Centres that fit in every task, which labels its users with them in NumPy."""
 
-    def __init__(self, packed: DataFrame, coordinates: pa.Table, earlier: Column | None = None):
-        self._packed, self._coordinates, self._earlier = packed, coordinates, earlier
+    def __init__(self, packed: DataFrame, coordinates: pa.Table):
+        self._packed, self._coordinates = packed, coordinates
 
-    @cached_property
-    def _nearest(self) -> Column:
-        shared = share(self._packed.sparkSession, SparseCentres(self._coordinates))
-
-        @F.arrow_udf("cluster_id INT, sq_distance DOUBLE")
-        def nearest_centre(items: pa.Array, counts: pa.Array) -> pa.Array:
-            return shared().nearest(items, counts)
-
-        return nearest_centre("items", "counts")
+    def _shared(self) -> Callable[[], SparseCentres]:
+        return share(self._packed.sparkSession, SparseCentres(self._coordinates))
 
     @property
     def centres(self) -> DataFrame:
@@ -82,26 +72,39 @@ class _BroadcastClustering:
 
     @cached_property
     def labels(self) -> DataFrame:
-        labelled = self._packed.withColumn("nearest", self._nearest)
+        shared = self._shared()
+
+        @F.arrow_udf("cluster_id INT, sq_distance DOUBLE")
+        def nearest_centre(items: pa.Array, counts: pa.Array) -> pa.Array:
+            return shared().nearest(items, counts)
+
+        labelled = self._packed.withColumn("nearest", nearest_centre("items", "counts"))
         return materialize(labelled.select("user_id", "nearest.*"))
 
-    def advance(self, count_moves: bool) -> tuple[Pass, "_BroadcastClustering"]:
-        moved = F.lit(True)
-        if count_moves and self._earlier is not None:
-            moved = F.col("nearest.cluster_id") != self._earlier["cluster_id"]
-        # Each user's own figures ride along with their first movie.
-        per_user = {"members": "1", "moved": "int(moved)", "cost": "sq_distance"}
-        sums = (f"sum(if(place = 0, {value}, 0)) AS {name}" for name, value in per_user.items())
+    def advance(self) -> "_BroadcastClustering":
+        shared = self._shared()
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from shared().totals(batch["items"], batch["counts"]).to_batches()
+
         totals = (
-            self._packed.withColumn("nearest", self._nearest)
-            .select("items", "counts", "nearest.*", moved.alias("moved"))
-            .selectExpr("*", "posexplode(items) AS (place, item_id)")
-            .groupBy("cluster_id", "item_id")
-            .agg(F.expr("sum(counts[place]) AS total"), *map(F.expr, sums))
+            self._packed.mapInArrow(add_up, _TOTALS)
+            .groupBy(*_COORDINATE)
+            .agg(F.expr("sum(total) AS total"), F.expr("sum(members) AS members"))
             .toArrow()
         )
-        found = Pass(pc.sum(totals["moved"]).as_py(), pc.sum(totals["cost"]).as_py())
-        return found, _BroadcastClustering(self._packed, self._moved_to(totals), self._nearest)
+        return _BroadcastClustering(self._packed, self._moved_to(totals))
+
+    def farthest_move_from(self, earlier: "_BroadcastClustering") -> float:
+        back = earlier._coordinates
+        back = back.set_column(2, "weight", pc.negate(back["weight"]))
+        both = pa.concat_tables([self._coordinates, back], promote_options="default")
+        moves = both.group_by(_COORDINATE).aggregate([("weight", "sum")])
+        return np.bincount(moves["cluster_id"], moves["weight_sum"].to_numpy() ** 2).max() ** 0.5
+
+    def release(self) -> None:
+        """Nothing is stored for these centres."""
 
     def _moved_to(self, totals: pa.Table) -> pa.Table:
         sizes = totals.group_by("cluster_id").aggregate([("members", "sum")])
@@ -115,8 +118,8 @@ class _BroadcastClustering:
 class _JoinedClustering:
     """Centres of any size, which meet the cells in a join on the movie."""
 
-    def __init__(self, matrix: RatingMatrix, centres: DataFrame, earlier: DataFrame | None = None):
-        self._matrix, self.centres, self._earlier = matrix, centres, earlier
+    def __init__(self, matrix: RatingMatrix, centres: DataFrame):
+        self._matrix, self.centres = matrix, centres
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -150,26 +153,38 @@ class _JoinedClustering:
         )
         return materialize(self._matrix.sum_up_per_user(by_item, self.centres.count(), nearest))
 
-    def advance(self, count_moves: bool) -> tuple[Pass, "_JoinedClustering"]:
-        labels = self.labels
-        totals = cluster_totals(self._matrix, labels)
-        centres = materialize(move_centres(self.centres, totals, cluster_sizes(labels)))
-        moved = self._matrix.users.count
-        if count_moves and self._earlier is not None:
-            moved = labels.join(self._earlier, ["user_id", "cluster_id"], "left_anti").count()
-        found = Pass(moved, labels.agg(F.sum("sq_distance")).first()[0])
-        return found, _JoinedClustering(self._matrix, centres.drop("total"), labels)
+    def advance(self) -> "_JoinedClustering":
+        with scratch_scope() as keep:
+            labels = _JoinedClustering(self._matrix, self.centres).labels
+            totals, sizes = cluster_totals(self._matrix, labels), cluster_sizes(labels)
+            centres = materialize(move_centres(self.centres, totals, sizes).drop("total"))
+            return _JoinedClustering(self._matrix, keep(centres))
+
+    def farthest_move_from(self, earlier: "_JoinedClustering") -> float:
+        both = self.centres.union(earlier.centres.selectExpr(*_COORDINATE, "-weight"))
+        moves = both.groupBy(*_COORDINATE).agg(F.expr("sum(weight) AS move"))
+        lengths = moves.groupBy("cluster_id").agg(F.expr("sqrt(sum(move * move)) AS length"))
+        return lengths.agg(F.max("length")).first()[0]
+
+    def release(self) -> None:
+        release(self.centres)
 
 
 # Has ``centres`` and the stored ``labels`` that they give.
 Clustering = _BroadcastClustering | _JoinedClustering
 
 
-def _passes(clustering: Clustering) -> Iterator[tuple[Clustering, Pass]]:
-    while True:
-        found, following = clustering.advance(count_moves=True)
-        yield clustering, found
-        clustering = following
+@dataclass(frozen=True)
+class Fit:
+    """A clustering, the ``passes`` that led to it, and whether it had ``settled`` by then."""
+
+    clustering: Clustering
+    passes: int
+    settled: bool
+
+    @property
+    def notes(self) -> dict:
+        return {"passes": self.passes, "settled": self.settled}
 
 
 class KMeans:
@@ -231,12 +246,11 @@ class KMeans:
         )
 
     def fit_each(
-        self, ks: Sequence[int], seed: int, tolerance: float = DEFAULT_TOLERANCE
-    ) -> list[Clustering]:
-        """Cluster for each k from a random start, until a further pass is seen to change little.
+        self, ks: Sequence[int], seed: int, max_passes: int, tolerance: float
+    ) -> list[Fit]:
+        """Cluster for each k from a random start, until no centre moves by more than ``tolerance``.
 
-        That is, it relabels at most the share ``tolerance`` of the users and saves at most that
-        share of the cost.
+        A fit that has not settled after ``max_passes`` passes says so, and logs a warning.
         """
         if min(ks) < 1:
             raise ValueError(f"There must be at least one cluster, not {min(ks)}.")
@@ -247,26 +261,30 @@ class KMeans:
             lambda: self._packed if self._can_broadcast(min(ks)) else None,
         )
 
-        def settle(k: int) -> Clustering:
-            clustering = self._starting_at(starters[:k])
-            passes = islice(_passes(clustering), MAX_PASSES if matrix.n_cells else 0)
-            for (clustering, found), (_, following) in pairwise(passes):
-                few_moved = following.moved <= tolerance * matrix.users.count
-                if few_moved and following.cost >= (1 - tolerance) * found.cost:
-                    break
-            return clustering
+        def settle(k: int) -> Fit:
+            clustering, passes, settled = self._starting_at(starters[:k]), 0, not matrix.n_cells
+            while passes < max_passes and not settled:
+                earlier, clustering, passes = clustering, clustering.advance(), passes + 1
+                settled = bool(clustering.farthest_move_from(earlier) <= tolerance)
+                earlier.release()
+            if not settled:
+                log.warning("K-means with k = %d has not settled after %d passes.", k, passes)
+            return Fit(clustering, passes, settled)
 
         return concurrently(matrix.spark, *(partial(settle, k) for k in ks))
 
-    def fit(self, k: int, seed: int, tolerance: float = DEFAULT_TOLERANCE) -> Clustering:
-        return self.fit_each([k], seed, tolerance)[0]
+    def fit(
+        self, k: int, seed: int, max_passes: int = MAX_PASSES, tolerance: float = TOLERANCE
+    ) -> Fit:
+        return self.fit_each([k], seed, max_passes, tolerance)[0]
 
     def fit_from_lowest_ids(self, k: int, passes: int) -> Clustering:
         """The clustering in the last of ``passes`` passes from the ``k`` lowest user ids."""
         lowest = self.matrix.users.sizes.select("user_id").orderBy("user_id").limit(k)
         clustering = self._starting_at(lowest.toArrow())
         for _ in range(passes - 1 if self.matrix.n_cells else 0):
-            _, clustering = clustering.advance(count_moves=False)
+            earlier, clustering = clustering, clustering.advance()
+            earlier.release()
         return clustering
 
 

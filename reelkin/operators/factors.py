@@ -6,13 +6,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.candidates import unseen
 from reelkin.operators.matrix import CELL_KEY, Axis, RatingMatrix, only_users
 from reelkin.operators.peers import DEFAULT_SEED
-from reelkin.operators.vector_search import dot, highest_dot_products, length
+from reelkin.operators.vector_search import dot, highest_dot_products, length, probed_dot_products
 from reelkin.plans.parallel import concurrently, tasks_for
-from reelkin.plans.ranking import top_per_group
-from reelkin.plans.scratch import materialize, materialize_with
+from reelkin.plans.ranking import top_per_group, with_position
+from reelkin.plans.scratch import materialize
 from reelkin.sources.output import Output
 
 # Spark ML numbers users and movies with 32-bit integers.
@@ -62,42 +61,50 @@ class FactorModel:
         return scored.select(*cells.columns, dot("user_id_vector", "item_id_vector").alias("score"))
 
     def recommend(self, matrix: RatingMatrix, n: int, users: DataFrame | None = None) -> DataFrame:
-        """``(user_id, rank, item_id, score)``: each user's ``n`` best-scoring unseen movies."""
-        asking = only_users(matrix.users.sizes, users)
-        queries = self.user_factors.join(asking, "user_id").selectExpr(
-            "user_id AS query_id", "vector", f"size + {n} AS wanted"
+        """``(user_id, rank, item_id, score)``: each user's ``n`` best-scoring unseen movies.
+
+        The search skips the movies of a short history itself. A long one is taken out afterwards.
+        """
+        queries = (
+            self.user_factors.join(only_users(matrix.users.sizes, users), "user_id")
+            .join(matrix.histories.select("user_id", "items"), "user_id", "left")
+            .selectExpr(
+                "user_id AS query_id",
+                "vector",
+                f"nvl2(items, 0, size) + {n} AS wanted",
+                "nvl(items, array()) AS skipped",
+            )
         )
         found = highest_dot_products(
             queries, matrix.users.count, self.item_factors, self.settings.n_factors
-        )
-        found = unseen(matrix, found.withColumnRenamed("query_id", "user_id"))
+        ).withColumnRenamed("query_id", "user_id")
+        if matrix.long_cells is not None:
+            found = found.join(matrix.long_cells, CELL_KEY, "left_anti")
         return top_per_group(found, ["user_id"], [F.desc("score"), "item_id"], n)
 
-    def most_similar_items(self, n: int) -> DataFrame:
-        """``(item_id, rank, similar_item_id, cosine)``: the ``n`` closest movies by direction."""
+    def most_similar_items(self, n: int, probes: int = 0) -> DataFrame:
+        """``(item_id, rank, similar_item_id, cosine)``: the ``n`` closest movies by direction.
+
+        With ``probes``, only that many regions of the space are searched for each movie.
+        """
         movies = self.item_factors.withColumn("length", length("vector")).selectExpr(
             "item_id", "transform(vector, x -> nvl(try_divide(x, length), 0)) AS vector"
         )
-        queries = movies.selectExpr("item_id AS query_id", "vector", f"{n + 1}L AS wanted")
-        found = (
-            highest_dot_products(queries, movies.count(), movies, self.settings.n_factors)
-            .where("query_id != item_id")
-            .toDF("item_id", "similar_item_id", "cosine")
-        )
+        if probes:
+            found = probed_dot_products(materialize(movies), n + 1, probes, self.settings.n_factors)
+        else:
+            queries = movies.selectExpr("item_id AS query_id", "vector", f"{n + 1}L AS wanted")
+            found = highest_dot_products(queries, movies.count(), movies, self.settings.n_factors)
+        found = found.where("query_id != item_id").toDF("item_id", "similar_item_id", "cosine")
         return top_per_group(found, ["item_id"], [F.desc("cosine"), "similar_item_id"], n)
 
 
 def _numbered(axis: Axis) -> DataFrame:
-    """Give each id a 32-bit ``id`` without sorting: the partitions take turns at the numbers."""
-    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    ids, extent = materialize_with(
-        axis.sizes.select(axis.key, F.spark_partition_id().alias("part"), place.alias("place")),
-        parts=F.expr("nvl(max(part), 0) + 1"),
-        places=F.expr("nvl(max(place), 0) + 1"),
-    )
-    if extent["parts"] * extent["places"] > MAX_IDS:
+    """Give the ids consecutive 32-bit numbers as ``id``."""
+    if axis.count > MAX_IDS:
         raise ValueError(f"{axis.count} values of {axis.key} are too many for a factor model.")
-    return ids.selectExpr(axis.key, f"int(place * {extent['parts']} + part - {MAX_IDS // 2}) AS id")
+    ids, _ = with_position(axis.sizes.select(axis.key), [axis.key], at_most=axis.count)
+    return ids.selectExpr(axis.key, f"int(position - {MAX_IDS // 2}) AS id")
 
 
 class FactorTrainer:

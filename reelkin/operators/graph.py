@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.kernels import join_up
 from reelkin.operators.matrix import Axis, RatingMatrix
-from reelkin.plans.scratch import materialize, materialize_counted, materialize_with
+from reelkin.plans.scratch import materialize, materialize_counted, materialize_with, release
 from reelkin.plans.skew import look_up
 from reelkin.settings import ROWS_PER_TASK
 
@@ -82,7 +82,7 @@ def dense_core(matrix: RatingMatrix, min_movies: int, min_raters: int) -> DataFr
     nodes = counts("user", matrix.users).union(counts("item", matrix.items))
     n_short = nodes.where(falls_short).count()
     while n_short:
-        short = nodes.where(falls_short)
+        earlier, short = nodes, nodes.where(falls_short)
         nodes, totals = materialize_with(
             nodes.where(f"NOT {falls_short}")
             .union(losses(short, n_short, "user", "item"))
@@ -93,6 +93,7 @@ def dense_core(matrix: RatingMatrix, min_movies: int, min_raters: int) -> DataFr
             short=F.expr(f"count_if({falls_short})"),
         )
         n_short = totals["short"]
+        release(earlier)
 
     cells = matrix.cells
     for name, axis in axes.items():

@@ -12,13 +12,17 @@ meet only at the rarest movie they share, where all their overlap lies within th
   shortest few can be nearest. The j-th most rated movie has at most 2**(j - 1) different heads
   however many raters it has, and any number of identical histories have one head per movie.
 * Bitmaps rule out most remaining pairs inside the join, before anything is shuffled.
+* A large search first tries a few likely partners per user, found by MinHash. The k-th best of
+  those is a bar that all others have to reach.
 
-Only the pairs that pass all this have their overlap counted.
+The pairs that pass all this have their overlap counted inside the join as well, and each task keeps
+only a user's best few. The arithmetic can still be quadratic, but the shuffle is not.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelkin.functions.signatures import set_fingerprint
@@ -34,17 +38,34 @@ from reelkin.plans.skew import (
     salted_join,
     tiled_join,
 )
-from reelkin.settings import CROWD
+from reelkin.settings import CROWD, ROWS_PER_TASK
 
 # Testing a pair inside a join costs a small fraction of producing a row.
 _TESTS_PER_ROW = 10
 
+# A search that would test more rows than this many tasks should produce starts by finding bars.
+_LOADS_WORTH_A_BAR = 50
+
+# A posting that is shuffled takes its user's history along, unless that is longer than this.
+_CARRIED_MOVIES = 512
+
+# The MinHash values of a user, and those of them that make up each band.
+_MINIMA = 16
+_BANDS = [range(first, first + rows) for rows in (1, 2, 4) for first in range(0, _MINIMA, rows)]
+
+# The approximate search makes passes until it does well enough for a sample of the users.
+_SAMPLED_USERS, _GOOD_SHARE, _MAX_PASSES = 400, 0.95, 4
+
 _PAIR = ["user_id", "size", "other_id", "other_size"]
+_OVERLAP = ["size", "other_size", "n_common"]
 
 # Given SQL for the sizes of two sets and their overlap, SQL for whether the second is of interest
 # to the first. It must stay true if the overlap grows, or if a set loses an unshared movie.
 CloseEnough = Callable[[str, str, str], str]
 
+# From the same, SQL for how far apart the sets are. It must not rise in those two cases.
+Gap = Callable[[str, str, str], str]
+
 
 def _unshared(size: str = "size", other_size: str = "other_size", common: str = "n_common") -> str:
     """Movies that exactly one of the two rated: the squared distance of their 0/1 vectors."""
@@ -62,13 +83,10 @@ def _as_other(users: DataFrame) -> DataFrame:
 
 
 def _overlap_of_packed(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """A user who is close to many is left to adaptive execution, which splits their partition."""
-    sets = matrix.histories.select("user_id", "items")
-    return (
-        pairs.join(sets, "user_id")
-        .join(_as_other(sets), "other_id")
-        .selectExpr(*_PAIR, "bigint(size(array_intersect(items, other_items))) AS n_common")
-    )
+    sets, n_cells = matrix.histories.select("user_id", "items"), matrix.n_cells
+    common = "bigint(size(array_intersect(items, other_items))) AS n_common"
+    pairs = look_up(look_up(pairs, sets, "user_id", n_cells), _as_other(sets), "other_id", n_cells)
+    return pairs.selectExpr(*_PAIR, common)
 
 
 def _overlap_by_walking(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -90,14 +108,32 @@ def _overlap_by_walking(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
 
 def _with_overlap(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Add ``n_common`` to distinct pairs of users who share a movie."""
+    pairs = materialize(pairs)
     if matrix.long_cells is None:
         return _overlap_of_packed(matrix, pairs)
-    pairs = materialize(pairs)
     packed = F.greatest("size", "other_size") <= matrix.users.rows_per_part
     walked = _overlap_by_walking(matrix, pairs.where(~packed))
     return _overlap_of_packed(matrix, pairs.where(packed)).unionByName(walked)
 
 
+def _likely_pairs(matrix: RatingMatrix, askers: DataFrame | None, k: int, seed: int) -> DataFrame:
+    """Each asker with the few shortest users in each of their MinHash buckets, with repeats."""
+    minima = [f"min(xxhash64({seed}, {row}, item_id))" for row in range(_MINIMA)]
+    keys = ", ".join(f"xxhash64({', '.join(minima[row] for row in band)})" for band in _BANDS)
+    users = matrix.cells.groupBy("user_id").agg(
+        F.expr("count(*) AS size"), F.expr(f"array({keys}) AS bands")
+    )
+    members = materialize(users).selectExpr("user_id", "size", "explode(bands) AS band")
+    buckets, n_buckets = materialize_counted(
+        top_per_group(members, ["band"], ["size", "user_id"], k + 3)
+        .groupBy("band")
+        .agg(F.expr("collect_list(struct(user_id AS other_id, size AS other_size)) AS others"))
+        .where("size(others) > 1")
+    )
+    met = look_up(only_users(members, askers), buckets, "band", n_buckets * (k + 3))
+    return met.selectExpr("user_id", "size", "inline(others)").where("user_id != other_id")
+
+
 def _long_postings(matrix: RatingMatrix) -> DataFrame | None:
     """Long histories count as having the same head only if they are the same throughout."""
     cells = matrix.long_cells
@@ -125,6 +161,11 @@ class _Search:
             lambda: _long_postings(matrix),
             lambda: matrix.histories,
         )
+        # Bitmaps make postings wide. If everyone asks, their number also bounds those listed.
+        self._tiled = not fits_broadcast(matrix.cells, self._n_asking * matrix.bitmap.words // 2)
+        self._longest_carried = matrix.users.rows_per_part
+        if self._tiled or not fits_broadcast(matrix.cells, matrix.n_cells):
+            self._longest_carried = min(self._longest_carried, _CARRIED_MOVIES)
 
     def _measure(self, targets: DataFrame | None) -> tuple[DataFrame | None, int]:
         """The targets who have rated something, and the number of their postings."""
@@ -140,44 +181,101 @@ class _Search:
         return self.matrix.users.sizes if self._targets is None else self._targets
 
     def postings(self, users: DataFrame | None = None) -> DataFrame:
-        bitmap = self.matrix.bitmap
-        postings = (
-            only_users(self.matrix.histories, users)
-            .selectExpr("*", "posexplode(items) AS (place, item_id)")
-            .selectExpr(
-                *CELL_KEY,
-                "size",
-                "raters[place] AS raters",
-                "place + 1L AS depth",
-                "xxhash64(slice(items, 1, place + 1)) AS head",
-                *bitmap.columns,
-            )
+        """Of everyone, or of ``users`` with any ``bar`` of theirs. Long ones have no ``items``."""
+        bitmap, histories, long = self.matrix.bitmap, self.matrix.histories, self._long
+        more = ["bar"] if users is not None and "bar" in users.columns else []
+        if users is not None:
+            users = users.select("user_id", *more)
+            histories = histories.join(users, "user_id")
+            long = long and self.matrix.users.look_up(long, users)
+        postings = histories.selectExpr("*", "posexplode(items) AS (place, item_id)").selectExpr(
+            *CELL_KEY,
+            *more,
+            "size",
+            f"if(size <= {self._longest_carried}, items, NULL) AS items",
+            "raters[place] AS raters",
+            "place + 1L AS depth",
+            "xxhash64(slice(items, 1, place + 1)) AS head",
+            *bitmap.columns,
         )
-        if self._long is not None:
-            postings = postings.unionByName(only_users(self._long, users))
+        if long is not None:
+            postings = postings.unionByName(long, allowMissingColumns=True)
         return postings.selectExpr("*", bitmap.hidden())
 
-    def meet(self, listed: DataFrame, crowds: HotKeys | None) -> DataFrame:
-        """Askers with the ``listed`` users who may be close enough, and their true ``n_common``.
+    def _met(
+        self, asking: DataFrame, listed: DataFrame, crowds: HotKeys | None, worthwhile: CloseEnough
+    ) -> DataFrame:
+        """The pairs of postings that pass the bounds."""
+        matrix, sets = self.matrix, self.matrix.histories.select("user_id", "items")
 
-        ``crowds`` are the movies under which very many are listed.
-        """
-        matrix, unused = self.matrix, ["head", "raters"]
-        asking = self.postings(self._targets).where(self.close_enough("size", "depth", "depth"))
-        asking, listed = asking.drop(*unused), _as_other(listed.drop(*unused))
-        # Bitmaps make postings wide. If everyone asks, their number also bounds those listed.
-        if not fits_broadcast(asking, self._n_asking * matrix.bitmap.words // 2):
+        def bounded(met: DataFrame) -> DataFrame:
+            for at_best in ("least(depth, other_depth)", matrix.bitmap.most_in_common()):
+                met = met.where(worthwhile("size", "other_size", at_best))
+            return met.where("user_id != other_id")
+
+        if self._tiled:
             rows = matrix.n_cells + self._n_asking * matrix.items.mean_size / _TESTS_PER_ROW
-            met = tiled_join(asking, listed, "item_id", rows, matrix.items.hot, crowds)
-        elif self._targets is None:
-            met = asking.join(F.broadcast(listed), "item_id")
-        else:
-            met = listed.join(F.broadcast(asking), "item_id")
-        for at_best in ("least(depth, other_depth)", matrix.bitmap.most_in_common()):
-            met = met.where(self.close_enough("size", "other_size", at_best))
-        return _with_overlap(matrix, met.where("user_id != other_id").select(*_PAIR).distinct())
-
-    def contenders(self, k: int) -> DataFrame:
+            listed = _as_other(listed)
+            return bounded(tiled_join(asking, listed, "item_id", rows, matrix.items.hot, crowds))
+        if self._targets is None:
+            met = asking.join(F.broadcast(_as_other(listed.drop("items"))), "item_id")
+            return bounded(met).join(F.broadcast(_as_other(sets)), "other_id", "left")
+        met = _as_other(listed).join(F.broadcast(asking.drop("items")), "item_id")
+        return bounded(met).join(F.broadcast(only_users(sets, self._targets)), "user_id", "left")
+
+    def meet(
+        self, listed: DataFrame, crowds: HotKeys | None, best: tuple[Gap, int] | None = None
+    ) -> DataFrame:
+        """Askers with the ``listed`` users who are close enough, and their ``n_common``.
+
+        ``crowds`` are the movies under which very many are listed. Given a gap and a number as
+        ``best``, users who cannot be among that many of an asker's best may be left out.
+        """
+        askers, worthwhile = self._with_bars(*best) if best else (self._targets, self.close_enough)
+        asking = self.postings(askers).where(worthwhile("size", "depth", "depth"))
+        sides = (side.drop("head", "raters") for side in (asking, listed))
+        met = self._met(*sides, crowds, worthwhile)
+
+        # A pair counts at its rarest shared movie. A glance at the next few rules out most others.
+        glances = (f"array_contains(other_items, get(items, int(depth) + {i}))" for i in range(4))
+        counts_here = "element_at(common, -1) = item_id"
+        pairs = (
+            met.where(f"({' OR '.join(glances)}) IS NOT TRUE")
+            .withColumn("common", F.expr("explode(array(array_intersect(items, other_items)))"))
+            .withColumn("n_common", F.expr("bigint(array_size(common))"))
+            .where(f"common IS NULL OR {counts_here} AND {worthwhile(*_OVERLAP)}")
+            .selectExpr(*_PAIR, "n_common", "if(common IS NULL, other_id, NULL) AS uncounted")
+        )
+        if best:
+            order = [F.expr(best[0](*_OVERLAP)), "other_id"]
+            pairs = top_per_group(pairs, ["user_id", "uncounted"], order, best[1])
+        pairs = pairs.select(*_PAIR, "n_common")
+        if self.matrix.users.largest <= self._longest_carried:
+            return pairs
+        pairs = materialize(pairs)
+        uncounted = pairs.where("n_common IS NULL").select(*_PAIR).distinct()
+        counted = _with_overlap(self.matrix, uncounted).where(self.close_enough(*_OVERLAP))
+        return pairs.dropna().union(counted)
+
+    def _with_bars(self, gap: Gap, k: int) -> tuple[DataFrame | None, CloseEnough]:
+        """The askers and who is of interest to them, in a large search with a ``bar`` for each."""
+        items = self.matrix.items
+        tests = 2 * items.short_pairs + items.hot_cells**2 / max(items.n_hot, 1)
+        rows = tests / _TESTS_PER_ROW * self._n_asking / max(items.n_cells, 1)
+        if rows <= max(_LOADS_WORTH_A_BAR * ROWS_PER_TASK.of(self.matrix.spark), items.n_cells):
+            return self._targets, self.close_enough
+
+        def worthwhile(*overlap: str) -> str:
+            return f"({self.close_enough(*overlap)}) AND {gap(*overlap)} <= bar"
+
+        likely = _likely_pairs(self.matrix, self._targets, k, seed=0)
+        tried = _with_overlap(self.matrix, likely.distinct())
+        gaps = tried.selectExpr("user_id", f"double({gap(*_OVERLAP)}) AS bar")
+        bars = top_per_group(gaps, ["user_id"], ["bar"], k).where(f"rank = {k}")
+        askers = self.askers.join(bars, "user_id", "left").fillna(math.inf, "bar")
+        return materialize(askers), worthwhile
+
+    def contenders(self, gap: Gap, k: int) -> DataFrame:
         """Pairs with their ``n_common``, among them each asker's ``k`` best that are close enough.
 
         Under much-rated movies only a head's ``k`` shortest are listed, and one more in case the
@@ -189,53 +287,88 @@ class _Search:
         leaders = top_per_group(listed.where(crowded), ["head", "item_id"], by_size, k + 1)
         leaders, crowds = leaders.drop("rank"), None
         if self.matrix.items.n_hot:
-            leaders, n_leaders = materialize_counted(leaders)
-            crowds = HotKeys.of(leaders, "item_id", at_most=n_leaders)
-        return self.meet(listed.where(~crowded).unionByName(leaders), crowds)
+            crowds = HotKeys.of(leaders, "item_id")
+        return self.meet(listed.where(~crowded).unionByName(leaders), crowds, (gap, k))
+
+
+def _with_each(askers: DataFrame, others: list[Row]) -> DataFrame:
+    """Pair every asker with each of a few ``(user_id, size)``."""
+    ids, sizes = (F.lit([row[at] for row in others]).cast("array<long>") for at in (0, 1))
+    each_other = F.inline(F.arrays_zip(ids, sizes)).alias("other_id", "other_size")
+    return askers.select("*", each_other).where("user_id != other_id")
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["user_id"], [F.expr(_unshared()), "other_id"], k)
+
+
+def _as_neighbors(ranked: DataFrame) -> DataFrame:
+    return ranked.selectExpr(
+        "user_id",
+        "size AS n_movies",
+        "rank",
+        "other_id AS neighbor_id",
+        f"sqrt({_unshared()}) AS distance",
+        "n_common",
+    )
 
 
 def nearest_users(
-    matrix: RatingMatrix, k: int = 1, targets: DataFrame | None = None, slack: float = 1
+    matrix: RatingMatrix, k: int = 1, targets: DataFrame | None = None, include_self: bool = False
 ) -> DataFrame:
     """Each target's ``k`` nearest users by the Euclidean distance of their seen/unseen vectors.
 
     Returns ``(user_id, n_movies, rank, neighbor_id, distance, n_common)``; ties go to the lowest
-    id. A short history is near everybody, even with nothing shared, so the ``k + 1`` shortest are
-    everyone's fallback and the search looks only for users who could beat them. With a ``slack``
-    above 1 it looks only for those who beat them by that factor, which is less work and keeps
-    every distance within that factor of the best.
+    id. With ``include_self``, the target comes before them at rank 0. A short history is near
+    everybody, even with nothing shared, so the ``k + 1`` shortest are everyone's fallback and the
+    search looks only for users who could beat them.
     """
     shortest = matrix.users.sizes.orderBy("size", "user_id").take(k + 1)
     fallback_size = shortest[-1].size if shortest else 0
 
     def close_enough(size: str, other_size: str, common: str) -> str:
-        beats = f"{_unshared(size, other_size, common)} * {slack**2}D <= {size} + {fallback_size}"
-        may_be_a_fallback = f"{other_size} - {common} < {fallback_size}"
-        return beats if slack == 1 else f"{beats} OR {may_be_a_fallback}"
+        return f"{_unshared(size, other_size, common)} <= {size} + {fallback_size}"
 
     search = _Search(matrix, close_enough, targets)
-    ids, sizes = (F.lit([row[at] for row in shortest]).cast("array<long>") for at in (0, 1))
-    each_fallback = F.inline(F.arrays_zip(ids, sizes)).alias("other_id", "other_size")
-    fallbacks = search.askers.select("*", each_fallback).where("user_id != other_id")
-    pairs = search.contenders(k).unionByName(fallbacks.selectExpr("*", "0L AS n_common"))
+    fallbacks = _with_each(search.askers, shortest).selectExpr("*", "0L AS n_common")
 
     # A fallback who shares a movie is there twice, and the larger overlap is the true one.
-    nearest_first = [F.expr(_unshared()), "other_id"]
-    pairs = top_per_group(pairs, ["user_id"], nearest_first, 2 * k)
+    pairs = _nearest(search.contenders(_unshared, k).unionByName(fallbacks), 2 * k)
     pairs = pairs.groupBy(*_PAIR).agg(F.expr("max(n_common) AS n_common"))
-    return top_per_group(pairs, ["user_id"], nearest_first, k).selectExpr(
-        "user_id",
-        "size AS n_movies",
-        "rank",
-        "other_id AS neighbor_id",
-        f"sqrt({_unshared()}) AS distance",
-        "n_common",
-    )
+    nearest = _as_neighbors(_nearest(pairs, k))
+    themselves = search.askers.selectExpr("user_id", "size", "0", "user_id", "0D", "size")
+    return themselves.toDF(*nearest.columns).union(nearest) if include_self else nearest
+
+
+def near_users(matrix: RatingMatrix, slack: float) -> DataFrame:
+    """Like ``nearest_users``, but for most users at most ``slack`` times as far as the nearest.
+
+    A pass compares each user with a bounded number of likely partners and with the shortest users.
+    Passes are added until 95% of a sample, for whom the exact answer is known, are within the
+    slack. On data where a few passes do not get there, the search is made exactly.
+    """
+    users = matrix.users.sizes
+    sample = users.orderBy(F.xxhash64("user_id")).limit(_SAMPLED_USERS)
+    exact, n_exact = materialize_counted(nearest_users(matrix, 1, sample))
+    if matrix.users.count <= _SAMPLED_USERS:
+        return exact
+    limits = F.broadcast(exact.select("user_id", (F.col("distance") * slack).alias("limit")))
+    fallbacks = _with_each(users, users.orderBy("size", "user_id").take(2))
+
+    found = fallbacks.selectExpr("*", "0L AS n_common")
+    for seed in range(_MAX_PASSES):
+        pairs = _likely_pairs(matrix, None, 1, seed).union(fallbacks).distinct()
+        found = materialize(_nearest(found.drop("rank").union(_with_overlap(matrix, pairs)), 1))
+        near = _as_neighbors(found)
+        if near.join(limits, "user_id").where("distance <= limit").count() >= _GOOD_SHARE * n_exact:
+            return near.join(limits, "user_id", "left_anti").union(exact)
+    return nearest_users(matrix)
 
 
 def most_similar_users(matrix: RatingMatrix, k: int, targets: DataFrame | None = None) -> DataFrame:
     """``(user_id, neighbor_id, similarity)`` for the ``k`` highest positive Jaccard values."""
-    found = _Search(matrix, lambda *_: "true", targets).contenders(k)
+    search = _Search(matrix, lambda *_: "true", targets)
+    found = search.contenders(lambda *overlap: f"-{_jaccard(*overlap)}", k)
     found = found.selectExpr("user_id", "other_id AS neighbor_id", f"{_jaccard()} AS similarity")
     return top_per_group(found, ["user_id"], [F.desc("similarity"), "neighbor_id"], k).drop("rank")
 
@@ -278,11 +411,8 @@ def similar_user_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
     leaders = matrix.users.sizes.join(followers, "user_id", "left_anti") if n_followers else None
     search = _Search(matrix, lambda *sizes: f"{_jaccard(*sizes)} >= {threshold}D", leaders)
     listed = search.postings(leaders).where(search.close_enough("size", "size", "depth"))
-    pairs = (
-        search.meet(listed, HotKeys.of(listed, "item_id", at_most=matrix.items.largest))
-        .where("other_size < size OR (other_size = size AND other_id < user_id)")
-        .where(search.close_enough("size", "other_size", "n_common"))
-    )
+    pairs = search.meet(listed, HotKeys.of(listed, "item_id", at_most=matrix.items.largest))
+    pairs = pairs.where("other_size < size OR (other_size = size AND other_id < user_id)")
     if n_followers:
         pairs = _with_followers(matrix, pairs, followers)
     return pairs.selectExpr(

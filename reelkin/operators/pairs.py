@@ -2,23 +2,32 @@
 
 A pair is always worked out under its rarer movie: each rater of that movie brings along the more
 popular part of their history. A blockbuster thus never has to visit its many partners, and all
-rows of a pair arise in one task, where they are added up instead of being shuffled.
+rows of a pair arise in one task, where they are added up instead of being shuffled. A task
+gets a history once for all the movies that it is in charge of, its *lane*.
 
 Long histories are never multiplied out like this. They are looked up for the pairs at hand.
 
 Results are keyed by ``item_a <= item_b``. The aggregates see a rater's cells as ``x`` and ``y``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix
-from reelkin.plans.parallel import spread
+from reelkin.plans.parallel import spread, tasks_for
 from reelkin.plans.ranking import top_per_group
 from reelkin.plans.scratch import materialize, materialize_with
-from reelkin.plans.skew import broadcast_if_fits, hash_join, many_to_many_join, measured_join
+from reelkin.plans.skew import (
+    HotKeys,
+    broadcast_if_fits,
+    fits_broadcast,
+    hash_join,
+    look_up,
+    many_to_many_join,
+    measured_join,
+)
 
 PAIR_KEY = ["item_a", "item_b"]
 _CO_RATING = ["item_id", "partner_id", "x", "y"]
@@ -30,43 +39,97 @@ _LOOKUPS_PER_ROW = 4
 # With fewer lookups per cell than this, packing the histories does not pay.
 _LOOKUPS_WORTH_PACKING = 2
 
+# One task makes at most this many copies of a history.
+_COPIES_PER_TASK = 512
+
+# Lanes are hashed to tasks, which takes several per task to come out even.
+_LANES_PER_TASK = 8
+
 
 def pair_key(one: str, other: str) -> list[Column]:
     """The key under which the measures of two movies are listed."""
     return [F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b")]
 
 
+def with_pair_hash(rows: DataFrame) -> DataFrame:
+    """Add ``pair``, one column to stand for the key in a list of hot keys."""
+    return rows.withColumn("pair", F.xxhash64(*PAIR_KEY))
+
+
 def with_item_values(matrix: RatingMatrix, pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add narrow per-movie ``values`` for both movies, with ``_a`` and ``_b`` after their names."""
-    values = broadcast_if_fits(values, matrix.items.count)
     for side in "ab":
         names = {name: f"{name}_{side}" for name in values.columns} | {"item_id": f"item_{side}"}
-        pairs = pairs.join(values.withColumnsRenamed(names), f"item_{side}")
+        if not fits_broadcast(values, matrix.items.count):
+            pairs = materialize(pairs)
+        pairs = look_up(pairs, values.withColumnsRenamed(names), f"item_{side}", matrix.items.count)
     return pairs
 
 
+def _shared_out(matrix: RatingMatrix) -> DataFrame:
+    """The short histories, each in as many ``n_shares`` tasks as copying it takes."""
+    histories = matrix.histories.select("user_id", "size", "items", "ratings", "raters")
+    whole = histories.withColumns({"n_shares": F.lit(1), "share": F.lit(0)})
+    if matrix.users.largest <= _COPIES_PER_TASK:
+        return whole
+    shared = (
+        histories.where(f"size > {_COPIES_PER_TASK}")
+        .withColumn("n_shares", F.expr(f"int(ceil(size / {_COPIES_PER_TASK}))"))
+        .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+    )
+    shared = spread(shared, matrix.users.short_pairs, "user_id", "share")
+    return whole.where(f"size <= {_COPIES_PER_TASK}").union(shared)
+
+
 def _heads(matrix: RatingMatrix) -> DataFrame:
     """Per cell of a short history: its value ``x`` and the history up to and including it."""
-    return matrix.histories.selectExpr("*", "posexplode(items) AS (place, item_id)").selectExpr(
+    cells = _shared_out(matrix).selectExpr("*", "posexplode(items) AS (place, item_id)")
+    return cells.where("place % n_shares = share").selectExpr(
         *CELL_KEY,
-        "raters[place] AS raters",
         "ratings[place] AS x",
         "slice(items, 1, place + 1) AS items",
         "slice(ratings, 1, place + 1) AS ratings",
     )
 
 
-def _unpacked(heads: DataFrame) -> DataFrame:
+def _lane(matrix: RatingMatrix, item: str, part: str = "0L") -> str:
+    """SQL for the lane of a movie, or of one ``part`` of its raters."""
+    n_lanes = _LANES_PER_TASK * tasks_for(matrix.spark, matrix.users.short_pairs)
+    return f"pmod(hash({item}, {part}), {n_lanes})"
+
+
+def _histories_by_lane(matrix: RatingMatrix, hot: bool) -> DataFrame:
+    """Each history once per ``lane`` of its hot or its other movies, as far as that needs it."""
+    limit = matrix.items.rows_per_part
+    lane = _lane(matrix, "item", f"pmod(hash(user_id), ceil(raters[i] / {limit}))" if hot else "0L")
+    lanes = f"transform(items, (item, i) -> if((raters[i] > {limit}) = {hot}, {lane}, -1))"
+    arrays = ("lanes", "items", "ratings")
     return (
-        heads.selectExpr("*", "posexplode(items) AS (place, partner_id)")
-        .where("partner_id != item_id")
-        .selectExpr("item_id", "partner_id", "x", "ratings[place] AS y")
+        _shared_out(matrix)
+        .withColumn("lanes", F.expr(lanes))
+        .withColumn("lane", F.expr("explode(array_distinct(lanes))"))
+        .where("lane >= 0 AND lane % n_shares = share")
+        .withColumn("depth", F.expr("int(size + 1 - array_position(reverse(lanes), lane))"))
+        .selectExpr("lane", *(f"slice({name}, 1, depth) AS {name}" for name in arrays))
+    )
+
+
+def _unpacked(histories: DataFrame, with_itself: bool) -> DataFrame:
+    """Set each of the lane's own movies against those before it in the history."""
+    partners = f"posexplode(slice(items, 1, at + {int(with_itself)})) AS (place, partner_id)"
+    return (
+        histories.selectExpr("*", "posexplode_outer(lanes) AS (at, its_lane)")
+        .where("its_lane = lane")
+        .selectExpr("lane", "items[at] AS item_id", "ratings[at] AS x", "ratings", partners)
+        .selectExpr("lane", "item_id", "partner_id", "x", "ratings[place] AS y")
     )
 
 
 def _aggregated(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    measured = rows.groupBy("item_id", "partner_id").agg(*aggregates)
-    return measured.select(*pair_key("item_id", "partner_id"), *measured.columns[2:])
+    """If the rows have a ``lane``, it holds all of a pair's rows, which saves a shuffle."""
+    keys = [name for name in ("lane", "item_id", "partner_id") if name in rows.columns]
+    measured = rows.groupBy(*keys).agg(*aggregates)
+    return measured.select(*pair_key("item_id", "partner_id"), *measured.columns[len(keys) :])
 
 
 def _under_rarer(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -90,9 +153,10 @@ def _as_partners(cells: DataFrame) -> DataFrame:
 def _long_raters(matrix: RatingMatrix, pairs: DataFrame, n_pairs: float) -> DataFrame:
     """Look up the common raters of about ``n_pairs`` pairs among the long histories."""
     cells, n_cells = matrix.long_cells, matrix.users.hot_cells
-    raters = many_to_many_join(pairs, _as_raters(cells), "item_id", n_pairs, None, n_cells)
+    much_paired = HotKeys.of(pairs, "item_id", at_most=matrix.items.count)
+    raters = many_to_many_join(pairs, _as_raters(cells), "item_id", n_pairs, much_paired, n_cells)
     partners = broadcast_if_fits(_as_partners(cells), n_cells)
-    return raters.join(partners, _PARTNER_CELL).select(*_CO_RATING)
+    return raters.join(partners, _PARTNER_CELL).select(*pairs.columns, "x", "y")
 
 
 def _looked_up(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -124,38 +188,51 @@ def _multiply_out(
 ) -> DataFrame:
     """Measure every pair within a short history.
 
-    Long raters are added to the ``named`` pairs and, unless ``only_named``, to all others too.
+    Long raters are added to the ``named`` pairs and, unless ``only_named``, to all others too. With
+    ``only_named``, a movie is also measured against itself, since such a pair may be among them.
     """
-    n_rows = matrix.users.short_pairs
+    n_rows, limit = matrix.users.short_pairs, matrix.items.rows_per_part
 
-    def measure(by_movie: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = _unpacked(by_movie(_heads(matrix)))
+    def measure(hot: bool) -> DataFrame:
+        rows = _unpacked(spread(_histories_by_lane(matrix, hot), n_rows, "lane"), only_named)
+        rows = rows.drop("lane") if hot else rows
         if matrix.long_cells is not None:
-            pairs = by_movie(_under_rarer(matrix, named)).select("item_id", "partner_id")
+            pairs = _under_rarer(matrix, named).where(f"(raters > {limit}) = {hot}").drop("raters")
+            if not hot:
+                pairs = pairs.withColumn("lane", F.expr(_lane(matrix, "item_id")))
+                pairs = spread(pairs, n_rows, "lane")
             if not only_named:
                 pairs = pairs.union(rows.select(pairs.columns)).distinct()
-            rows = rows.union(_long_raters(matrix, pairs, n_rows))
+            rows = rows.unionByName(_long_raters(matrix, pairs, n_rows))
         return _aggregated(rows, aggregates)
 
-    hot, is_hot = matrix.items.hot, F.col("raters") > matrix.items.rows_per_part
-    ordinary = measure(lambda rows: spread(rows.where(~is_hot), n_rows, "item_id"))
-    if hot is None:
-        return ordinary
-    salted = measure(lambda rows: spread(hot.divide(rows.where(is_hot)), n_rows, "item_id", "salt"))
-    return ordinary.union(salted)
+    return measure(False).union(measure(True)) if matrix.items.n_hot else measure(False)
 
 
-def measure_pairs(
-    matrix: RatingMatrix, pairs: DataFrame, *aggregates: Column, expected: float = 0
+def with_measures(
+    matrix: RatingMatrix,
+    rows: DataFrame,
+    *aggregates: Column,
+    only: Column | None = None,
+    expected: float = 0,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The aggregates for those of ``pairs`` that have a common rater, to be joined back to them.
+    """Give ``rows`` with a ``pair_key`` that pair's aggregates, null if it has no common rater.
 
-    If very many pairs of different movies are ``expected``, all short histories are multiplied out
-    instead of searched. The result then has further rows, whose values may be incomplete.
+    With ``only``, just the rows whose aggregates meet that condition are kept. If very many
+    different pairs are ``expected``, all short histories are multiplied out instead of searched,
+    with the same result. ``hot`` lists the values of ``with_pair_hash`` that very many rows have.
     """
     if expected * matrix.items.mean_size > matrix.users.short_pairs * _LOOKUPS_PER_ROW:
-        return _multiply_out(matrix, aggregates, pairs, only_named=True)
-    return _aggregated(_looked_up(matrix, pairs), aggregates)
+        measured = _multiply_out(matrix, aggregates, rows, only_named=True)
+    else:
+        measured = _aggregated(_looked_up(matrix, rows), aggregates)
+    measured, how = (measured, "left") if only is None else (measured.where(only), "inner")
+    at_most = max(expected, matrix.users.short_pairs)
+    if hot is None:
+        return hash_join(rows, measured, PAIR_KEY, at_most, how)
+    sides = with_pair_hash(rows), with_pair_hash(measured)
+    return hash_join(*sides, [*PAIR_KEY, "pair"], at_most, how, hot).drop("pair")
 
 
 def pairs_within_users(cells: DataFrame, others: DataFrame) -> DataFrame:

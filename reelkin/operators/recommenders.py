@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.measures import as_score
 from reelkin.operators.candidates import candidates_from, neighbor_cells
-from reelkin.operators.clustering import KMeans
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix, only_users
 from reelkin.operators.neighbors import most_similar_users, nearest_users
 from reelkin.operators.peers import draw_peers
@@ -38,10 +37,10 @@ class Offers:
 
     @classmethod
     def from_cluster_peers(
-        cls, matrix: RatingMatrix, k: int, seed: int, targets: DataFrame | None = None
+        cls, matrix: RatingMatrix, members: DataFrame, seed: int, targets: DataFrame | None = None
     ) -> "Offers":
-        """Link each target to a random member of their k-means cluster, named in ``cluster_id``."""
-        peers = draw_peers(KMeans(matrix).fit(k, seed).labels, seed)
+        """Link each target to a random other one of the ``members`` of their ``cluster_id``."""
+        peers = draw_peers(members, seed)
         links = peers.selectExpr("user_id", "cluster_id", "peer_id AS neighbor_id")
         return cls.from_links(matrix, only_users(links, targets))
 

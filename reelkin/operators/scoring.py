@@ -16,15 +16,33 @@ from pyspark.sql import functions as F
 
 from reelkin.functions import measures
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.operators.pairs import PAIR_KEY, measure_pairs, pair_key, with_item_values
+from reelkin.operators.pairs import pair_key, with_item_values, with_measures, with_pair_hash
 from reelkin.operators.similarity import vector_totals
 from reelkin.plans.ranking import Order, top_per_group
-from reelkin.plans.skew import hash_join
+from reelkin.plans.skew import HotKeys
 
 ZERO_FILLED_METRICS = ("euclidean", "cosine", "pearson_filled")
 METRICS = ("mean", "pearson", *ZERO_FILLED_METRICS)
 
 
+def _terms(matrix: RatingMatrix, candidates: DataFrame, n: int, seen: DataFrame) -> DataFrame:
+    terms = matrix.with_each_cell(candidates, seen.withColumnRenamed("item_id", "seen_item_id"), n)
+    return terms.select("*", *pair_key("item_id", "seen_item_id"))
+
+
+def _hot_pairs(matrix: RatingMatrix, candidates: DataFrame, n_candidates: int) -> HotKeys | None:
+    """The pairs that very many users need.
+
+    Each of those users has seen one of the two movies, so only hot movies have to be counted.
+    """
+    items = matrix.items
+    if not items.n_hot or n_candidates <= items.rows_per_part:
+        return None
+    hot_movies = items.sizes.where(f"size > {items.rows_per_part}")
+    seen = items.look_up(matrix.seen, hot_movies, "left_semi", items.n_hot)
+    return HotKeys.of(with_pair_hash(_terms(matrix, candidates, n_candidates, seen)), "pair")
+
+
 def against_history(
     matrix: RatingMatrix,
     candidates: DataFrame,
@@ -39,15 +57,14 @@ def against_history(
     kept. ``seen`` may give the cells further columns.
     """
     n_candidates = candidates.count()
-    seen = (matrix.seen if seen is None else seen).withColumnRenamed("item_id", "seen_item_id")
-    terms = matrix.with_each_cell(candidates, seen, n_candidates)
-    terms = terms.select("*", *pair_key("item_id", "seen_item_id"))
-    expected = n_candidates * matrix.users.mean_size
-    measured = measure_pairs(matrix, terms, *aggregates, expected=expected)
-    at_most = max(expected, matrix.users.short_pairs)
-    if only is None:
-        return hash_join(terms, measured, PAIR_KEY, at_most, "left")
-    return hash_join(terms, measured.where(only), PAIR_KEY, at_most)
+    return with_measures(
+        matrix,
+        _terms(matrix, candidates, n_candidates, matrix.seen if seen is None else seen),
+        *aggregates,
+        only=only,
+        expected=n_candidates * matrix.users.mean_size,
+        hot=_hot_pairs(matrix, candidates, n_candidates),
+    )
 
 
 def _with_totals(matrix: RatingMatrix, rows: DataFrame, side: str) -> DataFrame:
@@ -56,46 +73,55 @@ def _with_totals(matrix: RatingMatrix, rows: DataFrame, side: str) -> DataFrame:
     return matrix.items.look_up(rows, totals.withColumnsRenamed(names))
 
 
-def _correlation_terms(matrix: RatingMatrix, candidates: DataFrame) -> DataFrame:
-    """The defined correlations, and an empty row per candidate in case it has none."""
-    defined = against_history(matrix, candidates, measures.pearson(), only=F.isnotnull("corr"))
-    return defined.unionByName(candidates, allowMissingColumns=True)
+def _zero_filled(matrix: RatingMatrix, dot: str) -> dict[str, Column]:
+    return {
+        "euclidean": measures.euclidean(dot),
+        "cosine": measures.cosine(dot),
+        "pearson_filled": measures.pearson_filled(matrix.users.count, dot),
+    }
 
 
-def _all_terms(matrix: RatingMatrix, candidates: DataFrame) -> DataFrame:
-    """The terms of every summed metric.
+def _as_if_unrelated(matrix: RatingMatrix, candidates: DataFrame, metrics: list[str]) -> DataFrame:
+    """The terms if no pair had a common rater, which most do not. None of them is shuffled.
 
-    Most pairs have no common rater. Each term is therefore first taken as if that were so, which
-    needs no shuffle, and only the pairs that do have one add a correction.
+    Only distances need a term for each pair. Cosines are 0, and a zero-filled correlation is a
+    product of a factor for each movie, so that one sum per user serves all their candidates.
     """
-
-    def values(dot: str) -> dict[str, Column]:
-        return {
-            "euclidean": measures.euclidean(dot),
-            "cosine": measures.cosine(dot),
-            "pearson_filled": measures.pearson_filled(matrix.users.count, dot),
-        }
-
-    unrelated = matrix.with_each_cell(
-        _with_totals(matrix, candidates, "a"),
-        _with_totals(matrix, matrix.seen, "b").withColumnRenamed("item_id", "seen_item_id"),
-        candidates.count(),
-    )
+    terms = candidates.withColumns({name: F.lit(None).cast("double") for name in METRICS[1:]})
+    offered, seen = _with_totals(matrix, candidates, "a"), _with_totals(matrix, matrix.seen, "b")
+    if "euclidean" in metrics:
+        paired = matrix.with_each_cell(offered, seen.drop("item_id"), candidates.count())
+        distances = paired.select(*candidates.columns, measures.euclidean("0").alias("euclidean"))
+        terms = terms.unionByName(distances, allowMissingColumns=True)
+    if "pearson_filled" in metrics:
+        sums = seen.groupBy("user_id").agg(F.expr("sum(total_b / sqrt(scatter_b)) AS factors"))
+        correlations = matrix.users.look_up(offered, sums).selectExpr(
+            *candidates.columns, "-total_a / sqrt(scatter_a) * factors AS pearson_filled"
+        )
+        terms = terms.unionByName(correlations, allowMissingColumns=True)
+    return terms
+
+
+def _corrections(matrix: RatingMatrix, candidates: DataFrame, metrics: list[str]) -> DataFrame:
+    """What the pairs that do have a common rater add to that."""
+    correlation = [measures.pearson().alias("pearson")] if "pearson" in metrics else []
+    if metrics == ["pearson"]:
+        return against_history(matrix, candidates, *correlation, only=F.isnotnull("pearson"))
     co_rated = against_history(
-        matrix, candidates, measures.pearson(), measures.dot_product(), only=F.isnotnull("dot")
+        matrix, candidates, measures.dot_product(), *correlation, only=F.isnotnull("dot")
     )
-    corrections = {metric: value - values("0")[metric] for metric, value in values("dot").items()}
-    corrected = with_item_values(matrix, co_rated, vector_totals(matrix)).withColumns(corrections)
-    return unrelated.withColumns(values("0")).unionByName(corrected, allowMissingColumns=True)
+    related, unrelated = _zero_filled(matrix, "dot"), _zero_filled(matrix, "0")
+    changes = {name: related[name] - unrelated[name] for name in metrics if name in related}
+    return with_item_values(matrix, co_rated, vector_totals(matrix)).withColumns(changes)
 
 
 def _summed_over_history(
     matrix: RatingMatrix, candidates: DataFrame, metrics: list[str]
 ) -> DataFrame:
-    terms = (_correlation_terms if metrics == ["pearson"] else _all_terms)(matrix, candidates)
     sums = (F.expr(f"nvl(sum({metric}), 0D) AS {metric}") for metric in metrics)
     return (
-        terms.withColumnRenamed("corr", "pearson")
+        _as_if_unrelated(matrix, candidates, metrics)
+        .unionByName(_corrections(matrix, candidates, metrics), allowMissingColumns=True)
         .groupBy(*candidates.columns)
         .agg(*sums, F.expr("count(pearson) AS n_terms"))
     )
@@ -104,7 +130,7 @@ def _summed_over_history(
 def score_candidates(matrix: RatingMatrix, candidates: DataFrame, *metrics: str) -> DataFrame:
     """Each candidate once per ``metric``, with its ``score``. All metrics share one pass.
 
-    With any summed metric there is also ``n_terms``, the number of defined correlations.
+    With ``pearson``, ``n_terms`` is the number of defined correlations.
     """
     if not metrics or not set(metrics) <= set(METRICS):
         raise ValueError(f"Metrics must be among {METRICS}, not {metrics}.")

@@ -8,14 +8,17 @@ from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.pairs import (
     PAIR_KEY,
     measure_all_pairs,
-    measure_pairs,
     pair_key,
     pairs_within_users,
     with_item_values,
+    with_measures,
 )
 from reelkin.plans.ranking import top_per_group
 from reelkin.plans.scratch import materialize
 
+# The sketch of a movie has about this many of its raters.
+_SKETCH_SIZE = 32
+
 
 def vector_totals(matrix: RatingMatrix) -> DataFrame:
     """What the zero-filled measures need of each movie: ``size, total, squares, scatter``.
@@ -37,9 +40,9 @@ def compare_pairs(matrix: RatingMatrix, pairs: DataFrame, *more: Column) -> Data
     Pairs with an unrated movie are left out. Pairs without a common rater stay, with 0 for
     ``n_common`` and ``dot``, and null for any ``more`` aggregates.
     """
-    measured = measure_pairs(matrix, pairs, measures.common_raters(), measures.dot_product(), *more)
     keyed = pairs.select(F.struct(*PAIR_KEY).alias("as_given"), *pair_key(*PAIR_KEY))
-    answered = keyed.join(measured, PAIR_KEY, "left").select("as_given.*", *measured.columns[2:])
+    measured = with_measures(matrix, keyed, measures.common_raters(), measures.dot_product(), *more)
+    answered = measured.drop(*PAIR_KEY).select("as_given.*", "*").drop("as_given")
     return with_item_values(matrix, answered.fillna(0, ["n_common", "dot"]), vector_totals(matrix))
 
 
@@ -93,7 +96,7 @@ def most_similar_items(matrix: RatingMatrix, n: int) -> DataFrame:
     """Each movie's ``n`` best co-rated movies by cosine; ties in the score go to the lowest id.
 
     Returns ``(item_id, rank, similar_item_id, n_common, cosine, score)``, where ``score`` is the
-    rounded ``cosine``.
+    rounded ``cosine``. Each task keeps only its own best, so pairs are neither stored nor shuffled.
     """
     unit = matrix.with_unit_movies()
     lone_pairs = None
@@ -102,32 +105,40 @@ def most_similar_items(matrix: RatingMatrix, n: int) -> DataFrame:
     measured = measure_all_pairs(
         unit, measures.common_raters(), measures.dot_product(), lone_pairs=lone_pairs
     )
-    both_ways = materialize(measured).select(
+    both_ways = measured.select(
         F.expr("stack(2, item_a, item_b, item_b, item_a) AS (item_id, similar_item_id)"),
         "n_common",
         F.col("dot").alias("cosine"),
         measures.fraction_as_score(F.col("dot")).alias("score"),
     )
+    return top_per_group(both_ways, ["item_id"], [F.desc("score"), "similar_item_id"], n)
 
-    def best(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, ["item_id"], [F.desc("score"), "similar_item_id"], n)
 
-    # Most pairs are chance meetings. The few others set a bar that spares sorting them.
-    bars = best(both_ways.where("n_common > 2")).where(f"rank = {n}")
-    barred = matrix.items.look_up(both_ways, bars.selectExpr("item_id", "score AS bar"), "left")
-    return best(barred.where("score >= nvl(bar, 0)").drop("bar"))
+def _sketched(unit: RatingMatrix, seed: int) -> RatingMatrix:
+    """Keep each cell with a chance in proportion to its square, by one draw per user.
 
+    Two movies thus tend to keep the same raters (Daliri et al., "Sampling Methods for Inner Product
+    Sketching", 2024).
+    """
+    draw = f"pmod(xxhash64({seed}L, user_id), {2**53}) / {2**53}"
+    kept = unit.cells.where(f"{draw} < {_SKETCH_SIZE} * rating * rating")
+    return RatingMatrix(materialize(kept).selectExpr("*", "1L AS n", "rating AS stars"))
 
-def similar_item_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
-    """``(item_a, item_b, cosine)`` for every pair at or above a positive ``threshold``."""
-    unit = matrix.with_unit_movies()
-    lone_pairs = None
-    if unit.long_cells is not None:
-        heavy = unit.long_cells.where(F.col("rating") >= threshold)
-        heavier = heavy.where(F.col("rating") ** 2 >= threshold)
-        lone_pairs = pairs_within_users(heavy, heavier).where(F.expr("x * y") >= threshold)
-    return (
-        measure_all_pairs(unit, measures.dot_product(), lone_pairs=lone_pairs)
-        .where(F.col("dot") >= threshold)
-        .select(*PAIR_KEY, measures.as_measure("dot").alias("cosine"))
-    )
+
+def similar_item_pairs(matrix: RatingMatrix, threshold: float, seed: int) -> DataFrame:
+    """``(item_a, item_b, cosine)`` for nearly all pairs at or above a positive ``threshold``.
+
+    Pairs are formed only among sketches of bounded size, so more raters do not make more of them.
+    Those whose estimate reaches half the threshold then get their true cosine.
+    """
+    unit, bar = matrix.with_unit_movies(), threshold / 2
+    sketches, lone_pairs = _sketched(unit, seed), None
+    term = f"x * y / least(1, {_SKETCH_SIZE} * pow(least(x, y), 2))"
+    if sketches.long_cells is not None:
+        heavy = sketches.long_cells.where(F.col("rating") >= bar)
+        heavier = heavy.where(F.col("rating") ** 2 >= bar)
+        lone_pairs = pairs_within_users(heavy, heavier).where(F.expr(term) >= bar)
+    estimated = measure_all_pairs(sketches, F.expr(f"sum({term}) AS dot"), lone_pairs=lone_pairs)
+    likely = materialize(estimated.where(F.col("dot") >= bar).select(*PAIR_KEY))
+    similar = with_measures(unit, likely, measures.dot_product(), only=F.col("dot") >= threshold)
+    return similar.select(*PAIR_KEY, measures.as_measure("dot").alias("cosine"))

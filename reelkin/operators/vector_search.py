@@ -1,4 +1,4 @@
-"""Exact search for the highest dot products among learned movie vectors.
+"""Search for the highest dot products among learned movie vectors.
 
 Movies are cut into shells by their distance from the mean vector. No score can beat the mean's by
 more than that distance times the query's length (Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast
@@ -6,6 +6,7 @@ Retrieval of Large Entries in a Matrix Product", 2015). The outermost shell has
 is broadcast. A query is then sent only to those inner shells that could still improve its list.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.kernels import SCORE_TOLERANCE, DenseVectors
 from reelkin.plans.parallel import share, spread
-from reelkin.plans.ranking import with_position
+from reelkin.plans.ranking import top_per_group, with_position
 from reelkin.plans.scratch import materialize, materialize_counted
 from reelkin.plans.skew import HotKeys
 from reelkin.settings import BROADCAST_COORDINATES
@@ -52,7 +53,7 @@ def _search_shells(visits: DataFrame, movies: DataFrame, shell_size: int) -> Dat
         visits, movies, keys = busy.divide(visits), busy.copy(movies), ["shell", "salt"]
 
     def search(queries: pa.Table, shell: pa.Table) -> pa.Table:
-        if not len(queries):
+        if not (len(queries) and len(shell)):
             return pa.table({})
         return pa.Table.from_batches(DenseVectors(shell).search(queries))
 
@@ -67,7 +68,8 @@ def highest_dot_products(
     """``(query_id, item_id, score)``, including the ``wanted`` best movies of every query.
 
     ``queries`` are ``(query_id, vector, wanted)`` and ``movies`` are stored ``(item_id, vector)``.
-    Ties go to the lowest movie id. The result may hold further rows, so callers rank it.
+    Queries may list ``skipped`` movies, which are never returned. The search is exact, and ties go
+    to the lowest movie id. The result may hold further rows, so callers rank it.
     """
     shell_size = max(1, BROADCAST_COORDINATES.of(movies.sparkSession) // dimensions)
     means = (F.avg(F.col("vector")[dimension]) for dimension in range(dimensions))
@@ -100,3 +102,37 @@ def highest_dot_products(
         .selectExpr(*queries.columns, "bar", f"explode(filter(shells, {promising}).shell) AS shell")
     )
     return outer.unionByName(_search_shells(visits, inner, shell_size))
+
+
+def probed_dot_products(movies: DataFrame, wanted: int, probes: int, dimensions: int) -> DataFrame:
+    """Like ``highest_dot_products`` of stored unit vectors with one another, but approximate.
+
+    Some movies serve as pivots, and every movie is filed under its nearest one. A query searches
+    only what is filed under its ``probes`` nearest pivots, so its work grows with the square root
+    of the catalogue.
+    """
+    n_movies, probes = movies.count(), max(probes, wanted)
+    n_pivots = max(1, math.isqrt(n_movies * probes))
+    distinct = movies.groupBy("vector").agg(F.min("item_id").alias("item_id"))
+    pivots = materialize(distinct.orderBy(F.xxhash64("item_id")).limit(n_pivots))
+    queries = movies.selectExpr("item_id AS query_id", "vector", f"{probes}L AS wanted")
+    probed = highest_dot_products(queries, n_movies, pivots, dimensions)
+    probed = materialize(top_per_group(probed, ["query_id"], [F.desc("score"), "item_id"], probes))
+
+    homes = probed.where("rank = 1").selectExpr("query_id AS item_id", "item_id AS shell")
+    bars = probed.where(f"rank = {wanted}").selectExpr("query_id", "score AS bar")
+    filed = movies.join(homes, "item_id")
+    visits = (
+        queries.withColumn("wanted", F.expr(f"{wanted}L"))
+        .join(bars, "query_id", "left")
+        .fillna(-math.inf, "bar")
+        .join(probed.selectExpr("query_id", "item_id AS shell"), "query_id")
+    )
+    if crowded := HotKeys.of(homes, "shell", at_most=n_movies):
+        filed, visits = (
+            side.withColumn("shell", F.xxhash64("shell", "salt")).drop("salt")
+            for side in (crowded.divide(filed), crowded.copy(visits))
+        )
+    found = _search_shells(visits, filed, n_movies // n_pivots)
+    found = found.union(probed.where(f"rank <= {wanted}").select(found.columns))
+    return found.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))

@@ -1,18 +1,23 @@
 """Wide forms of the matrix, for export. No recommender depends on them."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.matrix import RatingMatrix, usable
-from reelkin.plans.parallel import spread
+from reelkin.operators.matrix import CELL_KEY, RatingMatrix, usable
+from reelkin.plans.parallel import spread, tasks_for
 from reelkin.plans.ranking import with_position
-from reelkin.plans.scratch import materialize
-from reelkin.settings import ROWS_PER_TASK
+from reelkin.plans.scratch import materialize, materialize_counted
+from reelkin.plans.skew import look_up
 
-# Spreadsheets take 16,384 columns, one of which holds the user.
-MAX_COLUMNS = 16_383
+# The listed movies travel in arrays of about this length.
+_MOVIES_PER_BLOCK = 1024
+
+# Writing this many fields of a sheet takes about as long as handling one row.
+_FIELDS_PER_ROW = 20
 
 # Column names, and the movie that each stands for, if any.
 Columns = Mapping[str, int | None]
@@ -35,17 +40,28 @@ def pivot_counts(ratings: DataFrame, columns: Columns) -> DataFrame:
     return usable(ratings).groupBy("user_id").agg(*counts, F.count("*").alias("n_total"))
 
 
-def seen_flags(ratings: DataFrame, item_ids: Sequence[int]) -> DataFrame:
-    """``(user_id, item_id, seen)`` with a 1 or 0 for every user and each of the given movies."""
-    listed = F.when(F.col("item_id").isin(*item_ids), F.col("item_id"))
+def seen_flags(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(user_id, item_id, seen)`` with a 1 or 0 for every user and each of the ``movies``.
+
+    The zeros come into being only after the last shuffle.
+    """
+    movies, n_movies = materialize_counted(movies.select("item_id").distinct())
+    n_blocks = max(1, math.ceil(n_movies / _MOVIES_PER_BLOCK))
+    movies = movies.withColumn("block", F.expr(f"pmod(hash(item_id), {n_blocks})"))
+    blocks = movies.groupBy("block").agg(F.collect_list("item_id").alias("listed"))
+
+    cells = usable(ratings).select(*CELL_KEY)
+    users = cells.select("user_id").distinct()
+    rated = (
+        users.withColumn("block", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+        .unionByName(look_up(cells, movies, "item_id", n_movies), allowMissingColumns=True)
+        .groupBy("user_id", "block")
+        .agg(F.collect_set("item_id").alias("rated"))
+    )
     return (
-        usable(ratings)
-        .select("user_id", listed.alias("listed"))
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.collect_list("listed").alias("rated"))
-        .withColumn("item_id", F.explode(F.lit(list(item_ids)).cast("array<long>")))
-        .selectExpr("user_id", "item_id", "int(array_contains(rated, item_id)) AS seen")
+        look_up(rated, blocks, "block", n_movies)
+        .selectExpr("user_id", "posexplode(array(array_except(listed, rated), rated))")
+        .selectExpr("user_id", "explode(col) AS item_id", "pos AS seen")
     )
 
 
@@ -54,53 +70,72 @@ def item_positions(matrix: RatingMatrix) -> DataFrame:
     return materialize(with_position(matrix.items.sizes, ["item_id"])[0])
 
 
-def sparse_vectors(matrix: RatingMatrix, columns: DataFrame) -> DataFrame:
-    """``(user_id, segment, size, positions, values)``: each user's rating counts as one vector.
+def _per_user(matrix: RatingMatrix, cells: DataFrame, *fields: str) -> DataFrame:
+    """One row per user with their ``cells`` in order. The catalogue bounds a row's length."""
+    in_order = F.expr(f"sort_array(collect_list(struct({', '.join(fields)}))) AS cells")
+    return spread(cells, matrix.n_cells, "user_id").groupBy("user_id").agg(in_order)
 
-    A vector with more entries than a task should hold comes in segments of consecutive positions.
-    """
+
+def sparse_rows(matrix: RatingMatrix) -> DataFrame:
+    """``(user_id, item_ids, ratings, counts)``: each user's matrix row without its blanks."""
+    return _per_user(matrix, matrix.cells, "item_id", "rating", "n").selectExpr(
+        "user_id", "cells.item_id AS item_ids", "cells.rating AS ratings", "cells.n AS counts"
+    )
+
+
+def sparse_vectors(matrix: RatingMatrix, columns: DataFrame) -> DataFrame:
+    """``(user_id, size, positions, values)``: each user's rating counts as one vector."""
     cells = matrix.items.look_up(matrix.cells, columns.select("item_id", "position"))
-    limit, segment = ROWS_PER_TASK.of(matrix.spark), "0L"
-    if matrix.users.largest > limit:
-        cells = matrix.users.look_up(cells, matrix.users.sizes)
-        segment = f"if(size > {limit}, position div {limit}, 0L)"
-    return (
-        spread(cells.withColumn("segment", F.expr(segment)), matrix.n_cells, "user_id", "segment")
-        .groupBy("user_id", "segment")
-        .agg(F.expr("sort_array(collect_list(struct(position, double(n) AS value))) AS entries"))
-        .selectExpr(
-            "user_id",
-            "segment",
-            f"{matrix.items.count}L AS size",
-            "entries.position AS positions",
-            "entries.value AS values",
-        )
+    return _per_user(matrix, cells, "position", "double(n) AS value").selectExpr(
+        "user_id",
+        f"{matrix.items.count}L AS size",
+        "cells.position AS positions",
+        "cells.value AS values",
     )
 
 
+def ml_features(vectors: DataFrame, binary: bool = False) -> DataFrame:
+    """``(user_id, features)`` for ``pyspark.ml`` from ``sparse_vectors``; 0 or 1 if ``binary``."""
+    as_vector = F.udf(lambda size, at, values: SparseVector(size, at, values), VectorUDT())
+    values = F.array_repeat(F.lit(1.0), F.size("values")) if binary else F.col("values")
+    return vectors.select("user_id", as_vector("size", "positions", values).alias("features"))
+
+
 def sheet_rows(matrix: RatingMatrix, columns: DataFrame, width: int) -> DataFrame:
-    """The whole matrix as comma-separated rows: ``(sheet, ratings, counts)``.
+    """The whole matrix as comma-separated lines: ``(sheet, part, ratings, counts)``.
 
-    A row has the user id and then one field per movie. A catalogue of more than ``width`` movies
-    is spread over several sheets, each of which leaves out the users who rated none of its movies.
-    The runs of blanks exist only while a row is being written.
+    A sheet has ``width`` movies and all users, who are spread over parts that each begin with a
+    header. The runs of blanks exist only while a line is being written.
     """
-    cells = matrix.items.look_up(matrix.cells, columns.select("item_id", "position")).selectExpr(
-        "user_id", f"position div {width} AS sheet", f"int(position % {width}) AS at", "rating", "n"
+    n_items, n_fields = matrix.items.count, matrix.users.count * matrix.items.count
+    n_parts = tasks_for(matrix.spark, matrix.users.count * min(width, n_items) / _FIELDS_PER_ROW)
+    columns = columns.selectExpr(
+        "item_id", f"position div {width} AS sheet", f"int(position % {width}) AS at"
     )
-    packed = materialize(
-        spread(cells, matrix.n_cells, "user_id", "sheet")
+    names = "concat_ws(',', 'user_id', sort_array(collect_list(item_id))::ARRAY<STRING>) AS header"
+    headers = columns.groupBy("sheet").agg(F.expr(names))
+    headers = headers.withColumn("part", F.expr(f"explode(sequence(0, {n_parts - 1}))"))
+
+    # A closing cell after the last column gives every user a line on every sheet.
+    ends = matrix.users.sizes.selectExpr(
+        "user_id", f"explode(sequence(0L, {(n_items - 1) // width})) AS sheet"
+    ).withColumn("at", F.expr(f"int(least({width}, {n_items} - sheet * {width}))"))
+    lines = materialize(
+        matrix.items.look_up(matrix.cells, columns)
+        .unionByName(ends, allowMissingColumns=True)
         .groupBy("user_id", "sheet")
         .agg(F.expr("sort_array(collect_list(struct(at, rating, n))) AS cells"))
+        .withColumn("part", F.expr(f"pmod(hash(user_id), {n_parts})"))
+        .unionByName(headers, allowMissingColumns=True)
     )
-    last = f"int(least({width}, {matrix.items.count} - sheet * {width})) - 1"
 
-    def row(value: str, blank: str) -> str:
+    def line(value: str, blank: str) -> str:
         skipped = "cell.at - if(i = 0, 0, cells[i - 1].at + 1)"
-        fields = f"transform(cells, (cell, i) -> repeat(',{blank}', {skipped}) || ',' || {value})"
-        rest = f"repeat(',{blank}', {last} - element_at(cells, -1).at)"
-        return f"user_id || array_join({fields}, '') || {rest}"
+        fields = f"repeat(',{blank}', {skipped}) || nvl(',' || cell.{value}, '')"
+        return f"nvl(header, user_id || array_join(transform(cells, (cell, i) -> {fields}), ''))"
 
-    return packed.sortWithinPartitions("sheet").selectExpr(
-        "sheet", f"{row('cell.rating', '')} AS ratings", f"{row('cell.n', '0')} AS counts"
+    return (
+        spread(lines, n_fields / _FIELDS_PER_ROW, "sheet", "part")
+        .sortWithinPartitions("sheet", "part", "user_id")
+        .selectExpr("sheet", "part", f"{line('rating', '')} ratings", f"{line('n', '0')} counts")
     )

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.plans.parallel import spread
-from reelkin.plans.scratch import materialize_counted, materialize_with
-from reelkin.settings import BROADCAST_ROWS, HOT_KEY_ROWS, ROWS_PER_TASK
+from reelkin.plans.scratch import materialize, materialize_counted, materialize_with
+from reelkin.settings import BROADCAST_HOT_KEYS, BROADCAST_ROWS, HOT_KEY_ROWS, ROWS_PER_TASK
 
 # Narrow rows in a hash table take little room, so a task may hold more than one load.
 _HASHED_LOADS = 2
 
+# For the limit on broadcasts, this much text counts as one more narrow row.
+_BYTES_PER_ROW = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -34,9 +37,9 @@ class HotKeys:
                 key, F.ceil(F.col("size") / rows_per_part).alias("parts")
             )
         )
-        if fits_broadcast(table, found):
+        limit = BROADCAST_HOT_KEYS.of(sizes.sparkSession)
+        if found <= limit:
             return cls(key, F.broadcast(table)) if found else None
-        limit = BROADCAST_ROWS.of(sizes.sparkSession)
         hottest = materialize(table.orderBy(F.desc("parts"), key).limit(limit))
         return cls(key, table, cls(key, F.broadcast(hottest)))
 
@@ -76,18 +79,33 @@ def fits_broadcast(frame: DataFrame, rows: int) -> bool:
     return rows <= BROADCAST_ROWS.of(frame.sparkSession)
 
 
+def as_narrow_rows(frame: DataFrame, *texts: str) -> int:
+    """Measure how many narrow rows take as much room as ``frame`` with its ``texts``."""
+    weight = 1 + F.octet_length(F.concat_ws("", *texts)) / _BYTES_PER_ROW
+    return math.ceil(frame.agg(F.sum(weight)).first()[0] or 0)
+
+
 def broadcast_if_fits(frame: DataFrame, rows: int) -> DataFrame:
     """Beyond the limit the join is shuffled, and adaptive execution splits skewed partitions."""
     return F.broadcast(frame) if fits_broadcast(frame, rows) else frame
 
 
 def hash_join(
-    left: DataFrame, right: DataFrame, keys: list[str], n_right: float, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    n_right: float,
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join two large tables without sorting. ``right`` has at most ``n_right`` rows, one per key.
 
     If the session's shuffle partitions are too few to hold those rows in memory, more are used.
+    Adaptive execution does not split those, so the left side's ``hot`` keys have to be named.
     """
+    if hot:
+        salted = hot.divide(left), hot.copy(right)
+        return hash_join(*salted, [*keys, "salt"], n_right, how).drop("salt")
     spark, load = left.sparkSession, n_right / _HASHED_LOADS
     if load > int(spark.conf.get("spark.sql.shuffle.partitions")) * ROWS_PER_TASK.of(spark):
         left, right = spread(left, load, *keys), spread(right, load, *keys)
@@ -138,10 +156,16 @@ def tiled_join(
 def many_to_many_join(
     left: DataFrame, right: DataFrame, key: str, rows: float, hot_left: HotKeys | None, n_right: int
 ) -> DataFrame:
-    """Join to ``n_right`` narrow, stored rows: by broadcast if they fit, and otherwise in tiles."""
-    if fits_broadcast(right, n_right):
-        return left.join(F.broadcast(right), key)
-    return tiled_join(left, right, key, rows, hot_left, HotKeys.of(right, key, n_right))
+    """Join to ``n_right`` narrow, stored rows: by broadcast if they fit, and otherwise in tiles.
+
+    A key that is hot on either side is never multiplied out in the task that happens to read it.
+    """
+    hot_right = HotKeys.of(right, key, n_right)
+    if hot_right or not fits_broadcast(right, n_right):
+        return tiled_join(left, right, key, rows, hot_left, hot_right)
+    if hot_left:
+        left = spread(hot_left.divide(left), rows, key, "salt").drop("salt")
+    return left.join(F.broadcast(right), key)
 
 
 def measured_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -32,6 +32,9 @@ CROWD = Setting("spark.reelkin.crowd", 200)
 # A table of a few numbers per row is broadcast if it was counted and has no more rows than this.
 BROADCAST_ROWS = Setting("spark.reelkin.broadcastRows", 1_000_000)
 
+# A longer list of hot keys than this is joined instead of broadcast.
+BROADCAST_HOT_KEYS = Setting("spark.reelkin.broadcastHotKeys", 1_000_000)
+
 # The most coordinates of cluster centres or factor vectors that are broadcast or given to a task.
 BROADCAST_COORDINATES = Setting("spark.reelkin.broadcastCoordinates", 10_000_000)
 

@@ -1,33 +1,43 @@
-"""The input of a job: a folder of Parquet tables, of ``::`` text files, or of both."""
+"""The input of a job: a folder of Parquet tables, of delimited text files, or of both."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.settings import FILES_PER_BATCH
 from reelkin.sources import lines
 from reelkin.sources.files import Files
+from reelkin.sources.output import Output
 from reelkin.sources.schemas import TABLES
 
-# The text files that stand in for a table of lines.
+Targets = Sequence[int] | DataFrame | None
+Assignments = DataFrame | str | None
+
+# The text files that stand in for a stored table and for its table of lines.
 TEXT_FILES = {
-    "rating_lines": "ratings*.dat",
-    "movie_lines": "movies*.dat",
-    "user_lines": "users*.dat",
+    "ratings": "ratings*.dat",
+    "movies": "movies*.dat",
+    "user_profiles": "users*.dat",
 }
 
+# If there are such text files, they are the delivered rating lines.
+DELIVERY_FILES = "delivery*.dat"
+
 
 class Dataset:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema.
 
-    A missing table of lines is read from text files, and missing ratings, movies or profiles are
-    parsed from their lines. A folder with nothing but the text files is therefore enough.
+    Text files stand in for missing tables, so a folder with nothing else is enough. Where they
+    stand in for stored ratings, movies or profiles, a bad line raises an error, unless the job
+    passes an output as ``quarantine``. ``text`` overrides the session's ``TextFormat``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, quarantine: Output | None = None, **text):
+        self.spark, self._quarantine = spark, quarantine
         self.folder = str(folder).rstrip("/")
+        self.text = lines.TextFormat.of(spark, **text)
         self._files = Files(spark)
 
     def _path(self, table: str) -> str:
@@ -39,38 +49,67 @@ class Dataset:
     def _table(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
 
-    def _lines(self, table: str, binary: bool = False) -> DataFrame:
-        if self._has(table):
-            return self._table(table)
-        return lines.read_lines(self.spark, f"{self.folder}/{TEXT_FILES[table]}", binary)
+    def _text(self, pattern: str, binary: bool = False) -> DataFrame:
+        return lines.read_lines(self.spark, f"{self.folder}/{pattern}", binary)
 
     def rating_lines(self) -> DataFrame:
-        return self._lines("rating_lines")
+        if self._has("rating_lines"):
+            return self._table("rating_lines")
+        delivered = self._files.last_match(f"{self.folder}/{DELIVERY_FILES}")
+        return self._text(DELIVERY_FILES if delivered else TEXT_FILES["ratings"])
 
     def movie_lines(self) -> DataFrame:
-        return self._lines("movie_lines", binary=True)
+        if self._has("movie_lines"):
+            return self._table("movie_lines")
+        return self._text(TEXT_FILES["movies"], binary=True)
 
     def user_lines(self) -> DataFrame:
-        return self._lines("user_lines")
+        if self._has("user_lines"):
+            return self._table("user_lines")
+        return self._text(TEXT_FILES["user_profiles"])
+
+    def parsed_ratings(self) -> tuple[DataFrame, dict[str, int]]:
+        """The rating lines as ``lines.parse_once`` returns them."""
+        parsed = lines.parse_rating_lines(self.rating_lines(), self.text)
+        return lines.parse_once(parsed, self.text.strict)
+
+    def parsed_movies(self) -> tuple[DataFrame, dict[str, int]]:
+        parsed = lines.parse_movie_lines(self.movie_lines(), self.text)
+        return lines.parse_once(parsed, self.text.strict)
+
+    def parsed_users(self) -> tuple[DataFrame, dict[str, int]]:
+        parsed = lines.parse_user_lines(self.user_lines(), self.text)
+        return lines.parse_once(parsed, self.text.strict)
+
+    def _stand_in(self, table: str, parse: Callable) -> DataFrame:
+        text = self._text(TEXT_FILES[table], binary=table == "movies")
+        strict = self.text.strict or self._quarantine is None
+        parsed, counts = lines.parse_once(parse(text, self.text), strict)
+        if not strict:
+            self._quarantine.stage(**{f"rejected_{table}": lines.rejected_lines(parsed)})
+            self._quarantine.note(**{f"n_rejected_{table}": counts["n_rejected"]})
+        return parsed
 
     def ratings(self) -> DataFrame:
         if self._has("ratings"):
             return self._table("ratings")
-        return lines.accepted_ratings(lines.parse_rating_lines(self.rating_lines()))
+        return lines.accepted_ratings(self._stand_in("ratings", lines.parse_rating_lines))
 
     def movies(self) -> DataFrame:
         if self._has("movies"):
             return self._table("movies")
-        return lines.catalogue_from(lines.parse_movie_lines(self.movie_lines())).drop("line_id")
+        parsed = self._stand_in("movies", lines.parse_movie_lines)
+        return lines.catalogue_from(parsed).drop("line_id")
 
     def user_profiles(self) -> DataFrame:
         if self._has("user_profiles"):
             return self._table("user_profiles")
-        return lines.profiles_from(lines.parse_user_lines(self.user_lines())).drop("age_band")
+        parsed = self._stand_in("user_profiles", lines.parse_user_lines)
+        return lines.profiles_from(parsed).drop("age_band")
 
-    def targets(self) -> DataFrame:
-        """The distinct users who asked for a recommendation."""
-        return self._table("rec_requests").select("user_id").where("user_id IS NOT NULL").distinct()
+    def targets(self, given: Targets = None) -> DataFrame:
+        """The ``given`` users, or else the distinct users who asked for a recommendation."""
+        return user_list(self.spark, self._table("rec_requests") if given is None else given)
 
     def movie_pairs(self) -> DataFrame:
         """The distinct pairs of movies to compare, each in the order it was asked for."""
@@ -97,3 +136,17 @@ def user_list(spark: SparkSession, user_ids: Iterable[int] | DataFrame | None) -
     if not isinstance(user_ids, DataFrame):
         user_ids = spark.createDataFrame(pa.table({"user_id": pa.array(user_ids, pa.int64())}))
     return user_ids.select("user_id").dropna().distinct()
+
+
+def saved_assignments(spark: SparkSession, assignments: Assignments) -> DataFrame | None:
+    """``(user_id, cluster_id)`` from a table, a Parquet path or an output that has ``assignments``.
+
+    None stays None. Rows with a null are ignored, and a user in several clusters gets the lowest.
+    """
+    if assignments is None:
+        return None
+    if not isinstance(assignments, DataFrame):
+        output, path = Output(spark, assignments), str(assignments)
+        assignments = output.read("assignments") if output.version else spark.read.parquet(path)
+    members = assignments.select("user_id", "cluster_id").dropna()
+    return members.groupBy("user_id").agg(F.min("cluster_id").alias("cluster_id"))

@@ -1,16 +1,17 @@
-"""Headerless ``::`` text: reading it as numbered lines, and typing those lines.
+"""Headerless delimited text: reading it as numbered lines, and typing those lines.
 
-Every parser keeps all lines and adds a ``status``, so that no bad line stops a job or vanishes.
+Every parser keeps all lines and adds a ``status``. A job then sets the bad ones aside, or stops.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.functions.fields import decimal_number, split_fields, whole_number
+from reelkin.functions.fields import SEPARATOR, decimal_number, split_fields, whole_number
 from reelkin.plans.ranking import top_per_group, with_running_sums
-from reelkin.plans.scratch import materialize
+from reelkin.plans.scratch import materialize, materialize_with
 from reelkin.sources import schemas
 
 RATING_COLUMNS = list(schemas.RATING_FIELDS)
@@ -18,6 +19,24 @@ RATING_COLUMNS = list(schemas.RATING_FIELDS)
 _NUMBER_PARSERS = {int: whole_number, float: decimal_number}
 
 
+@dataclass(frozen=True)
+class TextFormat:
+    """What parts the fields, the catalogue's encoding, and whether any bad line stops the job."""
+
+    separator: str = SEPARATOR
+    encoding: str = schemas.CATALOGUE_ENCODING
+    strict: bool = False
+
+    @classmethod
+    def of(cls, spark: SparkSession, **given) -> "TextFormat":
+        """What is ``given`` and not None, else the session's ``spark.reelkin.text.<field>``."""
+        chosen = {}
+        for name, default in vars(cls()).items():
+            value = spark.conf.get(f"spark.reelkin.text.{name}", str(default))
+            chosen[name] = value.lower() == "true" if isinstance(default, bool) else value
+        return cls(**chosen | {name: value for name, value in given.items() if value is not None})
+
+
 def read_lines(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
     """Text files as ``(line_id, file_name, line)``; ids rise from 1 through the files by path.
 
@@ -44,14 +63,17 @@ def read_lines(spark: SparkSession, path: str, binary: bool = False) -> DataFram
 
 
 def parse_delimited(
-    lines: DataFrame, fields: Mapping[str, type], line: Column | str = "line"
+    lines: DataFrame,
+    fields: Mapping[str, type],
+    separator: str = SEPARATOR,
+    line: Column | str = "line",
 ) -> DataFrame:
     """Add the declared ``fields`` of each line and a ``status``: short, bad_number or ok.
 
     Fields of type ``int`` and ``float`` are null unless they are plain unsigned numbers, those of
     type ``str`` stay as written, and further fields are ignored.
     """
-    lines = lines.withColumn("texts", split_fields(line, len(fields)))
+    lines = lines.withColumn("texts", split_fields(line, len(fields), separator))
     texts = [F.get("texts", index) for index in range(len(fields))]
     values = [
         (text if kind is str else _NUMBER_PARSERS[kind](text)).alias(name)
@@ -67,23 +89,25 @@ def parse_delimited(
     return lines.select("*", record).withColumn("status", status).drop("texts", "is_short")
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, text: TextFormat = TextFormat()) -> DataFrame:
     """Add the four rating fields and a status: short, bad_number, off_scale or ok."""
     off_scale = f"rating NOT BETWEEN {schemas.MIN_RATING} AND {schemas.MAX_RATING}"
     status = F.expr(f"if(status = 'ok' AND {off_scale}, 'off_scale', status)")
-    return parse_delimited(lines, schemas.RATING_FIELDS).withColumn("status", status)
+    parsed = parse_delimited(lines, schemas.RATING_FIELDS, text.separator)
+    return parsed.withColumn("status", status)
 
 
-def parse_movie_lines(lines: DataFrame, encoding: str = schemas.CATALOGUE_ENCODING) -> DataFrame:
+def parse_movie_lines(lines: DataFrame, text: TextFormat = TextFormat()) -> DataFrame:
     """Decode binary catalogue lines and add their three fields, texts as written, and a status."""
-    return parse_delimited(lines, schemas.MOVIE_FIELDS, F.decode("line", encoding))
+    decoded = F.decode("line", text.encoding)
+    return parse_delimited(lines, schemas.MOVIE_FIELDS, text.separator, decoded)
 
 
-def parse_user_lines(lines: DataFrame) -> DataFrame:
+def parse_user_lines(lines: DataFrame, text: TextFormat = TextFormat()) -> DataFrame:
     """Add the five profile fields and a status. An unknown code becomes null; its line stays."""
     gender = F.upper(F.trim("gender"))
     age, occupation = (whole_number(F.col(code), 2).cast("int") for code in ("age", "occupation"))
-    return parse_delimited(lines, schemas.USER_FIELDS).withColumns(
+    return parse_delimited(lines, schemas.USER_FIELDS, text.separator).withColumns(
         {
             "gender": F.when(gender.isin(*schemas.GENDERS), gender),
             "age": F.when(age.isin(*schemas.AGE_BANDS), age),
@@ -93,10 +117,32 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(parsed: DataFrame, strict: bool = False) -> tuple[DataFrame, dict[str, int]]:
+    """Store parsed lines, with the text of only the bad ones; count ``n_lines`` and ``n_rejected``.
+
+    With ``strict``, a bad line raises an error that names the first one.
+    """
+    stored, counts = materialize_with(
+        parsed.withColumn("line", F.expr("if(status = 'ok', NULL, line)")),
+        n_lines=F.count("*"),
+        n_rejected=F.expr("count_if(status != 'ok')"),
+    )
+    if strict and counts["n_rejected"]:
+        first = rejected_lines(stored).orderBy("line_id").first().asDict()
+        raise ValueError(f"{counts['n_rejected']} lines are bad. The first is {first!r:.400}")
+    return stored, counts
+
+
 def accepted_ratings(parsed: DataFrame, *more: str) -> DataFrame:
     return parsed.where("status = 'ok'").select(*more, *RATING_COLUMNS)
 
 
+def not_yet_stored(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The accepted ratings, once each, that equal no stored row."""
+    delivered = accepted_ratings(parsed).distinct()
+    return delivered.join(stored.distinct().hint("merge"), RATING_COLUMNS, "left_anti")
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines for a quarantine: where each came from, its text and why it was refused."""
     origin = [name for name in ("line_id", "file_name") if name in parsed.columns]

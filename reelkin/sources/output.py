@@ -27,13 +27,19 @@ log = logging.getLogger(__name__)
 # Upserts are merged when read, until this many have piled up; then the table is written anew.
 MAX_PENDING_UPSERTS = 16
 
+# This many appended parts of the same generation are written again as one of the next.
+MAX_EQUAL_PARTS = 16
+
+# A table with a column of this name is written in its order, so that readers can skip most of it.
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table, optionally in one subfolder per value of a column."""
+    """Make ``rows`` the whole table, optionally in one subfolder per value of columns."""
 
     rows: DataFrame
-    partition_by: str | None = None
+    partition_by: str | list[str] | None = None
     format: str = "parquet"
     compression: str | None = None
 
@@ -70,6 +76,12 @@ def _apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return untouched.unionByName(newest.where("NOT _deleted").select(rows.columns))
 
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    if BUCKET not in rows.columns:
+        return rows
+    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+
+
 class Output:
     """The tables published in ``folder``, or in a new scratch folder if none is given.
 
@@ -110,6 +122,11 @@ class Output:
         writes = (partial(self._write, table, change) for table, change in changes.items())
         self._tables.update(zip(changes, concurrently(self.spark, *writes)))
 
+    def withdraw(self, *tables: str) -> None:
+        """Leave tables out of the next version. Their files stay, for readers of earlier ones."""
+        for table in tables:
+            self._tables.pop(table, None)
+
     def note(self, **notes) -> None:
         """Record small values with the tables, such as settings and summary figures."""
         log.info("%s: %s", self.folder, notes)
@@ -138,6 +155,17 @@ class Output:
         self.stage(**changes)
         return self.conclude(next(iter(changes)))
 
+    def _append(self, entry: dict, rows: DataFrame, part: str) -> dict:
+        """Add a part that takes in the newest ones, as a counter carries, to keep parts few."""
+        n_appends = remaining = entry.get("appends", 1) + 1
+        n_kept = len(entry["parts"])
+        while remaining % MAX_EQUAL_PARTS == 0:
+            n_kept, remaining = n_kept - (MAX_EQUAL_PARTS - 1), remaining // MAX_EQUAL_PARTS
+        if merged := [f"{self.folder}/{old}" for old in entry["parts"][n_kept:]]:
+            rows = rows.union(self.spark.read.schema(rows.schema).parquet(*merged))
+        _laid_out(rows).write.parquet(f"{self.folder}/{part}")
+        return entry | {"parts": [*entry["parts"][:n_kept], part], "appends": n_appends}
+
     def _write(self, table: str, change: Change) -> dict:
         """Write one change to a new subfolder and return the table's next entry."""
         part = f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -149,15 +177,15 @@ class Output:
             case Append() | Upsert() if entry is None:
                 change = Replace(change.rows)
             case Append():
-                change.rows.write.parquet(path)
-                return entry | {"parts": [*entry["parts"], part]}
+                return self._append(entry, change.rows, part)
             case Upsert():
                 changes = change.as_changes(len(entry["upserts"]))
                 if len(entry["upserts"]) < MAX_PENDING_UPSERTS:
-                    changes.write.parquet(path)
+                    _laid_out(changes).write.parquet(path)
                     return entry | {"upserts": [*entry["upserts"], part], "keys": list(change.keys)}
                 change = Replace(_apply_changes(self.read(table), changes, change.keys))
         options = {"compression": change.compression} if change.compression else {}
-        change.rows.write.save(path, change.format, partitionBy=change.partition_by, **options)
+        writer = _laid_out(change.rows).write
+        writer.save(path, change.format, partitionBy=change.partition_by, **options)
         schema = change.rows.schema.jsonValue()
         return {"format": change.format, "schema": schema, "parts": [part], "upserts": []}

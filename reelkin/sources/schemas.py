@@ -37,7 +37,31 @@ AGE_BANDS = {
     56: "56+",
 }
 
-MAX_OCCUPATION_CODE = 20
+# The occupations, in the order of their codes from 0.
+OCCUPATIONS = (
+    "other",
+    "academic/educator",
+    "artist",
+    "clerical/admin",
+    "college/grad student",
+    "customer service",
+    "doctor/health care",
+    "executive/managerial",
+    "farmer",
+    "homemaker",
+    "K-12 student",
+    "lawyer",
+    "programmer",
+    "retired",
+    "sales/marketing",
+    "scientist",
+    "self-employed",
+    "technician/engineer",
+    "tradesman/craftsman",
+    "unemployed",
+    "writer",
+)
+MAX_OCCUPATION_CODE = len(OCCUPATIONS) - 1
 
 # The genre names that a catalogue may use.
 GENRES = (

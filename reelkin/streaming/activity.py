@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelkin.functions.times import is_plausible, week_start
 from reelkin.operators.matrix import CELL_KEY, usable
 from reelkin.plans.ranking import top_per_group
-from reelkin.plans.scratch import materialize, materialize_counted
-from reelkin.plans.skew import look_up
+from reelkin.plans.scratch import materialize
 from reelkin.sources.dataset import Dataset
-from reelkin.sources.output import Append, Output, Upsert
+from reelkin.sources.output import BUCKET, Append, Output, Upsert
 from reelkin.sources.schemas import MIN_MOVIES_PER_USER
+from reelkin.streaming.lookups import Touched, bucketed, upsert_by
 from reelkin.streaming.runner import drain
 
 _SESSION_KEY = ["user_id", "start_ts"]
@@ -59,9 +59,8 @@ def stream_user_eligibility(
     output = Output(spark, out_dir)
 
     def changes(changed: DataFrame) -> dict:
-        output.stage(first_ratings=Upsert(changed, CELL_KEY))
-        users, n_users = materialize_counted(changed.select("user_id").distinct())
-        cells = look_up(output.read("first_ratings"), users, "user_id", n_users, "left_semi")
+        output.stage(first_ratings=upsert_by("user_id", changed, CELL_KEY))
+        cells = Touched(changed, "user_id").rows_of(output, "first_ratings")
         reached = top_per_group(cells, ["user_id"], ["ts"], min_movies)
         reached = reached.where(f"rank = {min_movies}").selectExpr("user_id", "ts AS eligible_ts")
         counts = cells.groupBy("user_id").agg(F.count("*").alias("n_movies"))
@@ -81,7 +80,7 @@ def _with_session_start(spans: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _changed_sessions(spans: DataFrame, slot_movies: DataFrame, gap: int) -> DataFrame:
+def _changed_sessions(spans: DataFrame, output: Output, gap: int) -> DataFrame:
     """The sessions that take in a new slot, with their distinct movies counted afresh."""
     sessions = (
         spans.groupBy("user_id", F.col("session_start").alias("start_ts"))
@@ -93,9 +92,11 @@ def _changed_sessions(spans: DataFrame, slot_movies: DataFrame, gap: int) -> Dat
         .where("new_slots > 0")
         .drop("new_slots")
     )
+    each_slot = F.expr(f"explode(sequence(start_ts div {gap}, end_ts div {gap}))")
+    slots = sessions.withColumn("slot", each_slot)
+    slot_movies = Touched(slots, "slot").rows_of(output, "slot_movies")
     return (
-        sessions.selectExpr("*", f"explode(sequence(start_ts div {gap}, end_ts div {gap})) AS slot")
-        .join(slot_movies.hint("merge"), ["user_id", "slot"])
+        slots.join(slot_movies.hint("merge"), ["user_id", "slot"])
         .groupBy(*sessions.columns)
         .agg(F.count_distinct("item_id").alias("n_movies"))
     )
@@ -114,20 +115,20 @@ def stream_rating_sessions(
     output = Output(spark, out_dir)
 
     def changes(arrived: DataFrame) -> dict:
-        output.stage(slot_movies=Append(arrived.select("user_id", "slot", "item_id").distinct()))
+        movies = arrived.select("user_id", "slot", "item_id").distinct()
+        output.stage(slot_movies=Append(bucketed(movies, "slot")))
         spans = arrived.groupBy("user_id", "slot").agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.count("*").alias("n_ratings"),
         )
         if "sessions" in output:
-            active = arrived.select("user_id").distinct()
-            earlier = output.read("sessions").join(active, "user_id", "left_semi").drop("n_movies")
+            earlier = Touched(arrived, "user_id").rows_of(output, "sessions").drop("n_movies")
             spans = spans.unionByName(earlier, allowMissingColumns=True)
         spans = materialize(_with_session_start(spans, gap))
-        sessions = _changed_sessions(spans, output.read("slot_movies"), gap)
+        sessions = _changed_sessions(spans, output, gap)
         absorbed = spans.where("slot IS NULL AND start_ts != session_start")
-        return {"sessions": Upsert(sessions, _SESSION_KEY, deleted=absorbed)}
+        return {"sessions": upsert_by("user_id", sessions, _SESSION_KEY, deleted=absorbed)}
 
     drain(ratings, output, changes)
-    return output.read("sessions")
+    return output.read("sessions").drop(BUCKET)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.clustering import (
     DEFAULT_K,
+    MAX_PASSES,
+    TOLERANCE,
     KMeans,
     cluster_sizes,
     cluster_totals,
@@ -12,19 +14,29 @@ from reelkin.operators.clustering import (
 )
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix, cells_of
 from reelkin.operators.peers import DEFAULT_SEED, with_peer_counts
-from reelkin.plans.scratch import materialize, materialize_counted
+from reelkin.plans.scratch import materialize
 from reelkin.plans.skew import look_up
 from reelkin.sources.dataset import Dataset
-from reelkin.sources.output import Output, Upsert
+from reelkin.sources.output import BUCKET, Output
+from reelkin.streaming.lookups import Touched, bucketed, upsert_by
 from reelkin.streaming.runner import drain
 
 
-def _totals_without(output: Output, users: DataFrame, n_users: int) -> DataFrame:
-    """The stored sums of the clusters' vectors, with those of ``users`` as negative terms."""
-    labels = output.read("assignments").join(users, "user_id", "left_semi")
-    theirs = look_up(output.read("cells"), labels, "user_id", n_users)
+def _without(output: Output, users: Touched) -> tuple[DataFrame, DataFrame]:
+    """The clusters' stored sums of vectors and sizes, with ``users`` as negative terms."""
+    labels = users.rows_of(output, "assignments")
+    theirs = look_up(users.rows_of(output, "cells"), labels, "user_id", users.count)
     totals = output.read("centres").select("cluster_id", "item_id", "total").dropna()
-    return totals.union(theirs.selectExpr("cluster_id", "item_id", "double(-n)"))
+    return (
+        totals.union(theirs.selectExpr("cluster_id", "item_id", "double(-n)")),
+        output.read("sizes").union(labels.selectExpr("cluster_id", "-1L")),
+    )
+
+
+def _added_up(terms: DataFrame) -> DataFrame:
+    """Sum up the last column by the others, and keep the positive sums."""
+    *keys, value = terms.columns
+    return terms.groupBy(*keys).agg(F.sum(value).alias(value)).where(F.col(value) > 0)
 
 
 def stream_cluster_updates(
@@ -34,6 +46,8 @@ def stream_cluster_updates(
     *,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
+    max_passes: int = MAX_PASSES,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Keep ``assignments`` and ``centres`` current as ratings arrive, and count each user's peers.
 
@@ -44,32 +58,36 @@ def stream_cluster_updates(
     output = Output(spark, out_dir)
 
     def start(changed: DataFrame) -> dict:
-        output.stage(cells=Upsert(changed, CELL_KEY))
-        matrix = RatingMatrix(output.read("cells"))
-        fitted = KMeans(matrix).fit(k, seed)
-        labels = fitted.labels.select("user_id", "cluster_id")
-        output.note(n_centres=fitted.centres.select("cluster_id").distinct().count())
+        output.stage(cells=upsert_by("user_id", changed, CELL_KEY))
+        matrix = RatingMatrix(output.read("cells").drop(BUCKET))
+        fit = KMeans(matrix).fit(k, seed, max_passes, tolerance)
+        centres = fit.clustering.centres
+        labels = fit.clustering.labels.select("user_id", "cluster_id")
+        output.note(n_centres=centres.select("cluster_id").distinct().count(), **fit.notes)
         totals, sizes = cluster_totals(matrix, labels), cluster_sizes(labels)
-        return {"assignments": labels, "centres": move_centres(fitted.centres, totals, sizes)}
+        return {
+            "assignments": bucketed(labels, "user_id"),
+            "centres": move_centres(centres, totals, sizes),
+            "sizes": _added_up(labels.selectExpr("cluster_id", "1L AS members")),
+        }
 
     def update(changed: DataFrame) -> dict:
-        users, n_users = materialize_counted(changed.select("user_id").distinct())
-        others = _totals_without(output, users, n_users)
-        output.stage(cells=Upsert(changed, CELL_KEY))
-        cells = look_up(output.read("cells"), users, "user_id", n_users, "left_semi")
-        matrix, centres = RatingMatrix(materialize(cells)), output.read("centres")
-        labels = KMeans(matrix).around(centres).labels
-        output.stage(assignments=Upsert(labels.select("user_id", "cluster_id"), ["user_id"]))
-        totals = (
-            others.union(cluster_totals(matrix, labels))
-            .groupBy("cluster_id", "item_id")
-            .agg(F.sum("total").alias("total"))
-            .where("total > 0")
-        )
-        return {"centres": move_centres(centres, totals, cluster_sizes(output.read("assignments")))}
+        users = Touched(changed, "user_id")
+        totals, sizes = _without(output, users)
+        output.stage(cells=upsert_by("user_id", changed, CELL_KEY))
+        matrix = RatingMatrix(materialize(users.rows_of(output, "cells")))
+        centres = output.read("centres")
+        labels = KMeans(matrix).around(centres).labels.select("user_id", "cluster_id")
+        totals = _added_up(totals.union(cluster_totals(matrix, labels)))
+        sizes = materialize(_added_up(sizes.union(labels.selectExpr("cluster_id", "1L"))))
+        return {
+            "assignments": upsert_by("user_id", labels, ["user_id"]),
+            "centres": move_centres(centres, totals, F.broadcast(sizes)),
+            "sizes": sizes,
+        }
 
     def changes(changed: DataFrame) -> dict:
         return update(changed) if output.notes.get("n_centres") == k else start(changed)
 
     drain(cells_of(Dataset(spark, data_dir).stream("ratings")), output, changes)
-    return with_peer_counts(output.read("assignments"), k)
+    return with_peer_counts(output.read("assignments").drop(BUCKET), k)

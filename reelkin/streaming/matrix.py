@@ -12,10 +12,11 @@ from reelkin.operators.matrix import CELL_KEY, RatingMatrix, cells_of, usable
 from reelkin.operators.pairs import PAIR_KEY
 from reelkin.operators.similarity import compare_pairs
 from reelkin.plans.scratch import materialize, materialize_counted
-from reelkin.plans.skew import look_up
+from reelkin.plans.skew import broadcast_if_fits
 from reelkin.sources import lines
 from reelkin.sources.dataset import Dataset
 from reelkin.sources.output import Append, Output, Upsert
+from reelkin.streaming.lookups import Touched, upsert_by
 from reelkin.streaming.runner import drain
 
 
@@ -23,14 +24,18 @@ def stream_load_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append each distinct accepted rating once to ``ratings``, and bad lines to ``quarantine``."""
-    parsed = lines.parse_rating_lines(Dataset(spark, data_dir).stream("rating_lines"))
+    data = Dataset(spark, data_dir)
+    parsed = lines.parse_rating_lines(data.stream("rating_lines"), data.text)
     refused = F.expr("if(status = 'ok', NULL, struct(line_id, file_name, line, status)) AS refused")
     first_sightings = parsed.select(*lines.RATING_COLUMNS, refused).dropDuplicates()
 
     def changes(rows: DataFrame) -> dict:
+        bad = rows.where("refused IS NOT NULL").select("refused.*")
+        if data.text.strict:
+            lines.parse_once(bad, strict=True)
         return {
             "ratings": Append(rows.where("refused IS NULL").drop("refused")),
-            "quarantine": Append(rows.where("refused IS NOT NULL").select("refused.*")),
+            "quarantine": Append(bad),
         }
 
     output = Output(spark, out_dir)
@@ -72,11 +77,8 @@ def stream_item_means(spark: SparkSession, data_dir: str, out_dir: str | None =
     return output.read("item_means")
 
 
-def _cells_of_pairs(cells: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The cells of the movies that occur in ``pairs``."""
-    movies = pairs.selectExpr("explode(array(item_a, item_b)) AS item_id").distinct()
-    movies, n_movies = materialize_counted(movies)
-    return look_up(cells, movies, "item_id", n_movies, "left_semi")
+def _movies_of(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(item_a, item_b)) AS item_id")
 
 
 def stream_pair_pearson(
@@ -86,18 +88,21 @@ def stream_pair_pearson(
 
     A pair is worked out again from the stored ``cells`` when one of its movies is rated. Taking
     old values back out of running sums would be cheaper, but lets rounding errors pile up.
+    Ratings of other movies are not kept, so another list of pairs needs a new output folder.
     """
     data, output = Dataset(spark, data_dir), Output(spark, out_dir)
 
     def changes(changed: DataFrame) -> dict:
-        output.stage(cells=Upsert(changed, CELL_KEY))
+        output.stage(cells=upsert_by("item_id", changed, CELL_KEY))
         rated, watched = changed.select("item_id").distinct(), data.movie_pairs()
         either_end = (watched.join(rated.toDF(end), end).select(*PAIR_KEY) for end in PAIR_KEY)
         affected = materialize(DataFrame.union(*either_end).distinct())
-        matrix = RatingMatrix(_cells_of_pairs(output.read("cells"), affected))
+        cells = Touched(_movies_of(affected), "item_id").rows_of(output, "cells")
+        matrix = RatingMatrix(materialize(cells))
         compared = compare_pairs(matrix, affected, measures.pearson()).where("n_common > 0")
         rows = compared.select(*PAIR_KEY, "n_common", measures.as_measure("corr").alias("corr"))
         return {"correlations": Upsert(rows, PAIR_KEY)}
 
-    drain(cells_of(data.stream("ratings")), output, changes)
+    movies = broadcast_if_fits(*materialize_counted(_movies_of(data.movie_pairs()).distinct()))
+    drain(cells_of(data.stream("ratings").join(movies, "item_id", "left_semi")), output, changes)
     return output.read("correlations")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from reelkin.plans.scratch import materialize
+from reelkin.plans.scratch import materialize, scratch_scope
 from reelkin.sources.output import Change, Output
 
 _LAST_BATCH = "last_batch"
@@ -17,8 +17,10 @@ def drain(
 
     Spark keeps the stream's position and state in the output folder. A batch's changes are
     committed together with its number, so one that Spark repeats after a stop is not applied twice.
+    Its scratch tables are then released.
     """
 
+    @scratch_scope()
     def apply(batch: DataFrame, number: int) -> None:
         # Even a repeated batch is read in full, because that is what advances Spark's own state.
         rows = materialize(batch, reader=output.spark)

@@ -1,7 +1,5 @@
 """Answering requests for a recommendation as they arrive."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,32 +7,31 @@ from reelkin.operators.catalogue import with_titles
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.popularity import most_seen_unseen
 from reelkin.operators.recommenders import Offers
-from reelkin.plans.scratch import materialize_counted
 from reelkin.plans.skew import look_up
 from reelkin.sources.dataset import Dataset
 from reelkin.sources.output import Append, Output
+from reelkin.streaming.lookups import Touched, bucketed
 from reelkin.streaming.runner import drain
 
 # As a join key this also matches anonymous visitors, whose user id is null.
 _VISITOR = "struct(user_id) AS visitor"
 
 
-def _picks_for(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
-    """``(user_id, item_id, source)`` for stored ``users``, who may be unknown or null."""
-    personal = Offers.from_nearest(matrix, users).picks("pearson")
-    popular = most_seen_unseen(matrix, 1, users)
-    most_seen = matrix.items.sizes.orderBy(F.desc("size"), "item_id").limit(1).select("item_id")
-    return (
-        users.join(matrix.users.sizes, "user_id", "left")
+def _stage_picks(matrix: RatingMatrix, output: Output) -> None:
+    """Stage ``(user_id, item_id, source)`` for all raters, and note the movie for everyone else."""
+    personal = Offers.from_nearest(matrix).picks("pearson")
+    picks = (
+        matrix.users.sizes.join(most_seen_unseen(matrix, 1), "user_id", "left")
         .join(personal.selectExpr("user_id", "item_id AS personal"), "user_id", "left")
-        .join(popular, "user_id", "left")
-        .withColumn("popular", F.nvl2("size", "item_id", most_seen.scalar()))
         .selectExpr(
             "user_id",
-            "nvl(personal, popular) AS item_id",
-            "nvl2(personal, 'personal', nvl2(popular, 'popular', 'none')) AS source",
+            "nvl(personal, item_id) AS item_id",
+            "nvl2(personal, 'personal', nvl2(item_id, 'popular', 'none')) AS source",
         )
     )
+    output.stage(picks=bucketed(picks, "user_id"))
+    most_seen = matrix.items.sizes.orderBy(F.desc("size"), "item_id").first()
+    output.note(most_seen=most_seen and most_seen.item_id)
 
 
 def stream_serve_requests(
@@ -43,23 +40,22 @@ def stream_serve_requests(
     """Append one answer per request to ``answers``, however often and late it is retried.
 
     The ``source`` of an answer is personal if the nearest-user recommender has a pick, popular if
-    it is the most widely seen movie that the user lacks, or none. A user's pick is worked out when
-    they first ask and is stored in ``picks``, from which their later requests are served.
+    it is the most widely seen movie that the user lacks, or none. All users' picks are worked out
+    once and stored in ``picks``, so that a batch only looks up those who ask.
     """
     data, output = Dataset(spark, data_dir), Output(spark, out_dir)
-    matrix = cache(lambda: RatingMatrix.of(data.ratings()))
-
-    def stored_picks(users: DataFrame) -> DataFrame:
-        if "picks" in output:
-            users = users.subtract(output.read("picks").select("user_id"))
-        newcomers, n_newcomers = materialize_counted(users)
-        if n_newcomers or "picks" not in output:
-            output.stage(picks=Append(_picks_for(matrix(), newcomers)))
-        return output.read("picks").selectExpr(_VISITOR, "item_id", "source")
 
     def changes(requests: DataFrame) -> dict:
-        picks = stored_picks(requests.select("user_id").distinct())
-        answers = look_up(requests.selectExpr("*", _VISITOR), picks, "visitor", picks.count())
+        if "picks" not in output:
+            _stage_picks(RatingMatrix.of(data.ratings()), output)
+        askers, most_seen = Touched(requests, "user_id"), output.notes["most_seen"]
+        picks = askers.rows_of(output, "picks").selectExpr(_VISITOR, "item_id", "source")
+        visits = requests.selectExpr("*", _VISITOR)
+        for_strangers = {
+            "item_id": F.nvl2("source", "item_id", F.lit(most_seen)),
+            "source": F.nvl("source", F.lit("none" if most_seen is None else "popular")),
+        }
+        answers = look_up(visits, picks, "visitor", askers.count, "left").withColumns(for_strangers)
         titled = with_titles(answers, data.movies())
         return {"answers": Append(titled.select(*requests.columns, "item_id", "title", "source"))}
 

@@ -2,7 +2,9 @@
 
 import importlib
 import importlib.util
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -106,6 +108,28 @@ def largest_task(frame: DataFrame) -> int:
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Add up, once the block has ended, the rows that its Spark jobs read, wrote and shuffled."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            totals.update(
+                read=stage.inputRecords(),
+                written=stage.outputRecords(),
+                shuffled=stage.shuffleWriteRecords(),
+            )
+
+
 @dataclass
 class DenseMatrix:
     """Users down and movies across, both in id order, with 0 where unrated."""

@@ -16,6 +16,8 @@ def test_options_come_from_the_job():
     options = parse("recommend_cluster_mean in out --targets 1 5000000000 --k 7".split())
     assert (options.targets, options.k, options.seed) == ([1, 5_000_000_000], 7, 42)
     assert parse("als_tune in out --regs 0.5 1".split()).regs == [0.5, 1.0]
+    options = parse("user_knn in out --include-self --separator , --strict".split())
+    assert (options.include_self, options.separator, options.strict) == (True, ",", "true")
 
 
 def test_every_job_says_what_it_does():

@@ -44,14 +44,61 @@ def test_fitted_centres_are_settled_and_saved(spark, sample_dir, tmp_path, eithe
     clusters.kmeans_fit(spark, sample_dir, tmp_path, k=12, seed=5)
     output = Output(spark, tmp_path)
     centres = dense_centres(output.read("centres").collect(), dense)
-    assert output.notes == {"k": 12, "seed": 5}
+    settings = {"k": 12, "seed": 5, "max_passes": 100, "tolerance": 1e-4}
+    assert output.notes == settings | {"passes": output.notes["passes"], "settled": True}
     assert len(np.unique(centres, axis=0)) == 12
 
-    before = squared_distances(dense.counts, centres)
-    labels = before.argmin(axis=1)
-    after = squared_distances(dense.counts, means_of(dense.counts, labels, centres))
-    assert after.min(axis=1).sum() >= 0.95 * before.min(axis=1).sum()
-    assert (after.argmin(axis=1) != labels).mean() <= 0.05
+    labels = squared_distances(dense.counts, centres).round(6).argmin(axis=1)
+    assert means_of(dense.counts, labels, centres) == pytest.approx(centres, abs=1e-4)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, sample_dir, tmp_path, caplog):
+    clusters.kmeans_fit(spark, sample_dir, tmp_path, k=12, max_passes=1)
+    notes = Output(spark, tmp_path).notes
+    assert (notes["passes"], notes["settled"]) == (1, False)
+    assert "has not settled" in caplog.text
+
+
+def test_nobody_is_nearer_the_mean_of_another_of_a_hundred_clusters(spark, larger_sample_dir):
+    points = DenseMatrix.of(larger_sample_dir).counts
+    stored = clusters.kmeans_assign(spark, larger_sample_dir).where("source = 'stored'")
+    labels = np.array([label for _, label in rows(stored, "user_id", "cluster_id")])
+    used, labels = np.unique(labels, return_inverse=True)
+    means = means_of(points, labels, np.zeros((len(used), points.shape[1])))
+    gaps = (means**2).sum(axis=1) - 2 * points @ means.T
+    assert len(used) >= 50
+    assert gaps[np.arange(len(points)), labels] == pytest.approx(gaps.min(axis=1), abs=1e-5)
+
+
+def test_saved_clusters_are_described_and_give_the_peers(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        ratings=ratings_from({1: [10, 20], 2: [20, 20, 30], 3: [99], 4: [30]}),
+        movies=[(10, "A", "War|Drama"), (20, "B", " War "), (30, "C", None)],
+        user_profiles=[(1, "F", 25, 8, None), (2, "f", 25, 99, None), (3, "F", 2, 0, None)],
+    )
+    saved = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "user_id LONG, cluster_id INT")
+    saved.write.parquet(path := str(tmp_path / "saved"))
+    profiles = clusters.cluster_profiles(spark, data_dir, assignments=path)
+    assert rows(profiles.where("cluster_id = 0").drop("cluster_id")) == [
+        (attribute, value, n, pytest.approx(n / 3), pytest.approx(n / 3 / (overall / 4)))
+        for attribute, value, n, overall in [
+            ("age", "25-34", 2, 2),
+            ("age", "unknown", 1, 2),
+            ("gender", "F", 2, 2),
+            ("gender", "unknown", 1, 2),
+            ("genre", "(none)", 1, 2),
+            ("genre", "War", 1, 1),
+            ("genre", "unknown", 1, 1),
+            ("occupation", "farmer", 1, 1),
+            ("occupation", "other", 1, 1),
+            ("occupation", "unknown", 1, 2),
+        ]
+    ]
+    peers = clusters.cluster_peers(spark, data_dir, assignments=saved, targets=[1, 4])
+    assert rows(peers) == [(1, 2, 0), (1, 3, 0)]
+    counts = clusters.peer_counts(spark, data_dir, assignments=saved)
+    assert rows(counts) == [(1, 0, 2), (2, 0, 2), (3, 0, 2), (4, 1, 0)]
 
 
 def test_new_users_join_the_saved_clusters(spark, tmp_path):

@@ -50,6 +50,13 @@ def test_recommendations_are_the_best_unseen_by_the_saved_factors(
     ]
 
 
+def test_recommended_movies_are_rated_above_the_mean(spark, sample_dir):
+    dense = DenseMatrix.of(sample_dir)
+    means = dict(zip(dense.items, dense.ratings.sum(axis=0) / dense.seen.sum(axis=0)))
+    recommended = rows(models.als_recommend(spark, sample_dir), "item_id")
+    assert np.mean([means[item] for (item,) in recommended]) > dense.ratings[dense.seen].mean()
+
+
 def test_predictions_beat_the_mean(spark, larger_sample_dir, tmp_path):
     training = DenseMatrix.of(larger_sample_dir, HELD_OUT_CELLS)
     mean = training.ratings[training.seen].mean()

@@ -4,12 +4,14 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.stat import Summarizer
 
 from reelkin import settings
 from reelkin.jobs import evaluation, exports, ingest, recommend, updates
+from reelkin.operators.wide import ml_features
 from reelkin.sources.output import Append, Output, Upsert
 from tests.datasets import WORKED_EXAMPLE, ratings_from
-from tests.support import DenseMatrix, configured, rows, write_tables
+from tests.support import TIGHT_LIMITS, DenseMatrix, configured, rows, write_tables
 
 
 @pytest.fixture
@@ -49,6 +51,17 @@ def test_upserts_read_the_same_before_and_after_a_rewrite(spark, tmp_path, table
             assert rows(Output(spark, tmp_path).publish(things=change)) == expected
 
 
+def test_appended_parts_are_merged_as_they_pile_up(spark, tmp_path):
+    n_parts = []
+    with mock.patch("reelkin.sources.output.MAX_EQUAL_PARTS", 3):
+        for number in range(10):
+            row = spark.range(number, number + 1)
+            appended = Output(spark, tmp_path).publish(things=Append(row))
+            n_parts.append(len(Output(spark, tmp_path).paths("things")))
+    assert rows(appended) == [(number,) for number in range(10)]
+    assert n_parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+
+
 def test_loading_again_after_a_stop_leaves_one_output(spark, awkward_dir, tmp_path):
     with mock.patch.object(Output, "commit", side_effect=OSError), pytest.raises(OSError):
         ingest.load_ratings(spark, awkward_dir, tmp_path)
@@ -96,7 +109,30 @@ def test_refreshing_inserts_and_deletes_stored_picks(spark, tmp_path):
     )
     changes = updates.refresh_recommendations(spark, data_dir, tmp_path / "out")
     assert rows(changes, "user_id", "action") == [(1, "unchanged"), (2, "deleted"), (8, "inserted")]
-    assert rows(Output(spark, tmp_path / "out").read("picks")) == [(1, 40, 1.270657), (8, 70, 0.0)]
+    fresh = [(1, 40, 1.270657), (8, 70, 0.0)]
+    assert rows(Output(spark, tmp_path / "out").read("picks")) == fresh
+
+    def commit_fresh_picks_only(output: Output) -> None:
+        assert rows(output.read("picks")) == fresh
+
+    with mock.patch.object(Output, "commit", commit_fresh_picks_only):
+        again = updates.refresh_recommendations(spark, data_dir, tmp_path / "out")
+    assert rows(again, "user_id", "action") == [(1, "unchanged"), (8, "unchanged")]
+
+
+def test_chains_of_duplicates_merge_once_and_for_all(spark, tmp_path):
+    titles = {3: "Heal (1995)", 5: "HEAT  (1995)", 4: "Meat (1995)", 6: "Heat (1996)", 7: None}
+    ratings = [(1, 4, 2.0, 0), (1, 5, 5.0, 0), (1, 5, 5.0, 0), (1, 6, 1.0, 0), (2, 9, 3.0, 0)]
+    movies = [(item_id, title, None) for item_id, title in titles.items()]
+    expected = [(1, 3, "Heal (1995)", 4.0, 3), (1, 6, "Heat (1996)", 1.0, 1), (2, 9, None, 3.0, 1)]
+    for name, merged_ids, n_ids in ("first", [(4, 3), (5, 3)], 2), ("again", [], 1):
+        data_dir = write_tables(tmp_path / name, movies=movies, ratings=ratings)
+        cells = updates.merge_duplicate_movies(spark, data_dir, tmp_path / name / "out")
+        output = Output(spark, tmp_path / name / "out")
+        assert rows(cells) == [(*row, n) for row, n in zip(expected, [n_ids, 1, 1])]
+        assert rows(output.read("merged_ids")) == merged_ids
+        movies, ratings = rows(output.read("movies")), rows(output.read("ratings"))
+        assert [item_id for item_id, *_ in movies] == [3, 6, 7]
 
 
 def test_the_report_has_a_folder_per_section(spark, awkward_dir, tmp_path):
@@ -115,21 +151,45 @@ def test_the_sides_of_the_split_are_stored_apart(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize("width", [40, 1000])
 def test_wide_export_reads_back_as_the_matrix(spark, awkward_dir, tmp_path, width):
     dense = DenseMatrix.of(awkward_dir)
-    columns = exports.rating_matrix_wide(spark, awkward_dir, tmp_path, width=width)
-    assert [item for _, _, item, _ in rows(columns)] == dense.items
+    sparse = exports.rating_matrix_wide(spark, awkward_dir, tmp_path, sheet_width=width)
+    assert rows(sparse) == [
+        (user, *(list(values[seen]) for values in (np.array(dense.items), ratings, counts)))
+        for user, seen, ratings, counts in zip(dense.users, dense.seen, dense.ratings, dense.counts)
+    ]
     matrices = {"ratings": np.where(dense.seen, dense.ratings, None), "counts": dense.counts}
     for sheet, start in enumerate(range(0, len(dense.items), width)):
         part = slice(start, start + width)
         for name, matrix in matrices.items():
             read = exports.read_sheet(Output(spark, tmp_path), name, sheet)
             assert read.columns == ["user_id", *map(str, dense.items[part])]
-            assert rows(read) == [(u, *r) for u, r in zip(dense.users, matrix[:, part]) if r.any()]
-
-
-def test_very_long_vectors_are_stored_in_segments(spark, awkward_dir, tmp_path):
-    with configured(spark, {settings.ROWS_PER_TASK.key: 50}):
-        entries = exports.user_vectors(spark, awkward_dir, tmp_path)
-    output = Output(spark, tmp_path)
-    assert rows(entries) == rows(exports.user_vectors(spark, awkward_dir))
-    assert rows(output.read("vectors").where("segment > 0"), "user_id") == [(90,)]
-    assert rows(output.read("positions")) == list(enumerate(DenseMatrix.of(awkward_dir).items))
+            assert rows(read) == [(user, *row) for user, row in zip(dense.users, matrix[:, part])]
+
+
+@pytest.mark.parametrize(
+    "job, table", [(exports.user_vectors, "vectors"), (exports.rating_matrix_wide, "matrix")]
+)
+def test_limits_change_no_published_table(spark, awkward_dir, tmp_path, job, table):
+    job(spark, awkward_dir, tmp_path / "usual")
+    with configured(spark, TIGHT_LIMITS | {settings.ROWS_PER_TASK.key: 50}):
+        job(spark, awkward_dir, tmp_path / "tight")
+    usual, tight = (rows(Output(spark, tmp_path / name).read(table)) for name in ("usual", "tight"))
+    assert tight == usual
+    assert [user for user, *_ in usual] == DenseMatrix.of(awkward_dir).users
+
+
+def test_stored_vectors_load_into_spark_ml(spark, awkward_dir, tmp_path):
+    exports.user_vectors(spark, awkward_dir, tmp_path)
+    output, dense = Output(spark, tmp_path), DenseMatrix.of(awkward_dir)
+    assert rows(output.read("positions")) == list(enumerate(dense.items))
+    for binary, expected in (False, dense.counts), (True, dense.seen):
+        vectors = ml_features(output.read("vectors"), binary)
+        (sums,) = vectors.select(Summarizer.sum(vectors["features"])).first()
+        assert sums.toArray().tolist() == expected.sum(axis=0).tolist()
+
+
+def test_any_number_of_movies_can_be_flagged(spark, tmp_path):
+    ratings = ratings_from({1: [5, 5, 19_999, 30_000], 2: [30_000]})
+    data_dir = write_tables(tmp_path, ratings=ratings, featured_movies=enumerate(range(20_000)))
+    flags = exports.seen_matrix(spark, data_dir)
+    assert flags.count() == flags.drop("seen").distinct().count() == 2 * 20_000
+    assert rows(flags.where("seen != 0")) == [(1, 5, 1), (1, 19_999, 1)]

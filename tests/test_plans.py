@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -15,8 +16,9 @@ from reelkin.operators import neighbors
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.operators.pairs import measure_all_pairs
 from reelkin.plans.ranking import rank_large_groups, rank_small_groups, with_running_sums
-from reelkin.plans.scratch import materialize, release_scratch, shared_folder
-from reelkin.plans.skew import HotKeys, salted_join
+from reelkin.plans.scratch import materialize, release_scratch, scratch_scope, shared_folder
+from reelkin.plans.skew import HotKeys, hash_join, salted_join
+from reelkin.settings import BROADCAST_HOT_KEYS, HOT_KEY_ROWS
 from reelkin.sources.lines import read_lines
 from reelkin.sources.schemas import TABLES
 from tests.datasets import ratings_from
@@ -93,15 +95,37 @@ def test_salt_spreads_a_key_and_changes_no_row(spark, skewed, tight_limits, many
     assert how == "left_anti" or largest_task(salted) < largest_task(plain) * 0.6
 
 
+def test_hot_keys_too_many_to_broadcast_are_all_split(spark, skewed, tight_limits):
+    with configured(spark, {BROADCAST_HOT_KEYS.key: 1, HOT_KEY_ROWS.key: 3}):
+        hot = HotKeys.of(skewed, "key")
+    parts = hot.divide(skewed).groupBy("key").agg(F.count_distinct("salt").alias("n"))
+    assert hot.hottest and min(n for _, n in rows(parts)) > 1
+    keys = spark.range(31).toDF("key")
+    assert rows(salted_join(skewed, keys, ["key"], hot)) == rows(skewed.join(keys, "key"))
+
+
+def test_a_large_hash_join_splits_a_key_of_half_the_rows(spark, tight_limits):
+    left = spark.range(6000).selectExpr("id AS row_id", "if(id % 2 = 0, 0, id) AS key")
+    right = spark.range(7000).toDF("key")
+    joined = hash_join(left, right, ["key"], 7000, hot=HotKeys.of(left, "key"))
+    assert largest_task(hash_join(left, right, ["key"], 7000)) >= 3000
+    assert joined.count() == 6000 and largest_task(joined) < 700
+
+
 def test_blockbusters_and_twins_cost_linear_work(spark):
     """Half the users share two blockbusters and nothing else, and the others are all the same."""
     loners = {user: [1, 2, 1000 + user] for user in range(1000)}
     twins = {user: [1, 2, 3, 4, 5] for user in range(1000, 2000)}
-    with mock.patch.object(neighbors, "_with_overlap", wraps=neighbors._with_overlap) as counted:
+    compared, meet = [], neighbors._Search._met
+
+    def counting(*arguments) -> DataFrame:
+        compared.append(meet(*arguments).select("user_id", "other_id").distinct().count())
+        return meet(*arguments)
+
+    with mock.patch.object(neighbors._Search, "_met", counting):
         nearest = neighbors.nearest_users(matrix_of(spark, loners | twins))
     assert rows(nearest.select("neighbor_id").distinct()) == [(0,), (1,), (1000,), (1001,)]
-    _, compared_pairs = counted.call_args.args
-    assert compared_pairs.count() <= 4 * 2000
+    assert 0 < sum(compared) <= 4 * 2000
 
 
 def test_a_long_history_is_not_multiplied_out(spark, tight_limits):
@@ -153,6 +177,15 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     assert (shared / "someone-elses").exists() and not list(shared.glob("reelkin-*"))
 
 
+def test_a_scope_releases_its_tables_but_for_the_kept_ones(spark):
+    with scratch_scope() as keep:
+        passing = materialize(spark.range(3))
+        kept = keep(materialize(passing))
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in (passing, kept)]
+    assert [file.exists() for file in files] == [False, True]
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     session.sparkContext.getCheckpointDir.return_value = None
