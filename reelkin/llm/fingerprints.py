@@ -5,8 +5,8 @@ the numbered k-mers in a random order of its own, takes the first few, and hashe
 in which the text has them (Marçais et al., "Locality-sensitive hashing for the edit distance",
 2019). Unlike plain MinHash, this tells a text from its own sentences in another order.
 
-The random orders come from one pass: round by round, each k-mer is thrown at another slot, and a
-slot prefers earlier rounds. A long text fills all slots in its first round, so the work does not
+The random orders come from one pass: turn by turn, each k-mer is thrown at another slot, and a
+slot prefers earlier turns. A long text fills all slots in its first turn, so the work does not
 grow with their number. All of this is one expression of built-in functions, without a shuffle.
 """
 
@@ -25,8 +25,8 @@ CHARACTERS = r"(?s:.)"
 SLOT_DIGITS = 4
 
 # Numbers are packed so that sorting them sorts by their fields, from the highest bit down. A k-mer
-# is (hash, place in the text), and a throw is (slot, round, random priority, index of the k-mer).
-_INDEX_BITS, _PRIORITY_BITS, _ROUND_SHIFT, _SLOT_SHIFT = 31, 17, 48, 56
+# is (hash, place in the text), and a throw is (slot, turn, random priority, index of the k-mer).
+_INDEX_BITS, _PRIORITY_BITS, _TURN_SHIFT, _SLOT_SHIFT = 31, 17, 48, 56
 _INDEX = (1 << _INDEX_BITS) - 1
 
 # A slot is thrown at this many times for each k-mer that it needs, or by all k-mers.
@@ -66,9 +66,9 @@ def _numbered(kmers: Column, seed: int) -> Column:
 
 
 def _sorted_throws(numbered: Column, slots: int, picks: int) -> Column:
-    """The throws of enough rounds, with ``picks`` blanks after those of each slot."""
+    """The throws of enough turns, with ``picks`` blanks after those of each slot."""
     needed = F.ceil(_THROWS_PER_PICK * picks * slots / F.greatest(F.size(numbered), F.lit(1)))
-    rounds = F.sequence(F.lit(0), F.least(needed, F.lit(slots)) - 1)
+    turns = F.sequence(F.lit(0), F.least(needed, F.lit(slots)) - 1)
 
     def throws(turn: Column) -> Column:
         def throw(kmer: Column, index: Column) -> Column:
@@ -76,13 +76,13 @@ def _sorted_throws(numbered: Column, slots: int, picks: int) -> Column:
             stride = F.shiftrightunsigned(kmer, 48).bitwiseOR(1)
             slot = (turn * stride).bitwiseXOR(kmer).bitwiseAND(slots - 1)
             priority = F.shiftrightunsigned(F.xxhash64(kmer.bitwiseXOR(turn)), 64 - _PRIORITY_BITS)
-            fields = F.shiftleft(slot, _SLOT_SHIFT).bitwiseOR(F.shiftleft(turn, _ROUND_SHIFT))
+            fields = F.shiftleft(slot, _SLOT_SHIFT).bitwiseOR(F.shiftleft(turn, _TURN_SHIFT))
             return fields.bitwiseOR(F.shiftleft(priority, _INDEX_BITS)).bitwiseOR(index)
 
         return F.transform(numbered, throw)
 
     blanks = ", ".join(f"{(slot + 1 << _SLOT_SHIFT) - 1}L" for slot in list(range(slots)) * picks)
-    thrown = F.flatten(F.transform(rounds, throws))
+    thrown = F.flatten(F.transform(turns, throws))
     return F.sort_array(F.concat(thrown, F.expr(f"array({blanks})")))
 
 

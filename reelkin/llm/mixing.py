@@ -23,7 +23,7 @@ from reelkin.plans.skew import broadcast_if_fits, look_up
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD_WITH_SPACE = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_STEPS = 48
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -47,7 +47,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def permuted(index: Column, n: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of 0 to ``n - 1``, chosen by ``key``, sends ``index``.
 
-    Each round pairs up all places and swaps about half of the pairs, which works for any ``n``
+    Each step pairs up all places and swaps about half of the pairs, which works for any ``n``
     (Hoang, Morris and Rogaway, "An Enciphering Scheme Based on a Card Shuffle", 2012).
     """
 
@@ -56,7 +56,7 @@ def permuted(index: Column, n: Column, key: Column) -> Column:
         swapped = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
         return F.when(swapped, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index, swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index, swap_or_not)
 
 
 def _with_targets(sources: DataFrame, n_sources: int, scale: float, max_passes: int) -> DataFrame:
