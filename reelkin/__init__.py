@@ -1,3 +1,3 @@
 """Collaborative filtering for movie ratings, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

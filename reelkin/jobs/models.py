@@ -167,7 +167,7 @@ def als_similar_movies(
 ) -> DataFrame:
     """Every movie's ``n`` nearest movies by the cosine of their factors, common raters or not.
 
-    Only ``probes`` regions of the space are searched per movie, which finds about 95% of the
+    Only ``probes`` regions of the space are searched per movie, which finds nearly all of the
     nearest. With 0 the search is exact, and its work grows with the square of the catalogue.
     """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())

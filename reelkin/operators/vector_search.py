@@ -25,6 +25,9 @@ _MATCHES = "query_id BIGINT, item_id BIGINT, score DOUBLE"
 # A matrix product yields about this many scores in the time that Spark takes for one row.
 _SCORES_PER_ROW = 1_000
 
+# A movie near the border of two regions is found from either side.
+_HOMES = 2
+
 
 def dot(one: Column | str, other: Column | str) -> Column:
     products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
@@ -107,19 +110,19 @@ def highest_dot_products(
 def probed_dot_products(movies: DataFrame, wanted: int, probes: int, dimensions: int) -> DataFrame:
     """Like ``highest_dot_products`` of stored unit vectors with one another, but approximate.
 
-    Some movies serve as pivots, and every movie is filed under its nearest one. A query searches
+    Some movies serve as pivots, and every movie is filed under its nearest two. A query searches
     only what is filed under its ``probes`` nearest pivots, so its work grows with the square root
     of the catalogue.
     """
     n_movies, probes = movies.count(), max(probes, wanted)
-    n_pivots = max(1, math.isqrt(n_movies * probes))
+    n_pivots = max(1, _HOMES * math.isqrt(n_movies * probes))
     distinct = movies.groupBy("vector").agg(F.min("item_id").alias("item_id"))
     pivots = materialize(distinct.orderBy(F.xxhash64("item_id")).limit(n_pivots))
     queries = movies.selectExpr("item_id AS query_id", "vector", f"{probes}L AS wanted")
     probed = highest_dot_products(queries, n_movies, pivots, dimensions)
     probed = materialize(top_per_group(probed, ["query_id"], [F.desc("score"), "item_id"], probes))
 
-    homes = probed.where("rank = 1").selectExpr("query_id AS item_id", "item_id AS shell")
+    homes = probed.where(f"rank <= {_HOMES}").selectExpr("query_id AS item_id", "item_id AS shell")
     bars = probed.where(f"rank = {wanted}").selectExpr("query_id", "score AS bar")
     filed = movies.join(homes, "item_id")
     visits = (
@@ -133,6 +136,6 @@ def probed_dot_products(movies: DataFrame, wanted: int, probes: int, dimensions:
             side.withColumn("shell", F.xxhash64("shell", "salt")).drop("salt")
             for side in (crowded.divide(filed), crowded.copy(visits))
         )
-    found = _search_shells(visits, filed, n_movies // n_pivots)
+    found = _search_shells(visits, filed, _HOMES * n_movies // n_pivots)
     found = found.union(probed.where(f"rank <= {wanted}").select(found.columns))
     return found.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))

@@ -126,7 +126,7 @@ def test_a_heavy_rater_is_copied_once_per_lane_and_by_several_tasks(spark):
     seen = long_tailed(200, 5000)
     seen[0] = True
     copies = pairs._histories_by_lane(matrix_of(spark, seen), hot=False).where("size(items) > 200")
-    assert copies.count() <= 100
+    assert copies.count() == copies.select("lane").distinct().count() < 5000 / 10
     assert largest_task(copies) <= copies.count() / 2
 
 
