@@ -19,7 +19,7 @@ from reelkin.llm.text import readable
 
 # What k-mers are made of. ``WORDS`` takes up to 16 characters with the white space after them, but
 # single characters of Thai, Lao, Chinese and Japanese. Neither leaves out any character.
-WORDS = r"[^\s฀-໿⺀-鿿]{1,16}+\s*+|(?s:.)"
+WORDS = r"[^\s\u0e00-\u0eff\u2e80-\u9fff]{1,16}+\s*+|(?s:.)"
 CHARACTERS = r"(?s:.)"
 
 SLOT_DIGITS = 4
