@@ -23,7 +23,7 @@ from reelkin.functions.measures import as_measure
 from reelkin.functions.signatures import set_fingerprint
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.plans.parallel import concurrently, share, spread
-from reelkin.plans.scratch import materialize, release, scratch_scope
+from reelkin.plans.scratch import materialize, release
 from reelkin.plans.skew import salted_join
 from reelkin.settings import BROADCAST_COORDINATES, ROWS_PER_TASK
 
@@ -151,14 +151,14 @@ class _JoinedClustering:
         by_item = self.centres.groupBy("item_id").agg(
             F.expr("collect_list(struct(cluster_id, weight)) AS weights")
         )
-        return materialize(self._matrix.sum_up_per_user(by_item, self.centres.count(), nearest))
+        labels = materialize(self._matrix.sum_up_per_user(by_item, self.centres.count(), nearest))
+        release(norms)
+        return labels
 
     def advance(self) -> "_JoinedClustering":
-        with scratch_scope() as keep:
-            labels = _JoinedClustering(self._matrix, self.centres).labels
-            totals, sizes = cluster_totals(self._matrix, labels), cluster_sizes(labels)
-            centres = materialize(move_centres(self.centres, totals, sizes).drop("total"))
-            return _JoinedClustering(self._matrix, keep(centres))
+        totals, sizes = cluster_totals(self._matrix, self.labels), cluster_sizes(self.labels)
+        centres = move_centres(self.centres, totals, sizes).drop("total")
+        return _JoinedClustering(self._matrix, materialize(centres))
 
     def farthest_move_from(self, earlier: "_JoinedClustering") -> float:
         both = self.centres.union(earlier.centres.selectExpr(*_COORDINATE, "-weight"))
@@ -167,7 +167,8 @@ class _JoinedClustering:
         return lengths.agg(F.max("length")).first()[0]
 
     def release(self) -> None:
-        release(self.centres)
+        """Remove the tables of a clustering that has been advanced from."""
+        release(self.centres, self.labels)
 
 
 # Has ``centres`` and the stored ``labels`` that they give.
