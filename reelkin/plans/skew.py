@@ -71,7 +71,7 @@ class HotKeys:
             rows = self.hottest.divide(rows, "list_salt")
             table = self.hottest.copy(table, "list_salt")
         listed = rows.join(table.withColumnRenamed("parts", "n_parts"), keys, "left")
-        return listed.withColumn(name, salt).drop("n_parts", "list_salt")
+        return listed.withColumn(name, salt).drop("n_parts", *keys[1:])
 
 
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:

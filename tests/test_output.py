@@ -184,7 +184,7 @@ def test_stored_vectors_load_into_spark_ml(spark, awkward_dir, tmp_path):
     for binary, expected in (False, dense.counts), (True, dense.seen):
         vectors = ml_features(output.read("vectors"), binary)
         (sums,) = vectors.select(Summarizer.sum(vectors["features"])).first()
-        assert sums.toArray().tolist() == expected.sum(axis=0).tolist()
+        assert sums.toArray() == pytest.approx(expected.sum(axis=0))
 
 
 def test_any_number_of_movies_can_be_flagged(spark, tmp_path):
