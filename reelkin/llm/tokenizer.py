@@ -5,8 +5,11 @@ import os
 import re
 import struct
 from collections.abc import Callable
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,12 +20,16 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 # Unicode's White_Space characters, and the letters of the first four Latin blocks.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 
 # Stretches that no byte-level token reaches out of: they end where white space begins, or where a
 # word meets an ASCII digit or punctuation mark.
 _STRETCH = re.compile(f" ?[{_LATIN}]++(?=[\n -@])|[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_SHORT_WORD = re.compile(f" ?[{_LATIN}]{{1,64}}")
+
+# Byte-level vocabularies write these bytes as themselves, and the others in order from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def _works_word_by_word(definition: dict) -> bool:
@@ -36,35 +43,67 @@ def _works_word_by_word(definition: dict) -> bool:
     )
 
 
+def _ranks(definition: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """A byte-level vocabulary as ranks, if merging by rank is sure to give the same ids.
+
+    It is if the ids rise with the merges, and the merges build every token from its own bytes.
+    """
+    ids, merges = definition["model"]["vocab"], definition["model"].get("merges", [])
+    others = sorted(set(range(0x100)) - set(_PRINTABLE))
+    as_byte = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(others, start=0x100))
+    merged = ["".join(merge).replace(" ", "") for merge in merges]
+    tokens = [*map(chr, as_byte), *merged]
+    build = tokenizer.model.tokenize
+    if not merged or any([part.value for part in build(token)] != [token] for token in tokens):
+        return None
+    if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        return None
+    return {token.translate(as_byte).encode("latin-1"): ids[token] for token in tokens}
+
+
 class Encoder:
     """Turns a text into its token ids, as little-endian unsigned 32-bit numbers.
 
     No special token is added, and the spelling of one inside a text is ordinary text. A byte-level
-    vocabulary is applied once per distinct word, which gives the same ids several times faster.
+    vocabulary is applied once per distinct word, and to plain words by rank, which gives the same
+    ids several times faster. The tokenizers are loaded on first use.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = _works_word_by_word(json.loads(definition))
-        self._tokenizer = self._words = None
+        parsed = json.loads(definition)
+        self._definition, self._by_word = definition, _works_word_by_word(parsed)
+        self._ranks = _ranks(parsed, Tokenizer.from_str(definition)) if self._by_word else None
+        self._tokenizer = self._by_rank = self._words = None
+
+    def _load(self) -> None:
+        self._tokenizer, self._words = Tokenizer.from_str(self._definition), Memo(self._whole)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        if self._ranks:
+            settings = {"pat_str": ".+", "mergeable_ranks": self._ranks, "special_tokens": {}}
+            self._by_rank = tiktoken.Encoding("words", **settings).encode_ordinary
 
     def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        if self._by_rank and _SHORT_WORD.fullmatch(text):
+            ids = self._by_rank(text)
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
         if self._tokenizer is None:
-            self._tokenizer, self._words = Tokenizer.from_str(self._definition), Memo(self._whole)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+            self._load()
         return self._words.joined(_STRETCH.findall(text)) if self._by_word else self._whole(text)
 
 
+_encoder_of = cache(Encoder)
+
+
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], Encoder]:
     """Broadcast a vocabulary file, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``.
 
     The file has to exist only where the job is started.
     """
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    return share(spark, Encoder(path.read_text(encoding="utf-8")))
+    return share(spark, _encoder_of(path.read_text(encoding="utf-8")))
