@@ -19,7 +19,7 @@ from reelkin.llm.tokenizer import ID_BYTES, shared_encoder
 from reelkin.plans.parallel import share
 from reelkin.plans.ranking import with_position
 from reelkin.plans.scratch import materialize, scratch_scope
-from reelkin.plans.skew import look_up
+from reelkin.plans.skew import hash_join
 
 CAPACITY = 2048
 
@@ -91,7 +91,7 @@ def pack(pieces: DataFrame, *, capacity: int = CAPACITY, seed: int = 42) -> Data
         numbered, _ = with_position(rows.drop("row"), ["length", "draw", "row_id"], n_rows)
         places = materialize(numbered.select("row_id", place("position").alias("place")))
         rows, places = keep(rows), keep(places)
-    placed = look_up(rows, places, "row_id", n_rows)
+    placed = hash_join(rows, places, ["row_id"], n_rows)
     return unwrapped(placed, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset"))
 
 
