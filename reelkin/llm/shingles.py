@@ -8,7 +8,7 @@ can only make a shingle look shared, which loses nothing.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -58,7 +58,7 @@ _PROFILE = pa.schema(
 
 # A row holds either a profile, or 32-bit ``values`` with the 64-bit ids of their ``owners``.
 _ENTRIES = pa.schema(
-    [("bucket", pa.int64()), ("values", pa.binary()), ("owners", pa.binary()), *_PROFILE]
+    [("bucket", pa.int32()), ("values", pa.binary()), ("owners", pa.binary()), *_PROFILE]
 )
 
 
@@ -192,17 +192,17 @@ def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
     n_bytes = docs.agg(F.expr("nvl(sum(nvl(octet_length(text), 0) + 100), 0)")).first()[0]
     loads = math.ceil(n_bytes / _TEXT_BYTES_PER_ROW / ROWS_PER_TASK.of(spark))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = min(max(loads, 2 * partitions), 1 << _BUCKET_BITS)
+    n_buckets = min(max(loads, partitions), 1 << _BUCKET_BITS)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, _BYTES_PER_STEP):
             yield from _entries(batch, width, n_buckets)
 
-    return (
-        docs.select("doc_id", readable("text").alias("text"))
-        .mapInArrow(entries, from_arrow_schema(_ENTRIES))
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _count_shared(bucket, n_buckets), from_arrow_schema(_ENTRIES))
-        .groupBy("bucket")
-        .applyInArrow(_completed, from_arrow_schema(_PROFILE))
-    )
+    def per_bucket(rows: DataFrame, compute: Callable, schema: pa.Schema) -> DataFrame:
+        buckets = rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(compute, from_arrow_schema(schema))
+
+    texts = docs.select("doc_id", readable("text").alias("text"))
+    sent = texts.mapInArrow(entries, from_arrow_schema(_ENTRIES))
+    counted = per_bucket(sent, lambda bucket: _count_shared(bucket, n_buckets), _ENTRIES)
+    return per_bucket(counted, _completed, _PROFILE)

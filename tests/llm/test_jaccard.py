@@ -10,6 +10,7 @@ from reelkin.llm import overlaps
 from reelkin.llm.jaccard import drop_near_duplicates, jaccard_components
 from reelkin.llm.jobs import similar_documents
 from reelkin.llm.jobs_sql import SIMILAR_DOCUMENTS
+from reelkin.llm.shingles import shingle_profiles
 from reelkin.settings import ROWS_PER_TASK
 from tests.llm.corpora import documents, in_duckdb, odd_rows, prose, words_of
 from tests.support import TIGHT_LIMITS, assert_same_rows, configured, rows
@@ -105,3 +106,8 @@ def test_an_empty_corpus_has_no_components(spark):
 def test_the_sample_matches_plain_sql(spark, larger_sample_dir):
     expected = in_duckdb(larger_sample_dir, "documents", SIMILAR_DOCUMENTS)
     assert_same_rows(similar_documents(spark, larger_sample_dir), expected)
+
+
+def test_shingles_are_shuffled_once_and_their_counts_once(spark, capsys):
+    shingle_profiles(documents(spark, [(1, "a b")]), 5).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
