@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.rows import unwrapped, wrapped
-from reelkin.llm.text import Memo, per_text, readable
+from reelkin.llm.text import Memo, per_text, readable, use_small_batches
 from reelkin.plans.parallel import share
 from reelkin.plans.scratch import materialize, materialize_counted, scratch_scope
 from reelkin.plans.skew import look_up
@@ -49,6 +49,7 @@ class LanguageModel:
         Ties go to the language with the most training words. Repeated rows get the same answer,
         and existing columns of the two names are replaced.
         """
+        use_small_batches(docs.sparkSession)
         scorer = share(docs.sparkSession, _Scorer(self))
         kind = "STRUCT<lang: STRING, score: DOUBLE>"
         guess = F.arrow_udf(lambda texts: per_text(texts, scorer()), kind)(readable("text"))
@@ -56,39 +57,40 @@ class LanguageModel:
         return unwrapped(guessed, lang_pred=F.col("guess.lang"), score=F.col("guess.score"))
 
 
-class _Scorer:
-    """Applies a model inside tasks. Its lookup tables are built there, on first use."""
+class _Backoff:
+    """The scores of a word in all languages, as 32-bit floats."""
 
     def __init__(self, model: LanguageModel):
-        self._model = model
-        self._levels = self._words = None
-
-    def _build(self) -> None:
-        entries = self._model.entries
-        unseen = entries["log_share"].to_numpy().min(initial=0) - np.log(_UNSEEN_FACTOR)
-        numbers = {language: number for number, language in enumerate(self._model.languages)}
-        self._levels = [{} for _ in range(self._model.longest_gram + 1)]
-        for batch in entries.to_batches(1 << 16):
+        unseen = model.entries["log_share"].to_numpy().min(initial=0) - np.log(_UNSEEN_FACTOR)
+        self._numbers = {language: number for number, language in enumerate(model.languages)}
+        self._levels = [{} for _ in range(model.longest_gram + 1)]
+        for batch in model.entries.to_batches(1 << 16):
             for level, feature, language, log_share in zip(*batch.to_pydict().values()):
                 gains = self._levels[level].setdefault(feature, [])
-                gains.append((numbers[language], log_share - float(unseen)))
-        self._words = Memo(self._word_scores)
+                gains.append((self._numbers[language], log_share - float(unseen)))
 
     def _fallbacks(self, word: str) -> Iterator[list]:
         """What is known of the word itself, and then of its ever shorter n-grams."""
         yield [self._levels[0][word]] if word in self._levels[0] else []
-        for n in range(self._model.longest_gram, 0, -1):
+        for n in range(len(self._levels) - 1, 0, -1):
             padded, find = f" {word} " if n > 1 else word, self._levels[n].get
             yield [gains for i in range(len(padded) - n + 1) if (gains := find(padded[i : i + n]))]
 
-    def _word_scores(self, word: str) -> bytes:
+    def __call__(self, word: str) -> bytes:
         known = next(filter(None, self._fallbacks(word)), [])
-        scores = [0.0] * len(self._model.languages)
+        scores = [0.0] * len(self._numbers)
         for gains in known:
             for language, gain in gains:
                 scores[language] += gain / len(known)
         return array("f", scores).tobytes()
 
+
+class _Scorer:
+    """Applies a model inside tasks. Its lookup tables are built there, on first use."""
+
+    def __init__(self, model: LanguageModel):
+        self._model, self._words = model, None
+
     def _guess(self, words: list[str]) -> tuple[str, float]:
         languages = self._model.languages
         if not (words and languages):
@@ -98,8 +100,8 @@ class _Scorer:
         return languages[totals.argmax()], round(1 / np.exp(totals - totals.max()).sum(), 6)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._levels is None:
-            self._build()
+        if self._words is None:
+            self._words = Memo(_Backoff(self._model))
         words_of = regex.compile(WORD).findall
         guesses = [self._guess(words_of(text.lower())) for text in texts.to_pylist()]
         return pa.array(guesses, pa.struct({"lang": pa.string(), "score": pa.float64()}))

@@ -26,6 +26,7 @@ from reelkin.llm.text import (
     owners_of,
     per_text,
     readable,
+    use_small_batches,
 )
 from reelkin.plans.parallel import share
 from reelkin.plans.ranking import with_position
@@ -65,6 +66,7 @@ def _bucket_counts(docs: DataFrame, bits: int) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
+    use_small_batches(docs.sparkSession)
     counted = docs.select(readable("text").alias("text")).mapInArrow(count, "bucket LONG, n LONG")
     totals = counted.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), 1 << bits)
@@ -103,6 +105,7 @@ class ImportanceModel:
         return pa.StructArray.from_arrays([sizes, weights], ["n_features", "log_weight"])
 
     def _weight(self, docs: DataFrame) -> Column:
+        use_small_batches(docs.sparkSession)
         model = share(docs.sparkSession, self)
         kind = "STRUCT<n_features: BIGINT, log_weight: DOUBLE>"
         return F.arrow_udf(lambda texts: per_text(texts, model()._sums), kind)(readable("text"))

@@ -31,6 +31,7 @@ from reelkin.llm.text import (
     owners_of,
     per_text,
     readable,
+    use_small_batches,
 )
 from reelkin.settings import ROWS_PER_TASK
 
@@ -43,7 +44,7 @@ _BANDS, _BAND_ROWS = 8, 4
 _ROW_BITS = ROWS_PER_STEP.bit_length() - 1
 _BUCKET_BITS = 32 - _ROW_BITS
 
-_BYTES_PER_STEP = 1 << 22
+_BYTES_PER_STEP = 3 << 20
 _TEXT_BYTES_PER_ROW = 12
 
 _PROFILE = pa.schema(
@@ -189,6 +190,7 @@ def shingle_profiles(docs: DataFrame, width: int) -> DataFrame:
     128-bit ``digest``.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     n_bytes = docs.agg(F.expr("nvl(sum(nvl(octet_length(text), 0) + 100), 0)")).first()[0]
     loads = math.ceil(n_bytes / _TEXT_BYTES_PER_ROW / ROWS_PER_TASK.of(spark))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

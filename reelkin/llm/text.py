@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ASCII_SPACE = b" \t\n\v\f\r"
@@ -17,9 +17,10 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 ROWS_PER_STEP = 1 << 12
 _BYTES_PER_STEP = 1 << 18
+_BATCH_SETTING, _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-_MEMO_BYTES, _MEMO_ENTRY_BYTES = 96 << 20, 130
+_MEMO_BYTES, _MEMO_ENTRY_BYTES = 48 << 20, 130
 
 
 def readable(text: Column | str) -> Column:
@@ -27,6 +28,15 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session sets a size.
+
+    By default a batch is sixteen times larger, and both sides keep several buffers of that size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BYTES_PER_BATCH)
+
+
 def steps(texts: pa.Array, size: int = _BYTES_PER_STEP) -> list[slice]:
     """Ranges of at most ``ROWS_PER_STEP`` rows that hold ``size`` bytes and one more text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + size // ROWS_PER_STEP)
@@ -102,7 +112,10 @@ def hashed_tokens(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarr
 
 
 class Memo(dict):
-    """Remembers a function from words to bytes, and starts afresh when it has grown too large."""
+    """Remembers a function from words to bytes, and starts afresh when it has grown too large.
+
+    The function should not refer to the memo's owner, or both outlive their last use in a cycle.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]):
         self._compute, self._bytes = compute, 0

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelkin.llm.text import Memo
+from reelkin.llm.text import Memo, use_small_batches
 from reelkin.plans.parallel import share
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -73,28 +73,30 @@ class Encoder:
         parsed = json.loads(definition)
         self._definition, self._by_word = definition, _works_word_by_word(parsed)
         self._ranks = _ranks(parsed, Tokenizer.from_str(definition)) if self._by_word else None
-        self._tokenizer = self._by_rank = self._words = None
-
-    def _load(self) -> None:
-        self._tokenizer, self._words = Tokenizer.from_str(self._definition), Memo(self._whole)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        if self._ranks:
-            settings = {"pat_str": ".+", "mergeable_ranks": self._ranks, "special_tokens": {}}
-            self._by_rank = tiktoken.Encoding("words", **settings).encode_ordinary
-
-    def _whole(self, text: str) -> bytes:
-        if self._by_rank and _SHORT_WORD.fullmatch(text):
-            ids = self._by_rank(text)
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        self._encode = None
+
+    def _load(self) -> Callable[[str], bytes]:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        by_rank = self._ranks and tiktoken.Encoding(
+            "words", pat_str=".+", mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+        def encode(text: str) -> bytes:
+            if by_rank and _SHORT_WORD.fullmatch(text):
+                ids = by_rank.encode_ordinary(text)
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        words = Memo(encode)
+        return (lambda text: words.joined(_STRETCH.findall(text))) if self._by_word else encode
 
     def __call__(self, text: str) -> bytes:
-        if self._tokenizer is None:
-            self._load()
-        return self._words.joined(_STRETCH.findall(text)) if self._by_word else self._whole(text)
+        self._encode = self._encode or self._load()
+        return self._encode(text)
 
 
 _encoder_of = cache(Encoder)
@@ -105,5 +107,6 @@ def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callab
 
     The file has to exist only where the job is started.
     """
+    use_small_batches(spark)
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     return share(spark, _encoder_of(path.read_text(encoding="utf-8")))

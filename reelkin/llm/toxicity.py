@@ -19,7 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reelkin.llm.rows import binary_labels
-from reelkin.llm.text import GOLDEN, as_lists, in_steps, owners_of, per_text, readable
+from reelkin.llm.text import (
+    GOLDEN,
+    as_lists,
+    in_steps,
+    owners_of,
+    per_text,
+    readable,
+    use_small_batches,
+)
 from reelkin.plans.parallel import share, tasks_for
 from reelkin.plans.scratch import materialize, materialize_with, scratch_scope
 
@@ -75,6 +83,7 @@ class ToxicityModel:
         return pa.array(np.round(0.5 + 0.5 * np.tanh(margins / 2), 6))
 
     def _scorer(self, docs: DataFrame):
+        use_small_batches(docs.sparkSession)
         model = share(docs.sparkSession, self)
         return F.arrow_udf(lambda texts: per_text(texts, model()._scores), "double")
 
@@ -164,6 +173,7 @@ def fit_toxicity(
     classes or any telling n-gram, every text scores the smoothed share of toxic examples, which is
     below 0.5 if there are none.
     """
+    use_small_batches(docs.sparkSession)
     sample = binary_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     with scratch_scope():
         examples, totals = materialize_with(
