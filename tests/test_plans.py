@@ -1,10 +1,12 @@
 """The shape of the work: what is spread out, what is pruned, and where scratch data goes."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from reelkin.sources.lines import read_lines
 from reelkin.sources.schemas import TABLES
 from tests.datasets import ratings_from
 from tests.support import (
+    TIGHT_LIMITS,
     assert_same_rows,
     configured,
     duckdb_result,
@@ -42,12 +45,14 @@ WITH_OTHER_PLANS = [
     "dense_core",
     "item_euclidean",
     "item_pearson",
+    "merge_duplicate_movies",
     "profile_diff",
     "recommend_cold_start",
     "recommend_item_based",
     "recommend_neighbor_votes",
     "recommend_popular_unseen",
     "score_pearson_sum",
+    "seen_matrix",
     "similar_movies",
     "user_knn",
 ]
@@ -69,10 +74,22 @@ def matrix_of(spark, histories: dict) -> RatingMatrix:
     return RatingMatrix.of(spark.createDataFrame(ratings_from(histories), TABLES["ratings"]))
 
 
+@pytest.fixture(scope="module")
+def under_tight_limits(spark, awkward_dir) -> dict[str, Future]:
+    """The finished jobs, run side by side because one at a time leaves most cores idle."""
+    jobs = all_jobs()
+
+    def run(name: str) -> pa.Table:
+        return jobs[name](spark, awkward_dir).toArrow()
+
+    with configured(spark, TIGHT_LIMITS), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in WITH_OTHER_PLANS}
+
+
 @pytest.mark.parametrize("name", WITH_OTHER_PLANS)
-def test_plans_for_very_large_data_give_the_stated_result(spark, awkward_dir, tight_limits, name):
-    job = all_jobs()[name]
-    assert_same_rows(job(spark, awkward_dir), duckdb_result(awkward_dir, statement_of(job)))
+def test_plans_for_very_large_data_give_the_stated_result(awkward_dir, under_tight_limits, name):
+    expected = duckdb_result(awkward_dir, statement_of(all_jobs()[name]))
+    assert_same_rows(under_tight_limits[name].result(), expected)
 
 
 def test_large_groups_rank_like_a_window(skewed, many_partitions):

@@ -56,7 +56,8 @@ def test_targets_are_listed_and_a_later_run_replaces_everything(spark, text_dir,
 def test_worked_example_with_given_peers(spark, text_dir):
     peers = {1: 2, 2: 1, 4: 3, 5: None, 6: 7}
     links = spark.createDataFrame(peers.items(), ["user_id", "neighbor_id"])
-    offers = Offers.from_links(RatingMatrix.of(Dataset(spark, text_dir).ratings()), links)
+    ratings = Dataset(spark, text_dir, quarantine=Output(spark)).ratings()
+    offers = Offers.from_links(RatingMatrix.of(ratings), links)
     picks = offers.picks("mean", "euclidean", "cosine")
     assert rows(picks, "user_id", "metric", "item_id", "score") == [
         (1, "cosine", 40, 2.326578),
