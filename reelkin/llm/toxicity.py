@@ -29,7 +29,7 @@ from reelkin.llm.text import (
     use_small_batches,
 )
 from reelkin.plans.parallel import share, tasks_for
-from reelkin.plans.scratch import materialize, materialize_with, scratch_scope
+from reelkin.plans.scratch import materialize_with, scratch_scope
 
 ORDERS = (3, 4, 5)
 _HASH_BITS = 22
