@@ -30,6 +30,8 @@ WORD = r"\p{L}[\p{L}\p{M}]{0,63}"
 # What a language does not know counts as this much rarer than the rarest thing that any one knows.
 _UNSEEN_FACTOR = 10
 
+_MEMO_BYTES = 96 << 20
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -101,7 +103,7 @@ class _Scorer:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._words is None:
-            self._words = Memo(_Backoff(self._model))
+            self._words = Memo(_Backoff(self._model), _MEMO_BYTES)
         words_of = regex.compile(WORD).findall
         guesses = [self._guess(words_of(text.lower())) for text in texts.to_pylist()]
         return pa.array(guesses, pa.struct({"lang": pa.string(), "score": pa.float64()}))

@@ -20,7 +20,7 @@ _BYTES_PER_STEP = 1 << 18
 _BATCH_SETTING, _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-_MEMO_BYTES, _MEMO_ENTRY_BYTES = 48 << 20, 130
+_MEMO_ENTRY_BYTES = 130
 
 
 def readable(text: Column | str) -> Column:
@@ -112,16 +112,16 @@ def hashed_tokens(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarr
 
 
 class Memo(dict):
-    """Remembers a function from words to bytes, and starts afresh when it has grown too large.
+    """Remembers a function from words to bytes, and starts afresh when it outgrows ``max_bytes``.
 
     The function should not refer to the memo's owner, or both outlive their last use in a cycle.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute, self._bytes = compute, 0
+    def __init__(self, compute: Callable[[str], bytes], max_bytes: int):
+        self._compute, self._max_bytes, self._bytes = compute, max_bytes, 0
 
     def __missing__(self, word: str) -> bytes:
-        if self._bytes > _MEMO_BYTES:
+        if self._bytes > self._max_bytes:
             self.clear()
             self._bytes = 0
         value = self[word] = self._compute(word)

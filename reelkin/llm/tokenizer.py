@@ -19,6 +19,8 @@ from reelkin.plans.parallel import share
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 
+_MEMO_BYTES = 48 << 20
+
 # Unicode's White_Space characters, and the letters of the first four Latin blocks.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
@@ -91,7 +93,7 @@ class Encoder:
                 ids = tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        words = Memo(encode)
+        words = Memo(encode, _MEMO_BYTES)
         return (lambda text: words.joined(_STRETCH.findall(text))) if self._by_word else encode
 
     def __call__(self, text: str) -> bytes:

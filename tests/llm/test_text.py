@@ -57,8 +57,7 @@ def test_steps_cover_all_rows_and_stay_small():
     assert max(step.stop - step.start for step in steps) <= text.ROWS_PER_STEP
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(text, "_MEMO_BYTES", 1000)
-    memo, words = text.Memo(str.encode), [str(n % 50) for n in range(200)]
+def test_a_full_memo_starts_afresh():
+    memo, words = text.Memo(str.encode, 1000), [str(n % 50) for n in range(200)]
     assert memo.joined(words) == "".join(words).encode()
     assert len(memo) < 10
