@@ -179,6 +179,8 @@ def _estimate_good(labelled_weights: DataFrame) -> int:
         .sort_by("bin")
     )
     places, rows, net_good = (column.to_numpy() for column in bins.columns)
+    if not (net_good > 0).any():
+        return int(rows.sum())
     errors = np.cumsum([0, *net_good[net_good != 0]])
     edges = [-math.inf, *places[net_good != 0], places.max(initial=0) + 1]
     return int(rows[places > np.mean(edges[errors.argmin() :][:2])].sum())
@@ -187,8 +189,8 @@ def _estimate_good(labelled_weights: DataFrame) -> int:
 def resample_like_labelled(docs: DataFrame, labels: DataFrame, **options) -> Resample:
     """Resample ``(doc_id, text)`` towards the documents that ``(doc_id, quality)`` labels with 1.
 
-    As many rows are drawn as the labels suggest are good; all of them if none is labelled 0. Null
-    ids and labels are ignored, and 1 wins a conflict. ``options`` go to ``ImportanceModel.fit``.
+    As many rows are drawn as the labels suggest are good, and all without labels of both kinds.
+    Null ids and labels are ignored, and 1 wins a conflict. ``options`` go to the model's ``fit``.
     """
     with scratch_scope() as keep:
         known, n_known = materialize_counted(binary_labels(labels, "quality"))

@@ -43,9 +43,9 @@ def test_a_weight_is_the_ratio_of_two_likelihoods(spark):
     assert [resample(raw, model, k).documents().count() for k in (0, 2, 9)] == [0, 2, 5]
 
 
-@pytest.mark.parametrize("given", [[], odd_rows()], ids=["empty", "odd"])
-def test_without_bad_examples_all_rows_stay(spark, given):
-    drawn = resample_like_labelled(documents(spark, given), table(spark, LABELS, [(9007, 1)]))
+@pytest.mark.parametrize("given, label", [([], 1), (odd_rows(), 1), (odd_rows(), 0)])
+def test_without_labels_of_both_kinds_all_rows_stay(spark, given, label):
+    drawn = resample_like_labelled(documents(spark, given), table(spark, LABELS, [(9007, label)]))
     assert drawn.documents().count() == len(given)
 
 
