@@ -8,10 +8,14 @@ Similarity Search", 2021). The grouping decides only how much work is saved, nev
 1. The coarsest bound takes all other documents as one group, and rules out most of a corpus.
 2. Equal sets are collapsed, and the distinct ones are grouped by their most common MinHash band.
 3. The same bound, against all other groups together, leaves the sets that can link outwards.
-4. Two similar sets share one of their rarest few tokens. Only groups that do are looked up in the
-   matrix, so boilerplate never brings all groups together.
+4. Two similar sets share one of their rarest few tokens, and have enough tokens after it for each
+   other's size. Only groups that do are looked up in the matrix, so neither boilerplate nor a page
+   template brings all groups together.
 5. Each group is opened for its own members and for the sets that qualify. Tasks return one row per
    linked set rather than pairs, and connected components follow from those rows.
+
+Where links are not counted, sets that are known to be connected need not meet. The groups of a
+crowd of near copies are then joined up through one set each, and are opened only for outsiders.
 """
 
 from collections.abc import Callable
@@ -36,6 +40,10 @@ _SET = ["doc_id", "copies", "n_shingles"]
 # What a set takes of a task's room, in tokens. The constant bounds the number of small sets.
 _LOAD = "n_shingles + 128"
 
+# Connected sets that fill this share of a group may well be part of a larger crowd.
+_CROWD_SHARE = 1 / 8
+_NO_CROWD = "CAST(NULL AS STRUCT<component_size: BIGINT, component_id: BIGINT>) AS crowd"
+
 
 def _group_load(frame: DataFrame) -> int:
     """A task holds one group and as much again of other sets."""
@@ -46,6 +54,23 @@ def _reaches(part: str, whole: str, threshold: Fraction) -> str:
     return f"{threshold.denominator}L * {part} >= {threshold.numerator}L * {whole}"
 
 
+def _largest_partner(overlap: str, threshold: Fraction) -> str:
+    """The size of the largest set that a set links to if they share ``overlap`` tokens."""
+    part, whole = threshold.as_integer_ratio()
+    return f"({part + whole}L * {overlap} DIV {part} - n_shingles)"
+
+
+def _prefix_length(threshold: Fraction) -> str:
+    """How many of a set's sorted ``cells`` it takes to hold the rarest that any partner shares.
+
+    From that token on there have to be enough for a partner no smaller than the token's smallest
+    holder (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+    rest = "(size(cells) - pos)"
+    possible = f"{_largest_partner(rest, threshold)} >= greatest({rest}, cell.smallest)"
+    return f"array_max(transform(cells, (cell, pos) -> if({possible}, pos + 1, 0)))"
+
+
 def _grouped(sets: DataFrame) -> DataFrame:
     """Give each set a ``group_id``, and say whether it is sure to be ``alone`` there.
 
@@ -63,24 +88,31 @@ def _grouped(sets: DataFrame) -> DataFrame:
     loads = placed.groupBy("family").agg(F.expr(f"sum({_LOAD}) AS size"))
     large = HotKeys.from_sizes(loads, "family", _group_load(sets))
     placed = large.divide(placed) if large else placed.withColumn("salt", F.lit(0))
-    return placed.select(F.xxhash64("family", "salt").alias("group_id"), *_SET, "alone")
+    return placed.selectExpr("xxhash64(family, salt) AS group_id", *_SET, "alone", _NO_CROWD)
 
 
 def _outward_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets with enough tokens in other groups to link there, and those tokens by rarity."""
-    cells = members.select("group_id", *_SET, F.explode("tokens").alias("token"))
+    """The sets that can link beyond their group and crowd, and their tokens there by rarity."""
+    cells = members.select("group_id", "crowd", *_SET, F.explode("tokens").alias("token"))
+    home = F.coalesce("crowd.component_id", "group_id")
     shared, n_shared = materialize_counted(
         cells.groupBy("token")
-        .agg(F.count("*").alias("frequency"), F.expr("min(group_id) < max(group_id) AS shared"))
+        .agg(
+            F.count("*").alias("frequency"),
+            F.min("n_shingles").alias("smallest"),
+            (F.min(home) < F.max(home)).alias("shared"),
+        )
         .where("shared")
         .drop("shared")
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "token", "smallest")))
     return (
         look_up(cells, shared, "token", n_shared)
-        .groupBy("group_id", *_SET)
-        .agg(rarest_first.alias("tokens"))
-        .where(_reaches("size(tokens)", "n_shingles", threshold))
+        .groupBy("group_id", "crowd", *_SET)
+        .agg(by_rarity.alias("cells"))
+        .withColumn("prefix_length", F.expr(_prefix_length(threshold)))
+        .where("prefix_length > 0")
+        .selectExpr("group_id", "crowd", *_SET, "cells.token AS tokens", "prefix_length")
         .withColumn("load", F.sum(F.expr(_LOAD)).over(Window.partitionBy("group_id")))
     )
 
@@ -88,38 +120,51 @@ def _outward_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _token_group_matrix(outward: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per group and token of its outward sets.
 
-    A set can lack only so many tokens of a partner, so the rarest token that they share is in its
-    prefix. ``smallest`` and ``largest`` are the sizes of the sets with the token in their prefix.
+    Of the sets that have the token in their prefix, ``smallest`` is the least size, and ``reach``
+    that of the largest possible partner. Both are null if there are none.
     """
-    in_prefix = _reaches("(size(tokens) - pos)", "n_shingles", threshold)
+    reach = _largest_partner("(size(tokens) - pos)", threshold)
     return (
         outward.select("*", F.posexplode("tokens").alias("pos", "token"))
-        .withColumn("size", F.expr(f"if({in_prefix}, n_shingles, NULL)"))
-        .groupBy("group_id", "load", "token")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        .groupBy("group_id", "crowd", "load", "token")
+        .agg(
+            F.expr("min(if(pos < prefix_length, n_shingles, NULL)) AS smallest"),
+            F.expr(f"max(if(pos < prefix_length, {reach}, NULL)) AS reach"),
+        )
     )
 
 
-def _visits(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(guest_id, load, group_id)`` for groups whose prefixes meet. The smaller is the guest."""
+def _visits(matrix: DataFrame) -> DataFrame:
+    """``(guest_id, load, group_id)`` for groups whose prefixes meet, unless they are of one crowd.
+
+    The guest is of the smaller crowd, or else the smaller group. The largest crowd under a token is
+    thus never a guest, and is left out before the join could pair its groups with each other.
+    """
     prefixes = matrix.where("smallest IS NOT NULL")
-    side = F.struct("load", "group_id", "smallest", "largest")
-    guests, hosts = (prefixes.select("token", "group_id", side.alias(name)) for name in "ab")
+    largest = prefixes.where("crowd IS NOT NULL").groupBy("token").agg(F.expr("max(crowd) crowd"))
+    side = F.struct("crowd", "load", "group_id", "smallest", "reach")
+    guests = prefixes.join(largest, ["token", "crowd"], "left_anti")
+    guests = guests.select("token", F.col("group_id").alias("guest_id"), side.alias("a"))
     return (
-        measured_join(guests.withColumnRenamed("group_id", "guest_id"), hosts, "token")
-        .where("a < b")
-        .where(_reaches("a.largest", "b.smallest", threshold))
-        .where(_reaches("b.largest", "a.smallest", threshold))
+        measured_join(guests, prefixes.select("token", "group_id", side.alias("b")), "token")
+        .where("a < b AND (a.crowd = b.crowd) IS NOT TRUE")
+        .where("a.reach >= b.smallest AND b.reach >= a.smallest")
         .select("guest_id", "a.load", "group_id")
         .distinct()
     )
 
 
-def _links_between_groups(outward: DataFrame, threshold: Fraction) -> DataFrame | None:
+def _links_between_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """``overlaps.LINKS`` that leave a group and its crowd, with a row per task that links a set."""
+    outward, n_outward = materialize_counted(_outward_sets(members, threshold))
+    no_links = outward.selectExpr("doc_id", "doc_id AS root_id", "0L AS n_links").limit(0)
+    if not n_outward:
+        return no_links
     matrix = materialize(_token_group_matrix(outward, threshold))
-    visits, n_visits = materialize_counted(_visits(matrix, threshold))
+    visits, n_visits = materialize_counted(_visits(matrix))
     if not n_visits:
-        return None
+        return no_links
+    outward = outward.select("group_id", *_SET, "tokens")
     guest_loads = visits.groupBy("group_id").agg(F.sum("load").alias("size"))
     busy = HotKeys.from_sizes(guest_loads, "group_id", _group_load(outward))
 
@@ -143,19 +188,51 @@ def _links_between_groups(outward: DataFrame, threshold: Fraction) -> DataFrame
     return meet(qualifying, hosts, overlaps.links, overlaps.LINKS)
 
 
-def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``overlaps.LINKS`` of all distinct sets, with a row from each task that links a set."""
-
+def _links_within_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
     def within(group: pa.Table) -> pa.Table:
         return overlaps.links(group, group, threshold)
 
-    found = members.where("NOT alone").groupBy("group_id").applyInArrow(within, overlaps.LINKS)
-    outward, n_outward = materialize_counted(_outward_sets(members, threshold))
-    between = _links_between_groups(outward, threshold) if n_outward else None
-    return found if between is None else found.union(between)
+    together = members.where("NOT alone").select("group_id", *_SET, "tokens")
+    return together.groupBy("group_id").applyInArrow(within, overlaps.LINKS)
+
+
+def _all_links(members: DataFrame, threshold: Fraction) -> DataFrame:
+    between = _links_between_groups(members, threshold)
+    return materialize(_links_within_groups(members, threshold).union(between))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """``(doc_id, component_id, component_size)`` of the linked sets."""
+    edges = links.where("doc_id != root_id").selectExpr("doc_id node_id", "root_id other_id")
+    return connected_components(edges).withColumnRenamed("node_id", "doc_id")
+
 
+def _spanning_links(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough links to connect all that ``_all_links`` would.
 
-def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    Each large connected part of a group sends its best-linked set, the hub, to meet the other hubs.
+    Parts whose hubs are connected form a crowd, within which nothing more is compared.
+    """
+    inner = materialize(_links_within_groups(members, threshold))
+    hubs, n_hubs = materialize_counted(
+        inner.groupBy("root_id")
+        .agg(F.expr("max(struct(n_links, doc_id)).doc_id AS doc_id"), F.expr("count(*) AS n_sets"))
+        .join(sets, "doc_id")
+        .where(F.expr(f"n_sets * ({_LOAD})") >= _CROWD_SHARE * _group_load(sets))
+    )
+    if n_hubs > 1:
+        meeting = look_up(members.select("doc_id", "tokens"), _grouped(hubs), "doc_id", n_hubs)
+        crowds = _connected(_all_links(materialize(meeting), threshold)).join(hubs, "doc_id")
+        crowds = crowds.selectExpr("root_id", "struct(component_size, component_id) AS crowd")
+        crowded, n_crowded = materialize_counted(
+            look_up(inner, crowds, "root_id", n_hubs).select("doc_id", "crowd")
+        )
+        members = look_up(members.drop("crowd"), crowded, "doc_id", n_crowded, "left")
+        members = members.withColumn("group_id", F.xxhash64("group_id", "crowd"))
+    return materialize(inner.union(_links_between_groups(members, threshold)))
+
+
+def _components(docs: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
     """``jaccard_components`` of documents with unique ids."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1.")
@@ -171,13 +248,14 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         )
         members = look_up(docs, _grouped(sets), "doc_id", n_sets)
         members = materialize(members.withColumn("tokens", shingle_set("text", width)).drop("text"))
-        links = materialize(_links(members, threshold))
+        if count_links:
+            links = _all_links(members, threshold)
+        else:
+            links = _spanning_links(sets, members, threshold)
 
-        edges = links.where("doc_id != root_id").selectExpr("doc_id node_id", "root_id other_id")
-        components = connected_components(edges).withColumnRenamed("node_id", "doc_id")
         degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
         classes = (
-            sets.join(components, "doc_id", "left")
+            sets.join(_connected(links), "doc_id", "left")
             .join(degrees, "doc_id", "left")
             .selectExpr(
                 "digest",
@@ -187,28 +265,31 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         )
         classes = keep(materialize(classes.where("n_links > 0")))
 
-    return look_up(profiles, classes, "digest", n_sets, "left").selectExpr(
+    found = look_up(profiles, classes, "digest", n_sets, "left").selectExpr(
         "doc_id",
         "n_shingles",
         "nvl(component_id, doc_id) AS component_id",
         "nvl(n_links, 0) AS n_links",
     )
+    return found if count_links else found.drop("n_links")
 
 
 def jaccard_components(
-    docs: DataFrame, *, width: int = WIDTH, threshold: float = THRESHOLD
+    docs: DataFrame, *, width: int = WIDTH, threshold: float = THRESHOLD, count_links: bool = True
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for each document of ``(doc_id, text)``.
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles reaches
     ``threshold``. ``n_links`` counts a document's partners, copies included, and ``component_id``
     is the lowest id that it reaches through links. Shingles are compared by 64-bit hashes.
+    Without ``count_links`` there is no ``n_links``; the components are the same, and a crowd of
+    near copies costs far less.
 
     A text with fewer words is one shingle, and one that is null or has none links to nothing. Rows
     without an id are ignored, as are other columns. A repeated id counts once, with its greatest
     text.
     """
-    return _components(one_row_per_id(docs.select("doc_id", "text")), width, threshold)
+    return _components(one_row_per_id(docs.select("doc_id", "text")), width, threshold, count_links)
 
 
 def drop_near_duplicates(
@@ -220,8 +301,8 @@ def drop_near_duplicates(
     the same id, only that with the greatest text can stay.
     """
     named = one_row_per_id(docs)
-    later = _components(named, width, threshold).where("doc_id != component_id").select("doc_id")
-    later, n_later = materialize_counted(later)
+    found = _components(named, width, threshold, count_links=False)
+    later, n_later = materialize_counted(found.where("doc_id != component_id").select("doc_id"))
     rows = wrapped(named, doc_id=F.col("doc_id").cast("long"))
     firsts = unwrapped(look_up(rows, later, "doc_id", n_later, "left_anti"))
     return firsts.union(docs.where("doc_id IS NULL"))

@@ -13,7 +13,7 @@ from reelkin.llm.jobs_sql import SIMILAR_DOCUMENTS
 from reelkin.llm.shingles import shingle_profiles
 from reelkin.settings import ROWS_PER_TASK
 from tests.llm.corpora import documents, in_duckdb, odd_rows, prose, words_of
-from tests.support import TIGHT_LIMITS, assert_same_rows, configured, rows
+from tests.support import TIGHT_LIMITS, assert_same_rows, configured, measured, rows
 
 TOKENS = st.integers(0, 3) | st.integers(0, 60)
 
@@ -66,6 +66,47 @@ def test_components_and_link_counts_equal_brute_force(spark, width, threshold, l
     assert found == brute_force(sets, Fraction(threshold))
 
 
+def near_copies(words: list[str], n_copies: int, most_edits: int) -> list[str]:
+    chance, texts = random.Random(n_copies), []
+    for n in range(n_copies):
+        edited = {chance.randrange(len(words)): f"edit{n}" for _ in range(1 + n % most_edits)}
+        texts.append(" ".join(edited.get(place, word) for place, word in enumerate(words)))
+    return texts
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["broadcast", "split"])
+def test_components_stay_exact_where_links_are_not_counted(spark, limits):
+    """Three crowds with stragglers. A chain of single texts connects two; the third is just off."""
+    words = prose(4, 130).split()
+    texts = [" ".join(words[start : start + 90]) for start in range(0, 17, 4)]
+    for start in (0, 16, 34):
+        texts += near_copies(words[start : start + 90], 70 + start, 3)
+    texts = hard_corpus() | dict(enumerate(texts))
+    sets = {doc_id: shingles(text, 5) for doc_id, text in texts.items()}
+    with configured(spark, limits | {ROWS_PER_TASK.key: 8000}):
+        found = rows(jaccard_components(documents(spark, texts.items()), count_links=False))
+    assert found == [row[:3] for row in brute_force(sets, Fraction(4, 5))]
+
+
+def shuffled_rows(spark, texts: list[str], n_components: int, count_links: bool) -> int:
+    with configured(spark, {ROWS_PER_TASK.key: 8000}), measured(spark) as work:
+        found = jaccard_components(documents(spark, enumerate(texts)), count_links=count_links)
+        assert found.where("doc_id = component_id").count() == n_components
+    return work["shuffled"]
+
+
+def test_connecting_a_crowd_of_near_copies_shuffles_in_proportion_to_it(spark):
+    words = prose(5, 120).split()
+    small, large = (shuffled_rows(spark, near_copies(words, n, 1), 1, False) for n in (300, 1200))
+    assert large <= 5 * small
+
+
+def test_pages_of_one_template_that_fall_short_of_a_link_are_not_paired(spark):
+    pages = [f"{prose(6, 104)} {prose(1000 + n, 16)} page{n}" for n in range(1200)]
+    small, large = (shuffled_rows(spark, pages[:n], n, True) for n in (300, 1200))
+    assert large <= 5 * small
+
+
 def as_table(sets: dict[int, set]) -> pa.Table:
     return pa.Table.from_pylist(
         [
