@@ -18,7 +18,7 @@ from reelkin.llm.rows import stored_with_row_ids, unwrapped
 from reelkin.plans.parallel import tasks_for
 from reelkin.plans.ranking import rank_large_groups, with_position, with_running_sums
 from reelkin.plans.scratch import materialize, materialize_counted, scratch_scope
-from reelkin.plans.skew import broadcast_if_fits, look_up
+from reelkin.plans.skew import broadcast_if_fits, hash_join, look_up
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD_WITH_SPACE = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
@@ -190,6 +190,11 @@ class Mix:
     spans: DataFrame
     n_rows: int
     n_sources: int
+    n_spans: int
+
+    def _with_rows(self, spans_by_row: DataFrame) -> DataFrame:
+        """A task holds only spans. The texts stream past them, and are never sorted."""
+        return hash_join(self.rows, spans_by_row, ["row_id"], self.n_spans)
 
     def usage(self) -> DataFrame:
         """Every input row with its ``size``, its source's ``source_size`` and ``target``, and the
@@ -211,7 +216,7 @@ class Mix:
             F.struct(F.sum("n_words").alias("n_words"), spans.alias("spans")).alias("taken")
         )
         taken = passes.groupBy("row_id").agg(F.collect_list("taken").alias("passes"))
-        rows = self.rows.join(taken, "row_id").selectExpr(
+        rows = self._with_rows(taken).selectExpr(
             "row",
             "array_repeat(row.text, size(filter(passes, one -> one.n_words = size))) AS whole",
             "flatten(filter(passes, one -> one.n_words < size).spans) AS parts",
@@ -223,7 +228,7 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The mix in training order: ``(shard, slot_id, source, n_words, doc_ids, passages)``."""
         spans = self.spans.groupBy("row_id").agg(F.collect_list(F.struct("*")).alias("spans"))
-        cut = self.rows.join(spans, "row_id").withColumn("text", _passages(F.col("spans")))
+        cut = self._with_rows(spans).withColumn("text", _passages(F.col("spans")))
         parts = cut.selectExpr("row.source", "row.doc_id", "inline(arrays_zip(spans, text))")
         in_order = F.sort_array(F.collect_list(F.struct("spans.place", "doc_id", "text")))
         return parts.groupBy("spans.shard", "spans.slot_id", "source").agg(
@@ -285,4 +290,5 @@ def mix_sources(
                 "int(least(stop, block_stop) - greatest(start, block_start)) AS n_words",
             )
         )
-        return Mix(keep(rows), keep(sources), keep(materialize(spans)), n_rows, n_sources)
+        spans, n_spans = materialize_counted(spans)
+        return Mix(keep(rows), keep(sources), keep(spans), n_rows, n_sources, n_spans)
