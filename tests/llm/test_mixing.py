@@ -84,6 +84,17 @@ def test_a_rerun_with_the_plans_for_large_data_draws_the_same(spark, mix):
         assert rows(numbered_mix(spark).blocks(), *columns) == expected
 
 
+def test_texts_meet_many_spans_in_more_tasks_and_are_not_sorted(spark, mix, capsys):
+    expected = rows(mix.documents(), "doc_id", "text")
+    with configured(spark, TIGHT_LIMITS | {"spark.reelkin.rowsPerTask": 20}):
+        drawn = mix.documents()
+        drawn.explain()
+        assert rows(drawn, "doc_id", "text") == expected
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan
+    assert "Sort" not in plan
+
+
 def test_indices_are_permuted_differently_for_each_key(spark):
     cases = spark.range(1, 60).selectExpr("id AS n", "explode(array(1, 2)) AS key")
     order = F.transform(F.expr("sequence(0, n - 1)"), lambda i: permuted(i, cases.n, cases.key))
