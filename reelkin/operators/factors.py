@@ -1,5 +1,6 @@
 """Latent factor models, learned by Spark ML's alternating least squares."""
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -12,11 +13,16 @@ from reelkin.operators.vector_search import dot, highest_dot_products, length, p
 from reelkin.plans.parallel import concurrently, tasks_for
 from reelkin.plans.ranking import top_per_group, with_position
 from reelkin.plans.scratch import materialize
+from reelkin.settings import ROWS_PER_TASK
 from reelkin.sources.output import Output
 
 # Spark ML numbers users and movies with 32-bit integers.
 MAX_IDS = 2**32
 
+# In every iteration a vector is shuffled to each block that has one of its cells, so blocks should
+# be few. They hold cells in primitive arrays, which leaves room for many times a task's usual rows.
+_MIN_BLOCKS, _LOADS_PER_BLOCK = 4, 20
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -119,12 +125,17 @@ class FactorTrainer:
         cells = matrix.items.look_up(cells, self._items.withColumnRenamed("id", "item"))
         self._cells = materialize(cells.selectExpr("user", "item", "float(rating) AS rating"))
 
+    @property
+    def n_blocks(self) -> int:
+        spark, n_cells = self.matrix.spark, self.matrix.n_cells
+        needed = math.ceil(n_cells / (_LOADS_PER_BLOCK * ROWS_PER_TASK.of(spark)))
+        return min(tasks_for(spark, n_cells), max(_MIN_BLOCKS, needed))
+
     def fit(self, settings: FactorSettings) -> FactorModel:
         if not self.matrix.n_cells:
             no_vector = "CAST(NULL AS ARRAY<FLOAT>) AS vector"
             users, items = (self.matrix.cells.selectExpr(key, no_vector) for key in CELL_KEY)
             return FactorModel(settings, users, items)
-        blocks = tasks_for(self.matrix.spark, self.matrix.n_cells)
         cells = self._cells.withColumn("rating", F.lit(1.0)) if settings.implicit else self._cells
         model = ALS(
             rank=settings.n_factors,
@@ -133,9 +144,10 @@ class FactorTrainer:
             implicitPrefs=settings.implicit,
             alpha=settings.confidence,
             seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
+            numUserBlocks=self.n_blocks,
+            numItemBlocks=self.n_blocks,
+            # Spark ML removes the shuffle files of earlier iterations only at a checkpoint.
+            checkpointInterval=2,
         ).fit(cells)
 
         def stored(factors: DataFrame, ids: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Factor models and k-means leave checkpoints, which should go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,9 +6,10 @@ import pytest
 from reelkin import settings
 from reelkin.jobs import evaluation, models
 from reelkin.jobs.shared_sql import HELD_OUT_CELLS
-from reelkin.operators.factors import FactorModel, FactorSettings
+from reelkin.operators.factors import FactorModel, FactorSettings, FactorTrainer
 from reelkin.sources.output import Output
-from tests.support import DenseMatrix, assert_same_rows, configured, duckdb_result, rows
+from tests.support import DenseMatrix, assert_same_rows, configured, duckdb_result, measured, rows
+from tests.test_growth import long_tailed, matrix_of
 
 
 def vectors(factors) -> np.ndarray:
@@ -112,3 +113,13 @@ def test_every_movie_gets_similar_ones(spark, awkward_dir):
     similar = models.als_similar_movies(spark, awkward_dir, n=3)
     expected = [(item, rank) for item in DenseMatrix.of(awkward_dir).items for rank in (1, 2, 3)]
     assert rows(similar.where("item_id != similar_item_id"), "item_id", "rank") == expected
+
+
+def test_more_tasks_do_not_make_more_copies_of_the_factors(spark):
+    trainer, shuffled = FactorTrainer(matrix_of(spark, long_tailed(200))), []
+    for n_loads in (0.1, 32):
+        limits = {settings.ROWS_PER_TASK.key: int(trainer.matrix.n_cells / n_loads)}
+        with configured(spark, limits), measured(spark) as work:
+            trainer.fit(FactorSettings(4, iterations=3, implicit=True))
+        shuffled.append(work["shuffled"])
+    assert shuffled[1] <= 1.2 * shuffled[0]
