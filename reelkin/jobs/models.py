@@ -5,7 +5,7 @@ notes. ``FactorModel.load`` reads it back, and a score is the dot product of two
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,6 @@ from reelkin.operators.factors import FactorModel, FactorSettings, FactorTrainer
 from reelkin.operators.holdout import Holdout
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix, on_scale
 from reelkin.operators.peers import DEFAULT_SEED
-from reelkin.plans.parallel import concurrently
 from reelkin.plans.scratch import materialize
 from reelkin.sources.dataset import Dataset
 from reelkin.sources.output import Output
@@ -80,20 +79,19 @@ def als_tune(
     holdout = Holdout.of(Dataset(spark, data_dir).ratings())
     trainer, mean = FactorTrainer(holdout.training), F.lit(holdout.training.mean)
 
-    def trial(n_factors: int, reg: float) -> tuple[FactorModel, DataFrame]:
-        model = trainer.fit(FactorSettings(n_factors, reg, iterations, seed=seed))
+    def errors(model: FactorModel) -> DataFrame:
         known = _test_predictions(model, holdout).where("NOT cold")
-        return model, known.agg(
-            F.lit(n_factors).alias("n_factors"),
-            F.lit(float(reg)).alias("reg"),
+        return known.agg(
+            F.lit(model.settings.n_factors).alias("n_factors"),
+            F.lit(float(model.settings.reg)).alias("reg"),
             F.count("*").alias("n_test"),
             root_mean_square(mean - F.col("rating")).alias("baseline_rmse"),
             root_mean_square(F.expr("prediction - rating")).alias("rmse"),
         )
 
     grid = sorted(set(product(factor_counts, regs)))
-    models, errors = zip(*concurrently(spark, *(partial(trial, *setting) for setting in grid)))
-    trials = materialize(reduce(DataFrame.union, errors))
+    models = trainer.fit_each([FactorSettings(*pair, iterations, seed=seed) for pair in grid])
+    trials = materialize(reduce(DataFrame.union, map(errors, models)))
     best = trials.orderBy("rmse", "n_factors", "reg").first()
     is_best = (F.col("n_factors") == best.n_factors) & (F.col("reg") == best.reg)
     output = Output(spark, out_dir)

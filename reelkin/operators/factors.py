@@ -1,7 +1,10 @@
 """Latent factor models, learned by Spark ML's alternating least squares."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -131,6 +134,13 @@ class FactorTrainer:
         needed = math.ceil(n_cells / (_LOADS_PER_BLOCK * ROWS_PER_TASK.of(spark)))
         return min(tasks_for(spark, n_cells), max(_MIN_BLOCKS, needed))
 
+    def fit_each(self, grid: Sequence[FactorSettings]) -> list[FactorModel]:
+        """One model per setting. Each fit copies the cells, so only enough run to use the cores."""
+        spark = self.matrix.spark
+        at_once = math.ceil(spark.sparkContext.defaultParallelism / self.n_blocks)
+        waves = batched((partial(self.fit, settings) for settings in grid), at_once)
+        return [model for wave in waves for model in concurrently(spark, *wave)]
+
     def fit(self, settings: FactorSettings) -> FactorModel:
         if not self.matrix.n_cells:
             no_vector = "CAST(NULL AS ARRAY<FLOAT>) AS vector"

@@ -1,5 +1,9 @@
 """Biases and factor models, against dense arithmetic and held-out ratings."""
 
+import threading
+import time
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -123,3 +127,20 @@ def test_more_tasks_do_not_make_more_copies_of_the_factors(spark):
             trainer.fit(FactorSettings(4, iterations=3, implicit=True))
         shuffled.append(work["shuffled"])
     assert shuffled[1] <= 1.2 * shuffled[0]
+
+
+def test_tuning_runs_no_more_fits_at_once_than_there_are_cores(spark, awkward_dir):
+    model = FactorTrainer(matrix_of(spark, long_tailed(20))).fit(FactorSettings(2, iterations=1))
+    cores = spark.sparkContext.defaultParallelism
+    places, admitted = threading.Semaphore(cores), []
+
+    def fit(_, setting: FactorSettings) -> FactorModel:
+        admitted.append(places.acquire(blocking=False))
+        time.sleep(0.3)
+        places.release()
+        return FactorModel(setting, model.user_factors, model.item_factors)
+
+    with mock.patch.object(FactorTrainer, "fit", fit):
+        trials = models.als_tune(spark, awkward_dir, factor_counts=(2,), regs=range(cores + 1))
+    assert admitted == [True] * (cores + 1)
+    assert rows(trials, "reg") == [(reg,) for reg in range(cores + 1)]
