@@ -1,11 +1,13 @@
 """Block products equal dense arithmetic, and shuffle cells instead of terms."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelkin import settings
-from reelkin.operators import similarity
-from tests.support import configured, measured
+from reelkin.operators import neighbors, scoring, similarity
+from reelkin.plans.scratch import materialize
+from tests.support import configured, measured, squared_distances
 from tests.test_growth import long_tailed, matrix_of, overlaps
 from tests.test_searches import lowest
 
@@ -41,3 +43,48 @@ def test_similar_movies_are_found_without_copying_histories(spark, case):
     assert [row.n_common for row in found] == [common[row[:2]] for row in found]
     assert [row.cosine for row in found] == pytest.approx([cosines[row[:2]] for row in found])
     assert work["shuffled"] < 3 * matrix.n_cells
+
+
+@pytest.mark.parametrize("search", [neighbors.nearest_users, neighbors.most_similar_users])
+def test_neighbours_are_found_without_copying_histories(spark, case, search):
+    dense, matrix = case
+    with measured(spark) as work:
+        found = sorted(search(matrix, 3).select("user_id", "neighbor_id").collect())
+    common, unshared = overlaps(dense > 0)
+    best = lowest(-common / (common + unshared), 3, below=0)
+    best = lowest(unshared, 3) if search is neighbors.nearest_users else best
+    assert found == sorted((user, other) for user, _, other in best)
+    assert work["shuffled"] < 2.5 * matrix.n_cells
+
+    targets = spark.range(5, 400, 7).toDF("user_id")
+    for_targets = search(matrix, 3, targets).select("user_id", "neighbor_id").collect()
+    assert sorted(for_targets) == [pair for pair in found if pair.user_id % 7 == 5]
+
+
+def test_candidates_are_scored_without_shuffling_their_terms(spark, case):
+    dense, matrix = case
+    seen, metrics = dense > 0, scoring.METRICS[1:]
+    users, items = np.nonzero(~seen & (np.arange(200) % 25 == 0))
+    candidates = materialize(spark.createDataFrame(pa.table({"user_id": users, "item_id": items})))
+    with measured(spark) as work:
+        found = scoring.score_candidates(matrix, candidates, *metrics).collect()
+
+    pearson = np.full((200, 200), np.nan)
+    for one in np.unique(items):
+        for other in range(200):
+            both = dense[seen[:, one] & seen[:, other]][:, [one, other]]
+            if len(both) and np.ptp(both, axis=0).all():
+                pearson[one, other] = np.corrcoef(both.T)[0, 1]
+    unit = dense / np.linalg.norm(dense, axis=0)
+    terms = {
+        "pearson": pearson,
+        "euclidean": np.sqrt(squared_distances(dense.T, dense.T)),
+        "cosine": unit.T @ unit,
+        "pearson_filled": np.corrcoef(dense.T),
+    }
+    assert len(found) == len(users) * len(metrics)
+    for row in found:
+        at = row.item_id, seen[row.user_id]
+        assert row.score == pytest.approx(np.nansum(terms[row.metric][at]), abs=1e-6)
+        assert row.n_terms == np.isfinite(pearson[at]).sum()
+    assert work["shuffled"] < 2 * matrix.n_cells + 6 * len(users)
