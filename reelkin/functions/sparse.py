@@ -354,3 +354,132 @@ def summed_measures(
                 np.add.at(sums[name], askers, np.where(is_rated & np.isfinite(term), term, 0))
     ids = own.columns[own.across[asking]], own.rows[own.down[asking]]
     yield [field[met] for field in (*ids, sums.pop("n_terms").astype(np.int64), *sums.values())]
+
+
+# Centres are cut into parts by their movie ids modulo this prime, and then modulo their number.
+PART_PRIME = 65_521
+
+# A lead over the next centre that rounding to 6 decimals cannot undo.
+_SAFE_LEAD = 1e-5
+
+
+class CentresAt:
+    """The coordinates of ``k`` centres at the movies of a block of ``users``.
+
+    Among the centres' ``parts`` may be these users' labels and leads from the pass before.
+    """
+
+    def __init__(self, users: Block, parts: Iterable[dict], k: int):
+        self.users, self.k, self.norms, self.growth = users, k, np.zeros(k), np.zeros(k)
+        self.starts, self.lengths = np.zeros((2, len(users.columns)), np.int64)
+        self.drift, self.earlier, owners, weights = np.zeros(len(users.columns)), None, [], []
+        for arrays in parts:
+            if "labels" in arrays:
+                self.earlier = arrays
+                continue
+            part = Block(arrays)
+            means = part.values / arrays.get("divisors", np.ones(k))[part.columns][part.across]
+            self.norms[part.columns] += np.bincount(part.across, means**2)
+            columns, rows = _matches(users.columns, part.rows)
+            self.lengths[columns] = lengths = part.lengths[rows]
+            self.starts[columns] = sum(map(len, owners)) + np.cumsum(lengths) - lengths
+            needed = _ranges(part.starts[rows], lengths)
+            owners.append(_narrow(part.columns)[part.across[needed]])
+            weights.append(means[needed])
+            if "drift" in arrays:
+                self.drift[columns] = arrays["drift"][rows]
+                self.growth += arrays["growth"]
+        self.owners, self.weights = np.concatenate(owners), np.concatenate(weights)
+
+    def nearest(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Some ``rows`` at a time, with their nearest centre, squared distance and lead."""
+        users, k = self.users, self.k
+        steps, counts = _runs(np.cumsum(users.lengths[rows]) * k // (16 * _TERMS_PER_STEP))
+        for first, n in zip(steps, counts):
+            some, each = rows[first : first + n], np.arange(n)
+            cells = _ranges(users.starts[some], users.lengths[some])
+            down, movies = each.repeat(users.lengths[some]), users.across[cells]
+            values, matches = users.values[cells], self.lengths[movies]
+            at = _ranges(self.starts[movies], matches)
+            products = values.repeat(matches) * self.weights[at]
+            dots = np.bincount((down * k).repeat(matches) + self.owners[at], products, n * k)
+            gaps = self.norms - 2 * dots.reshape(n, k)
+            best = np.rint(gaps * 1e6).argmin(axis=1)
+            lowest, gaps[each, best] = gaps[each, best], np.inf
+            yield some, best, lowest + np.bincount(down, values**2), gaps.min(axis=1) - lowest
+
+    def relabel(self, n_parts: int) -> tuple[dict, list[dict]]:
+        """The users' labels and leads, and per part what those who change cluster add and take.
+
+        Only users whose lead the centres' moves may have used up are compared again (Hamerly,
+        "Making k-means Even Faster", 2010), which gives the same labels as comparing everyone.
+        """
+        users, k = self.users, self.k
+        before, leads = np.full(len(users.rows), -1), np.zeros(len(users.rows))
+        if self.earlier:
+            before = self.earlier["labels"].astype(np.int64)
+            pull = np.add.reduceat(users.values * self.drift[users.across], users.starts)
+            leads = self.earlier["leads"] - (self.growth[before] - self.growth.min() + 2 * pull)
+        labels = before.copy()
+        for some, best, _, lead in self.nearest(np.flatnonzero(leads <= _SAFE_LEAD)):
+            labels[some], leads[some] = best, lead
+
+        movers, members, terms = np.flatnonzero(labels != before), np.zeros(k, np.int64), []
+        for sign, clusters in [(1, labels), (-1, before)][: 2 if self.earlier else 1]:
+            cells = _ranges(users.starts[movers], users.lengths[movers])
+            owners = clusters[movers].repeat(users.lengths[movers])
+            terms.append((users.across[cells] * np.int64(k) + owners, sign * users.values[cells]))
+            members += sign * np.bincount(clusters[movers], minlength=k)
+        keys, totals = _added_up(*map(np.concatenate, zip(*terms)))
+        changes = {"movies": users.columns[keys // k], "owners": keys % k, "totals": totals}
+        homes, order = _sorted(changes["movies"] % PART_PRIME % n_parts)
+        shares = [
+            {name: array[at] for name, array in changes.items()} | {"joined": members}
+            for at in np.split(order, homes.searchsorted(np.arange(1, n_parts)))
+        ]
+        rounded_down = np.nextafter(np.minimum(leads, 1e4).astype(np.float16), np.float16(-1))
+        return {"labels": _narrow(labels), "leads": rounded_down}, shares
+
+
+def _added_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    keys, order = _sorted(keys)
+    firsts, _ = _runs(keys)
+    return keys[firsts], *(np.add.reduceat(array[order], firsts) for array in values)
+
+
+def moved_centres(inputs: Iterable[dict], k: int) -> tuple[dict, np.ndarray]:
+    """A part of the centres after all blocks' changes to it, and each centre's squared move there.
+
+    A part holds its clusters' totals, which are whole numbers and so stay exact. A centre without
+    members stays put. ``growth`` is the change of each squared length, and a movie's ``drift`` the
+    most that one centre's weight has gained on another's.
+    """
+    members, joined, divisors, terms = np.zeros(k, np.int64), 0, np.ones(k), []
+    for arrays in inputs:
+        if "joined" in arrays:
+            joined, totals = joined + arrays["joined"], arrays["totals"]
+            terms.append((arrays["movies"], arrays["owners"], np.zeros(len(totals)), totals))
+        else:
+            part = Block(arrays)
+            members, divisors = arrays.get("members", members), arrays.get("divisors", divisors)
+            ids = part.rows[part.down], part.columns[part.across]
+            terms.append((*ids, part.values, np.zeros(len(part.values))))
+    movies, owners, old, added = map(np.concatenate, zip(*terms))
+    movies, down = np.unique(movies, return_inverse=True)
+    keys, old, added = _added_up(down * k + owners, old, added)
+    (down, owners), now = np.divmod(keys, k), members + joined
+
+    totals = np.where(now[owners] > 0, old * (members[owners] > 0) + added, old)
+    before, divisors = old / divisors[owners], np.where(now > 0, now, divisors)
+    after, (firsts, _), kept = totals / divisors[owners], _runs(down), totals != 0
+    moves = after - before
+    gained = np.maximum.reduceat(moves.clip(min=0), firsts)
+    drift = (gained - np.minimum.reduceat(moves.clip(max=0), firsts)).astype(np.float32)
+    centres = compress(movies[down[kept]], owners[kept], totals[kept])
+    centres |= {
+        "members": now,
+        "divisors": divisors,
+        "growth": np.bincount(owners, after**2 - before**2, k),
+        "drift": np.nextafter(drift[movies.searchsorted(centres["rows"])], np.float32(np.inf)),
+    }
+    return centres, np.bincount(owners, moves**2, k)

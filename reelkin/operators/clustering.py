@@ -2,9 +2,9 @@
 
 Spark ML keeps its centres as dense arrays in one process, which limits the catalogue, and it cannot
 start from given centres. Here centres are a sparse table ``(cluster_id, item_id, weight)``. While
-that table is sure to be small it is broadcast; otherwise it is joined to the cells. Both ways give
-the same labels ``(user_id, cluster_id, sq_distance)``: distances are compared at 6 decimals, and
-ties go to the lowest cluster id.
+the matrix and that table are sure to be small it is broadcast. A large matrix meets it in blocks,
+and where neither fits it is joined to the cells. All ways give the same labels ``(user_id,
+cluster_id, sq_distance)``: distances are compared at 6 decimals, and ties go to the lowest id.
 """
 
 import logging
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from reelkin.functions.kernels import SparseCentres
 from reelkin.functions.measures import as_measure
 from reelkin.functions.signatures import set_fingerprint
+from reelkin.functions.sparse import PART_PRIME, Block, CentresAt, moved_centres, pack, unpack
 from reelkin.operators.matrix import RatingMatrix
+from reelkin.plans.blocks import blocks_for, in_blocks, meet_blocks, suits_blocks
 from reelkin.plans.parallel import concurrently, share, spread
-from reelkin.plans.scratch import materialize, release
+from reelkin.plans.scratch import materialize, release, shared_folder
 from reelkin.plans.skew import salted_join
 from reelkin.settings import BROADCAST_COORDINATES, ROWS_PER_TASK
 
@@ -36,6 +38,7 @@ TOLERANCE = 1e-4
 _OWN_NORM = "sum(double(n) * n) AS own_norm"
 _COORDINATE = ["cluster_id", "item_id"]
 _TOTALS = "cluster_id INT, item_id BIGINT, total DOUBLE, members BIGINT"
+_PART = "block INT, packed BINARY"
 
 
 def cluster_totals(matrix: RatingMatrix, labels: DataFrame) -> DataFrame:
@@ -171,8 +174,100 @@ class _JoinedClustering:
         release(self.centres, self.labels)
 
 
+class _BlockClustering:
+    """Centres of any size, in ``parts`` by movie, which the blocks of ``users`` read in turn.
+
+    A pass shuffles only the centres and the sums of the users who have changed cluster. Within the
+    parts, a centre goes by its place among the ``ids``.
+    """
+
+    def __init__(
+        self,
+        users: DataFrame,
+        ids: np.ndarray,
+        n_parts: int,
+        parts: DataFrame,
+        last_pass: DataFrame | None = None,
+    ):
+        self._users, self._ids, self._n_parts = users, ids, n_parts
+        self._parts, self._last_pass = parts, last_pass
+
+    @classmethod
+    def around(cls, users: DataFrame, centres: DataFrame, n_parts: int) -> "_BlockClustering":
+        centres = materialize(centres)
+        ids = np.sort(centres.select("cluster_id").distinct().toArrow()["cluster_id"].to_numpy())
+        places = pa.table({"cluster_id": ids, "place": np.arange(len(ids))})
+        placed = centres.join(F.broadcast(users.sparkSession.createDataFrame(places)), "cluster_id")
+        placed = placed.select("item_id", "place", "weight")
+        parts = materialize(in_blocks(placed, n_parts, by=f"pmod(down, {PART_PRIME})"))
+        release(centres)
+        return cls(users, ids.astype(np.int32), n_parts, parts)
+
+    @property
+    def centres(self) -> DataFrame:
+        ids = self._ids
+
+        def coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (Block(unpack(one.as_py())) for batch in batches for one in batch[0]):
+                owners = part.columns[part.across]
+                weights = part.values / part.arrays.get("divisors", np.ones(len(ids)))[owners]
+                columns = [ids[owners], part.rows[part.down], weights]
+                yield pa.record_batch(columns, ["cluster_id", "item_id", "weight"])
+
+        schema = "cluster_id INT, item_id BIGINT, weight DOUBLE"
+        return self._parts.select("packed").mapInArrow(coordinates, schema)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        ids = self._ids
+
+        def label(users: Block, parts: Iterator[dict]) -> Iterator[list]:
+            found = CentresAt(users, parts, len(ids)).nearest(np.arange(len(users.rows)))
+            for rows, best, distances, _ in found:
+                yield [users.rows[rows], ids[best], distances]
+
+        schema = "user_id BIGINT, cluster_id INT, sq_distance DOUBLE"
+        return materialize(meet_blocks(self._users, self._parts.coalesce(1), label, schema))
+
+    def advance(self) -> "_BlockClustering":
+        k, n_parts = len(self._ids), self._n_parts
+
+        def relabel(users: Block, parts: Iterator[dict]) -> Iterator[list]:
+            labels, changes = CentresAt(users, parts, k).relabel(n_parts)
+            blocks = pa.array([None, *range(n_parts)], pa.int32())
+            yield [blocks, [pack(**arrays) for arrays in (labels, *changes)]]
+
+        def move(inputs: pa.Table) -> pa.Table:
+            part, moves = moved_centres((unpack(one.as_py()) for one in inputs["packed"]), k)
+            moved = {"packed": [pack(**part)], "moves": [moves.astype(float)]}
+            return pa.table({"block": inputs["block"][:1], **moved})
+
+        known = parts = self._parts.select("block", "packed")
+        if self._last_pass is not None:
+            labels = self._last_pass.where("block IS NULL")
+            known = parts.unionByName(labels, allowMissingColumns=True)
+        outcome = meet_blocks(self._users, known.coalesce(1), relabel, _PART)
+        outcome = materialize(outcome.withColumn("only_for", F.spark_partition_id()))
+        moved = (
+            parts.union(outcome.where("block IS NOT NULL").select(parts.columns))
+            .repartitionById(n_parts, "block")
+            .groupBy("block")
+            .applyInArrow(move, f"{_PART}, moves ARRAY<DOUBLE>")
+        )
+        return _BlockClustering(self._users, self._ids, n_parts, materialize(moved), outcome)
+
+    def farthest_move_from(self, earlier: "_BlockClustering") -> float:
+        """Each part has noted its share of the squared moves when it advanced from ``earlier``."""
+        moves = self._parts.select("moves").toArrow()["moves"]
+        return np.sum(moves.to_pylist(), axis=0).max() ** 0.5
+
+    def release(self) -> None:
+        """Remove the tables of a clustering that has been advanced from."""
+        release(*(table for table in (self._parts, self._last_pass) if table is not None))
+
+
 # Has ``centres`` and the stored ``labels`` that they give.
-Clustering = _BroadcastClustering | _JoinedClustering
+Clustering = _BroadcastClustering | _BlockClustering | _JoinedClustering
 
 
 @dataclass(frozen=True)
@@ -210,8 +305,31 @@ class KMeans:
             .selectExpr("user_id", "cells.item_id AS items", "cells.n AS counts")
         )
 
+    @property
+    def _suits_blocks(self) -> bool:
+        matrix = self.matrix
+        longest = max(matrix.users.largest, matrix.items.largest)
+        return suits_blocks(matrix.spark, matrix.n_cells, longest)
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """Unlike a written table, a checkpoint keeps one block per partition for every pass."""
+        matrix = self.matrix
+        shared_folder(matrix.spark)
+        cells = matrix.cells.select("user_id", "item_id", "n")
+        return in_blocks(cells, blocks_for(matrix.spark, matrix.n_cells)).checkpoint()
+
+    def _prepared(self, k: int) -> DataFrame | None:
+        """The stored form of the matrix, if any, that passes with ``k`` centres read."""
+        if self._suits_blocks:
+            return self._blocks
+        return self._packed if self._can_broadcast(k) else None
+
     def _clustering(self, centres: DataFrame, k: int, n_coordinates: int = 0) -> Clustering:
         centres = centres.select("cluster_id", "item_id", "weight")
+        if k and self._suits_blocks:
+            n_parts = blocks_for(self.matrix.spark, max(self.matrix.n_cells, n_coordinates))
+            return _BlockClustering.around(self._blocks, centres, n_parts)
         if self._can_broadcast(k, n_coordinates):
             return _BroadcastClustering(self._packed, centres.toArrow())
         return _JoinedClustering(self.matrix, materialize(centres))
@@ -257,9 +375,7 @@ class KMeans:
             raise ValueError(f"There must be at least one cluster, not {min(ks)}.")
         matrix = self.matrix
         starters, _ = concurrently(
-            matrix.spark,
-            lambda: self._random_users(max(ks), seed),
-            lambda: self._packed if self._can_broadcast(min(ks)) else None,
+            matrix.spark, lambda: self._random_users(max(ks), seed), lambda: self._prepared(min(ks))
         )
 
         def settle(k: int) -> Fit:

@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 
 from reelkin import settings
+from reelkin.functions import sparse
 from reelkin.operators import neighbors, scoring, similarity
+from reelkin.operators.clustering import KMeans
 from reelkin.plans.scratch import materialize
-from tests.support import configured, measured, squared_distances
+from tests.support import configured, measured, rows, squared_distances
+from tests.test_clusters import means_of
 from tests.test_growth import long_tailed, matrix_of, overlaps
 from tests.test_searches import lowest
 
@@ -88,3 +91,49 @@ def test_candidates_are_scored_without_shuffling_their_terms(spark, case):
         assert row.score == pytest.approx(np.nansum(terms[row.metric][at]), abs=1e-6)
         assert row.n_terms == np.isfinite(pearson[at]).sum()
     assert work["shuffled"] < 2 * matrix.n_cells + 6 * len(users)
+
+
+def test_passes_of_k_means_do_not_shuffle_the_cells(spark, case):
+    """The start has twins, whose spare centres stay without members at first."""
+    dense, matrix = case
+    with measured(spark) as work:
+        clustering = KMeans(matrix).fit_from_lowest_ids(12, 4)
+        _, labels, distances = zip(*sorted(clustering.labels.collect()))
+
+    points = (dense > 0) * 1.0
+    centres = points[:12]
+    for _ in range(3):
+        nearest = squared_distances(points, centres).round(6).argmin(axis=1)
+        centres = means_of(points, nearest, centres)
+    gaps, found = squared_distances(points, centres), np.zeros_like(centres)
+    for cluster, item, weight in clustering.centres.collect():
+        found[cluster, item] = weight
+    assert found == pytest.approx(centres)
+    assert list(labels) == gaps.round(6).argmin(axis=1).tolist()
+    assert distances == pytest.approx(gaps.min(axis=1), abs=1e-9)
+    assert work["shuffled"] < 3 * matrix.n_cells
+
+    moves = np.linalg.norm(means_of(points, np.array(labels), centres) - centres, axis=1)
+    assert clustering.advance().farthest_move_from(clustering) == pytest.approx(moves.max())
+    reloaded = KMeans(matrix).around(clustering.centres).labels
+    assert rows(reloaded, "user_id", "cluster_id") == list(enumerate(labels))
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_skipping_users_with_a_safe_lead_changes_no_label(seed):
+    chance, k = np.random.default_rng(seed), 1 + 2 * seed
+    points = (chance.random((400, 30)) < 0.2) * chance.geometric(0.6, (400, 30)) * 1.0
+    points[:, 0], n_parts = 1, int(chance.choice([1, 3, 40]))
+    points[1:3] = points[0]
+
+    def block(dense: np.ndarray) -> dict:
+        return sparse.compress(*dense.nonzero(), dense[dense > 0])
+
+    users, centres, earlier = sparse.Block(block(points)), points[:k], []
+    parts = [block((centres * (np.arange(30) % n_parts == part)).T) for part in range(n_parts)]
+    for _ in range(25):
+        outcome, changes = sparse.CentresAt(users, parts + earlier, k).relabel(n_parts)
+        labels = squared_distances(points, centres).round(6).argmin(axis=1)
+        assert outcome["labels"].tolist() == labels.tolist()
+        parts = [sparse.moved_centres(inputs, k)[0] for inputs in zip(parts, changes)]
+        centres, earlier = means_of(points, labels, centres), [outcome]
