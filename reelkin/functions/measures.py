@@ -16,8 +16,15 @@ VARIANCE_NOISE = 1e-24
 
 
 def as_score(value: Column | str) -> Column:
-    """Scores are rounded before they are compared, so the order of additions decides no tie."""
-    return F.round(value, SCORE_DECIMALS)
+    """Scores are rounded before they are compared, so the order of additions decides no tie.
+
+    Decimal arithmetic is slow, so it is kept for huge values and those close to half a step.
+    """
+    scale = 10.0**SCORE_DECIMALS
+    steps = (F.col(value) if isinstance(value, str) else value) * scale
+    is_clear = (F.abs(steps) < 1e12) & (F.abs(steps - F.rint(steps)) < 0.499)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, F.rint(steps) / scale + 0.0).otherwise(F.round(value, SCORE_DECIMALS))
 
 
 def fraction_as_score(value: Column) -> Column:

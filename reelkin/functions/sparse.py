@@ -319,6 +319,7 @@ def summed_measures(
     """``(user, movie, defined correlations, *metrics)``, summed over the user's other movies.
 
     The own rows are movies, with their ratings and with a 0 for each user who asks for these sums.
+    Whoever asks for the same movie twice gets one answer.
     """
     asking = np.flatnonzero(own.values == 0)
     places, met = np.cumsum(own.values == 0) - 1, np.zeros(len(asking), bool)
@@ -353,6 +354,7 @@ def summed_measures(
             for name, term in terms.items():
                 np.add.at(sums[name], askers, np.where(is_rated & np.isfinite(term), term, 0))
     ids = own.columns[own.across[asking]], own.rows[own.down[asking]]
+    met[1:] &= (ids[0][1:] != ids[0][:-1]) | (ids[1][1:] != ids[1][:-1])
     yield [field[met] for field in (*ids, sums.pop("n_terms").astype(np.int64), *sums.values())]
 
 

@@ -13,7 +13,7 @@ An undefined term adds 0. ``candidates`` are read more than once, so they should
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions import measures, sparse
@@ -134,10 +134,12 @@ def _offers_suit_blocks(matrix: RatingMatrix, candidates: DataFrame) -> bool:
 
 
 def _summed_in_blocks(matrix: RatingMatrix, candidates: DataFrame, metrics: list[str]) -> DataFrame:
-    """A block of seen movies has both their raters and the histories, so no term leaves a task."""
+    """A block of seen movies has both their raters and the histories, so no term leaves a task.
+
+    The partial sums meet their candidates by user, so that ranking them takes no further shuffle.
+    """
     n_candidates = candidates.count()
-    candidates = spread(candidates, n_candidates, *CELL_KEY)
-    asking = candidates.selectExpr("item_id", "user_id", "0D").distinct()
+    asking = candidates.selectExpr("item_id", "user_id", "0D")
     figures = {"metrics": metrics, "n_users": matrix.users.count, "noise": measures.VARIANCE_NOISE}
     totals = ", ".join(f"{metric} DOUBLE" for metric in metrics)
     parts = block_product(
@@ -149,10 +151,12 @@ def _summed_in_blocks(matrix: RatingMatrix, candidates: DataFrame, metrics: list
         keep=(sparse.rows_with_a_zero, None),
     )
     names = [*metrics, "n_terms"]
-    sums = spread(parts, n_candidates, *CELL_KEY).groupBy(*CELL_KEY)
-    sums = sums.agg(*(F.sum(name).alias(name) for name in names))
-    scored = candidates.join(sums.hint("shuffle_hash"), CELL_KEY, "left")
-    return scored.fillna(0, names).select(*candidates.columns, *names)
+    rows = candidates.withColumn("offered", F.lit(True))
+    rows = rows.unionByName(parts, allowMissingColumns=True)
+    rows = spread(rows, 2 * n_candidates, *(CELL_KEY if matrix.users.n_hot else ["user_id"]))
+    sums = (F.sum(name).over(Window.partitionBy(*CELL_KEY)).alias(name) for name in names)
+    scored = rows.select(*candidates.columns, "offered", *sums).where("offered")
+    return scored.drop("offered").fillna(0, names)
 
 
 def _summed_over_history(

@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin import settings
-from reelkin.functions import sparse
+from reelkin.functions import measures, sparse
 from reelkin.operators import neighbors, scoring, similarity
 from reelkin.operators.clustering import KMeans
 from reelkin.plans.scratch import materialize
@@ -93,6 +94,35 @@ def test_candidates_are_scored_without_shuffling_their_terms(spark, case):
     assert work["shuffled"] < 2 * matrix.n_cells + 6 * len(users)
 
 
+def test_scored_candidates_are_ranked_without_a_further_shuffle(spark, case):
+    dense, matrix = case
+    users, items = np.nonzero((dense == 0) & (np.arange(200) % 10 == 0))
+    offers = pa.table({"user_id": users, "item_id": items, "neighbor_id": users + 1})
+    candidates = materialize(spark.createDataFrame(offers))
+    with measured(spark) as work:
+        scores = scoring.score_candidates(matrix, candidates, "cosine", "pearson_filled")
+        ranked = scoring.rank_candidates(matrix, scores).collect()
+    assert len(ranked) == 2 * len(users)
+    assert work["shuffled"] < 2 * matrix.n_cells + 4.5 * len(users)
+
+    again = candidates.withColumn("neighbor_id", F.lit(None).cast("long"))
+    twice = scoring.score_candidates(matrix, candidates.union(again), "cosine")
+    once = [(row.user_id, row.item_id, row.score) for row in ranked if row.metric == "cosine"]
+    assert rows(twice, "user_id", "item_id", "score") == sorted(2 * once)
+
+
+def test_scores_are_rounded_exactly_as_in_decimal_arithmetic(spark):
+    chance = np.random.default_rng(0)
+    values = chance.normal(size=5000) * 10.0 ** chance.integers(-9, 12, 5000)
+    halves = (np.rint(values * 1e6) + 0.5) / 1e6
+    beside = [np.nextafter(halves, side) for side in (-np.inf, np.inf)]
+    values = [*np.concatenate([values, halves, *beside]), -0.0, np.inf, np.nan, None]
+    both = spark.createDataFrame(pa.table({"x": values})).select(
+        measures.as_score("x"), F.round("x", measures.SCORE_DECIMALS)
+    )
+    assert all(repr(found) == repr(expected) for found, expected in both.collect())
+
+
 def test_passes_of_k_means_do_not_shuffle_the_cells(spark, case):
     """The start has twins, whose spare centres stay without members at first."""
     dense, matrix = case
