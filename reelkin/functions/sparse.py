@@ -373,25 +373,31 @@ class CentresAt:
 
     def __init__(self, users: Block, parts: Iterable[dict], k: int):
         self.users, self.k, self.norms, self.growth = users, k, np.zeros(k), np.zeros(k)
-        self.starts, self.lengths = np.zeros((2, len(users.columns)), np.int64)
-        self.drift, self.earlier, owners, weights = np.zeros(len(users.columns)), None, [], []
+        self.divisors, self.earlier, owners, totals = np.ones(k), None, [], []
+        # Movies are listed as they arrive. Place 0 stands for those that no centre has.
+        places = np.zeros(len(users.columns), np.int32)
+        lengths, drift = [np.zeros(1, np.int64)], [np.zeros(1, np.float32)]
         for arrays in parts:
             if "labels" in arrays:
                 self.earlier = arrays
                 continue
             part = Block(arrays)
-            means = part.values / arrays.get("divisors", np.ones(k))[part.columns][part.across]
-            self.norms[part.columns] += np.bincount(part.across, means**2)
+            if "norms" in arrays:
+                self.norms += arrays["norms"]
+            else:
+                self.norms[part.columns] += np.bincount(part.across, part.values**2)
             columns, rows = _matches(users.columns, part.rows)
-            self.lengths[columns] = lengths = part.lengths[rows]
-            self.starts[columns] = sum(map(len, owners)) + np.cumsum(lengths) - lengths
-            needed = _ranges(part.starts[rows], lengths)
-            owners.append(_narrow(part.columns)[part.across[needed]])
-            weights.append(means[needed])
-            if "drift" in arrays:
-                self.drift[columns] = arrays["drift"][rows]
-                self.growth += arrays["growth"]
-        self.owners, self.weights = np.concatenate(owners), np.concatenate(weights)
+            places[columns] = np.arange(len(rows)) + sum(map(len, lengths))
+            lengths.append(part.lengths[rows])
+            needed = _ranges(part.starts[rows], lengths[-1])
+            owners.append(_narrow(part.columns).take(part.across.take(needed)))
+            totals.append(arrays["levels"].take(arrays["codes"].take(needed)))
+            drift.append(arrays["drift"][rows] if "drift" in arrays else np.zeros(len(rows)))
+            self.growth += arrays.get("growth", 0)
+            self.divisors = arrays.get("divisors", self.divisors)
+        self.owners, self.totals, self.lengths = map(np.concatenate, (owners, totals, lengths))
+        self.places, self.starts = places, np.cumsum(self.lengths) - self.lengths
+        self.drift = np.concatenate(drift).take(places)
 
     def nearest(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Some ``rows`` at a time, with their nearest centre, squared distance and lead."""
@@ -400,11 +406,12 @@ class CentresAt:
         for first, n in zip(steps, counts):
             some, each = rows[first : first + n], np.arange(n)
             cells = _ranges(users.starts[some], users.lengths[some])
-            down, movies = each.repeat(users.lengths[some]), users.across[cells]
+            down, movies = each.repeat(users.lengths[some]), self.places[users.across[cells]]
             values, matches = users.values[cells], self.lengths[movies]
             at = _ranges(self.starts[movies], matches)
-            products = values.repeat(matches) * self.weights[at]
-            dots = np.bincount((down * k).repeat(matches) + self.owners[at], products, n * k)
+            owners = self.owners[at].astype(np.int64)
+            products = values.repeat(matches) * (self.totals[at] / self.divisors[owners])
+            dots = np.bincount((down * k).repeat(matches) + owners, products, n * k)
             gaps = self.norms - 2 * dots.reshape(n, k)
             best = np.rint(gaps * 1e6).argmin(axis=1)
             lowest, gaps[each, best] = gaps[each, best], np.inf
@@ -481,6 +488,7 @@ def moved_centres(inputs: Iterable[dict], k: int) -> tuple[dict, np.ndarray]:
     centres |= {
         "members": now,
         "divisors": divisors,
+        "norms": np.bincount(owners, after**2, k),
         "growth": np.bincount(owners, after**2 - before**2, k),
         "drift": np.nextafter(drift[movies.searchsorted(centres["rows"])], np.float32(np.inf)),
     }

@@ -1,5 +1,7 @@
 """Block products equal dense arithmetic, and shuffle cells instead of terms."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -167,3 +169,21 @@ def test_skipping_users_with_a_safe_lead_changes_no_label(seed):
         assert outcome["labels"].tolist() == labels.tolist()
         parts = [sparse.moved_centres(inputs, k)[0] for inputs in zip(parts, changes)]
         centres, earlier = means_of(points, labels, centres), [outcome]
+
+
+def test_a_block_of_users_works_out_only_the_coordinates_of_its_own_movies():
+    k, n_movies = 100, 5000
+    movies, owners = np.divmod(np.arange(n_movies * k), k)
+    changes = {"movies": movies, "owners": owners, "totals": owners + 1.0, "joined": np.full(k, 50)}
+    part, _ = sparse.moved_centres([changes], k)
+    users = sparse.Block(sparse.compress(np.zeros(2, int), np.array([7, n_movies]), np.ones(2)))
+
+    tracemalloc.start()
+    try:
+        [(_, best, distances, _)] = sparse.CentresAt(users, [part], k).nearest(np.arange(1))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert best.tolist() == [0]
+    assert distances == pytest.approx([(n_movies - 1) * 0.02**2 + 0.98**2 + 1])
+    assert peak_bytes < n_movies * k
