@@ -112,7 +112,7 @@ def probed_dot_products(movies: DataFrame, wanted: int, probes: int, dimensions:
 
     Some movies serve as pivots, and every movie is filed under its nearest two. A query searches
     only what is filed under its ``probes`` nearest pivots, so its work grows with the square root
-    of the catalogue.
+    of the catalogue. Its own two regions come first, and the others return only what is as good.
     """
     n_movies, probes = movies.count(), max(probes, wanted)
     n_pivots = max(1, _HOMES * math.isqrt(n_movies * probes))
@@ -123,19 +123,28 @@ def probed_dot_products(movies: DataFrame, wanted: int, probes: int, dimensions:
     probed = materialize(top_per_group(probed, ["query_id"], [F.desc("score"), "item_id"], probes))
 
     homes = probed.where(f"rank <= {_HOMES}").selectExpr("query_id AS item_id", "item_id AS shell")
-    bars = probed.where(f"rank = {wanted}").selectExpr("query_id", "score AS bar")
-    filed = movies.join(homes, "item_id")
-    visits = (
-        queries.withColumn("wanted", F.expr(f"{wanted}L"))
-        .join(bars, "query_id", "left")
-        .fillna(-math.inf, "bar")
-        .join(probed.selectExpr("query_id", "item_id AS shell"), "query_id")
-    )
-    if crowded := HotKeys.of(homes, "shell", at_most=n_movies):
-        filed, visits = (
-            side.withColumn("shell", F.xxhash64("shell", "salt")).drop("salt")
-            for side in (crowded.divide(filed), crowded.copy(visits))
+    filed, crowded = movies.join(homes, "item_id"), HotKeys.of(homes, "shell", at_most=n_movies)
+
+    def improved(best: DataFrame, regions: DataFrame) -> DataFrame:
+        """Each query's ranked ``best`` matches, after a search of its further ``regions``."""
+        bars = best.where(f"rank = {wanted}").selectExpr("query_id", "score AS bar")
+        visits = (
+            queries.withColumn("wanted", F.expr(f"{wanted}L"))
+            .join(bars, "query_id", "left")
+            .fillna(-math.inf, "bar")
+            .join(regions.selectExpr("query_id", "item_id AS shell"), "query_id")
         )
-    found = _search_shells(visits, filed, _HOMES * n_movies // n_pivots)
-    found = found.union(probed.where(f"rank <= {wanted}").select(found.columns))
-    return found.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
+        sides = visits, filed
+        if crowded:
+            sides = (
+                side.withColumn("shell", F.xxhash64("shell", "salt")).drop("salt")
+                for side in (crowded.copy(visits), crowded.divide(filed))
+            )
+        found = _search_shells(*sides, _HOMES * n_movies // n_pivots)
+        found = found.union(best.select(found.columns))
+        found = spread(found, (_HOMES + 1) * wanted * n_movies, "query_id")
+        found = found.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
+        return top_per_group(found, ["query_id"], [F.desc("score"), "item_id"], wanted)
+
+    at_home = improved(probed.where(f"rank <= {wanted}"), probed.where(f"rank <= {_HOMES}"))
+    return improved(materialize(at_home), probed.where(f"rank > {_HOMES}")).drop("rank")

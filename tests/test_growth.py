@@ -91,10 +91,11 @@ def test_probing_finds_the_nearest_movies_with_far_fewer_than_all_pairs(spark):
     compared, search_shells = [], vector_search._search_shells
 
     def counting(visits, filed, size):
-        compared.append(visits.select("shell").join(filed.select("shell"), "shell").count())
+        compared[-1] += visits.select("shell").join(filed.select("shell"), "shell").count()
         return search_shells(visits, filed, size)
 
     for n_movies in (1000, 4000):
+        compared.append(0)
         factors = np.random.default_rng(0).normal(size=(n_movies, 10))
         table = pa.table({"item_id": range(n_movies), "vector": list(factors)})
         model = FactorModel(FactorSettings(10), None, spark.createDataFrame(table))
@@ -109,6 +110,22 @@ def test_probing_finds_the_nearest_movies_with_far_fewer_than_all_pairs(spark):
     assert np.mean([other in best[item] for item, other in found]) >= 0.95
 
 
+def test_probed_regions_return_few_matches_that_are_dropped_later(spark):
+    n_movies, search, returned = 3000, vector_search._search_shells, []
+
+    def counting(*arguments):
+        found = materialize(search(*arguments))
+        returned.append(found.count())
+        return found
+
+    factors = np.random.default_rng(0).normal(size=(n_movies, 10))
+    table = pa.table({"item_id": range(n_movies), "vector": list(factors)})
+    model = FactorModel(FactorSettings(10), None, spark.createDataFrame(table))
+    with mock.patch.object(vector_search, "_search_shells", counting):
+        assert model.most_similar_items(10, probes=24).count() == 10 * n_movies
+    assert sum(returned) < 70 * n_movies
+
+
 def test_a_pair_of_movies_that_everyone_needs_is_split(spark):
     seen = np.zeros((2000, 1003), bool)
     seen[:, 0] = seen[np.arange(2000), 2 + np.arange(2000) // 2] = True
