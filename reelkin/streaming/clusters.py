@@ -12,7 +12,7 @@ from reelkin.operators.clustering import (
     cluster_totals,
     move_centres,
 )
-from reelkin.operators.matrix import CELL_KEY, RatingMatrix, cells_of
+from reelkin.operators.matrix import CELL_KEY, RatingMatrix, cells_of, usable
 from reelkin.operators.peers import DEFAULT_SEED, with_peer_counts
 from reelkin.plans.scratch import materialize
 from reelkin.plans.skew import look_up
@@ -22,6 +22,23 @@ from reelkin.streaming.lookups import Touched, bucketed, upsert_by
 from reelkin.streaming.runner import drain
 
 
+def _changed_cells(output: Output, ratings: DataFrame) -> DataFrame:
+    """The cells that new ``ratings`` fall into, added to what the output has of them.
+
+    The stored cells thus stand in for a streaming aggregation, which would hold them all again.
+    """
+    if "cells" not in output:
+        return cells_of(ratings)
+    added = materialize(cells_of(ratings))
+    stored = Touched(added, "user_id").rows_of(output, "cells").join(added, CELL_KEY, "left_semi")
+    return materialize(
+        added.unionByName(stored)
+        .groupBy(*CELL_KEY)
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(stars) AS stars"))
+        .withColumn("rating", F.expr("stars / n"))
+    )
+
+
 def _without(output: Output, users: Touched) -> tuple[DataFrame, DataFrame]:
     """The clusters' stored sums of vectors and sizes, with ``users`` as negative terms."""
     labels = users.rows_of(output, "assignments")
@@ -86,8 +103,10 @@ def stream_cluster_updates(
             "sizes": sizes,
         }
 
-    def changes(changed: DataFrame) -> dict:
+    def changes(ratings: DataFrame) -> dict:
+        changed = _changed_cells(output, ratings)
         return update(changed) if output.notes.get("n_centres") == k else start(changed)
 
-    drain(cells_of(Dataset(spark, data_dir).stream("ratings")), output, changes)
+    arriving = usable(Dataset(spark, data_dir).stream("ratings"))
+    drain(arriving.select(*CELL_KEY, "rating"), output, changes)
     return with_peer_counts(output.read("assignments").drop(BUCKET), k)
