@@ -364,6 +364,9 @@ PART_PRIME = 65_521
 # A lead over the next centre that rounding to 6 decimals cannot undo.
 _SAFE_LEAD = 1e-5
 
+# At most this many movies, those that make the most terms, meet the centres as a dense matrix.
+_DENSE_MOVIES = 32
+
 
 class CentresAt:
     """The coordinates of ``k`` centres at the movies of a block of ``users``.
@@ -399,6 +402,34 @@ class CentresAt:
         self.places, self.starts = places, np.cumsum(self.lengths) - self.lengths
         self.drift = np.concatenate(drift).take(places)
 
+    @cached_property
+    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """The centres' totals at the busiest movies, and per column its row in them, or else 0."""
+        work = np.bincount(self.users.across) * self.lengths[self.places]
+        busiest = np.flatnonzero(work * _DENSE_MOVIES > len(self.users.rows))
+        busiest = busiest[np.argsort(-work[busiest], kind="stable")[:_DENSE_MOVIES]]
+        slots, movies = np.zeros(len(work), np.uint8), self.places[busiest]
+        slots[busiest] = 1 + np.arange(len(busiest))
+        at = _ranges(self.starts[movies], self.lengths[movies])
+        table, owners = np.zeros((1 + len(busiest), self.k)), self.owners[at]
+        table[slots[busiest].repeat(self.lengths[movies]), owners] = self.totals[at]
+        return table, slots
+
+    def _dots(self, down: np.ndarray, across: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The dot products with every centre of the rows, numbered from 0, with these cells."""
+        (table, slots), n = self._dense, down[-1] + 1
+        slots, movies = slots.take(across), self.places.take(across)
+        dense = np.zeros((n, len(table)))
+        dense[down, slots] = values
+        matches = self.lengths.take(movies) * (slots == 0)
+        at = _ranges(self.starts.take(movies), matches)
+        keys, products = (down * self.k).repeat(matches), values.repeat(matches)
+        keys += self.owners.take(at)
+        products *= self.totals.take(at)
+        dots = dense @ table
+        dots += np.bincount(keys, products, dots.size).reshape(dots.shape)
+        return dots / self.divisors
+
     def nearest(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Some ``rows`` at a time, with their nearest centre, squared distance and lead."""
         users, k = self.users, self.k
@@ -406,13 +437,8 @@ class CentresAt:
         for first, n in zip(steps, counts):
             some, each = rows[first : first + n], np.arange(n)
             cells = _ranges(users.starts[some], users.lengths[some])
-            down, movies = each.repeat(users.lengths[some]), self.places[users.across[cells]]
-            values, matches = users.values[cells], self.lengths[movies]
-            at = _ranges(self.starts[movies], matches)
-            owners = self.owners[at].astype(np.int64)
-            products = values.repeat(matches) * (self.totals[at] / self.divisors[owners])
-            dots = np.bincount((down * k).repeat(matches) + owners, products, n * k)
-            gaps = self.norms - 2 * dots.reshape(n, k)
+            down, values = each.repeat(users.lengths[some]), users.values[cells]
+            gaps = self.norms - 2 * self._dots(down, users.across[cells], values)
             best = np.rint(gaps * 1e6).argmin(axis=1)
             lowest, gaps[each, best] = gaps[each, best], np.inf
             yield some, best, lowest + np.bincount(down, values**2), gaps.min(axis=1) - lowest

@@ -1,6 +1,7 @@
 """Block products equal dense arithmetic, and shuffle cells instead of terms."""
 
 import tracemalloc
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -187,3 +188,31 @@ def test_a_block_of_users_works_out_only_the_coordinates_of_its_own_movies():
     assert best.tolist() == [0]
     assert distances == pytest.approx([(n_movies - 1) * 0.02**2 + 0.98**2 + 1])
     assert peak_bytes < n_movies * k
+
+
+def with_peak_bytes(steps: Iterator) -> tuple[list, int]:
+    """What a generator yields, and the most memory that it took."""
+    tracemalloc.start()
+    try:
+        return list(steps), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def block_of(dense: np.ndarray) -> dict:
+    return sparse.compress(*dense.nonzero(), dense[dense > 0])
+
+
+def test_movies_that_all_centres_have_are_not_multiplied_out_term_by_term():
+    chance = np.random.default_rng(0)
+    popularity = np.where(np.arange(500) < 30, 1, 0.01)
+    points = (chance.random((400, 500)) < popularity) * chance.integers(1, 4, (400, 500)) * 1.0
+    centres = points[:100] / 3
+    at_movies = sparse.CentresAt(sparse.Block(block_of(points)), [block_of(centres.T)], 100)
+    found, peak_bytes = with_peak_bytes(at_movies.nearest(np.arange(400)))
+
+    _, best, distances, _ = map(np.concatenate, zip(*found))
+    gaps = squared_distances(points, centres)
+    assert best.tolist() == gaps.round(6).argmin(axis=1).tolist()
+    assert distances == pytest.approx(gaps.min(axis=1))
+    assert peak_bytes < 4 * 400 * 30 * 100
