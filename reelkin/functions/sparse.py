@@ -376,7 +376,8 @@ class CentresAt:
 
     def __init__(self, users: Block, parts: Iterable[dict], k: int):
         self.users, self.k, self.norms, self.growth = users, k, np.zeros(k), np.zeros(k)
-        self.divisors, self.earlier, owners, totals = np.ones(k), None, [], []
+        self.divisors, self.squares, self.earlier = np.ones(k), np.zeros(k), None
+        owners, totals = [], []
         # Movies are listed as they arrive. Place 0 stands for those that no centre has.
         places = np.zeros(len(users.columns), np.int32)
         lengths, drift = [np.zeros(1, np.int64)], [np.zeros(1, np.float32)]
@@ -397,6 +398,7 @@ class CentresAt:
             totals.append(arrays["levels"].take(arrays["codes"].take(needed)))
             drift.append(arrays["drift"][rows] if "drift" in arrays else np.zeros(len(rows)))
             self.growth += arrays.get("growth", 0)
+            self.squares += arrays.get("squares", 0)
             self.divisors = arrays.get("divisors", self.divisors)
         self.owners, self.totals, self.lengths = map(np.concatenate, (owners, totals, lengths))
         self.places, self.starts = places, np.cumsum(self.lengths) - self.lengths
@@ -443,6 +445,20 @@ class CentresAt:
             lowest, gaps[each, best] = gaps[each, best], np.inf
             yield some, best, lowest + np.bincount(down, values**2), gaps.min(axis=1) - lowest
 
+    def against_own_clusters(self) -> list[np.ndarray]:
+        """Per user, with the labels that these centres are the means of, five whole numbers.
+
+        They are the label, the user's squared length and dot product with their cluster's total,
+        that total's squared length, and the number of members.
+        """
+        users, labels = self.users, self.earlier["labels"].astype(np.int64)
+        keys = (np.arange(len(self.lengths)) * self.k).repeat(self.lengths) + self.owners
+        wanted, cells = _sorted(self.places[users.across] * np.int64(self.k) + labels[users.down])
+        products = users.values[cells] * self.totals[keys.searchsorted(wanted)]
+        own = np.bincount(users.down, users.values**2)
+        dots = np.bincount(users.down[cells], products)
+        return [labels, own, dots, self.squares[labels], self.divisors[labels].astype(np.int64)]
+
     def relabel(self, n_parts: int) -> tuple[dict, list[dict]]:
         """The users' labels and leads, and per part what those who change cluster add and take.
 
@@ -515,6 +531,7 @@ def moved_centres(inputs: Iterable[dict], k: int) -> tuple[dict, np.ndarray]:
         "members": now,
         "divisors": divisors,
         "norms": np.bincount(owners, after**2, k),
+        "squares": np.bincount(owners, totals**2, k),
         "growth": np.bincount(owners, after**2 - before**2, k),
         "drift": np.nextafter(drift[movies.searchsorted(centres["rows"])], np.float32(np.inf)),
     }

@@ -149,8 +149,8 @@ def kmeans_reproducible(
     ``sq_distance`` is measured to where the user's centre ends up after the last pass.
     """
     matrix = RatingMatrix.of(Dataset(spark, data_dir).ratings())
-    labels = KMeans(matrix).fit_from_lowest_ids(k, passes).labels
-    return distances_to_means(matrix, labels).drop("n_peers")
+    clustering = KMeans(matrix).fit_from_lowest_ids(k, passes)
+    return distances_to_means(matrix, clustering).drop("n_peers")
 
 
 def cluster_profiles(

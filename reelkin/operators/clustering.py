@@ -39,6 +39,7 @@ _OWN_NORM = "sum(double(n) * n) AS own_norm"
 _COORDINATE = ["cluster_id", "item_id"]
 _TOTALS = "cluster_id INT, item_id BIGINT, total DOUBLE, members BIGINT"
 _PART = "block INT, packed BINARY"
+_MEMBER = "user_id BIGINT, cluster_id INT, own_norm DOUBLE, dot DOUBLE, norm DOUBLE, members BIGINT"
 
 
 def cluster_totals(matrix: RatingMatrix, labels: DataFrame) -> DataFrame:
@@ -229,6 +230,25 @@ class _BlockClustering:
         schema = "user_id BIGINT, cluster_id INT, sq_distance DOUBLE"
         return materialize(meet_blocks(self._users, self._parts.coalesce(1), label, schema))
 
+    @property
+    def _known(self) -> DataFrame:
+        """The parts, and for each block its labels from the last pass, in one partition."""
+        known = self._parts.select("block", "packed")
+        if self._last_pass is not None:
+            labels = self._last_pass.where("block IS NULL")
+            known = known.unionByName(labels, allowMissingColumns=True)
+        return known.coalesce(1)
+
+    def against_own_clusters(self) -> DataFrame:
+        """``_against_own_clusters`` for these labels, by one more pass instead of joins."""
+        ids, moved = self._ids, self.advance()
+
+        def measure(users: Block, parts: Iterator[dict]) -> Iterator[list]:
+            labels, *sums = CentresAt(users, parts, len(ids)).against_own_clusters()
+            yield [users.rows, ids[labels], *sums]
+
+        return meet_blocks(self._users, moved._known, measure, _MEMBER)
+
     def advance(self) -> "_BlockClustering":
         k, n_parts = len(self._ids), self._n_parts
 
@@ -242,11 +262,8 @@ class _BlockClustering:
             moved = {"packed": [pack(**part)], "moves": [moves.astype(float)]}
             return pa.table({"block": inputs["block"][:1], **moved})
 
-        known = parts = self._parts.select("block", "packed")
-        if self._last_pass is not None:
-            labels = self._last_pass.where("block IS NULL")
-            known = parts.unionByName(labels, allowMissingColumns=True)
-        outcome = meet_blocks(self._users, known.coalesce(1), relabel, _PART)
+        parts = self._parts.select("block", "packed")
+        outcome = meet_blocks(self._users, self._known, relabel, _PART)
         outcome = materialize(outcome.withColumn("only_for", F.spark_partition_id()))
         moved = (
             parts.union(outcome.where("block IS NOT NULL").select(parts.columns))
@@ -405,14 +422,10 @@ class KMeans:
         return clustering
 
 
-def distances_to_means(matrix: RatingMatrix, labels: DataFrame) -> DataFrame:
-    """``(user_id, cluster_id, n_peers, sq_distance)``, measured to the mean of the user's cluster.
-
-    All sums are whole numbers until the last division, so a user alone is at exactly 0.
-    """
+def _against_own_clusters(matrix: RatingMatrix, labels: DataFrame) -> DataFrame:
+    """Each user's ``own_norm`` and ``dot`` with their cluster's total, its ``norm`` and size."""
     totals = materialize(cluster_totals(matrix, labels))
     norms = totals.groupBy("cluster_id").agg(F.expr("sum(total * total) AS norm"))
-    distance = F.expr("((own_norm * members - 2 * dot) * members + norm) / pow(members, 2)")
     cells = matrix.users.look_up(matrix.cells, labels.select("user_id", "cluster_id"))
     return (
         salted_join(cells, totals, ["item_id", "cluster_id"], matrix.items.hot)
@@ -420,10 +433,25 @@ def distances_to_means(matrix: RatingMatrix, labels: DataFrame) -> DataFrame:
         .agg(F.expr(_OWN_NORM), F.expr("sum(n * total) AS dot"))
         .join(F.broadcast(norms), "cluster_id")
         .join(cluster_sizes(labels), "cluster_id")
-        .select(
-            "user_id",
-            "cluster_id",
-            F.expr("members - 1 AS n_peers"),
-            as_measure(F.greatest(distance, F.lit(0.0))).alias("sq_distance"),
-        )
+    )
+
+
+def distances_to_means(matrix: RatingMatrix, labels: DataFrame | Clustering) -> DataFrame:
+    """``(user_id, cluster_id, n_peers, sq_distance)``, measured to the mean of the user's cluster.
+
+    All sums are whole numbers until the last division, so a user alone is at exactly 0. Giving the
+    matrix's clustering in place of its ``labels`` saves a large matrix from being shuffled again.
+    """
+    if isinstance(labels, _BlockClustering):
+        sums = labels.against_own_clusters()
+    elif isinstance(labels, DataFrame):
+        sums = _against_own_clusters(matrix, labels)
+    else:
+        sums = _against_own_clusters(matrix, labels.labels)
+    distance = F.expr("((own_norm * members - 2 * dot) * members + norm) / pow(members, 2)")
+    return sums.select(
+        "user_id",
+        "cluster_id",
+        F.expr("members - 1 AS n_peers"),
+        as_measure(F.greatest(distance, F.lit(0.0))).alias("sq_distance"),
     )

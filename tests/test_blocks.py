@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelkin import settings
 from reelkin.functions import measures, sparse
 from reelkin.operators import neighbors, scoring, similarity
-from reelkin.operators.clustering import KMeans
+from reelkin.operators.clustering import KMeans, distances_to_means
 from reelkin.plans.scratch import materialize
 from tests.support import configured, measured, rows, squared_distances
 from tests.test_clusters import means_of
@@ -216,3 +216,13 @@ def test_movies_that_all_centres_have_are_not_multiplied_out_term_by_term():
     assert best.tolist() == gaps.round(6).argmin(axis=1).tolist()
     assert distances == pytest.approx(gaps.min(axis=1))
     assert peak_bytes < 4 * 400 * 30 * 100
+
+
+@pytest.mark.parametrize("passes", [1, 3])
+def test_distances_to_the_means_do_not_shuffle_the_cells(spark, case, passes):
+    _, matrix = case
+    clustering = KMeans(matrix).fit_from_lowest_ids(12, passes)
+    with measured(spark) as work:
+        found = sorted(distances_to_means(matrix, clustering).collect())
+    assert found == sorted(distances_to_means(matrix, clustering.labels).collect())
+    assert work["shuffled"] < matrix.users.count
