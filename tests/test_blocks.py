@@ -2,6 +2,7 @@
 
 import tracemalloc
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from reelkin import settings
 from reelkin.functions import measures, sparse
 from reelkin.operators import neighbors, scoring, similarity
 from reelkin.operators.clustering import KMeans, distances_to_means
+from reelkin.plans.blocks import block_product
 from reelkin.plans.scratch import materialize
 from tests.support import configured, measured, rows, squared_distances
 from tests.test_clusters import means_of
@@ -226,3 +228,15 @@ def test_distances_to_the_means_do_not_shuffle_the_cells(spark, case, passes):
         found = sorted(distances_to_means(matrix, clustering).collect())
     assert found == sorted(distances_to_means(matrix, clustering.labels).collect())
     assert work["shuffled"] < matrix.users.count
+
+
+def test_more_blocks_do_not_give_more_partial_results_per_row(case):
+    _, matrix = case
+    found = block_product(
+        matrix.seen.selectExpr("user_id", "item_id", "1"),
+        matrix.seen.selectExpr("item_id", "user_id", "1"),
+        (matrix.n_cells, 50 * SMALL_BLOCKS[settings.BLOCK_CELLS.key]),
+        partial(sparse.nearest_sets, gap=sparse.unshared, k=1),
+        "user_id BIGINT, size BIGINT, other_id BIGINT, other_size BIGINT, n_common BIGINT",
+    )
+    assert found.count() == 2 * matrix.users.count
