@@ -310,7 +310,7 @@ def _contenders_in_blocks(
         n_asking = only_users(matrix.users.sizes, targets).agg(F.sum("size")).first()[0] or 0
     return block_product(
         matrix.seen_by(targets).selectExpr(*CELL_KEY, "1"),
-        matrix.seen.selectExpr("item_id", "user_id", "1"),
+        None if targets is None else matrix.seen.selectExpr("item_id", "user_id", "1"),
         (n_asking, matrix.n_cells),
         partial(sparse.nearest_sets, gap=gap, k=k),
         ", ".join(f"{name} BIGINT" for name in (*_PAIR, "n_common")),

@@ -35,19 +35,25 @@ def blocks_for(spark: SparkSession, n_cells: float, tasks_each: int = 1) -> int:
 
 
 def in_blocks(
-    cells: DataFrame, n_blocks: int, keep: Callable | None = None, by: str = "xxhash64(down)"
+    cells: DataFrame,
+    n_blocks: int,
+    keep: Callable | None = None,
+    by: str = "xxhash64(down)",
+    transposed: bool = False,
 ) -> DataFrame:
     """``(block, packed)``, one per partition, of cells given as row id, column id and value.
 
     Cells are dealt out ``by`` a number, given as SQL on the ids that run ``down`` or ``across``.
-    ``keep`` gets a block's three arrays and says which of its cells are needed.
+    ``keep`` gets a block's three arrays and says which of its cells are needed. Blocks may be
+    ``transposed`` once they have been dealt out, before ``keep`` sees them.
     """
+    names = ["across", "down", "value"] if transposed else ["down", "across", "value"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
         number, table = batches[0]["block"][:1], pa.Table.from_batches(batches)
-        arrays = [column.to_numpy() for column in table.columns[:3]]
+        arrays = [table[name].to_numpy() for name in names]
         if keep:
             kept = keep(*arrays)
             arrays = [array[kept] for array in arrays]
@@ -92,18 +98,25 @@ def meet_blocks(own: DataFrame, others: DataFrame, kernel: Callable, schema: str
 
 def block_product(
     own: DataFrame,
-    others: DataFrame,
+    others: DataFrame | None,
     sizes: tuple[int, int],
     kernel: Callable,
     schema: str,
     keep: tuple[Callable | None, Callable | None] = (None, None),
 ) -> DataFrame:
-    """``meet_blocks`` for two tables of at most ``sizes`` cells. Callers merge the strips' rows."""
+    """``meet_blocks`` for two tables of at most ``sizes`` cells. Callers merge the strips' rows.
+
+    Without ``others``, the own table meets its transpose, and one shuffle of its cells serves both.
+    """
     spark = own.sparkSession
     n_own, n_others = (blocks_for(spark, size, _STRIPS) for size in sizes)
 
+    if others is None:
+        others = in_blocks(own, n_own, keep[1], transposed=True)
+    else:
+        others = in_blocks(others, n_others, keep[1], by="xxhash64(across)")
+
     # Without these shuffles, every task that reads a block would pack it again.
     own = in_blocks(own, n_own, keep[0]).repartitionById(n_own, "block")
-    others = in_blocks(others, n_others, keep[1], by="xxhash64(across)")
     strips = others.repartitionById(_STRIPS, F.col("block") % _STRIPS)
     return meet_blocks(own, strips, kernel, schema)

@@ -240,3 +240,11 @@ def test_more_blocks_do_not_give_more_partial_results_per_row(case):
         "user_id BIGINT, size BIGINT, other_id BIGINT, other_size BIGINT, n_common BIGINT",
     )
     assert found.count() == 2 * matrix.users.count
+
+
+def test_a_search_for_everyone_shuffles_the_cells_once(spark, case):
+    dense, matrix = case
+    with measured(spark) as work:
+        found = rows(neighbors.nearest_users(matrix), "user_id", "rank", "neighbor_id")
+    assert found == lowest(overlaps(dense > 0)[1], 1)
+    assert work["shuffled"] < 1.2 * matrix.n_cells
