@@ -287,6 +287,10 @@ def rows_with_a_zero(rows: np.ndarray, _, values: np.ndarray) -> np.ndarray:
     return np.isin(rows, rows[values == 0])
 
 
+def nonzero_cells(_rows, _columns, values: np.ndarray) -> np.ndarray:
+    return values != 0
+
+
 def _vector_totals(owners: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
     """The total, squares and scatter of vectors filled up with zeros. A constant one has NaN."""
     total, squares = np.bincount(owners, values), np.bincount(owners, values**2)

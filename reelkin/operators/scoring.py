@@ -142,13 +142,15 @@ def _summed_in_blocks(matrix: RatingMatrix, candidates: DataFrame, metrics: list
     asking = candidates.selectExpr("item_id", "user_id", "0D")
     figures = {"metrics": metrics, "n_users": matrix.users.count, "noise": measures.VARIANCE_NOISE}
     totals = ", ".join(f"{metric} DOUBLE" for metric in metrics)
+    # Few candidates leave the blocks full of ratings, so that those can be the other side as well.
+    few = 2 * n_candidates <= matrix.n_cells
     parts = block_product(
         matrix.cells.select("item_id", "user_id", "rating").union(asking),
-        matrix.cells.select(*CELL_KEY, "rating"),
+        None if few else matrix.cells.select(*CELL_KEY, "rating"),
         (matrix.n_cells + n_candidates, matrix.n_cells),
         partial(sparse.summed_measures, **figures),
         f"user_id BIGINT, item_id BIGINT, n_terms BIGINT, {totals}",
-        keep=(sparse.rows_with_a_zero, None),
+        keep=(sparse.rows_with_a_zero, sparse.nonzero_cells if few else None),
     )
     names = [*metrics, "n_terms"]
     rows = candidates.withColumn("offered", F.lit(True))

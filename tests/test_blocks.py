@@ -248,3 +248,22 @@ def test_a_search_for_everyone_shuffles_the_cells_once(spark, case):
         found = rows(neighbors.nearest_users(matrix), "user_id", "rank", "neighbor_id")
     assert found == lowest(overlaps(dense > 0)[1], 1)
     assert work["shuffled"] < 1.2 * matrix.n_cells
+
+
+def test_few_candidates_are_scored_with_one_shuffle_of_the_cells(spark, case):
+    """One of the offered movies has no rating, and one of the users no history."""
+    dense, matrix = case
+    users, items = np.nonzero((np.pad(dense, (0, 1)) == 0) & (np.arange(201) % 100 == 0))
+    candidates = materialize(spark.createDataFrame(pa.table({"user_id": users, "item_id": items})))
+
+    def scores() -> dict:
+        scored = scoring.score_candidates(matrix, candidates, *scoring.METRICS[1:])
+        found = scored.select("user_id", "item_id", "metric", "n_terms", "score").collect()
+        return {row[:-1]: row[-1] for row in found}
+
+    with measured(spark) as work:
+        in_blocks = scores()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring, "pairs_suit_blocks", lambda _: False)
+        assert in_blocks == pytest.approx(scores(), abs=1e-6)
+    assert work["shuffled"] < matrix.n_cells + 5 * len(users)
