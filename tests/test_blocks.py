@@ -267,3 +267,25 @@ def test_few_candidates_are_scored_with_one_shuffle_of_the_cells(spark, case):
         patch.setattr(scoring, "pairs_suit_blocks", lambda _: False)
         assert in_blocks == pytest.approx(scores(), abs=1e-6)
     assert work["shuffled"] < matrix.n_cells + 5 * len(users)
+
+
+@pytest.fixture(scope="module")
+def large_block() -> tuple[np.ndarray, dict]:
+    """Every user's rating of every movie, dense and as a block."""
+    dense = np.random.default_rng(0).integers(1, 6, (4000, 100)) * 1.0
+    return dense, block_of(dense)
+
+
+def offered_movie() -> sparse.Block:
+    """A movie that users 1 to 3 have given 1, 2 and 4 stars, and that user 0 asks about."""
+    return sparse.Block(sparse.compress(np.full(4, 500), np.arange(4), np.array([0.0, 1, 2, 4])))
+
+
+def test_correlations_read_only_the_ratings_of_common_raters(large_block):
+    dense, block = large_block
+    sums = sparse.summed_measures(offered_movie(), [block], ["pearson"], len(dense), 1e-12)
+    [(_, _, n_terms, score)], peak_bytes = with_peak_bytes(sums)
+    terms = [np.corrcoef([1, 2, 4], stars)[0, 1] for stars in dense[1:4].T if np.ptp(stars)]
+    assert n_terms.tolist() == [len(terms)]
+    assert score == pytest.approx([sum(terms)])
+    assert peak_bytes < dense.size
