@@ -305,6 +305,12 @@ def _vector_totals(owners: np.ndarray, values: np.ndarray, width: int) -> np.nda
     return np.array([total, squares, np.where(varies & (scatter > 0), scatter, np.nan)])
 
 
+def with_column_totals(arrays: dict, n_users: int) -> dict:
+    """A block of whole movies, with what the zero-filled measures need to know of each."""
+    block = Block(arrays)
+    return arrays | {"totals": _vector_totals(block.across, block.values, n_users)}
+
+
 def _correlations(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, n: int, noise: float):
     """Per pair, given in runs, the correlation of its values. NaN if either side is constant."""
     firsts, counts = _runs(pairs)
@@ -327,7 +333,8 @@ def summed_measures(
     """``(user, movie, defined correlations, *metrics)``, summed over the user's other movies.
 
     The own rows are movies, with their ratings and with a 0 for each user who asks for these sums.
-    Whoever asks for the same movie twice gets one answer.
+    Whoever asks for the same movie twice gets one answer. For any metric but ``pearson``, the
+    others come ``with_column_totals``.
     """
     asking = np.flatnonzero(own.values == 0)
     places, met = np.cumsum(own.values == 0) - 1, np.zeros(len(asking), bool)
@@ -335,7 +342,7 @@ def summed_measures(
     total_a, squares_a, scatter_a = _vector_totals(own.down, own.values, n_users)
     for other in map(Block, others):
         if set(metrics) != {"pearson"}:
-            total_b, squares_b, scatter_b = _vector_totals(other.across, other.values, n_users)
+            total_b, squares_b, scatter_b = other.arrays["totals"]
         for rows, cells, partners in own.terms(*own.links(other)):
             across = other.across[partners]
             keys, order = _sorted(rows * len(other.columns) + across)

@@ -144,6 +144,7 @@ def _summed_in_blocks(matrix: RatingMatrix, candidates: DataFrame, metrics: list
     totals = ", ".join(f"{metric} DOUBLE" for metric in metrics)
     # Few candidates leave the blocks full of ratings, so that those can be the other side as well.
     few = 2 * n_candidates <= matrix.n_cells
+    with_totals = partial(sparse.with_column_totals, n_users=matrix.users.count)
     parts = block_product(
         matrix.cells.select("item_id", "user_id", "rating").union(asking),
         None if few else matrix.cells.select(*CELL_KEY, "rating"),
@@ -151,6 +152,7 @@ def _summed_in_blocks(matrix: RatingMatrix, candidates: DataFrame, metrics: list
         partial(sparse.summed_measures, **figures),
         f"user_id BIGINT, item_id BIGINT, n_terms BIGINT, {totals}",
         keep=(sparse.rows_with_a_zero, sparse.nonzero_cells if few else None),
+        describe_others=dict if set(metrics) == {"pearson"} else with_totals,
     )
     names = [*metrics, "n_terms"]
     rows = candidates.withColumn("offered", F.lit(True))

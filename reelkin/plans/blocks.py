@@ -40,12 +40,14 @@ def in_blocks(
     keep: Callable | None = None,
     by: str = "xxhash64(down)",
     transposed: bool = False,
+    describe: Callable[[dict], dict] = dict,
 ) -> DataFrame:
     """``(block, packed)``, one per partition, of cells given as row id, column id and value.
 
     Cells are dealt out ``by`` a number, given as SQL on the ids that run ``down`` or ``across``.
     ``keep`` gets a block's three arrays and says which of its cells are needed. Blocks may be
-    ``transposed`` once they have been dealt out, before ``keep`` sees them.
+    ``transposed`` once they have been dealt out, before ``keep`` sees them. ``describe`` may add
+    to the packed arrays what every task that reads them would otherwise work out again.
     """
     names = ["across", "down", "value"] if transposed else ["down", "across", "value"]
 
@@ -58,7 +60,8 @@ def in_blocks(
             kept = keep(*arrays)
             arrays = [array[kept] for array in arrays]
         if len(arrays[0]):
-            yield pa.record_batch({"block": number, "packed": [pack(**compress(*arrays))]})
+            block = describe(compress(*arrays))
+            yield pa.record_batch({"block": number, "packed": [pack(**block)]})
 
     cells = cells.toDF("down", "across", "value").selectExpr(
         "bigint(down)", "bigint(across)", "double(value)"
@@ -103,6 +106,7 @@ def block_product(
     kernel: Callable,
     schema: str,
     keep: tuple[Callable | None, Callable | None] = (None, None),
+    describe_others: Callable[[dict], dict] = dict,
 ) -> DataFrame:
     """``meet_blocks`` for two tables of at most ``sizes`` cells. Callers merge the strips' rows.
 
@@ -112,9 +116,9 @@ def block_product(
     n_own, n_others = (blocks_for(spark, size, _STRIPS) for size in sizes)
 
     if others is None:
-        others = in_blocks(own, n_own, keep[1], transposed=True)
+        others = in_blocks(own, n_own, keep[1], transposed=True, describe=describe_others)
     else:
-        others = in_blocks(others, n_others, keep[1], by="xxhash64(across)")
+        others = in_blocks(others, n_others, keep[1], "xxhash64(across)", describe=describe_others)
 
     # Without these shuffles, every task that reads a block would pack it again.
     own = in_blocks(own, n_own, keep[0]).repartitionById(n_own, "block")

@@ -289,3 +289,13 @@ def test_correlations_read_only_the_ratings_of_common_raters(large_block):
     assert n_terms.tolist() == [len(terms)]
     assert score == pytest.approx([sum(terms)])
     assert peak_bytes < dense.size
+
+
+def test_distances_use_the_totals_that_a_block_brings_along(large_block):
+    dense, block = large_block
+    others, offered = [sparse.with_column_totals(block, len(dense))], np.zeros((len(dense), 1))
+    offered[1:4, 0] = 1, 2, 4
+    sums = sparse.summed_measures(offered_movie(), others, ["euclidean"], len(dense), 1e-12)
+    [(*_, score)], peak_bytes = with_peak_bytes(sums)
+    assert score == pytest.approx([np.linalg.norm(dense - offered, axis=0).sum()])
+    assert peak_bytes < dense.size
