@@ -299,3 +299,21 @@ def test_distances_use_the_totals_that_a_block_brings_along(large_block):
     [(*_, score)], peak_bytes = with_peak_bytes(sums)
     assert score == pytest.approx([np.linalg.norm(dense - offered, axis=0).sum()])
     assert peak_bytes < dense.size
+
+
+def test_cosines_use_the_lengths_that_a_block_brings_along(large_block):
+    dense, block = large_block
+    movie = sparse.Block(sparse.compress(np.array([500]), np.array([7]), np.array([3.0])))
+    highest = sparse.highest_cosines(movie, [sparse.with_column_norms(block)], 5, 6)
+    [(_, similar, _, cosines)], peak_bytes = with_peak_bytes(highest)
+    expected = dense[7] / np.linalg.norm(dense, axis=0)
+    assert similar.tolist() == np.argsort(-expected.round(6), kind="stable")[:5].tolist()
+    assert cosines == pytest.approx(expected[similar])
+    assert peak_bytes < dense.size
+
+
+def test_similar_movies_take_one_shuffle_of_the_cells(spark, case):
+    _, matrix = case
+    with measured(spark) as work:
+        similarity.most_similar_items(matrix, 1).collect()
+    assert work["shuffled"] < 1.2 * matrix.n_cells
