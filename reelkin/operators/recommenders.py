@@ -12,6 +12,7 @@ from reelkin.operators.neighbors import most_similar_users, nearest_users
 from reelkin.operators.peers import draw_peers
 from reelkin.operators.scoring import best_candidates, rank_candidates, score_candidates
 from reelkin.operators.similarity import most_similar_items
+from reelkin.plans.parallel import spread
 from reelkin.plans.ranking import top_per_group
 from reelkin.plans.scratch import materialize, materialize_counted
 
@@ -75,8 +76,11 @@ def from_neighbor_votes(
     links, n_links = materialize_counted(most_similar_users(matrix, k, targets))
     offered = neighbor_cells(matrix, links, n_links)
     votes = offered.selectExpr(*CELL_KEY, "similarity * rating AS weight")
-    vetoes = matrix.seen_by(targets).selectExpr(*CELL_KEY, _VETO)
-    return _best_supported(votes.union(vetoes), n)
+    votes = votes.union(matrix.seen_by(targets).selectExpr(*CELL_KEY, _VETO))
+    if not matrix.users.n_hot:
+        # A user's votes fit one task, so a single shuffle serves both the sums and their order.
+        votes = spread(votes, n_links * matrix.users.mean_size, "user_id")
+    return _best_supported(votes, n)
 
 
 def from_similar_items(matrix: RatingMatrix, n: int, list_length: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin import settings
 from reelkin.functions import measures, sparse
-from reelkin.operators import neighbors, scoring, similarity
+from reelkin.operators import neighbors, recommenders, scoring, similarity
 from reelkin.operators.clustering import KMeans, distances_to_means
 from reelkin.plans.blocks import block_product
 from reelkin.plans.scratch import materialize
@@ -28,6 +28,12 @@ SMALL_BLOCKS = {
     settings.BROADCAST_COORDINATES.key: 100,
 }
 
+# Settings under which small tables are spread over tasks as large ones are.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @pytest.fixture(scope="module")
 def case(spark):
@@ -317,3 +323,24 @@ def test_similar_movies_take_one_shuffle_of_the_cells(spark, case):
     with measured(spark) as work:
         similarity.most_similar_items(matrix, 1).collect()
     assert work["shuffled"] < 1.2 * matrix.n_cells
+
+
+def test_votes_are_added_up_and_ranked_in_one_shuffle(spark, case):
+    dense, matrix = case
+    lists = recommenders.from_neighbor_votes(matrix, 10, 3)
+    with configured(spark, MANY_TASKS), measured(spark) as work:
+        found = lists.collect()
+
+    common, unshared = overlaps(dense > 0)
+    jaccard, weights = common.astype(float) / (common + unshared), np.zeros(common.shape)
+    for user, _, other in lowest(-jaccard, 3, below=0):
+        weights[user, other] = jaccard[user, other]
+    scores, n_votes = weights @ dense * (dense == 0), (weights > 0) * 1 @ (dense > 0)
+    ranked = sorted((row.user_id, row.rank, row.item_id) for row in found)
+    assert ranked == [
+        (user, rank, item)
+        for user, row in enumerate(scores.round(6))
+        for rank, item in enumerate(np.argsort(-row, kind="stable")[:10], 1)
+        if row[item]
+    ]
+    assert work["shuffled"] <= 2 * matrix.n_cells + np.count_nonzero(weights) + n_votes.sum()
