@@ -162,8 +162,13 @@ class RatingMatrix:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
-        """Build the matrix from raw ratings."""
-        return cls(materialize(cells_of(ratings)))
+        """Build the matrix from raw ratings.
+
+        The cells are stored in order of user. A sum per user then shuffles about one row per user,
+        however many files there are. Ranges still divide a very long history over several tasks.
+        """
+        ranged = usable(ratings).select(*CELL_KEY, "rating").repartitionByRange(*CELL_KEY)
+        return cls(materialize(cells_of(ranged).sortWithinPartitions(*CELL_KEY)))
 
     @property
     def n_cells(self) -> int:
