@@ -18,20 +18,55 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Few enough for the arrays of a step to stay in the processor's cache.
 _TERMS_PER_STEP = 60_000
 
+# Arrays of ascending ids. The more blocks there are, the more of them list the same id.
+_ASCENDING = {"movies"}
+
+
+def _as_gaps(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The steps from id to id in a narrow type, and the places and sizes of any wider ones."""
+    gaps = np.diff(ids, prepend=0).view(np.uint64)
+
+    def too_wide(kind: type) -> np.ndarray:
+        return np.flatnonzero(gaps > np.iinfo(kind).max)
+
+    def n_bytes(kind: type) -> int:
+        return kind().itemsize * len(gaps) + 16 * len(too_wide(kind))
+
+    kind = min((np.uint8, np.uint16, np.uint32, np.uint64), key=n_bytes)
+    wide = too_wide(kind)
+    return gaps.astype(kind), np.array([wide, gaps[wide].view(np.int64)])
+
+
+def _from_gaps(gaps: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    gaps = gaps.astype(np.int64)
+    gaps[wide[0]] = wide[1]
+    return np.cumsum(gaps, out=gaps)
+
 
 def pack(**arrays: np.ndarray) -> bytes:
+    for name in sorted(_ASCENDING & arrays.keys()):
+        arrays[name], arrays[f"wide_{name}"] = _as_gaps(arrays[name])
     np.savez(packed := io.BytesIO(), **arrays)
     return packed.getvalue()
 
 
 def unpack(packed: bytes) -> dict[str, np.ndarray]:
-    return dict(np.load(io.BytesIO(packed)))
+    arrays = dict(np.load(io.BytesIO(packed)))
+    for name in _ASCENDING & arrays.keys():
+        arrays[name] = _from_gaps(arrays[name], arrays.pop(f"wide_{name}"))
+    return arrays
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
+def _narrow_signed(values: np.ndarray) -> np.ndarray:
+    """The values as small integers, if that loses nothing."""
+    kind = np.min_scalar_type(-1 - int(np.abs(values).max(initial=0)))
+    return narrow if np.array_equal(narrow := values.astype(kind), values) else values
+
+
 def _ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs of consecutive numbers with these starts and lengths, end to end."""
     return np.arange(lengths.sum()) + np.repeat(firsts - np.cumsum(lengths) + lengths, lengths)
@@ -506,7 +541,11 @@ class CentresAt:
             terms.append((users.across[cells] * np.int64(k) + owners, sign * users.values[cells]))
             members += sign * np.bincount(clusters[movers], minlength=k)
         keys, totals = _added_up(*map(np.concatenate, zip(*terms)))
-        changes = {"movies": users.columns[keys // k], "owners": keys % k, "totals": totals}
+        changes = {
+            "movies": users.columns[keys // k],
+            "owners": _narrow(keys % k),
+            "totals": _narrow_signed(totals),
+        }
         homes, order = _sorted(changes["movies"] % PART_PRIME % n_parts)
         shares = [
             {name: array[at] for name, array in changes.items()} | {"joined": members}
@@ -532,7 +571,7 @@ def moved_centres(inputs: Iterable[dict], k: int) -> tuple[dict, np.ndarray]:
     members, joined, divisors, terms = np.zeros(k, np.int64), 0, np.ones(k), []
     for arrays in inputs:
         if "joined" in arrays:
-            joined, totals = joined + arrays["joined"], arrays["totals"]
+            joined, totals = joined + arrays["joined"], arrays["totals"].astype(float)
             terms.append((arrays["movies"], arrays["owners"], np.zeros(len(totals)), totals))
         else:
             part = Block(arrays)

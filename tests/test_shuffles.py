@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from reelkin import settings
+from reelkin.functions import sparse
 from tests.support import configured, largest_task, measured
-from tests.test_blocks import MANY_TASKS
+from tests.test_blocks import MANY_TASKS, block_of
 from tests.test_growth import long_tailed, matrix_of
 
 
@@ -33,3 +34,33 @@ def test_sums_per_user_shuffle_about_one_row_per_user(spark, case):
 def test_a_very_long_history_is_stored_by_several_tasks(spark):
     matrix = matrix_of(spark, np.ones((1, 4000)))
     assert largest_task(matrix.cells) < 0.7 * matrix.n_cells
+
+
+def thinly_rated(n_cells: int) -> dict:
+    """A block of 100 users from so large a catalogue that no two of them share a movie."""
+    cells = np.arange(n_cells)
+    movies = 7 * cells + 2**40 * (cells > n_cells / 2)
+    return sparse.compress(cells % 100, movies, np.ones(n_cells))
+
+
+def test_changes_to_the_centres_take_a_few_bytes_each():
+    users, centres = sparse.Block(thinly_rated(20_000)), [block_of(np.eye(5))]
+    _, [changes] = sparse.CentresAt(users, centres, 5).relabel(1)
+    packed = sparse.pack(**changes)
+    moved = sparse.Block(sparse.moved_centres([sparse.unpack(packed)], 5)[0])
+    assert moved.rows.tolist() == users.columns.tolist()
+    assert moved.values.tolist() == [1] * 20_000
+    assert len(packed) < 4 * 20_000
+
+
+@pytest.mark.parametrize("total", [0.5, 127, 128, 40_000, 2**31])
+def test_changes_to_the_centres_stay_exact_at_any_size(total):
+    users = sparse.Block(block_of(np.array([[total]], float)))
+    _, [changes] = sparse.CentresAt(users, [block_of(np.eye(1))], 1).relabel(1)
+    assert sparse.unpack(sparse.pack(**changes))["totals"].tolist() == [total]
+
+
+@pytest.mark.parametrize("ids", [[], [5, 5, 6], [-(2**63), 2**63 - 1], [-9, *range(99), 2**62]])
+def test_any_ids_survive_packing(ids):
+    unpacked = sparse.unpack(sparse.pack(movies=np.array(ids, np.int64)))
+    assert {name: array.tolist() for name, array in unpacked.items()} == {"movies": ids}
