@@ -25,7 +25,7 @@ from reelkin.functions.sparse import PART_PRIME, Block, CentresAt, moved_centres
 from reelkin.operators.matrix import RatingMatrix
 from reelkin.plans.blocks import blocks_for, in_blocks, meet_blocks, suits_blocks
 from reelkin.plans.parallel import concurrently, share, spread
-from reelkin.plans.scratch import materialize, release, shared_folder
+from reelkin.plans.scratch import materialize, release
 from reelkin.plans.skew import salted_join
 from reelkin.settings import BROADCAST_COORDINATES, ROWS_PER_TASK
 
@@ -328,25 +328,17 @@ class KMeans:
         longest = max(matrix.users.largest, matrix.items.largest)
         return suits_blocks(matrix.spark, matrix.n_cells, longest)
 
-    @cached_property
-    def _blocks(self) -> DataFrame:
-        """Unlike a written table, a checkpoint keeps one block per partition for every pass."""
-        matrix = self.matrix
-        shared_folder(matrix.spark)
-        cells = matrix.cells.select("user_id", "item_id", "n")
-        return in_blocks(cells, blocks_for(matrix.spark, matrix.n_cells)).checkpoint()
-
     def _prepared(self, k: int) -> DataFrame | None:
         """The stored form of the matrix, if any, that passes with ``k`` centres read."""
         if self._suits_blocks:
-            return self._blocks
+            return self.matrix.user_blocks
         return self._packed if self._can_broadcast(k) else None
 
     def _clustering(self, centres: DataFrame, k: int, n_coordinates: int = 0) -> Clustering:
         centres = centres.select("cluster_id", "item_id", "weight")
         if k and self._suits_blocks:
             n_parts = blocks_for(self.matrix.spark, max(self.matrix.n_cells, n_coordinates))
-            return _BlockClustering.around(self._blocks, centres, n_parts)
+            return _BlockClustering.around(self.matrix.user_blocks, centres, n_parts)
         if self._can_broadcast(k, n_coordinates):
             return _BroadcastClustering(self._packed, centres.toArrow())
         return _JoinedClustering(self.matrix, materialize(centres))

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.signatures import Bitmap
+from reelkin.plans.blocks import blocks_for, in_blocks
 from reelkin.plans.parallel import concurrently, spread
 from reelkin.plans.ranking import Order, rank_large_groups, rank_small_groups
-from reelkin.plans.scratch import materialize, materialize_with
+from reelkin.plans.scratch import materialize, materialize_with, shared_folder
 from reelkin.plans.skew import HotKeys, fits_broadcast, many_to_many_join, salted_join
 from reelkin.plans.summaries import one_row_per_label
 from reelkin.settings import HOT_KEY_ROWS, LONG_HISTORY, Setting
@@ -247,6 +248,16 @@ class RatingMatrix:
         """The cells, with their movie's ``raters``, of the users missing from ``histories``."""
         return materialize(self._cells_with_raters()[1]) if self.users.n_hot else None
 
+    @cached_property
+    def user_blocks(self) -> DataFrame:
+        """The cells' counts in blocks of whole users.
+
+        Unlike a written table, a checkpoint keeps one block per partition for every pass.
+        """
+        shared_folder(self.spark)
+        cells = self.cells.select(*CELL_KEY, "n")
+        return in_blocks(cells, blocks_for(self.spark, self.n_cells)).checkpoint()
+
     def with_each_cell(
         self, rows: DataFrame, cells: DataFrame, n_rows: int | None = None
     ) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.sparse import commonest_columns
 from reelkin.functions.titles import genre_list
 from reelkin.operators.matrix import RatingMatrix
-from reelkin.plans.scratch import materialize_counted
+from reelkin.plans.blocks import blocks_for, in_blocks, meet_blocks, suits_blocks
+from reelkin.plans.ranking import with_position
+from reelkin.plans.scratch import materialize, materialize_counted
 from reelkin.plans.skew import as_narrow_rows, look_up
 from reelkin.sources import schemas
 
@@ -15,13 +18,32 @@ def _named(code: str, names: dict[int, str]) -> Column:
     return F.try_element_at(by_code, code)
 
 
+def _each_genre(lists: DataFrame, key: str) -> DataFrame:
+    each = lists.select(key, F.explode_outer("genres").alias("genre"))
+    return each.fillna("(none)", "genre")
+
+
+def _favourites_in_blocks(matrix: RatingMatrix, lists: DataFrame) -> DataFrame:
+    """Count genres where the users' blocks lie. They go by their place in the order of names."""
+    listed, n_listed = materialize_counted(_each_genre(lists, "item_id").dropna())
+    names, _ = with_position(listed.select("genre").distinct(), ["genre"])
+    n_names = as_narrow_rows(names, "genre")
+    cells = look_up(listed, names, "genre", n_names).selectExpr("item_id", "position", "1")
+    parts = materialize(in_blocks(cells, blocks_for(matrix.spark, n_listed))).coalesce(1)
+    schema = "user_id BIGINT, position BIGINT"
+    found = materialize(meet_blocks(matrix.user_blocks, parts, commonest_columns, schema))
+    return look_up(found, names, "position", n_names).select("user_id", "genre")
+
+
 def favourite_genres(matrix: RatingMatrix, movies: DataFrame) -> DataFrame:
     """``(user_id, genre)``: the commonest of a user's listed movies; ties go by name."""
     lists = movies.select("item_id", genre_list("genres").alias("genres"))
+    if suits_blocks(matrix.spark, matrix.n_cells, matrix.users.largest):
+        return _favourites_in_blocks(matrix, lists)
+    seen = matrix.items.look_up(matrix.seen, lists, n_values=as_narrow_rows(movies, "genres"))
     return (
-        matrix.items.look_up(matrix.seen, lists, n_values=as_narrow_rows(movies, "genres"))
-        .select("user_id", F.explode_outer("genres").alias("genre"))
-        .groupBy("user_id", F.expr("nvl(genre, '(none)') AS genre"))
+        _each_genre(seen, "user_id")
+        .groupBy("user_id", "genre")
         .count()
         .groupBy("user_id")
         .agg(F.expr("min(struct(-count, genre)).genre AS genre"))

@@ -5,6 +5,7 @@ import pytest
 
 from reelkin import settings
 from reelkin.functions import sparse
+from reelkin.operators.profiles import favourite_genres
 from tests.support import configured, largest_task, measured
 from tests.test_blocks import MANY_TASKS, block_of
 from tests.test_growth import long_tailed, matrix_of
@@ -64,3 +65,21 @@ def test_changes_to_the_centres_stay_exact_at_any_size(total):
 def test_any_ids_survive_packing(ids):
     unpacked = sparse.unpack(sparse.pack(movies=np.array(ids, np.int64)))
     assert {name: array.tolist() for name, array in unpacked.items()} == {"movies": ids}
+
+
+def test_favourite_genres_are_counted_without_shuffling_a_row_per_genre(spark):
+    """Some movies are unlisted, one is listed twice, and the last user has only unlisted ones."""
+    seen = long_tailed(1000, 60)
+    seen[-2:] = False
+    seen[-2, 1] = seen[-1, 59] = True
+    matrix = matrix_of(spark, seen)
+    lists = ["War|Drama", None, "drama| War |War", "", "Épopée|Action", "Action|Drama|Épopée"]
+    entries = [(item, lists[item % 6]) for item in range(50)] + [(4, "Épopée"), (None, "War")]
+    movies = spark.createDataFrame(entries, "item_id BIGINT, genres STRING")
+    by_join = sorted(favourite_genres(matrix, movies).collect())
+    with configured(spark, {settings.JOINED_CELLS.key: 0}):
+        with measured(spark) as work:
+            found = sorted(favourite_genres(matrix, movies).collect())
+        assert favourite_genres(matrix, movies.limit(0)).isEmpty()
+    assert found == by_join and found[-1] == (998, "(none)")
+    assert work["shuffled"] < 1.1 * matrix.n_cells
