@@ -52,23 +52,30 @@ def on_both_axes(cells: DataFrame, *kept: str) -> DataFrame:
 
 
 def compare_shape(ratings: DataFrame, cells: DataFrame) -> DataFrame:
-    """``(check_name, expected, actual, ok)`` for the numbers of users, movies and ratings."""
-    per_id = (
+    """``(check_name, expected, actual, ok)`` for the numbers of users, movies and ratings.
+
+    Ids are counted exactly as the bits of 64-bit words, so that nearby ones share a shuffled row.
+    """
+    sides, bit = ("raw", "held"), "shiftleft(1L, int(id & 63))"
+    per_word = (
         on_both_axes(ratings, "1L AS raw", "0L AS held")
         .union(on_both_axes(cells, "0L", "n"))
-        .groupBy("axis", "id")
-        .agg(F.expr("sum(raw) AS raw"), F.expr("sum(held) AS held"))
+        .groupBy("axis", F.shiftright("id", 6))
+        .agg(
+            *(F.expr(f"sum({side}) AS {side}") for side in sides),
+            *(F.expr(f"bit_or(if({side} > 0, {bit}, 0)) AS {side}_ids") for side in sides),
+        )
     )
     counts = {
-        "users": "count_if(axis = 'user' AND id IS NOT NULL AND {} > 0)",
-        "movies": "count_if(axis = 'item' AND id IS NOT NULL AND {} > 0)",
+        "users": "nvl(sum(bit_count({}_ids)) FILTER (WHERE axis = 'user'), 0)",
+        "movies": "nvl(sum(bit_count({}_ids)) FILTER (WHERE axis = 'item'), 0)",
         "ratings": "nvl(sum({}) FILTER (WHERE axis = 'user'), 0)",
     }
     checks = {
         name: {"expected": count.format("raw"), "actual": count.format("held")}
         for name, count in counts.items()
     }
-    compared = one_row_per_label(per_id, "check_name", checks)
+    compared = one_row_per_label(per_word, "check_name", checks)
     return compared.selectExpr("*", "expected = actual AS ok")
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from reelkin import settings
 from reelkin.functions import sparse
+from reelkin.operators.matrix import compare_shape
 from reelkin.operators.profiles import favourite_genres
 from tests.support import configured, largest_task, measured
 from tests.test_blocks import MANY_TASKS, block_of
@@ -83,3 +84,19 @@ def test_favourite_genres_are_counted_without_shuffling_a_row_per_genre(spark):
         assert favourite_genres(matrix, movies.limit(0)).isEmpty()
     assert found == by_join and found[-1] == (998, "(none)")
     assert work["shuffled"] < 1.1 * matrix.n_cells
+
+
+def test_the_shape_is_checked_with_fewer_shuffled_rows_than_ids(spark):
+    """The cells lack one user, and a null is no id."""
+    users = [*range(-1000, 1000), -(2**63), 2**63 - 1, None]
+    entries = [(user, user and user % 70) for user in users]
+    ratings = spark.createDataFrame(entries, "user_id BIGINT, item_id BIGINT")
+    cells = ratings.where("user_id != 63").selectExpr("*", "1L AS n")
+    with measured(spark) as work:
+        found = sorted(compare_shape(ratings, cells).collect())
+    assert found == [
+        ("movies", 70, 70, True),
+        ("ratings", 2003, 2001, False),
+        ("users", 2002, 2001, False),
+    ]
+    assert work["shuffled"] < len(users) / 4
