@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.matrix import CELL_KEY, RatingMatrix
-from reelkin.plans.skew import hash_join
+from reelkin.plans.skew import hash_join, look_up
 
 
 def neighbor_cells(matrix: RatingMatrix, links: DataFrame, n_links: int | None = None) -> DataFrame:
@@ -25,10 +25,22 @@ def unseen(matrix: RatingMatrix, rows: DataFrame, users: DataFrame | None = None
     return hash_join(rows, matrix.seen_by(users), CELL_KEY, matrix.n_cells, "left_anti")
 
 
+def _candidates_from_sets(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
+    """Short histories travel in one row each, and a user's is taken from their neighbour's."""
+    sets = matrix.seen.groupBy("user_id").agg(F.collect_list("item_id").alias("own"))
+    offered = look_up(links, sets.toDF("neighbor_id", "theirs"), "neighbor_id", matrix.n_cells)
+    return offered.join(sets, "user_id", "left").selectExpr(
+        "user_id", "explode(array_except(theirs, nvl(own, array()))) AS item_id", "neighbor_id"
+    )
+
+
 def candidates_from(matrix: RatingMatrix, links: DataFrame, n_links: int) -> DataFrame:
     """``(user_id, item_id, neighbor_id)``: what only the neighbour has rated, however low."""
+    few = n_links < matrix.users.count / 2
+    if not few and not matrix.users.n_hot:
+        return _candidates_from_sets(matrix, links)
     offered = neighbor_cells(matrix, links, n_links).select(*CELL_KEY, "neighbor_id")
-    return unseen(matrix, offered, links if n_links < matrix.users.count / 2 else None)
+    return unseen(matrix, offered, links if few else None)
 
 
 def history_differences(matrix: RatingMatrix, links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from reelkin import settings
 from reelkin.functions import sparse
+from reelkin.operators.candidates import candidates_from
 from reelkin.operators.matrix import compare_shape
 from reelkin.operators.profiles import favourite_genres
 from tests.support import configured, largest_task, measured
@@ -100,3 +101,19 @@ def test_the_shape_is_checked_with_fewer_shuffled_rows_than_ids(spark):
         ("users", 2002, 2001, False),
     ]
     assert work["shuffled"] < len(users) / 4
+
+
+def test_candidates_for_everyone_shuffle_a_few_rows_per_user(spark, case):
+    """Half of all users have the same neighbour, one has none, and one has no history."""
+    seen, matrix = case
+    pairs = [(user, user % 2 * (user - 1)) for user in range(1, len(seen) + 1)]
+    links = spark.createDataFrame([*pairs, (0, None)], "user_id BIGINT, neighbor_id BIGINT")
+    with configured(spark, {settings.HOT_KEY_ROWS.key: 40}), measured(spark) as work:
+        found = sorted(candidates_from(matrix, links, len(pairs) + 1).collect())
+    seen = np.pad(seen, (0, 1))
+    assert found == [
+        (user, item, other)
+        for user, other in pairs
+        for item in np.flatnonzero(seen[other] & ~seen[user])
+    ]
+    assert work["shuffled"] < 7 * len(seen)
