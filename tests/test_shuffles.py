@@ -6,6 +6,7 @@ import pytest
 from reelkin import settings
 from reelkin.functions import sparse
 from reelkin.operators.candidates import candidates_from
+from reelkin.operators.holdout import Holdout
 from reelkin.operators.matrix import compare_shape
 from reelkin.operators.profiles import favourite_genres
 from tests.support import configured, largest_task, measured
@@ -117,3 +118,14 @@ def test_candidates_for_everyone_shuffle_a_few_rows_per_user(spark, case):
         for item in np.flatnonzero(seen[other] & ~seen[user])
     ]
     assert work["shuffled"] < 7 * len(seen)
+
+
+def test_hits_are_counted_per_user_without_a_further_shuffle(spark, case):
+    seen, matrix = case
+    holdout = Holdout.of(matrix.seen.selectExpr("*", "1D + item_id % 5 AS rating", "item_id AS ts"))
+    with measured(spark) as work:
+        hits = holdout.with_hits(matrix.seen).selectExpr("user_id", "int(hit)", "test_rating")
+        found = sorted(hits.groupBy("user_id").sum("hit", "test_rating").collect())
+    latest = [np.flatnonzero(row)[::-1][: row.sum() // 5] for row in seen]
+    assert found == [(user, len(items), sum(1 + items % 5)) for user, items in enumerate(latest)]
+    assert work["shuffled"] < matrix.n_cells + 2 * len(seen)
