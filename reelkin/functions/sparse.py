@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TERMS_PER_STEP = 60_000
 
 # Arrays of ascending ids. The more blocks there are, the more of them list the same id.
-_ASCENDING = {"movies"}
+_ASCENDING = {"rows", "columns", "movies"}
 
 
 def _as_gaps(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

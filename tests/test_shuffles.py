@@ -129,3 +129,12 @@ def test_hits_are_counted_per_user_without_a_further_shuffle(spark, case):
     latest = [np.flatnonzero(row)[::-1][: row.sum() // 5] for row in seen]
     assert found == [(user, len(items), sum(1 + items % 5)) for user, items in enumerate(latest)]
     assert work["shuffled"] < matrix.n_cells + 2 * len(seen)
+
+
+def test_a_block_stays_small_when_nearly_every_cell_has_a_movie_of_its_own():
+    users = sparse.Block(thinly_rated(20_000))
+    movies = sparse.compress(users.columns[users.across], users.rows[users.down], users.values)
+    for arrays in (users.arrays, movies):
+        packed = sparse.pack(**arrays)
+        np.testing.assert_equal(sparse.unpack(packed), arrays)
+        assert len(packed) < 5 * 20_000
