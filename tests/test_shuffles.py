@@ -138,3 +138,11 @@ def test_a_block_stays_small_when_nearly_every_cell_has_a_movie_of_its_own():
         packed = sparse.pack(**arrays)
         np.testing.assert_equal(sparse.unpack(packed), arrays)
         assert len(packed) < 5 * 20_000
+
+
+def test_the_histories_of_a_few_users_are_read_without_shuffling_the_cells(spark, case):
+    seen, matrix = case
+    with measured(spark) as work:
+        found = sorted(matrix.seen_by(spark.range(0, 400, 20).toDF("user_id")).collect())
+    assert found == [(user, item) for user, item in zip(*seen.nonzero()) if user % 20 == 0]
+    assert work["shuffled"] < len(seen)
